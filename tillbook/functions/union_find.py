@@ -1,0 +1,27 @@
+"""Connected components of a graph that fits one task."""
+
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Ships this module with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def label_components(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From batches of edges ``a``, ``b`` to each ``node`` with one node of its ``component``."""
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in edges:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            parents[root(a)] = root(b)
+    if parents:
+        yield pa.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
