@@ -61,12 +61,13 @@ def remote_ids(remote_companies: DataFrame) -> DataFrame:
 
 
 def feed_owners(directory: Directory) -> DataFrame:
-    """The companies that load a remote id's feeds, once each however many terminals they have."""
+    """The ``n_owners`` companies that load a remote id's feeds, once each however many terminals they have."""
     companies = directory.companies.withColumnRenamed("id", "idempresa")
     return (
         of_tenants(companies, directory.databases)
         .join(feed_terminals(directory.terminals), COMPANY, "left_semi")
         .join(remote_ids(directory.remote_companies), "cnpj")
+        .selectExpr("*", "count(*) OVER (PARTITION BY remote_id) AS n_owners")
     )
 
 

@@ -12,6 +12,7 @@ from tillbook.functions.sql import listed, named
 from tillbook.operators import rows
 from tillbook.operators.documents import IS_VOID
 from tillbook.operators.feeds import DELIVERY_ORDER
+from tillbook.operators.partitioning import key_set
 from tillbook.schemas import ARCHIVE, HEADERS, LINES, PAYMENTS, Catalogue, Ledger, LedgerTable
 
 
@@ -87,7 +88,7 @@ def side_by_side(table: LedgerTable, old: DataFrame, new: DataFrame) -> DataFram
 
 def of_sales(ledger: Ledger, sales: DataFrame) -> Ledger:
     """The rows of all four tables that belong to an ``idvenda`` in ``sales``."""
-    ids = sales.select("idvenda").distinct()
+    ids = key_set(sales, "idvenda")
     return Ledger._make(
         frame.join(ids.toDF(table.sale_id), table.sale_id, "left_semi") for table, frame in ledger.by_table().items()
     )

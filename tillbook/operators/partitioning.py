@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
 BUSY_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
@@ -13,12 +13,22 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
 
+def is_small(*frames: DataFrame) -> bool:
+    """Whether the files behind the frames are small enough, together, for any executor to hold."""
+    return sum(map(input_bytes, frames)) <= SMALL_INPUT_BYTES
+
+
 def broadcast_if_small(frame: DataFrame, *bounded_by: DataFrame) -> DataFrame:
     """Broadcast ``frame`` if the tables that bound its size are small; else leave it to a shuffle.
 
     The optimizer sizes a join as the product of its sides, so it never plans to broadcast one.
     """
-    return F.broadcast(frame) if sum(map(input_bytes, bounded_by)) <= BROADCAST_LIMIT_BYTES else frame
+    return F.broadcast(frame) if is_small(*bounded_by) else frame
+
+
+def key_set(frame: DataFrame, *key: str) -> DataFrame:
+    """A frame's keys for a semi or anti join: as they are if few, else distinct so that none is hot."""
+    return frame.select(*key) if is_small(frame) else frame.select(*key).distinct()
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -72,11 +72,12 @@ def rejected(documents: DataFrame) -> DataFrame:
 
 
 def stored_messages(verdicts: DataFrame) -> DataFrame:
-    """The distinct (feed, message_id) with a delivery that every one of its owners accepted."""
+    """The distinct (feed, message_id) with a delivery that every one of its owners has accepted."""
     return (
-        verdicts.groupBy(*DELIVERY, "message_id")
-        .agg(*named(n_rejections="count(reason)"))
-        .where("n_rejections = 0 AND message_id IS NOT NULL")
+        verdicts.where("reason IS NULL AND message_id IS NOT NULL")
+        .groupBy(*DELIVERY, "message_id")
+        .agg(*named(is_stored="count(*) >= max(n_owners)"))
+        .where("is_stored")
         .select("feed", "message_id")
         .distinct()
     )

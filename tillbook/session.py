@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.caseSensitive": "true",
     # Splits a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A cycle of the load runs more generated classes than the default cache holds, and isolation
+    # would compile them all again for every stream that starts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

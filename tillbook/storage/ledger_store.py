@@ -1,4 +1,4 @@
-"""Where the ledger lives: its four tables by tenant, the quarantine, and the record of the loads."""
+"""Where the ledger lives: its four tables by tenant, the quarantine, the delivery log and the outbox."""
 
 from collections.abc import Collection, Sequence
 
@@ -7,88 +7,47 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import total
 from tillbook.functions.sql import named
+from tillbook.operators.feeds import DELIVERY
 from tillbook.operators.merge import of_sales
+from tillbook.operators.partitioning import is_small
 from tillbook.operators.unions import labelled
-from tillbook.operators.validation import OWNED_DELIVERY, rejected
+from tillbook.operators.validation import OWNED_DELIVERY, rejected, stored_messages
 from tillbook.schemas import ARCHIVE, HEADERS, LEDGER_TABLES, LINES, PAYMENTS, Ledger, Table
 from tillbook.storage.outbox import ACKS, Outbox
-from tillbook.storage.progress import LOADED
+from tillbook.storage.progress import DELIVERY_LOG
 from tillbook.storage.table_set import Run, TableSet
 
+QUARANTINE = Table("rejects", {**DELIVERY_LOG.columns, "nfce": "string"}, key=OWNED_DELIVERY)
+
 NUMBERS_PER_BLOCK = 1_000_000
 MAX_LISTED_BLOCKS = 5_000
+# Holds the rows whose sale id does not tell where they lie. Every lookup reads it.
 STRAY_BLOCK = -1
 
-QUARANTINE = Table(
-    "rejects",
-    {
-        "feed": "string",
-        "remote_id": "string",
-        "poll_seq": "bigint",
-        "pos": "int",
-        "polled_at": "timestamp",
-        "tenant": "string",
-        "idempresa": "bigint",
-        "message_id": "string",
-        "reason": "string",
-        "nfce": "string",
-    },
-    key=OWNED_DELIVERY,
-)
-
-STORED_MESSAGES = Table("stored_messages", ACKS.columns)
-
 
 class LedgerStore(TableSet):
     """A table set whose runs hold whole sales: a run with a sale's header has all of its rows.
 
     That is how a deleted payment disappears without a trace being kept of it. Ledger files lie in
     ``tenant=<name>/block=<n>`` folders, a block being a range of receipt numbers. Numbers rise, so
-    a load finds its sales in a few recent blocks however old the ledger is.
+    a load finds its sales in a few recent blocks however old the ledger is. Small runs skip the
+    folders, which would hold a few rows each, until a compaction sorts them in.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, [*LEDGER_TABLES, QUARANTINE, LOADED, STORED_MESSAGES])
+        super().__init__(spark, root, [*LEDGER_TABLES, QUARANTINE, DELIVERY_LOG])
         self.outbox = Outbox(spark, f"{self.root}/{ACKS.name}")
 
-    def ledger(self) -> Ledger:
-        return Ledger._make(map(self.read, LEDGER_TABLES))
-
-    def quarantine(self) -> DataFrame:
-        """The rejected deliveries. One leaves by being committed again without a reason."""
-        return rejected(self.read(QUARANTINE))
+    def ledger(self, where: Column | None = None) -> Ledger:
+        return Ledger._make(self.read(table, where=where) for table in LEDGER_TABLES)
 
     def sales(self, wanted: DataFrame) -> Ledger:
         """The current rows of each ``idvenda`` in ``wanted``, read from their blocks only."""
-        sale_id = F.col("idvenda")
-        places = wanted.select(_place(_tenant_in(sale_id), _number_block(sale_id))).distinct()
-        listed = [row[0] for row in places.take(MAX_LISTED_BLOCKS + 1)]
-        ledger = self.ledger()
-        if len(listed) <= MAX_LISTED_BLOCKS:
-            nearby = (F.col("block") == STRAY_BLOCK) | _place(F.col("tenant"), F.col("block")).isin(listed)
-            ledger = Ledger._make(self.read(table, where=nearby) for table in LEDGER_TABLES)
-        return of_sales(ledger, wanted)
+        return of_sales(self.ledger(None if is_small(self.read(HEADERS)) else _in_blocks_of(wanted)), wanted)
 
-    def replace_tenants(self, ledger: Ledger, tenants: Collection[str]) -> None:
-        """Make ``ledger`` the whole ledger of these tenants, without touching another's files."""
-        frames = {table: frame.where(F.col("tenant").isin(list(tenants))) for table, frame in ledger.by_table().items()}
-        self.commit(frames, replaced_tenants=tenants)
-
-    def acknowledge(self) -> None:
-        """Pass the messages that committed runs have stored on to the outbox.
-
-        Each run is marked once that is done, so after a crash the next call picks up the rest.
-        """
-        marks = {run.folder: f"{self.root}/{run.folder}/_ACKNOWLEDGED" for run in self.runs}
-        due = [
-            run
-            for run in self.runs
-            if STORED_MESSAGES.name in run.tables and not self._files.exists(marks[run.folder])
-        ]
-        if due:
-            self.outbox.add(self.read(STORED_MESSAGES, due).distinct())
-        for run in due:
-            self._files.create_text(marks[run.folder], "")
+    def quarantine(self) -> DataFrame:
+        """The rejected deliveries. One leaves by being committed again without a reason."""
+        return rejected(self.read(QUARANTINE))
 
     def totals(self) -> DataFrame:
         """The rows and money that readers see in each output, per tenant or, for the outbox, per feed."""
@@ -104,6 +63,36 @@ class LedgerStore(TableSet):
         figures = named(n_rows="count(*)", amount=total("amount"))
         return labelled("output_name", outputs).groupBy("output_name", "grp").agg(*figures)
 
+    def replace_tenants(self, ledger: Ledger, tenants: Collection[str]) -> None:
+        """Make ``ledger`` the whole ledger of these tenants, without touching another's files."""
+        theirs = F.col("tenant").isin(list(tenants))
+        self.commit({table: rows.where(theirs) for table, rows in ledger.by_table().items()}, replaced_tenants=tenants)
+
+    def acknowledge(self) -> None:
+        """Put the messages in the outbox that committed runs have stored for all their owners.
+
+        Each run is marked once that is done, so after a crash the next call picks up the rest.
+        """
+        logs = [run for run in self.runs if DELIVERY_LOG.name in run.tables]
+        due = [run for run in logs if not self._files.exists(self._acknowledged_mark(run))]
+        if not due:
+            return
+        latest = self.read(DELIVERY_LOG, due)
+        earlier = self.read(DELIVERY_LOG, [run for run in logs if run not in due]).where("n_owners > 1")
+        self.outbox.add(stored_messages(latest.unionByName(earlier.join(latest, DELIVERY, "left_semi"))))
+        for run in due:
+            self._files.create_text(self._acknowledged_mark(run), "")
+
+    def compact(self, keep: int = 0) -> None:
+        self.acknowledge()
+        unfolded = self.runs
+        super().compact(keep)
+        if self.runs != unfolded:
+            self._files.create_text(self._acknowledged_mark(self.runs[-1]), "")
+
+    def _acknowledged_mark(self, run: Run) -> str:
+        return f"{self.root}/{run.folder}/_ACKNOWLEDGED"
+
     def _visible(self, table: Table, run: Run, later: Sequence[Run]) -> DataFrame:
         replaced = [tenant for other in later for tenant in other.replaced_tenants]
         rows = self._rows(table, run)
@@ -112,33 +101,39 @@ class LedgerStore(TableSet):
     def _keys(self, table: Table, run: Run) -> DataFrame:
         if table not in LEDGER_TABLES:
             return super()._keys(table, run)
-        return self._rows(HEADERS, run).select(F.col("id").alias(table.sale_id))
+        return self._rows(HEADERS, run).selectExpr(f"id AS {table.sale_id}")
 
     def _open(self, table: Table, path: str) -> DataFrame:
         if table not in LEDGER_TABLES:
             return super()._open(table, path)
+        rows = self.spark.read.schema(f"{table.ddl}, block bigint").parquet(path)
         # A folder name cannot tell an empty tenant from a null one, and no tenant is null.
-        return self.spark.read.schema(f"{table.ddl}, block bigint").parquet(path).fillna({"tenant": ""})
+        return rows.selectExpr("* EXCEPT (tenant)", "coalesce(tenant, '') AS tenant")
 
-    def _write(self, table: Table, frame: DataFrame, path: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, path: str, small: bool) -> None:
         if table not in LEDGER_TABLES:
-            return super()._write(table, frame, path)
-        sale_id = F.col(table.sale_id)
-        block = F.when(_tenant_in(sale_id) == F.col("tenant"), _number_block(sale_id)).otherwise(STRAY_BLOCK)
+            return super()._write(table, rows, path, small)
+        block = f"if({_tenant_in(table.sale_id)} = tenant, {_block_of(table.sale_id)}, {STRAY_BLOCK})"
+        rows = table.project(rows, f"{block} AS block")
+        if small:
+            return rows.write.parquet(path)
         # Rebalancing splits a large tenant over many tasks and packs the small ones together.
-        placed = table.project(frame).withColumn("block", block).hint("rebalance", "tenant", "block")
-        placed.sortWithinPartitions("tenant", "block", *table.key).write.partitionBy("tenant", "block").parquet(path)
+        place = ["tenant", "block"]
+        rows.hint("rebalance", *place).sortWithinPartitions(*place, *table.key).write.partitionBy(*place).parquet(path)
 
 
-def _tenant_in(sale_id: Column) -> Column:
-    return F.substring_index(sale_id, ":", 1)
+def _in_blocks_of(sales: DataFrame) -> Column | None:
+    """A partition filter for the blocks that can hold these sales; none if they are too many to list."""
+    places = sales.selectExpr(f"concat({_tenant_in('idvenda')}, '/', {_block_of('idvenda')})").distinct()
+    listed = [place for (place,) in places.take(MAX_LISTED_BLOCKS + 1)]
+    if len(listed) > MAX_LISTED_BLOCKS:
+        return None
+    return F.expr(f"block = {STRAY_BLOCK}") | F.expr("concat(tenant, '/', block)").isin(listed)
 
 
-def _number_block(sale_id: Column) -> Column:
-    """Rows whose id does not tell where they lie go to the stray block, which every lookup reads."""
-    number = F.substring_index(sale_id, ":", -1).try_cast("bigint")
-    return F.coalesce(F.floor(number / NUMBERS_PER_BLOCK), F.lit(STRAY_BLOCK))
+def _tenant_in(sale_id: str) -> str:
+    return f"substring_index({sale_id}, ':', 1)"
 
 
-def _place(tenant: Column, block: Column) -> Column:
-    return F.concat_ws("/", tenant, block)
+def _block_of(sale_id: str) -> str:
+    return f"coalesce(try_cast(substring_index({sale_id}, ':', -1) AS bigint) div {NUMBERS_PER_BLOCK}, {STRAY_BLOCK})"

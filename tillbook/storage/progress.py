@@ -1,31 +1,40 @@
-"""The record of which responses have been loaded, which makes every load safe to repeat."""
+"""The log of the deliveries that have been processed, which makes every load safe to repeat."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.schemas import Table
+from tillbook.operators.directory import COMPANY
+from tillbook.operators.feeds import RESPONSE
+from tillbook.operators.partitioning import is_small
+from tillbook.operators.validation import owned_messages
+from tillbook.schemas import Directory, Table
 from tillbook.storage.table_set import TableSet
 
 # Kept per owning company, so that loading one company leaves a shared feed pending for the others.
-LOADED = Table(
-    "loaded_responses",
-    {"feed": "string", "remote_id": "string", "poll_seq": "bigint", "tenant": "string", "idempresa": "bigint"},
+DELIVERY_LOG = Table(
+    "deliveries",
+    {
+        "feed": "string",
+        "remote_id": "string",
+        "poll_seq": "bigint",
+        "pos": "int",
+        "polled_at": "timestamp",
+        "tenant": "string",
+        "idempresa": "bigint",
+        "n_owners": "bigint",
+        "message_id": "string",
+        "reason": "string",
+    },
 )
 
 
-def polls_of(batch: DataFrame, tables: TableSet) -> Column:
-    """A condition that keeps the history that can concern a batch, and lets scans skip older files."""
-    if not tables.holds(LOADED):
-        return F.lit(True)
-    first, last = batch.selectExpr("min(poll_seq)", "max(poll_seq)").first()
-    return F.col("poll_seq").between(first, last)
+def pending_messages(tables: TableSet, responses: DataFrame, directory: Directory) -> DataFrame:
+    """The owned messages whose response no commit has logged for that owner.
 
-
-def pending_messages(messages: DataFrame, tables: TableSet, polls: Column) -> DataFrame:
-    """The owned messages whose response no commit has recorded for that owner."""
-    return messages.join(tables.read(LOADED, where=polls), list(LOADED.columns), "left_anti")
-
-
-def loaded_responses(documents: DataFrame) -> DataFrame:
-    """The rows to record, in the same commit as whatever was made of these documents."""
-    return LOADED.project(documents).distinct()
+    Of a long log only the batch's own polls are read; the filter lets the scan skip older files.
+    """
+    logged = tables.read(DELIVERY_LOG)
+    if not is_small(logged):
+        first, last = responses.selectExpr("min(poll_seq)", "max(poll_seq)").first()
+        logged = logged.where(F.col("poll_seq").between(first, last))
+    return owned_messages(responses, directory).join(logged, [*RESPONSE, *COMPANY], "left_anti")

@@ -53,9 +53,6 @@ class TableSet:
         listed = json.loads(self._files.read_text(self._version_file(self.version))) if self.version else []
         self.runs = [Run(**run) for run in listed]
 
-    def holds(self, table: Table) -> bool:
-        return any(table.name in run.tables for run in self.runs)
-
     def read(self, table: Table, runs: Sequence[Run] | None = None, where: Column | None = None) -> DataFrame:
         """The table's current rows, or what the given runs alone make of it.
 
@@ -79,11 +76,14 @@ class TableSet:
             rows = rows.alias("row").join(later.alias("later"), [*same_key, is_newer], "left_anti")
         return table.project(rows if where is None else rows.where(where))
 
-    def commit(self, frames: Mapping[Table, DataFrame], replaced_tenants: Collection[str] = ()) -> None:
-        """Write the changed rows of some tables, and show them to readers all at once."""
+    def commit(self, frames: Mapping[Table, DataFrame], small: bool = False, replaced_tenants: Collection[str] = ()) -> None:
+        """Write the changed rows of some tables, and show them to readers all at once.
+
+        A run that is known to be ``small`` is written in as few files as possible.
+        """
         if len(self.runs) >= MAX_RUNS:
             self.compact(keep=1)
-        self._publish([*self.runs, self._write_run(frames, replaced_tenants)])
+        self._publish([*self.runs, self._write_run(frames, small, replaced_tenants)])
 
     def compact(self, keep: int = 0) -> None:
         """Fold all runs but the first ``keep`` into one. What readers see does not change.
@@ -96,7 +96,7 @@ class TableSet:
             present = {name for run in folded for name in run.tables}
             frames = {table: self.read(table, folded) for table in self.tables if table.name in present}
             replaced = {tenant for run in folded for tenant in run.replaced_tenants}
-            self._publish([*self.runs[:keep], self._write_run(frames, replaced)])
+            self._publish([*self.runs[:keep], self._write_run(frames, False, replaced)])
 
     def _visible(self, table: Table, run: Run, later: Sequence[Run]) -> DataFrame:
         """A run's rows, less any that the later runs hide other than by key."""
@@ -109,8 +109,8 @@ class TableSet:
     def _open(self, table: Table, path: str) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(path)
 
-    def _write(self, table: Table, frame: DataFrame, path: str) -> None:
-        table.project(frame).write.parquet(path)
+    def _write(self, table: Table, rows: DataFrame, path: str, small: bool) -> None:
+        table.project(rows.coalesce(1) if small else rows).write.parquet(path)
 
     def _rows(self, table: Table, run: Run) -> DataFrame:
         """A run never changes, so its files are listed only once."""
@@ -118,10 +118,10 @@ class TableSet:
             self._opened[run.folder, table.name] = self._open(table, f"{self.root}/{run.folder}/{table.name}")
         return self._opened[run.folder, table.name]
 
-    def _write_run(self, frames: Mapping[Table, DataFrame], replaced_tenants: Collection[str]) -> Run:
+    def _write_run(self, frames: Mapping[Table, DataFrame], small: bool, replaced_tenants: Collection[str]) -> Run:
         folder = f"runs/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         writes = (
-            partial(self._write, table, frame, f"{self.root}/{folder}/{table.name}")
+            partial(self._write, table, frame, f"{self.root}/{folder}/{table.name}", small)
             for table, frame in frames.items()
         )
         concurrently(self.spark, *writes)

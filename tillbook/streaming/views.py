@@ -20,12 +20,13 @@ from tillbook.functions.times import floor_to, interval, later_by
 from tillbook.operators.directory import COMPANY
 from tillbook.operators.documents import IS_SALE
 from tillbook.operators.feeds import DELIVERY_ORDER, latest_poll
+from tillbook.operators.partitioning import is_small
 from tillbook.operators.rows import AUTHORISED_STATUSES, CONTINGENCY_STATUS, FISCAL_STATUS
 from tillbook.operators.unions import labelled
-from tillbook.operators.validation import accepted, owned_messages, validate_documents
+from tillbook.operators.validation import accepted, validate_documents
 from tillbook.schemas import MONEY, MONEY_TOTAL, Catalogue, Directory, Table
 from tillbook.sources.tables import Tables
-from tillbook.storage.progress import LOADED, loaded_responses, pending_messages, polls_of
+from tillbook.storage.progress import DELIVERY_LOG, pending_messages
 from tillbook.storage.scratch import staged
 from tillbook.storage.table_set import TableSet
 from tillbook.streaming.cycles import CYCLE, start_cycles
@@ -37,7 +38,7 @@ class LiveView(ABC):
     """A result that is kept current under ``target`` as batches of responses arrive."""
 
     def __init__(self, spark: SparkSession, target: str, *tables: Table):
-        self.state = TableSet(spark, target, [*tables, LOADED])
+        self.state = TableSet(spark, target, [*tables, DELIVERY_LOG])
 
     def follow(self, responses: DataFrame, tables: Tables, cycle: timedelta | None = CYCLE) -> StreamingQuery:
         """Start updating the view from a stream, with the directory and catalogue in ``tables``."""
@@ -49,9 +50,9 @@ class LiveView(ABC):
 
     def update(self, responses: DataFrame, directory: Directory, catalogue: Catalogue) -> None:
         """Take in the responses that the view has not seen yet."""
-        messages = pending_messages(owned_messages(responses, directory), self.state, polls_of(responses, self.state))
+        messages = pending_messages(self.state, responses, directory)
         with staged(validate_documents(messages, catalogue).drop("nfce", "items", "tenders")) as verdicts:
-            self.state.commit({**self._changed_rows(verdicts, responses), LOADED: loaded_responses(verdicts)})
+            self.state.commit(self._changed_rows(verdicts, responses) | {DELIVERY_LOG: verdicts}, is_small(verdicts))
 
     @abstractmethod
     def read(self) -> DataFrame:
