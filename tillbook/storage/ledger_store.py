@@ -83,10 +83,10 @@ class LedgerStore(TableSet):
         for run in due:
             self._files.create_text(self._acknowledged_mark(run), "")
 
-    def compact(self, keep: int = 0) -> None:
+    def compact(self, full: bool = True) -> None:
         self.acknowledge()
         unfolded = self.runs
-        super().compact(keep)
+        super().compact(full)
         if self.runs != unfolded:
             self._files.create_text(self._acknowledged_mark(self.runs[-1]), "")
 
@@ -94,14 +94,14 @@ class LedgerStore(TableSet):
         return f"{self.root}/{run.folder}/_ACKNOWLEDGED"
 
     def _visible(self, table: Table, run: Run, later: Sequence[Run]) -> DataFrame:
-        replaced = [tenant for other in later for tenant in other.replaced_tenants]
-        rows = self._rows(table, run)
-        return rows.where(~F.col("tenant").isin(replaced)) if replaced and table in LEDGER_TABLES else rows
+        if table not in LEDGER_TABLES:
+            return super()._visible(table, run, later)
+        return _without_tenants(self._rows(table, run), [name for other in later for name in other.replaced_tenants])
 
     def _keys(self, table: Table, run: Run) -> DataFrame:
         if table not in LEDGER_TABLES:
             return super()._keys(table, run)
-        return self._rows(HEADERS, run).selectExpr(f"id AS {table.sale_id}")
+        return _without_tenants(self._rows(HEADERS, run), run.replaced_tenants).selectExpr(f"id AS {table.sale_id}")
 
     def _open(self, table: Table, path: str) -> DataFrame:
         if table not in LEDGER_TABLES:
@@ -122,6 +122,10 @@ class LedgerStore(TableSet):
         rows.hint("rebalance", *place).sortWithinPartitions(*place, *table.key).write.partitionBy(*place).parquet(path)
 
 
+def _without_tenants(rows: DataFrame, tenants: Sequence[str]) -> DataFrame:
+    return rows.where(~F.col("tenant").isin(list(tenants))) if tenants else rows
+
+
 def _in_blocks_of(sales: DataFrame) -> Column | None:
     """A partition filter for the blocks that can hold these sales; none if they are too many to list."""
     places = sales.selectExpr(f"concat({_tenant_in('idvenda')}, '/', {_block_of('idvenda')})").distinct()

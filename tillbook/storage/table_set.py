@@ -82,21 +82,21 @@ class TableSet:
         A run that is known to be ``small`` is written in as few files as possible.
         """
         if len(self.runs) >= MAX_RUNS:
-            self.compact(keep=1)
+            self.compact(full=False)
         self._publish([*self.runs, self._write_run(frames, small, replaced_tenants)])
 
-    def compact(self, keep: int = 0) -> None:
-        """Fold all runs but the first ``keep`` into one. What readers see does not change.
+    def compact(self, full: bool = True) -> None:
+        """Fold all runs into one, or only those after the last bulk write. Readers see no change.
 
-        Commits fold the small runs by themselves; a full compaction is for a maintenance schedule.
-        The folders that drop out stay on disk, since readers may still be using them.
+        Commits do the latter by themselves; a full compaction is for a maintenance schedule. The
+        folders that drop out stay on disk, since readers may still be using them.
         """
+        keep = 0 if full else 1 + max((index for index, run in enumerate(self.runs) if run.replaced_tenants), default=0)
         folded = self.runs[keep:]
         if len(folded) > 1:
             present = {name for run in folded for name in run.tables}
             frames = {table: self.read(table, folded) for table in self.tables if table.name in present}
-            replaced = {tenant for run in folded for tenant in run.replaced_tenants}
-            self._publish([*self.runs[:keep], self._write_run(frames, False, replaced)])
+            self._publish([*self.runs[:keep], self._write_run(frames, small=False, replaced_tenants=())])
 
     def _visible(self, table: Table, run: Run, later: Sequence[Run]) -> DataFrame:
         """A run's rows, less any that the later runs hide other than by key."""
