@@ -44,6 +44,11 @@ def void(number=42, last=44, series=4, received="2024-03-10T08:00:00-03:00") ->
     return f'<ProcInutNFe><retInutNFe><infInut Id="ID9900000000042">{notice}</infInut></retInutNFe></ProcInutNFe>'
 
 
+def fiscal_event(key: str | None) -> str:
+    event = f"<evento><infEvento>{elements(chNFe=key, dhEvento=ISSUED)}</infEvento></evento>"
+    return f"<procEventoNFe>{event}</procEventoNFe>"
+
+
 def encode(xml: str, encoding: str = "utf-8") -> str:
     return base64.b64encode(xml.encode(encoding)).decode()
 

@@ -55,7 +55,7 @@ ODD_PAYLOADS = {
             "two empty roots": ("<a/><b/>", "bad_xml"),
             "stray end tag": (receipt() + "</nfeProc>", "bad_xml"),
             "unclosed root": ("<NFe><a>", "bad_xml"),
-            "byte-order mark": ("﻿" + receipt(), None),
+            "byte-order mark": ("\N{BYTE ORDER MARK}" + receipt(), None),
             "comments around": (f"<!-- <NFe> -->\n{receipt()}\n<!-- </x> --> <?note end?>\n", None),
             "indented": (receipt().replace("><", ">\r\n\t<").replace(">42<", ">\n 042 <"), None),
             "declared latin-1": ('<?xml version="1.0" encoding="ISO-8859-1"?>' + receipt(), None),
@@ -74,6 +74,8 @@ ODD_PAYLOADS = {
             "void with a padded id": (void().replace('42"', '42  "'), None),
             "void of millions": (void(5000, 90_000_000), None),
             "lower-case void": (void().replace("ProcInut", "procInut"), "unknown_root"),
+            "fiscal event": (build.fiscal_event(build.access_key(CNPJ, 4, 42)), "unknown_root"),
+            "fiscal event without a key": (build.fiscal_event(None), "unknown_root"),
             "wrapper without a sale": ("<nfeProc><other/></nfeProc>", "unknown_root"),
             "lower-case sale": (receipt().replace("<NFe>", "<nfe>").replace("</NFe>", "</nfe>"), "unknown_root"),
             "empty unknown root": ('<evento a="1/>"/>', "unknown_root"),
@@ -81,7 +83,10 @@ ODD_PAYLOADS = {
             "no id": (receipt().replace(" Id=", " versao="), "missing_field"),
             "upper-case id": (receipt().replace(" Id=", " ID="), "missing_field"),
             "upper-case totals": (receipt().replace("total>", "TOTAL>"), "missing_field"),
-            **{f"no {name}": (without(name, receipt()), "missing_field") for name in ("ide", "ICMSTot", "det", "prod", "pag")},
+            **{
+                f"no {name}": (without(name, receipt()), "missing_field")
+                for name in ("ide", "ICMSTot", "det", "prod", "pag")
+            },
             "second pag without a payment": (receipt().replace("</pag>", "</pag><pag/>"), "missing_field"),
             "void without a notice": (without("infInut", void()), "missing_field"),
             "void without a number": (void(number=None), "bad_value"),
@@ -110,7 +115,12 @@ def messy_tables() -> dict[str, list[dict]]:
 def _directory() -> dict:
     names = [*TENANTS, "DB-SL-empty", "DB-SL-template", "db-sl-a", "DB_SL_a", " DB-SL-a", "postgres"]
     terminals = [{"tenant": tenant, "idempresa": company, "equipamento": 3} for tenant, company, *_ in COMPANIES]
-    unusable = [{"idempresa": 9, "equipamento": 1}, {"idempresa": 9}, {"equipamento": 3}, {"idempresa": 77, "equipamento": 3}]
+    unusable = [
+        {"idempresa": 9, "equipamento": 1},
+        {"idempresa": 9},
+        {"equipamento": 3},
+        {"idempresa": 77, "equipamento": 3},
+    ]
     remote_ids = {cnpj: {"id": remote_id} for *_, cnpj, remote_id in COMPANIES if cnpj} | {"unlisted": None}
     companies = [*COMPANIES, (TENANTS[0], 9, CNPJ, "r1")]
     return {
@@ -124,7 +134,9 @@ def _directory() -> dict:
 def _catalogue(random: Random) -> dict:
     products, profiles = [], []
     for tenant in [*TENANTS, "db-sl-a"]:
-        for number, code in enumerate([*CODES, "twice", "twice", "overtaxed", None, None, "", "", *map(str, range(20, 35))]):
+        for number, code in enumerate(
+            [*CODES, "twice", "twice", "overtaxed", None, None, "", "", *map(str, range(20, 35))]
+        ):
             described = {"descricao": _maybe(random, _description(random)), "unidade": "UN", "codgrupo": number % 3}
             products.append({"tenant": tenant, "id": number, "codproduto": code, "compra": _money(random)} | described)
             rates = {f"aliquota{tax}": _maybe(random, _rate(random)) for tax in ("icms", "pis", "cofins")}
@@ -142,7 +154,9 @@ def _ledger(random: Random) -> dict:
     for tenant, company, cnpj, _ in [*COMPANIES[:4], COMPANIES[-2], ("", 1, CNPJ, None)]:
         for number in random.sample([*range(1, 80), 70_000, 140_000, 2_000_001], 55):
             issued = _maybe(random, build.NOON + timedelta(hours=random.randrange(-200, 600, 12)))
-            amounts = {name: _maybe(random, _money(random, 700)) for name in ("valor", "subtotal", "desconto", "estadual")}
+            amounts = {
+                name: _maybe(random, _money(random, 700)) for name in ("valor", "subtotal", "desconto", "estadual")
+            }
             flags = {"cancelado": random.random() < 0.15, "canrejeicao": random.random() < 0.1}
             sale = build.header(number, tenant, company, random.choice([1, 4]), data=issued, **amounts, **flags)
             headers += [sale] * (random.random() < 0.95)
@@ -177,7 +191,14 @@ def _line(random: Random, sale: dict, position: int) -> dict:
 def _archived(random: Random, sale: dict, cnpj: str) -> dict:
     number, series = sale["numccf"], int(sale["caixa"])
     key = build.access_key(cnpj, series, number)
-    wrong = [None, key[:-1], key + "\n", key[:-1] + "5", build.access_key(cnpj, 9, number), build.access_key("9" * 14, series, number)]
+    wrong = [
+        None,
+        key[:-1],
+        key + "\n",
+        key[:-1] + "5",
+        build.access_key(cnpj, 9, number),
+        build.access_key("9" * 14, series, number),
+    ]
     payload = _payload(random, number) or ""
     status = random.choice(["100", "100", "150", "9", "102", "301"])
     return build.archived(sale, "", nfxml=payload, status=status, chave=random.choice([key] * 6 + wrong))
@@ -188,7 +209,9 @@ def _feeds(random: Random) -> dict:
     feeds, sent = ([build.response(0, dados=odd)], []), [None, {"id": None, "nfce": encode(receipt(80))}]
     polled_at = build.FIRST_POLL
     for poll in range(1000, 90_000, 1000):
-        polled_at += timedelta(minutes=random.choice([0, 10, 30, 30, 120, 240]), microseconds=random.choice([0, 0, 0, 1]))
+        polled_at += timedelta(
+            minutes=random.choice([0, 10, 30, 30, 120, 240]), microseconds=random.choice([0, 0, 0, 1])
+        )
         for responses in feeds:
             entries = []
             for _ in range(random.choice([0, 1, 2, 3, 6])):
@@ -196,7 +219,12 @@ def _feeds(random: Random) -> dict:
                 entries.append(fresh if random.random() < 0.8 else random.choice(sent))
             sent += entries
             remote_id = random.choice(["r1", "r1", "r1", "r2", "r3", "r7", "nobody"])
-            landed = {"remote_id": remote_id, "poll_seq": poll, "polled_at": polled_at, "dados": _maybe(random, entries)}
+            landed = {
+                "remote_id": remote_id,
+                "poll_seq": poll,
+                "polled_at": polled_at,
+                "dados": _maybe(random, entries),
+            }
             responses += [landed] * random.choice([1, 1, 1, 3])
     feeds[1].append(build.response(1, dados=sent[:2], polled_at=build.FIRST_POLL))
     for responses in feeds:
@@ -236,7 +264,9 @@ def _payload(random: Random, number: int) -> str | None:
 
 
 def _description(random: Random) -> str:
-    return random.choice([" ", "  ", "-"]).join(sorted(random.sample(WORDS, random.choice([0, 2, 3, 3, 3, 4, 5, 10, 11]))))
+    return random.choice([" ", "  ", "-"]).join(
+        sorted(random.sample(WORDS, random.choice([0, 2, 3, 3, 3, 4, 5, 10, 11])))
+    )
 
 
 def _money(random: Random, limit: int = 20) -> Decimal:

@@ -101,7 +101,9 @@ class CatalogueModel:
 
     def matches(self, tenant: str, code: str | None) -> list[tuple[dict, dict]]:
         products = self._products.get((tenant, code), []) if code else []
-        return [(product, profile) for product in products for profile in self._profiles.get((tenant, product["id"]), [{}])]
+        return [
+            (product, profile) for product in products for profile in self._profiles.get((tenant, product["id"]), [{}])
+        ]
 
     def reason(self, tenant: str, document: Document) -> str | None:
         is_ambiguous = any(len(self.matches(tenant, sold["cprod"])) > 1 for sold in document.items())
@@ -153,7 +155,9 @@ class LedgerModel:
     def summaries(self) -> list[dict]:
         summaries = []
         for header in self.rows("venda"):
-            lines, payments, archive = (self.of_sale(name, header["id"]) for name in ("vendamov", "vendarec", "vendaxml"))
+            lines, payments, archive = (
+                self.of_sale(name, header["id"]) for name in ("vendamov", "vendarec", "vendaxml")
+            )
             summary = header | {"idvenda": header["id"], "n_lines": len(lines), "n_payments": len(payments)}
             summary |= {"line_total": sum(column(lines, "subtotal")), "line_icms": sum(column(lines, "vlricms"))}
             summary |= {name: archive[0][name] if archive else None for name in ("status", "chave")}
@@ -258,17 +262,27 @@ def wall_clock(document: Document) -> dict:
 
 def _messages(tables) -> list[dict]:
     messages = {}
-    for rank, (feed, responses) in enumerate([("pegaXML", tables.responses_xml), ("pegaXMLTratados", tables.responses_tratados)]):
+    for rank, (feed, responses) in enumerate(
+        [("pegaXML", tables.responses_xml), ("pegaXMLTratados", tables.responses_tratados)]
+    ):
         for response in responses:
             for pos, entry in enumerate(response["dados"] or [], 1):
                 message_id, payload = (entry or {}).get("id"), (entry or {}).get("nfce")
-                content = {"feed": feed, "pos": pos, "message_id": message_id, "nfce": payload, "document": Document(payload)}
+                content = {
+                    "feed": feed,
+                    "pos": pos,
+                    "message_id": message_id,
+                    "nfce": payload,
+                    "document": Document(payload),
+                }
                 messages[response["poll_seq"], rank, pos, response["remote_id"]] = response | content
     return [messages[place] for place in sorted(messages)]
 
 
 def _owners(tables) -> list[dict]:
-    tenants = {row["datname"] for row in tables.tenant_dbs if row["datname"][:6] == "DB-SL-" and not row["datistemplate"]}
+    tenants = {
+        row["datname"] for row in tables.tenant_dbs if row["datname"][:6] == "DB-SL-" and not row["datistemplate"]
+    }
     equipped = {(row["tenant"], row["idempresa"]) for row in tables.configcaixa if row["equipamento"] == 3}
     remote_ids = {row["cnpj"]: (row["empresa"] or {}).get("id") for row in tables.remote_companies}
     return [

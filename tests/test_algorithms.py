@@ -20,7 +20,9 @@ BASKETS = "tenant string, idvenda string, codes array<string>"
 
 def test_running_aggregates_cross_the_blocks_of_a_hot_group(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    frame = spark.range(2000).selectExpr("if(id % 10 = 0, id % 30, -1) AS shop", "id", "nullif(hash(id) % 9, 0) AS value")
+    frame = spark.range(2000).selectExpr(
+        "if(id % 10 = 0, id % 30, -1) AS shop", "id", "nullif(hash(id) % 9, 0) AS value"
+    )
     blocked = in_even_blocks(frame, "shop", "id")
     assert blocked.where("shop = -1").select("block").distinct().count() > 1
     expected = []
@@ -34,14 +36,18 @@ def test_running_aggregates_cross_the_blocks_of_a_hot_group(spark, setting):
 
 def test_points_find_wide_nested_and_repeated_ranges(spark):
     random = Random(1)
-    ranges = [tuple(sorted(random.randrange(2**bits) for _ in range(2))) for bits in (3, 6, 8, 40, 63) for _ in range(20)]
+    ranges = [
+        tuple(sorted(random.randrange(2**bits) for _ in range(2))) for bits in (3, 6, 8, 40, 63) for _ in range(20)
+    ]
     ranges += [(0, LARGEST), (LARGEST, LARGEST), (0, 0), (0, 0)]
     points = {*range(70), *(end + step for span in ranges for end in span for step in (-1, 0, 1))} - {LARGEST + 1}
     expected = []
     for point in points:
         if holding := {span for span in ranges if span[0] <= point <= span[1]}:
             lows, highs = zip(*holding)
-            expected.append({"till": 1, "n": point, "n_ranges": len(lows), "range_start": min(lows), "range_end": max(highs)})
+            expected.append(
+                {"till": 1, "n": point, "n_ranges": len(lows), "range_start": min(lows), "range_end": max(highs)}
+            )
     found = within_ranges(
         spark.createDataFrame(list(product([1, 2], points)), "till int, n bigint"),
         "n",
@@ -71,7 +77,9 @@ def test_similar_sets_of_every_length_are_all_found(spark, threshold):
     random, vocabulary = Random(3), [f"W{n}" for n in range(24)]
 
     def sets():
-        return sorted({tuple(sorted(random.sample(vocabulary[: size + 4], size))) for size in range(21) for _ in range(8)})
+        return sorted(
+            {tuple(sorted(random.sample(vocabulary[: size + 4], size))) for size in range(21) for _ in range(8)}
+        )
 
     left, right = sets() + [tuple(sorted(["ONLY", "HERE", *vocabulary[:12]]))], sets()
     pairs = [
@@ -80,7 +88,9 @@ def test_similar_sets_of_every_length_are_all_found(spark, threshold):
         if a and Fraction(len({*a} & {*b}), len({*a, *b})) >= threshold
     ]
     sides = [
-        spark.createDataFrame([("t", list(words), tag) for tag, words in enumerate(side)], "tenant string, words array<string>, tag int")
+        spark.createDataFrame(
+            [("t", list(words), tag) for tag, words in enumerate(side)], "tenant string, words array<string>, tag int"
+        )
         for side in (left, right)
     ]
     best = [max(partners, key=lambda pair: pair["similarity"]) for partners in grouped(pairs, "a").values()]

@@ -5,7 +5,7 @@ from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from tests.support.compare import assert_same_rows, column, grouped
-from tests.support.model import Document, acknowledged, number
+from tests.support.model import Document, acknowledged, instant, number, text
 from tillbook.plans import audits
 
 SERIES = ("tenant", "idempresa", "caixa")
@@ -29,7 +29,9 @@ def test_archive_drift(spark, dataset):
             found = [(name, header[name], value) for name, value in document.totals().items() if header[name] != value]
         else:
             found = [] if document.kind == "void" else [("unreadable", None, None)]
-        expected += [dict(zip(("idvenda", "field", "stored_amount", "document_amount"), (header["id"], *row))) for row in found]
+        expected += [
+            dict(zip(("idvenda", "field", "stored_amount", "document_amount"), (header["id"], *row))) for row in found
+        ]
     assert_same_rows(audits.archive_drift(spark, dataset.folder), expected)
 
 
@@ -81,7 +83,11 @@ def test_unauthorised_sales(spark, dataset):
     live = [sale for sale in dataset.model.ledger.summaries() if not sale["cancelado"]]
     expected = [
         sales[0]
-        | {"n_sales": len(sales), "amount": sum(column(sales, "valor")), "oldest": min(column(sales, "data"), default=None)}
+        | {
+            "n_sales": len(sales),
+            "amount": sum(column(sales, "valor")),
+            "oldest": min(column(sales, "data"), default=None),
+        }
         | {"n_overdue": sum(dataset.model.now - issued > timedelta(hours=24) for issued in column(sales, "data"))}
         for (*_, status), sales in grouped(live, "tenant", "idempresa", "status").items()
         if status not in (None, "100", "150")
@@ -89,6 +95,37 @@ def test_unauthorised_sales(spark, dataset):
     assert_same_rows(audits.unauthorised_sales(spark, dataset.folder), expected)
 
 
+def live_sales_by_key(dataset):
+    return grouped(
+        (sale for sale in dataset.model.ledger.summaries() if sale["chave"] and not sale["cancelado"]), "chave"
+    )
+
+
+def test_double_booked_receipts(spark, dataset):
+    expected = [
+        sale | {"n_bookings": len(sales), "n_tenants": len(grouped(sales, "tenant"))}
+        for sales in live_sales_by_key(dataset).values()
+        for sale in sales
+        if len(sales) > 1
+    ]
+    assert_same_rows(audits.double_booked_receipts(spark, dataset.folder), expected)
+
+
+def test_ignored_fiscal_events(spark, dataset):
+    events = [
+        {"chave": text(root, "evento/infEvento/chNFe"), "at": instant(text(root, "evento/infEvento/dhEvento"))}
+        for root in (message["document"].root for message in dataset.model.messages)
+        if root is not None and root.tag == "procEventoNFe"
+    ]
+    sales = live_sales_by_key(dataset)
+    expected = [
+        {"chave": key, "n_deliveries": len(rows), "last_event_at": max(column(rows, "at"), default=None)}
+        | {"n_live_sales": len(sales[key]), "live_amount": sum(column(sales[key], "valor"))}
+        for key, rows in grouped(events, "chave").items()
+    ]
+    assert_same_rows(audits.ignored_fiscal_events(spark, dataset.folder), expected)
+
+
 def test_numbering_gaps(spark, dataset):
     covered = [header | {"range": (header["numccf"],) * 2} for header in dataset.model.ledger.rows("venda")]
     covered += [void | {"range": declared_range(void["document"])} for void in dataset.model.voids]
@@ -98,7 +135,9 @@ def test_numbering_gaps(spark, dataset):
         (_, reached), *ranges = sorted(column(rows, "range"))
         for low, high in ranges:
             if low > reached + 1:
-                expected.append(rows[0] | {"gap_start": reached + 1, "gap_end": low - 1, "n_missing": low - reached - 1})
+                expected.append(
+                    rows[0] | {"gap_start": reached + 1, "gap_end": low - 1, "n_missing": low - reached - 1}
+                )
             reached = max(reached, high)
     assert_same_rows(audits.numbering_gaps(spark, dataset.folder), expected)
 
@@ -124,6 +163,11 @@ def test_stuck_messages(spark, dataset):
             place, (latest,) = max(grouped(deliveries, *delivery).items())
             times, reason = column(deliveries, "polled_at"), min(column(verdicts[place], "reason"), default="no_owner")
             expected.append(
-                latest | {"reason": reason, "n_deliveries": len(times), "first_seen": min(times), "last_seen": max(times)}
+                latest | {
+                    "reason": reason,
+                    "n_deliveries": len(times),
+                    "first_seen": min(times),
+                    "last_seen": max(times),
+                }
             )
     assert_same_rows(audits.stuck_messages(spark, dataset.folder), expected)

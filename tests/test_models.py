@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 from datetime import timedelta
-from decimal import Decimal
 from random import Random
 
 import pytest
@@ -32,14 +31,18 @@ def test_goods_classes_depend_on_the_description_alone_and_never_on_held_out_lab
     assert len(column(suggested, "suggested_ncm")) == len(suggested)
     assert len(grouped(described, "descricao", "suggested_ncm")) == len(grouped(described, "descricao"))
 
-    relabelled = [row | {"ncm": "99999999"} if (row["idproduto"] or 0) % 5 == 0 else row for row in messy.rows.produtoimp]
+    relabelled = [
+        row | {"ncm": "99999999"} if (row["idproduto"] or 0) % 5 == 0 else row for row in messy.rows.produtoimp
+    ]
     changed = Dataset.write(tmp_path, produto=messy.rows.produto, produtoimp=relabelled)
     assert_same_rows(models.ncm_suggestion(spark, changed.folder).drop("known_ncm"), suggested)
 
 
 def test_the_forecast_beats_repeating_last_week(spark, realistic):
     rows = rows_of(models.revenue_forecast(spark, realistic.folder))
-    forecast, baseline = (sum(abs(float(row["actual"]) - float(row[name])) for row in rows) for name in ("forecast", "baseline"))
+    forecast, baseline = (
+        sum(abs(float(row["actual"]) - float(row[name])) for row in rows) for name in ("forecast", "baseline")
+    )
     assert forecast < baseline
 
 
@@ -61,12 +64,16 @@ def basket_profiles(dataset):
     profiles = {}
     for sale_id, lines in grouped((row for row in live_lines(dataset.rows) if row["subtotal"] > 0), "idvenda").items():
         amount = sum(column(lines, "subtotal"))
-        profiles[sale_id] = {group: float(sum(column(rows, "subtotal")) / amount) for group, rows in grouped(lines, "idgrupo").items()}
+        profiles[sale_id] = {
+            group: float(sum(column(rows, "subtotal")) / amount) for group, rows in grouped(lines, "idgrupo").items()
+        }
     return profiles
 
 
 def mean_profile(profiles):
-    return {group: sum(profile.get(group, 0) for profile in profiles) / len(profiles) for group in set().union(*profiles)}
+    return {
+        group: sum(profile.get(group, 0) for profile in profiles) / len(profiles) for group in set().union(*profiles)
+    }
 
 
 def scatter(profiles):
@@ -75,15 +82,21 @@ def scatter(profiles):
 
 
 def test_segments_explain_much_of_the_difference_between_baskets(spark, realistic):
-    profiles, segments = basket_profiles(realistic), grouped(rows_of(models.basket_segments(spark, realistic.folder)), "segment")
+    profiles, segments = basket_profiles(realistic), grouped(
+        rows_of(models.basket_segments(spark, realistic.folder)), "segment"
+    )
     assert segments.keys() <= set(range(6))
     within = sum(scatter([profiles[row["idvenda"]] for row in rows]) for rows in segments.values())
     assert within <= 0.6 * scatter(list(profiles.values()))
 
 
 def test_every_basket_gets_a_segment_whose_profile_is_written(spark, messy, tmp_path):
-    profiles, sales = basket_profiles(messy), rows_of(models.basket_segments(spark, messy.folder, str(tmp_path / "out")))
-    assert {row["idvenda"]: row["n_groups"] for row in sales} == {sale: len(groups) for sale, groups in profiles.items()}
+    profiles, sales = basket_profiles(messy), rows_of(
+        models.basket_segments(spark, messy.folder, str(tmp_path / "out"))
+    )
+    assert {row["idvenda"]: row["n_groups"] for row in sales} == {
+        sale: len(groups) for sale, groups in profiles.items()
+    }
     expected = [
         {"segment": segment, "n_sales": len(rows), "idgrupo": group, "mean_share": share}
         for segment, rows in grouped(sales, "segment").items()

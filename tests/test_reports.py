@@ -39,7 +39,9 @@ def paired(result, rows, *key):
 
 def test_daily_sales(spark, dataset):
     amounts = {"revenue": "valor", "discount": "desconto", "state_tax": "estadual", "federal_tax": "federal"}
-    dated = [row | {"sale_date": business_date(row["data"])} for row in dataset.model.ledger.rows("venda") if row["data"]]
+    dated = [
+        row | {"sale_date": business_date(row["data"])} for row in dataset.model.ledger.rows("venda") if row["data"]
+    ]
     live, expected = grouped((row for row in dated if not row["cancelado"]), *COMPANY, "sale_date"), []
     for (*company, day), headers in grouped(dated, *COMPANY, "sale_date").items():
         sales, week = live[*company, day], [row for back in range(7) for row in live[*company, day - timedelta(back)]]
@@ -54,7 +56,10 @@ def test_distinct_consumers_are_within_five_percent(spark, dataset):
     for sale in dataset.model.sales:
         if consumer := sale["document"].text("dest/CPF"):
             day = wall_clock(sale["document"])["data"]
-            visits += [sale | {"consumer": consumer, "period": str(period)} for period in (day - timedelta(day.weekday()), "all")]
+            visits += [
+                sale | {"consumer": consumer, "period": str(period)}
+                for period in (day - timedelta(day.weekday()), "all")
+            ]
     for row, rows in paired(reports.approx_distinct_consumers(spark, dataset.folder), visits, "tenant", "period"):
         exact = len(grouped(rows, "consumer"))
         assert abs(row["consumers"] - exact) <= max(2, exact * 0.05)
@@ -141,7 +146,9 @@ def test_every_book_counts_its_own_records_and_the_books_add_up_to_the_ledger(sp
         kinds = [record[0] for record in records]
         assert kinds[0] == "0000" and records[-1] == ["9999", str(len(book))]
         assert {record[1]: int(record[2]) for record in records if record[0] == "9900"} == Counter(kinds)
-        assert {record[0][0]: int(record[1]) for record in records if record[0][1:] == "990"} == Counter(k[0] for k in kinds)
+        assert {
+            record[0][0]: int(record[1]) for record in records if record[0][1:] == "990"
+        } == Counter(k[0] for k in kinds)
         numbers = [(record[6], int(record[7])) for record in records if record[0] == "C100"]
         assert numbers == sorted(numbers)
 

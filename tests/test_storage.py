@@ -64,10 +64,14 @@ def test_replacing_a_tenant_leaves_the_others_intact(spark, messy, tmp_path):
     store.commit(ledger.by_table())
     assert_holds_ledger(store, LedgerModel(messy.rows))
 
-    store.replace_tenants(Ledger(ledger.headers.where("numccf < 9"), *(rows.limit(0) for rows in ledger[1:])), [replaced])
+    store.replace_tenants(
+        Ledger(ledger.headers.where("numccf < 9"), *(rows.limit(0) for rows in ledger[1:])), [replaced]
+    )
 
     kept = {
-        table.name: [row for row in getattr(messy.rows, table.name) if row["tenant"] != replaced or row.get("numccf", 9) < 9]
+        table.name: [
+            row for row in getattr(messy.rows, table.name) if row["tenant"] != replaced or row.get("numccf", 9) < 9
+        ]
         for table in LEDGER_TABLES
     }
     assert_holds_ledger(store, LedgerModel(SimpleNamespace(**kept)))

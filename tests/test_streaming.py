@@ -2,6 +2,7 @@
 
 from datetime import UTC, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from tests.support.stores import assert_holds_load
 from tillbook.plans import streams, sync
 from tillbook.sources.tables import Tables
 from tillbook.storage.ledger_store import LedgerStore
-from tillbook.streaming.replay import replay, split_by_poll
+from tillbook.streaming.replay import WITHOUT_PAUSE, replay_source, run_through, split_by_poll
 from tillbook.streaming.service import keep_ledger_current
 from tillbook.streaming.views import RejectMonitor
 
@@ -36,17 +37,20 @@ def test_a_restart_acknowledges_what_was_stored_and_later_cycles_see_a_new_catal
     feeds = Dataset.write(tmp_path / "feeds", responses_xml=[response(1, old, "<broken"), response(2, old, new)])
     tables, root = Tables(spark, Dataset.write(tmp_path / "data", **one_company()).folder), tmp_path / "store"
 
-    def start(stream):
-        if not root.exists():
-            with pytest.raises(StreamingQueryException, match="made-up crash"):
-                keep_ledger_current(stream, tables, CrashingStore(spark, root)).awaitTermination()
-            assert LedgerStore(spark, root).ledger().headers.count() == 1
-            assert LedgerStore(spark, root).outbox.read().isEmpty()
-            raised = [profile | {"aliquotaicms": Decimal(20)} for profile in one_company()["produtoimp"]]
-            Dataset.write(tmp_path / "data", **one_company() | {"produtoimp": raised})
-        return keep_ledger_current(stream, tables, LedgerStore(spark, root), cycle=None)
-
-    replay(split_by_poll(Tables(spark, feeds.folder).responses(), 2), start)
+    def then_raise_the_rate(arrivals):
+        yield
+        raised = [profile | {"aliquotaicms": Decimal(20)} for profile in one_company()["produtoimp"]]
+        Dataset.write(tmp_path / "data", **one_company() | {"produtoimp": raised})
+        yield from arrivals
+
+    with replay_source(split_by_poll(Tables(spark, feeds.folder).responses(), 2)) as (stream, arrivals):
+        start = partial(keep_ledger_current, stream, tables, cycle=WITHOUT_PAUSE)
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            run_through(start(CrashingStore(spark, root)), arrivals)
+        assert LedgerStore(spark, root).ledger().headers.count() == 1
+        assert LedgerStore(spark, root).outbox.read().isEmpty()
+        run_through(start(LedgerStore(spark, root)), then_raise_the_rate(arrivals))
+
     store = LedgerStore(spark, root)
     assert sorted(column(rows_of(store.ledger().lines), "aliicms")) == [18, 20]
     assert sorted(column(rows_of(store.outbox.read()), "message_id")) == ["1-1", "2-1", "2-2"]
@@ -72,7 +76,9 @@ def test_reject_monitor(spark, dataset):
         even_hour = time.replace(hour=time.hour // 2 * 2, minute=0, second=0, microsecond=0)
         return [even_hour - timedelta(hours=hours) for hours in (0, 2, 4)]
 
-    events = [row | {"window_start": start} for row in dataset.model.verdicts for start in window_starts(row["polled_at"])]
+    events = [
+        row | {"window_start": start} for row in dataset.model.verdicts for start in window_starts(row["polled_at"])
+    ]
     expected = []
     for rows in grouped(events, "tenant", "window_start").values():
         n, n_rejected = len(rows), len(column(rows, "reason"))
@@ -89,12 +95,16 @@ def test_contingency_clearance(spark, dataset):
             authorised = column(by_status["100"] + by_status["150"], "polled_at")
             cleared_at = min((time for time in authorised if first_seen <= time <= first_seen + DAY), default=None)
             outcome = "cleared" if cleared_at else "overdue" if dataset.model.now > first_seen + DAY else "pending"
-            expected.append({"idvenda": sale_id, "first_seen": first_seen, "cleared_at": cleared_at, "outcome": outcome})
+            expected.append(
+                {"idvenda": sale_id, "first_seen": first_seen, "cleared_at": cleared_at, "outcome": outcome}
+            )
     assert_same_rows(streams.stream_contingency_clearance(spark, dataset.folder), expected)
 
 
 def test_a_view_counts_a_repeated_batch_once(spark, tmp_path):
-    data = Tables(spark, Dataset.write(tmp_path, **one_company(), responses_xml=[response(1, void(), "<broken")]).folder)
+    data = Tables(
+        spark, Dataset.write(tmp_path, **one_company(), responses_xml=[response(1, void(), "<broken")]).folder
+    )
     for _ in range(2):
         view = RejectMonitor(spark, str(tmp_path / "view"))
         view.update(data.responses(), data.directory(), data.catalogue())

@@ -12,7 +12,9 @@ from tillbook.operators.partitioning import spread
 from tillbook.operators.rows import VOID_STATUS
 from tillbook.operators.sales import live, with_header
 from tillbook.operators.unions import labelled
-from tillbook.schemas import MONEY_TOTAL, Ledger
+from tillbook.schemas import HEADERS, MONEY_TOTAL, Ledger
+
+_WIDEST = HEADERS.columns["federal"]
 
 
 def unreconciled_sales(headers: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -68,13 +70,11 @@ def drifted_totals(headers: DataFrame, archive: DataFrame) -> DataFrame:
     on_file = read_documents(spread(archive.select("idvenda", "nfxml")), "nfxml").where(f"NOT {IS_VOID}")
     both = with_header(on_file, headers, *(f"{name} AS stored_{name}" for name in DECLARED_TOTALS))
 
-    def comparison(field: str, stored: str, declared: str) -> str:
-        amounts = f"CAST({stored} AS decimal(16,2)) AS stored_amount, CAST({declared} AS decimal(16,2)) AS document_amount"
-        return f"struct('{field}' AS field, {amounts})"
-
-    per_amount = listed(comparison(name, f"stored_{name}", name) for name in DECLARED_TOTALS)
-    comparisons = f"if({IS_SALE}, array({per_amount}), array({comparison('unreadable', 'NULL', 'NULL')}))"
-    compared = both.selectExpr("idvenda", f"inline({comparisons})")
+    per_amount = listed(
+        f"struct('{name}', CAST(stored_{name} AS {_WIDEST}), CAST({name} AS {_WIDEST}))" for name in DECLARED_TOTALS
+    )
+    comparisons = f"if({IS_SALE}, array({per_amount}), array(struct('unreadable', NULL, NULL)))"
+    compared = both.selectExpr("idvenda", f"inline({comparisons}) AS (field, stored_amount, document_amount)")
     return compared.where("field = 'unreadable' OR stored_amount IS DISTINCT FROM document_amount")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tillbook.operators.directory import COMPANY
-from tillbook.operators.documents import IS_VOID, read_documents
+from tillbook.operators.documents import IS_VOID, VOID_ROOT, read_documents
 from tillbook.operators.partitioning import spread
-from tillbook.operators.payloads import payload_bytes
+from tillbook.operators.payloads import mentions
 from tillbook.operators.ranges import uncovered_runs, within_ranges
 from tillbook.operators.sales import live, with_header
 from tillbook.operators.unions import union_all
@@ -32,9 +32,6 @@ def sales_in_voided_ranges(merged_headers: DataFrame, documents: DataFrame) -> D
 
 
 def _archived_void_ranges(headers: DataFrame, archive: DataFrame) -> DataFrame:
-    """A payload that nowhere spells the void's root element is not worth parsing."""
-    candidates = spread(archive.select("idvenda", "nfxml")).where(
-        f"contains({payload_bytes('nfxml')}, binary('ProcInutNFe'))"
-    )
+    candidates = spread(archive.select("idvenda", "nfxml")).where(mentions("nfxml", VOID_ROOT))
     ranges = read_documents(candidates, "nfxml").where("numccf <= last_number").selectExpr("idvenda", *_COVERED)
     return with_header(ranges, headers, "caixa").drop("idvenda")

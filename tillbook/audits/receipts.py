@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame
 from tillbook.functions.amounts import to_cents, total
 from tillbook.functions.sql import named
 from tillbook.functions.times import later_by
-from tillbook.functions.values import only_digits
+from tillbook.functions.values import instant, only_digits, text
 from tillbook.operators import rows
 from tillbook.operators.directory import COMPANY
+from tillbook.operators.feeds import DELIVERY
+from tillbook.operators.partitioning import spread
+from tillbook.operators.payloads import mentions, parse_payloads
 from tillbook.operators.sales import live, with_header
 from tillbook.schemas import Catalogue
+from tillbook.storage.scratch import stage
 
 # How long a receipt issued in contingency may wait for its authorisation.
 AUTHORISATION_DEADLINE = timedelta(hours=24)
 
+_EVENT_ROOT = "procEventoNFe"
+
 
 def unreflected_resends(merged_headers: DataFrame, merged_lines: DataFrame, documents: DataFrame) -> DataFrame:
     """Live sales whose total or lines differ from their latest receipt, since the first write wins."""
@@ -84,3 +90,36 @@ def unauthorised_totals(headers: DataFrame, archive: DataFrame, now: DataFrame)
     )
     sales = with_header(unauthorised, live(headers), "valor", "data").withColumn("as_of", now.scalar())
     return sales.groupBy(*COMPANY, "status").agg(*figures)
+
+
+def double_bookings(headers: DataFrame, archive: DataFrame) -> DataFrame:
+    """Live sales that share their access key, so that one receipt is counted in several places.
+
+    That happens when companies share a feed. ``n_bookings`` and ``n_tenants`` tell how often and how widely.
+    """
+    booked = stage(with_header(archive.select("idvenda", "chave"), live(headers), "valor").where("chave != ''"))
+    per_key = booked.groupBy("chave").agg(*named(n_bookings="count(*)", n_tenants="count(DISTINCT tenant)"))
+    return booked.join(per_key.where("n_bookings > 1"), "chave")
+
+
+def ignored_events(messages: DataFrame, headers: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per access key named by a fiscal event, such as a cancellation: how much of it is still live.
+
+    The load knows sales and voids only and sets events aside, so someone has to act on these.
+    """
+    candidates = spread(messages).where(mentions("nfce", _EVENT_ROOT))
+    event = "tree.evento.infEvento"
+    events = (
+        parse_payloads(candidates, "nfce", "evento: struct<infEvento: struct<chNFe: string, dhEvento: string>>")
+        .where(f"root_name = '{_EVENT_ROOT}'")
+        .select(*DELIVERY, *named(chave=text(f"{event}.chNFe"), event_at=instant(f"{event}.dhEvento")))
+        .distinct()
+    )
+    sales = with_header(archive.select("idvenda", "chave"), live(headers), "valor")
+    return (
+        events.groupBy("chave")
+        .agg(*named(n_deliveries="count(*)", last_event_at="max(event_at)"))
+        .join(sales, "chave", "left")
+        .groupBy("chave", "n_deliveries", "last_event_at")
+        .agg(*named(n_live_sales="count(idvenda)", live_amount=total("valor")))
+    )

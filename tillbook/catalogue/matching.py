@@ -9,6 +9,7 @@ from tillbook.functions.sql import named
 from tillbook.functions.words import word_set, words
 from tillbook.operators import rows
 from tillbook.operators.components import connected_components
+from tillbook.operators.partitioning import spread
 from tillbook.operators.similarity import similar_sets
 from tillbook.storage.scratch import stage
 
@@ -28,9 +29,9 @@ def identity_clusters(products: DataFrame) -> DataFrame:
         barcode=f"if({IS_BARCODE}, codproduto, NULL)",
         wording=f"if(array_size(words) >= {MIN_WORDS}, concat_ws(' ', words), NULL)",
     )
-    keyed = products.selectExpr("*", f"{words('descricao')} AS words").select(*PRODUCT, *link_keys)
+    keyed = stage(spread(products).selectExpr("*", f"{words('descricao')} AS words").select(*PRODUCT, *link_keys))
     components = connected_components(keyed.selectExpr("barcode AS a", "wording AS b"))
-    members = stage(
+    members = (
         keyed.selectExpr(*PRODUCT, "coalesce(barcode, wording, concat(tenant, ':', id)) AS node")
         .join(components, "node", "left")
         .selectExpr(*PRODUCT, "coalesce(component, node) AS cluster")
@@ -52,7 +53,7 @@ def near_duplicates(products: DataFrame) -> DataFrame:
     Products with equal words are compared once. Their copies are then listed in shards, so that
     the pairs of a much repeated description come from many tasks.
     """
-    described = _with_words(products, "descricao").where(f"array_size(words) >= {MIN_WORDS}")
+    described = stage(_described(products)).where(f"array_size(words) >= {MIN_WORDS}")
     shards = f"int(ceil(count(*) / {COPIES_PER_SHARD}))"
     wordings = stage(described.groupBy("tenant", "words").agg(*named(n_shards=shards)))
     copies = described.join(wordings, ["tenant", "words"]).selectExpr(
@@ -79,13 +80,13 @@ def unknown_code_matches(documents: DataFrame, products: DataFrame) -> DataFrame
             rows.items(documents).groupBy("tenant", "cprod").agg(*named(sold_name="min(printed_name)")), products
         ).where("cprod IS NOT NULL")
     )
-    sold = _with_words(unknown, "sold_name")
-    known = _with_words(products, "descricao").groupBy("tenant", "words").agg(*named(tag="min(id)"))
+    sold = unknown.selectExpr("*", f"{word_set('sold_name')} AS words")
+    known = stage(_described(products).groupBy("tenant", "words").agg(*named(tag="min(id)")))
     matches = similar_sets(sold.select("tenant", "words").distinct(), known, MATCH_SIMILARITY, best_only=True)
     return sold.join(matches.withColumnRenamed("words_a", "words"), ["tenant", "words"], "left").selectExpr(
         "tenant", "cprod", "sold_name", "tag AS idproduto", "similarity"
     )
 
 
-def _with_words(frame: DataFrame, text: str) -> DataFrame:
-    return frame.selectExpr("*", f"{word_set(text)} AS words")
+def _described(products: DataFrame) -> DataFrame:
+    return spread(products).selectExpr(*PRODUCT, f"{word_set('descricao')} AS words")

@@ -47,7 +47,8 @@ def price_outliers(live_lines: DataFrame) -> DataFrame:
     odd_prices = (
         priced.groupBy("tenant", "codproduto", "price")
         .count()
-        .selectExpr("*", f"sum(count) OVER ({product}) AS n_lines", f"sum(count) OVER ({product} ORDER BY price) AS up_to")
+        .selectExpr("*", f"sum(count) OVER ({product} ORDER BY price) AS up_to")
+        .selectExpr("*", f"sum(count) OVER ({product}) AS n_lines")
         .selectExpr("*", f"min(if(2 * up_to >= n_lines, price, NULL)) OVER ({product}) AS median_price")
         .where(f"n_lines >= {MIN_LINES_FOR_MEDIAN}")
         .where(f"price > {OUTLIER_FACTOR} * median_price OR {OUTLIER_FACTOR} * price < median_price")

@@ -1,6 +1,6 @@
 """Faults in the catalogue: finding them, weighing them by sales, and repairing those that block the load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tillbook.functions.amounts import or_zero, total
 from tillbook.functions.sql import each_label, listed, named
@@ -95,5 +95,5 @@ def without_ambiguity(catalogue: Catalogue) -> Catalogue:
     )
 
 
-def _by_product(profiles: DataFrame):
+def _by_product(profiles: DataFrame) -> GroupedData:
     return profiles.groupBy("tenant", *named(id="idproduto"))

@@ -1,13 +1,20 @@
 """Product descriptions as words, so that case, spacing and accents stop mattering."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 # The accented capitals of Portuguese, and the plain letters they are read as.
 _ACCENTED = "ÁÀÂÃÉÊÍÓÔÕÚÜÇ"
 _PLAIN = "AAAAEEIOOOUUC"
 
 
 def words(description: str) -> str:
-    """The runs of letters and digits in a text, in order."""
-    return f"regexp_extract_all(translate(upper({description}), '{_ACCENTED}', '{_PLAIN}'), '[A-Z0-9]+', 0)"
+    """The runs of letters and digits in an upper-cased text, in order.
+
+    Unicode upper-casing is slow, so it is kept for the texts with characters foreign to Portuguese.
+    """
+    letters, read_as = ascii_lowercase + _ACCENTED + _ACCENTED.lower(), ascii_uppercase + _PLAIN + _PLAIN
+    cased = f"if({description} RLIKE '[^ -~{letters}]', upper({description}), {description})"
+    return f"regexp_extract_all(translate({cased}, '{letters}', '{read_as}'), '[A-Z0-9]+', 0)"
 
 
 def word_set(description: str) -> str:

@@ -22,7 +22,8 @@ def suggestions(baskets: DataFrame, n_slots: int = N_SLOTS) -> DataFrame:
     """
     baskets = stage(baskets)
     sizes = baskets.groupBy("tenant").agg(*named(n_tenant="count(*)"))
-    codes = stage(code_counts(baskets).join(sizes, "tenant").selectExpr("tenant", "code", "n_baskets / n_tenant AS popularity"))
+    counted = code_counts(baskets).join(sizes, "tenant")
+    codes = stage(counted.selectExpr("tenant", "code", "n_baskets / n_tenant AS popularity"))
     best_sellers = (
         codes.selectExpr("*", "row_number() OVER (PARTITION BY tenant ORDER BY popularity DESC, code) AS place")
         .where(f"place <= {n_slots + 1:d}")
@@ -38,6 +39,6 @@ def suggestions(baskets: DataFrame, n_slots: int = N_SLOTS) -> DataFrame:
         .groupBy("tenant", "code", "partner")
         .agg(*named(n_shared="max(n_baskets)"))
         .join(codes.withColumnRenamed("code", "partner"), ["tenant", "partner"])
-        .selectExpr("tenant", "code AS codproduto", f"row_number() OVER ({by_likelihood}) AS slot", "partner AS suggested")
+        .select("tenant", *named(codproduto="code", slot=f"row_number() OVER ({by_likelihood})", suggested="partner"))
         .where(f"slot <= {n_slots:d}")
     )

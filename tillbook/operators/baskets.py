@@ -5,9 +5,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
+from tillbook.functions.subsets import masked, subset_masks
+from tillbook.operators.partitioning import spread
 from tillbook.operators.unions import union_all
 from tillbook.storage.scratch import stage
 
+FEW_CODES = 16
+SUBSETS_PER_CODE = 8
+
 
 def baskets(lines: DataFrame) -> DataFrame:
     """Per sale, its sorted distinct ``codes`` and the ``last_date`` among its lines."""
@@ -58,7 +63,8 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, min_share: Fraction) ->
 
     Sets grow by one code per pass, for all tenants at once and each with its own threshold. A row
     stands for the baskets that hold a frequent ``prefix`` and keeps only the codes that can still
-    extend it, so no set with an infrequent prefix or sibling is ever formed.
+    extend it, so no set with an infrequent prefix or sibling is formed. Once few codes are left
+    in every row, one last pass counts all their subsets.
     """
     top, bottom = min_share.as_integer_ratio()
     needed = f"greatest({min_baskets:d}, (sum(weight) * {top} + {bottom - 1}) div {bottom})"
@@ -67,12 +73,23 @@ def frequent_sets(baskets: DataFrame, min_baskets: int, min_share: Fraction) ->
     growing = distinct.join(thresholds, "tenant").selectExpr("*", "CAST(array() AS array<string>) AS prefix")
 
     found = []
-    while not found or not found[-1].isEmpty():
-        if found:
-            growing = stage(_extended(growing, found[-1]))
-        counts = _members(growing).groupBy("tenant", "needed", "prefix", "code").agg(*named(n_baskets="sum(weight)"))
-        found.append(stage(counts.where("n_baskets >= needed")))
-    return union_all(found).selectExpr("tenant", "array_append(prefix, code) AS codes", "n_baskets")
+    while not found or not _are_short(growing):
+        found.append(stage(_frequent(_members(growing), "array(code)")))
+        growing = stage(_extended(growing, found[-1]))
+    subsets = spread(growing).selectExpr("*", f"explode({subset_masks('array_size(codes)')}) AS mask")
+    found.append(_frequent(subsets, f"array_compact({masked('codes', 'mask', FEW_CODES)})"))
+    return union_all(found).selectExpr("tenant", "concat(prefix, extension) AS codes", "n_baskets")
+
+
+def _frequent(candidates: DataFrame, extension: str) -> DataFrame:
+    groups = candidates.groupBy("tenant", "needed", "prefix", *named(extension=extension))
+    return groups.agg(*named(n_baskets="sum(weight)")).where("n_baskets >= needed")
+
+
+def _are_short(growing: DataFrame) -> bool:
+    """Whether trying every subset of the remaining codes is less work than a few more passes."""
+    few_subsets = f"sum(pow(2, array_size(codes))) <= {SUBSETS_PER_CODE} * sum(array_size(codes))"
+    return growing.selectExpr(f"count(*) = 0 OR max(array_size(codes)) <= {FEW_CODES} AND {few_subsets}").first()[0]
 
 
 def _extended(growing: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -80,13 +97,14 @@ def _extended(growing: DataFrame, frequent: DataFrame) -> DataFrame:
 
     A prefix has at most 1 / ``min_share`` times the mean basket size such codes.
     """
-    extensions = frequent.groupBy("tenant", "prefix").agg(*named(extensions="collect_list(code)"))
+    extensions = frequent.groupBy("tenant", "prefix").agg(*named(extensions="collect_list(extension[0])"))
+    moved = named(prefix="array_append(prefix, code)", codes="slice(kept, index + 2, array_size(kept))")
     return (
         growing.join(extensions, ["tenant", "prefix"])
         .selectExpr("tenant", "needed", "prefix", "weight", "array_intersect(codes, extensions) AS kept")
         .selectExpr("*", "posexplode(kept) AS (index, code)")
         .where("index + 1 < array_size(kept)")
-        .groupBy("tenant", "needed", *named(prefix="array_append(prefix, code)", codes="slice(kept, index + 2, array_size(kept))"))
+        .groupBy("tenant", "needed", *moved)
         .agg(*named(weight="sum(weight)"))
     )
 

@@ -14,6 +14,7 @@ from tillbook.operators.payloads import parse_payloads
 
 IS_SALE = "kind = 'sale'"
 IS_VOID = "kind = 'void'"
+VOID_ROOT = "ProcInutNFe"
 
 # The header's amounts, each with the elements of the receipt's totals that add up to it.
 DECLARED_TOTALS = {
@@ -39,7 +40,7 @@ def parse_documents(frame: DataFrame, payload: str = "nfce", item_details: bool
     and the tax that a receipt prints for each item, which the load has no use for.
     """
     is_wrapped = "root_name = 'nfeProc' AND tree.NFe IS NOT NULL"
-    is_bare, is_void = "root_name = 'NFe'", "root_name = 'ProcInutNFe'"
+    is_bare, is_void = "root_name = 'NFe'", f"root_name = '{VOID_ROOT}'"
     routed = first_label(sale=f"{is_wrapped} OR {is_bare}", void=is_void, unknown_root="true")
     return parse_payloads(frame, payload, *_root_fields(item_details)).selectExpr(
         *frame.columns,

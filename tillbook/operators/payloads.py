@@ -17,6 +17,11 @@ def payload_bytes(payload: str) -> str:
     return f"try_to_binary({payload}, 'base64')"
 
 
+def mentions(payload: str, element: str) -> str:
+    """Whether a payload spells an element's name anywhere: a cheap test of whether to parse it."""
+    return f"contains({payload_bytes(payload)}, binary('<{element}'))"
+
+
 def decode_payloads(frame: DataFrame, payload: str) -> DataFrame:
     """Add the payload's ``raw`` bytes, and its text as ``xml`` without a byte-order mark.
 
@@ -77,7 +82,7 @@ def _without_case_variants(layout: str) -> str:
     """
     names = dict.fromkeys(re.findall(r"(\w+):", layout))
     elements = "|".join(name for name in names if not name.startswith("_"))
-    attributes = "|".join(name[1:] for name in names if name.startswith("_"))
+    attributes = "|".join(name[1:] for name in names if name.startswith("_")) or "(?!)"
     element = rf"(?!(?:{elements})[\s/>])((?i:{elements}))(?=[\s/>])"
     attribute = rf"(?!{attributes})((?i:{attributes}))"
     suspect = rf"[<=](?:(?<=<)(?!/){element}|(?<=\s=)|(?<=\s{attribute}=))"

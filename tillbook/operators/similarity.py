@@ -11,6 +11,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
+from tillbook.functions.subsets import masked, subset_masks
+from tillbook.operators.partitioning import spread
 
 SHORT_SET_WORDS = 10
 
@@ -41,21 +43,13 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction, best_on
 def _short_pairs(left: DataFrame, right: DataFrame, threshold: Fraction, best_only: bool) -> DataFrame:
     top, bottom = threshold.as_integer_ratio()
 
-    def large_subsets(sets: DataFrame) -> DataFrame:
-        return (
-            sets.where(f"size BETWEEN 1 AND {SHORT_SET_WORDS}")
-            .selectExpr("*", "explode(sequence(1, shiftleft(1, size) - 1)) AS mask")
-            .where(f"bit_count(mask) * {bottom} >= size * {top}")
-            .selectExpr("*", "concat_ws(' ', filter(words, (word, i) -> getbit(mask, i) = 1)) AS subset")
-        )
-
     # A partner may be only so large that the shared subset still reaches the threshold.
     partner_sizes = f"sequence(bit_count(mask), int(bit_count(mask) * {top + bottom} div {top}) - size)"
-    probes = large_subsets(left).selectExpr(
+    probes = _large_subsets(left, threshold).selectExpr(
         "tenant", "subset", "words AS words_a", "bit_count(mask) AS n_subset", f"explode({partner_sizes}) AS size_b"
     )
     key = ["tenant", "subset", "size_b"]
-    index = large_subsets(right).selectExpr("tenant", "subset", "size AS size_b", "words AS words_b", "tag")
+    index = _large_subsets(right, threshold).selectExpr("tenant", "subset", "size AS size_b", "words AS words_b", "tag")
     if best_only:
         index = index.groupBy(*key).agg(*named(words_b="min_by(words_b, tag)", tag="min(tag)"))
     # A pair meets under each large enough subset that it shares; only the whole of it counts.
@@ -63,6 +57,16 @@ def _short_pairs(left: DataFrame, right: DataFrame, threshold: Fraction, best_on
     return met.select("tenant", "words_a", "words_b", "tag")
 
 
+def _large_subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``subset`` of a short set, and its bit ``mask``, that is at least the threshold's share of it."""
+    return (
+        spread(sets.where(f"size BETWEEN 1 AND {SHORT_SET_WORDS}"))
+        .selectExpr("*", f"explode({subset_masks('size')}) AS mask")
+        .where(f"bit_count(mask) * {threshold.denominator} >= size * {threshold.numerator}")
+        .selectExpr("*", f"concat_ws(' ', {masked('words', 'mask', SHORT_SET_WORDS)}) AS subset")
+    )
+
+
 def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     top, bottom = threshold.as_integer_ratio()
 
@@ -86,7 +90,9 @@ def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataF
     probes = rarest_words(left).selectExpr(
         "tenant", "word", "words AS words_a", f"explode(if({is_long}, array(true, false), array(true))) AS is_long_b"
     )
-    index = rarest_words(right, "tag").selectExpr("tenant", "word", f"{is_long} AS is_long_b", "words AS words_b", "tag")
+    index = rarest_words(right, "tag").selectExpr(
+        "tenant", "word", f"{is_long} AS is_long_b", "words AS words_b", "tag"
+    )
     # A pair meets under each rare word that it shares; only the rarest counts.
     met = probes.join(index, ["tenant", "word", "is_long_b"]).where(f"get({_SHARED}, 0) = word")
     return met.selectExpr("tenant", "sort_array(words_a) AS words_a", "sort_array(words_b) AS words_b", "tag")

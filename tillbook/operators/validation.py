@@ -18,6 +18,8 @@ AMBIGUOUS_PRODUCT = "ambiguous_product"
 
 OWNED_DELIVERY = (*DELIVERY, *COMPANY)
 
+# A sort is fastest if its first column tells most rows apart.
+_POLL_FIRST = tuple(dict.fromkeys(("poll_seq", *OWNED_DELIVERY)))
 _SUBTREES = ("root_name", "sale", "protocol", "void")
 
 
@@ -27,7 +29,7 @@ def owned_messages(responses: DataFrame, directory: Directory) -> DataFrame:
 
 
 def validate_documents(
-    messages: DataFrame, catalogue: Catalogue, key: Sequence[str] = OWNED_DELIVERY, item_details: bool = False
+    messages: DataFrame, catalogue: Catalogue, key: Sequence[str] = _POLL_FIRST, item_details: bool = False
 ) -> DataFrame:
     """One row per ``key`` with the document's typed values and a ``reason``, null if it is accepted.
 

@@ -54,9 +54,18 @@ def issuer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def unauthorised_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the live sales that lack the tax authority's approval once the feeds are loaded."""
     inputs = Inputs(spark, data_dir)
-    documents = inputs.staged_documents()
-    headers, archive = merge_headers(inputs.headers(), documents), merge_archive(inputs.archive(), documents)
-    return receipts.unauthorised_totals(headers, archive, now=latest_poll(inputs.responses()))
+    return receipts.unauthorised_totals(*_loaded_headers_and_archive(inputs), now=latest_poll(inputs.responses()))
+
+
+def double_booked_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the receipts that count as a live sale more than once after the load."""
+    return receipts.double_bookings(*_loaded_headers_and_archive(Inputs(spark, data_dir)))
+
+
+def ignored_fiscal_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the receipts named by delivered fiscal events, which the load does not act on."""
+    inputs = Inputs(spark, data_dir)
+    return receipts.ignored_events(inputs.messages(), *_loaded_headers_and_archive(inputs))
 
 
 def numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +96,8 @@ def stuck_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the two feeds repeat each other and themselves."""
     return feeds.feed_overlap(Inputs(spark, data_dir).messages())
+
+
+def _loaded_headers_and_archive(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    documents = inputs.staged_documents()
+    return merge_headers(inputs.headers(), documents), merge_archive(inputs.archive(), documents)

@@ -1,10 +1,11 @@
 """What the jobs start from: a data folder's tables and the views that several of them share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.sql import assigned
 from tillbook.operators import sales, validation
 from tillbook.operators.feeds import unpack_messages
+from tillbook.session import tune
 from tillbook.sources.tables import Tables
 from tillbook.storage.scratch import stage
 
@@ -12,6 +13,11 @@ _BULKY_PARTS = ("nfce", "items", "tenders")
 
 
 class Inputs(Tables):
+    """The tables of a job's data folder, in a session that is tuned for the job."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(tune(spark), folder)
+
     def messages(self) -> DataFrame:
         return unpack_messages(self.responses())
 

@@ -1,26 +1,34 @@
 """Jobs that replay the stored responses through a live view at ``target`` and return where it ends up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.inputs import Inputs
 from tillbook.storage.scratch import new_folder
 from tillbook.streaming import feed_sessions, first_deliveries
-from tillbook.streaming.replay import greatest_lateness, replay, split_by_poll
+from tillbook.streaming.replay import greatest_lateness, replay, replay_source, split_by_poll
 from tillbook.streaming.views import ContingencyClearance, HourlyRevenue, LiveView, RejectMonitor
 
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Pass on the earliest delivery of each company's distinct payloads."""
-    batches, target = split_by_poll(Inputs(spark, data_dir).responses()), target or new_folder(spark, "first-deliveries")
-    replay(batches, lambda stream: first_deliveries.pass_first_deliveries(stream, target, cycle=None))
+    """Pass on the earliest delivery of each company's distinct payloads.
+
+    The stream is started anew for each batch, as a schedule would, and remembers through its checkpoint.
+    """
+    target = target or new_folder(spark, "first-deliveries")
+    with replay_source(split_by_poll(Inputs(spark, data_dir).responses())) as (stream, arrivals):
+        for _ in arrivals:
+            first_deliveries.pass_first_deliveries(stream, target, cycle=None).awaitTermination()
     return first_deliveries.read_first_deliveries(spark, target)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Track each company's sessions of feed activity. The watermark is set so that it drops nothing."""
-    batches, target = split_by_poll(Inputs(spark, data_dir).responses()), target or new_folder(spark, "feed-sessions")
+    target = target or new_folder(spark, "feed-sessions")
+    batches = split_by_poll(Inputs(spark, data_dir).responses())
     lateness = feed_sessions.ALLOWED_LATENESS + greatest_lateness(batches)
-    replay(batches, lambda stream: feed_sessions.track_activity(stream, target, lateness, cycle=None))
+    replay(batches, partial(feed_sessions.track_activity, target=target, lateness=lateness))
     return feed_sessions.read_sessions(spark, target)
 
 
@@ -40,5 +48,5 @@ def stream_contingency_clearance(spark: SparkSession, data_dir: str, target: str
 
 
 def _replayed(view: LiveView, inputs: Inputs) -> DataFrame:
-    replay(split_by_poll(inputs.responses()), lambda stream: view.follow(stream, inputs, cycle=None))
+    replay(split_by_poll(inputs.responses()), partial(view.follow, tables=inputs))
     return view.read()

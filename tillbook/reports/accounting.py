@@ -56,12 +56,13 @@ def allocated_discounts(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     The windows span one receipt, which the fiscal layout limits to 990 items.
     """
-    discounted = live_lines(lines.where("subtotal > 0"), headers.where("desconto > 0"), "bigint(desconto * 100) AS cents")
     sale = "PARTITION BY idvenda"
     weighted = "CAST(cents AS decimal(17,0)) * subtotal"
-    gets_spare_cent = f"row_number() OVER ({sale} ORDER BY cut_off DESC, item) <= cents - sum(whole_cents) OVER ({sale})"
+    spare_cents = f"cents - sum(whole_cents) OVER ({sale})"
+    gets_spare_cent = f"row_number() OVER ({sale} ORDER BY cut_off DESC, item) <= {spare_cents}"
     return (
-        discounted.selectExpr("*", f"sum(subtotal) OVER ({sale}) AS sale_total")
+        live_lines(lines.where("subtotal > 0"), headers.where("desconto > 0"), "bigint(desconto * 100) AS cents")
+        .selectExpr("*", f"sum(subtotal) OVER ({sale}) AS sale_total")
         .selectExpr("*", f"{weighted} div sale_total AS whole_cents", f"{weighted} % sale_total AS cut_off")
         .selectExpr(
             "idvenda", "item", "subtotal", f"CAST((whole_cents + int({gets_spare_cent})) * 0.01 AS {MONEY}) AS discount"

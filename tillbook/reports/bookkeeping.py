@@ -73,27 +73,28 @@ def book_totals(spark: SparkSession, target: str) -> DataFrame:
     """Read written books back: their control totals, and whether each agrees with its own trailer."""
 
     def amount(record_type: str, field: int) -> str:
-        value = f"try_cast(replace(get(fields, {field}), ',', '.') AS {MONEY_TOTAL})"
-        return total(value, where=f"fields[1] = '{record_type}'")
+        value = f"try_cast(replace({_field(field)}, ',', '.') AS {MONEY_TOTAL})"
+        return total(value, where=f"kind = '{record_type}'")
 
     figures = named(
         n_records="count(*)",
-        n_receipts="count_if(fields[1] = 'C100')",
-        n_cancelled=f"count_if(fields[1] = 'C100' AND get(fields, 6) != '{REGULAR}')",
-        n_products="count_if(fields[1] = '0200')",
+        n_receipts="count_if(kind = 'C100')",
+        n_cancelled=f"count_if(kind = 'C100' AND {_field(6)} != '{REGULAR}')",
+        n_products="count_if(kind = '0200')",
         amount=amount("C100", 12),
         icms=amount("C190", 7),
         by_card=amount("1601", 4),
         is_balanced=f"{amount('9999', 2)} = count(*) AND {amount('E110', 2)} = {amount('C190', 7)}",
     )
     records = spark.read.schema("value string, tenant string, idempresa bigint, month string").text(target)
-    return records.selectExpr(*BOOK, "split(value, '[|]') AS fields").groupBy(*BOOK).agg(*figures)
+    return records.selectExpr("*", f"{_field(1)} AS kind").groupBy(*BOOK).agg(*figures)
 
 
 def _product_records(lines: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Each product as the catalogue has it now, or as it was last sold if it has left the catalogue."""
     facts = "struct(descricao, unidade, ncm, aliicms, cest) AS facts"
-    listing = with_tax_profiles(catalogue).groupBy("tenant", "codproduto").agg(*named(listed=f"min(struct(id, {facts}))"))
+    by_code = with_tax_profiles(catalogue).groupBy("tenant", "codproduto")
+    listing = by_code.agg(*named(listed=f"min(struct(id, {facts}))"))
     sold = lines.groupBy(*BOOK, "codproduto").agg(*named(sold=f"max(struct(data, {facts}))"))
     products = sold.join(listing, ["tenant", "codproduto"], "left").selectExpr(
         "*", "coalesce(listed.facts, sold.facts) AS it"
@@ -105,7 +106,7 @@ def _product_records(lines: DataFrame, catalogue: Catalogue) -> DataFrame:
 
 def _receipt_records(receipts: DataFrame) -> DataFrame:
     """The layout wants no date or amount on a receipt that is cancelled or was never issued."""
-    situation = f"CASE WHEN NOT cancelado THEN '{REGULAR}' WHEN canrejeicao THEN '{NUMBER_UNUSED}' ELSE '{CANCELLED}' END"
+    situation = f"if(cancelado, if(canrejeicao, '{NUMBER_UNUSED}', '{CANCELLED}'), '{REGULAR}')"
     outgoing, own_issue, no_freight = "'1'", "'0'", "'9'"
     key = f"if(cancelado AND canrejeicao, NULL, {_text('chave')})"
     identity = (outgoing, own_issue, _EMPTY, f"'{CONSUMER_RECEIPT_MODEL}'", situation, _text("caixa"), "numccf", key)
@@ -156,6 +157,10 @@ def _frame_records(books: DataFrame) -> DataFrame:
     return books.selectExpr(*BOOK, f"inline(array({records}))").where("record IS NOT NULL")
 
 
+def _field(number: int) -> str:
+    return f"substring_index(substring_index(value, '|', {number + 1}), '|', -1)"
+
+
 def _repeat_counts() -> dict[str, str]:
     return {f"n_{kind}": f"count_if(startswith(record, '|{kind}|'))" for kind in REPEATING}
 

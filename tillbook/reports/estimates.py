@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tillbook.functions.sql import listed, named
 from tillbook.functions.times import date_of, monday_of, month_of
@@ -78,9 +78,9 @@ def heavy_codes(live_lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_percentiles(groups, value: str, percents: tuple[int, ...], **figures: str) -> DataFrame:
+def _with_percentiles(groups: GroupedData, value: str, percents: tuple[int, ...], **figures: str) -> DataFrame:
     """Aggregate the groups to ``figures`` and one column per percentile, all from a single sketch."""
     fractions = listed(f"{percent / 100}D" for percent in percents)
-    sketched = groups.agg(*named(**figures, found=f"percentile_approx({value}, array({fractions}), {QUANTILE_ACCURACY})"))
+    sketch = f"percentile_approx({value}, array({fractions}), {QUANTILE_ACCURACY})"
     columns = (f"found[{index}] AS p{percent}" for index, percent in enumerate(percents))
-    return sketched.selectExpr("* EXCEPT (found)", *columns)
+    return groups.agg(*named(**figures, found=sketch)).selectExpr("* EXCEPT (found)", *columns)

@@ -1,26 +1,38 @@
-"""The Spark session that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for. They change speed, never results."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Lets the XML parser tell names apart by case itself, which saves a pass over each document.
-    "spark.sql.caseSensitive": "true",
-    # Splits a hot join key even where that costs the next operator a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A cycle of the load runs more generated classes than the default cache holds, and isolation
     # would compile them all again for every stream that starts.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording a Python call site for every column doubles the time to build a plan.
+    # Recording a Python call site for every column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+RUNTIME_SETTINGS = {
+    # Lets the XML parser tell names apart by case itself, which saves a pass over each document.
+    "spark.sql.caseSensitive": "true",
+    # Splits a hot join key even where that costs the next operator a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Results are the same in any other session, only slower."""
-    builder = SparkSession.builder.appName("tillbook").config(map={**SETTINGS, **(settings or {})})
+    """Start or join a session with all the settings, overridden by those given."""
+    builder = SparkSession.builder.appName("tillbook")
+    builder = builder.config(map={**STARTUP_SETTINGS, **RUNTIME_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a running session those runtime settings that its owner has not set."""
+    for name, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -76,7 +76,9 @@ class TableSet:
             rows = rows.alias("row").join(later.alias("later"), [*same_key, is_newer], "left_anti")
         return table.project(rows if where is None else rows.where(where))
 
-    def commit(self, frames: Mapping[Table, DataFrame], small: bool = False, replaced_tenants: Collection[str] = ()) -> None:
+    def commit(
+        self, frames: Mapping[Table, DataFrame], small: bool = False, replaced_tenants: Collection[str] = ()
+    ) -> None:
         """Write the changed rows of some tables, and show them to readers all at once.
 
         A run that is known to be ``small`` is written in as few files as possible.

@@ -89,7 +89,13 @@ class HourlyRevenue(LiveView):
     )
     TOTALS = Table(
         "hourly_revenue",
-        {"tenant": "string", "idempresa": "bigint", "hour_start": "timestamp", "n_sales": "bigint", "revenue": MONEY_TOTAL},
+        {
+            "tenant": "string",
+            "idempresa": "bigint",
+            "hour_start": "timestamp",
+            "n_sales": "bigint",
+            "revenue": MONEY_TOTAL,
+        },
         key=(*COMPANY, "hour_start"),
     )
 
@@ -127,7 +133,13 @@ class RejectMonitor(LiveView):
 
     WINDOWS = Table(
         "reject_windows",
-        {"tenant": "string", "window_start": "timestamp", "n_documents": "bigint", "n_rejected": "bigint", "alert": "boolean"},
+        {
+            "tenant": "string",
+            "window_start": "timestamp",
+            "n_documents": "bigint",
+            "n_rejected": "bigint",
+            "alert": "boolean",
+        },
         key=("tenant", "window_start"),
     )
 
