@@ -16,7 +16,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        metafunc.parametrize("dataset", metafunc.config.getoption("dataset") or [MESSY, "sf0.01"], indirect=True)
+        usual = [MESSY, "sf0.01"] if metafunc.definition.get_closest_marker("also_on_sample") else [MESSY]
+        metafunc.parametrize("dataset", metafunc.config.getoption("dataset") or usual, indirect=True)
 
 
 @pytest.fixture(scope="session")

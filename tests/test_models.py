@@ -16,6 +16,7 @@ from tillbook.plans.models import HOLD_OUT_FROM
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
 def realistic(request, sample):
+    """The made-up tables are random, so quality can only be scored on the sample data."""
     return sample(request.param)
 
 
