@@ -1,6 +1,6 @@
 """The command line."""
 
-import shutil
+import json
 
 import pytest
 
@@ -30,13 +30,16 @@ def test_a_store_is_loaded_then_followed_then_compacted(spark, tmp_path):
     later = Dataset.write(tmp_path / "later", **tables, responses_tratados=[response(2, void(2), void(7))])
     for feed, table in RESPONSE_TABLES.items():
         (tmp_path / "landing" / feed).mkdir(parents=True)
-        shutil.copy(f"{later.folder}/{table}.parquet", tmp_path / "landing" / feed)
+        lines = [json.dumps(row, default=str) for row in getattr(later.rows, table)]
+        # The last line is a download broken on purpose.
+        (tmp_path / "landing" / feed / "polls.json").write_text("\n".join([*lines, "{"]))
     store = ["--store", str(tmp_path / "store")]
 
     main(["load", *store, "--data", earlier.folder, "--opening", earlier.folder, "--company", TENANT, "1", CNPJ])
-    main(["follow", *store, "--data", later.folder, "--landing", str(tmp_path / "landing"), "--every", "0"])
+    main(["follow", *store, "--data", later.folder, "--landing", str(tmp_path / "landing"), "--json", "--every", "0"])
     main(["compact", *store])
 
     compacted = LedgerStore(spark, tmp_path / "store")
     assert (compacted.version, len(compacted.runs)) == (3, 1)
     assert_holds_ledger(compacted, later.model.ledger)
+    assert spark.read.parquet(f"{compacted.root}/broken_downloads").count() == 2

@@ -32,15 +32,15 @@ def units(spark, ids, amount):
 
 
 def test_keyed_tables_are_updated_and_others_appended_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_set, "MAX_RUNS", 3)
-    for step in range(5):
+    monkeypatch.setattr(table_set, "RUNS_PER_FOLD", 2)
+    for step in range(6):
         rows = units(spark, range(step, step + 2), step)
         open_set(spark, tmp_path).commit({STOCK: rows, MOVES: rows})
     tables = open_set(spark, tmp_path)
-    for n_runs in (3, 1):
-        assert len(tables.runs) == n_runs
-        assert_same_rows(tables.read(STOCK), [{"id": n, "units": min(n, 4)} for n in range(6)])
-        assert tables.read(MOVES).count() == 10
+    for commits_per_run in ([1, 4, 1], [6]):
+        assert [run.n_commits for run in tables.runs] == commits_per_run
+        assert_same_rows(tables.read(STOCK), [{"id": n, "units": min(n, 5)} for n in range(7)])
+        assert tables.read(MOVES).count() == 12
         tables.compact()
 
 
@@ -85,8 +85,9 @@ def test_the_load_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, m
     tables, store = Tables(spark, messy.folder), LedgerStore(spark, tmp_path)
     for batch in split_by_poll(tables.responses()):
         loader.load_responses(store, batch, tables.directory(), tables.catalogue(), tables.ledger())
-    store.compact(full=False)
-    assert len(store.runs) == 2
+    monkeypatch.setattr(table_set, "RUNS_PER_FOLD", 2)
+    store.commit({})
+    assert [run.n_commits for run in store.runs] == [1, 2, 1]
     assert_holds_load(store, messy.model)
 
 

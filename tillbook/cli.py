@@ -47,7 +47,8 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def follow(spark: SparkSession, options: Namespace) -> None:
     """Keep a store current with the responses that arrive in a landing folder."""
-    responses, cycle = stream_responses(spark, options.landing), timedelta(seconds=options.every) or None
+    responses = stream_responses(spark, options.landing, options.json)
+    cycle = timedelta(seconds=options.every) or None
     tables, store = Tables(spark, options.data), LedgerStore(spark, options.store)
     keep_ledger_current(responses, tables, store, _opening(spark, options), cycle).awaitTermination()
 
@@ -98,6 +99,7 @@ def _parser() -> ArgumentParser:
             subparser.add_argument("--opening", help="folder of the ledger tables that a new store starts from")
     operations[load].add_argument("--company", nargs=3, metavar=("TENANT", "ID", "CNPJ"), help="load only this one")
     operations[follow].add_argument("--landing", required=True, help="folder with a subfolder of responses per feed")
+    operations[follow].add_argument("--json", action="store_true", help="responses are lines of JSON, not Parquet")
     operations[follow].add_argument(
         "--every", type=float, default=CYCLE.total_seconds(), help="seconds per cycle; 0 catches up and stops"
     )

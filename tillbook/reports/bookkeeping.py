@@ -73,21 +73,23 @@ def book_totals(spark: SparkSession, target: str) -> DataFrame:
     """Read written books back: their control totals, and whether each agrees with its own trailer."""
 
     def amount(record_type: str, field: int) -> str:
-        value = f"try_cast(replace({_field(field)}, ',', '.') AS {MONEY_TOTAL})"
-        return total(value, where=f"kind = '{record_type}'")
+        value = f"try_cast(replace(field_{field}, ',', '.') AS {MONEY_TOTAL})"
+        return total(value, where=f"field_1 = '{record_type}'")
 
     figures = named(
         n_records="count(*)",
-        n_receipts="count_if(kind = 'C100')",
-        n_cancelled=f"count_if(kind = 'C100' AND {_field(6)} != '{REGULAR}')",
-        n_products="count_if(kind = '0200')",
+        n_receipts="count_if(field_1 = 'C100')",
+        n_cancelled=f"count_if(field_1 = 'C100' AND field_6 != '{REGULAR}')",
+        n_products="count_if(field_1 = '0200')",
         amount=amount("C100", 12),
         icms=amount("C190", 7),
         by_card=amount("1601", 4),
         is_balanced=f"{amount('9999', 2)} = count(*) AND {amount('E110', 2)} = {amount('C190', 7)}",
     )
-    records = spark.read.schema("value string, tenant string, idempresa bigint, month string").text(target)
-    return records.selectExpr("*", f"{_field(1)} AS kind").groupBy(*BOOK).agg(*figures)
+    # The text before a record's first delimiter is field 0, so the others get the layout's numbers.
+    fields = listed(f"field_{number} string" for number in range(13))
+    reader = spark.read.schema(f"{fields}, tenant string, idempresa bigint, month string")
+    return reader.csv(target, sep="|", quote="").groupBy(*BOOK).agg(*figures)
 
 
 def _product_records(lines: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -157,10 +159,6 @@ def _frame_records(books: DataFrame) -> DataFrame:
     return books.selectExpr(*BOOK, f"inline(array({records}))").where("record IS NOT NULL")
 
 
-def _field(number: int) -> str:
-    return f"substring_index(substring_index(value, '|', {number + 1}), '|', -1)"
-
-
 def _repeat_counts() -> dict[str, str]:
     return {f"n_{kind}": f"count_if(startswith(record, '|{kind}|'))" for kind in REPEATING}
 

@@ -70,8 +70,9 @@ def heavy_codes(live_lines: DataFrame) -> DataFrame:
         live_lines.selectExpr("codproduto", f"spark_partition_id() div {SKETCH_FAN_IN} AS batch")
         .groupBy("batch")
         .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(codproduto, {CODES_TRACKED})"))
+        # Unlike a global aggregate, a constant group never has to combine no sketches at all.
+        .groupBy(*named(scope="'all'"))
         .agg(*named(n="sum(n)", sketch=f"approx_top_k_combine(sketch, {CODES_TRACKED})"))
-        .where("n > 0")
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most_reportable})) AS (codproduto, n_lines)")
         .where(f"n_lines >= n * {HEAVY_SHARE}")
         .drop("n")

@@ -14,7 +14,7 @@ from tillbook.operators.unions import labelled
 from tillbook.operators.validation import OWNED_DELIVERY, rejected, stored_messages
 from tillbook.schemas import ARCHIVE, HEADERS, LEDGER_TABLES, LINES, PAYMENTS, Ledger, Table
 from tillbook.storage.outbox import ACKS, Outbox
-from tillbook.storage.progress import DELIVERY_LOG
+from tillbook.storage.progress import DELIVERY_LOG, within_polls_of
 from tillbook.storage.table_set import Run, TableSet
 
 QUARANTINE = Table("rejects", {**DELIVERY_LOG.columns, "nfce": "string"}, key=OWNED_DELIVERY)
@@ -79,16 +79,16 @@ class LedgerStore(TableSet):
             return
         latest = self.read(DELIVERY_LOG, due)
         earlier = self.read(DELIVERY_LOG, [run for run in logs if run not in due]).where("n_owners > 1")
-        self.outbox.add(stored_messages(latest.unionByName(earlier.join(latest, DELIVERY, "left_semi"))))
+        by_other_owners = within_polls_of(latest, earlier).join(latest, DELIVERY, "left_semi")
+        self.outbox.add(stored_messages(latest.unionByName(by_other_owners)))
         for run in due:
             self._files.create_text(self._acknowledged_mark(run), "")
 
-    def compact(self, full: bool = True) -> None:
+    def _fold(self, n_runs: int) -> None:
+        """Acknowledge first, so that the folded run need not be gone through again."""
         self.acknowledge()
-        unfolded = self.runs
-        super().compact(full)
-        if self.runs != unfolded:
-            self._files.create_text(self._acknowledged_mark(self.runs[-1]), "")
+        super()._fold(n_runs)
+        self._files.create_text(self._acknowledged_mark(self.runs[-1]), "")
 
     def _acknowledged_mark(self, run: Run) -> str:
         return f"{self.root}/{run.folder}/_ACKNOWLEDGED"

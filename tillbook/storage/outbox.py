@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.partitioning import is_small
 from tillbook.schemas import Table
 from tillbook.storage.files import Files
 
@@ -23,9 +24,9 @@ class Outbox:
     def add(self, messages: DataFrame) -> None:
         """Append those of the distinct ``messages`` that are missing, so a rerun adds nothing.
 
-        The history is first narrowed to the given messages; for a small batch it is then only
+        A long history is first narrowed to the given messages; for a small batch it is then only
         scanned, not shuffled.
         """
-        key = list(ACKS.columns)
-        known = self.read().join(messages, key, "left_semi")
+        key, history = list(ACKS.columns), self.read()
+        known = history if is_small(history) else history.join(messages, key, "left_semi")
         messages.join(known, key, "left_anti").write.mode("append").parquet(self.path)

@@ -29,12 +29,14 @@ DELIVERY_LOG = Table(
 
 
 def pending_messages(tables: TableSet, responses: DataFrame, directory: Directory) -> DataFrame:
-    """The owned messages whose response no commit has logged for that owner.
-
-    Of a long log only the batch's own polls are read; the filter lets the scan skip older files.
-    """
-    logged = tables.read(DELIVERY_LOG)
-    if not is_small(logged):
-        first, last = responses.selectExpr("min(poll_seq)", "max(poll_seq)").first()
-        logged = logged.where(F.col("poll_seq").between(first, last))
+    """The owned messages whose response no commit has logged for that owner."""
+    logged = within_polls_of(responses, tables.read(DELIVERY_LOG))
     return owned_messages(responses, directory).join(logged, [*RESPONSE, *COMPANY], "left_anti")
+
+
+def within_polls_of(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """Narrow a long log to the polls that a batch spans. The filter lets the scan skip all older files."""
+    if is_small(log):
+        return log
+    first, last = batch.selectExpr("min(poll_seq)", "max(poll_seq)").first()
+    return log.where(F.col("poll_seq").between(first, last))

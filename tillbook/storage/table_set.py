@@ -8,6 +8,9 @@ new folder, a *run*, and then publishes a small file that lists the runs in forc
 
 Readers take each key's rows from the newest run that holds the key. A failed commit leaves files
 that no version lists. There must be one writer at a time.
+
+Runs of equally many commits are folded together like the digits of a counter. So both the number
+of runs and the times that a row is rewritten grow with the logarithm of the number of commits.
 """
 
 import json
@@ -20,21 +23,23 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.partitioning import is_small
 from tillbook.operators.unions import union_all
 from tillbook.schemas import Table
 from tillbook.storage.files import Files
 from tillbook.storage.scratch import concurrently
 
-MAX_RUNS = 16
+RUNS_PER_FOLD = 6
 _MAX_VERSION = 2**30
 
 
 class Run(NamedTuple):
-    """One commit's folder, the tables in it, and the tenants whose earlier ledger it replaces."""
+    """A folder of tables, the tenants whose earlier ledger it replaces, and how many commits it holds."""
 
     folder: str
     tables: Sequence[str]
     replaced_tenants: Sequence[str] = ()
+    n_commits: int = 1
 
 
 class TableSet:
@@ -83,22 +88,28 @@ class TableSet:
 
         A run that is known to be ``small`` is written in as few files as possible.
         """
-        if len(self.runs) >= MAX_RUNS:
-            self.compact(full=False)
-        self._publish([*self.runs, self._write_run(frames, small, replaced_tenants)])
-
-    def compact(self, full: bool = True) -> None:
-        """Fold all runs into one, or only those after the last bulk write. Readers see no change.
-
-        Commits do the latter by themselves; a full compaction is for a maintenance schedule. The
-        folders that drop out stay on disk, since readers may still be using them.
-        """
-        keep = 0 if full else 1 + max((index for index, run in enumerate(self.runs) if run.replaced_tenants), default=0)
-        folded = self.runs[keep:]
-        if len(folded) > 1:
-            present = {name for run in folded for name in run.tables}
-            frames = {table: self.read(table, folded) for table in self.tables if table.name in present}
-            self._publish([*self.runs[:keep], self._write_run(frames, small=False, replaced_tenants=())])
+        while self._ends_in_equal_runs():
+            self._fold(RUNS_PER_FOLD)
+        run = self._write_run(frames, small)._replace(replaced_tenants=sorted(replaced_tenants))
+        self._publish([*self.runs, run])
+
+    def compact(self) -> None:
+        """Fold all runs into one. It rewrites every row, so it is for a maintenance schedule."""
+        if len(self.runs) > 1:
+            self._fold(len(self.runs))
+
+    def _ends_in_equal_runs(self) -> bool:
+        """The first run and those that replace tenants are bulk writes, and are left out."""
+        last = [run for run in self.runs[1:][-RUNS_PER_FOLD:] if not run.replaced_tenants]
+        return len(last) == RUNS_PER_FOLD and len({run.n_commits for run in last}) == 1
+
+    def _fold(self, n_runs: int) -> None:
+        """Replace the last runs by one. Their folders stay on disk, since readers may still use them."""
+        kept, folded = self.runs[:-n_runs], self.runs[-n_runs:]
+        present = {name for run in folded for name in run.tables}
+        frames = {table: self.read(table, folded) for table in self.tables if table.name in present}
+        run = self._write_run(frames, small=bool(kept) and is_small(*frames.values()))
+        self._publish([*kept, run._replace(n_commits=sum(old.n_commits for old in folded))])
 
     def _visible(self, table: Table, run: Run, later: Sequence[Run]) -> DataFrame:
         """A run's rows, less any that the later runs hide other than by key."""
@@ -120,14 +131,14 @@ class TableSet:
             self._opened[run.folder, table.name] = self._open(table, f"{self.root}/{run.folder}/{table.name}")
         return self._opened[run.folder, table.name]
 
-    def _write_run(self, frames: Mapping[Table, DataFrame], small: bool, replaced_tenants: Collection[str]) -> Run:
+    def _write_run(self, frames: Mapping[Table, DataFrame], small: bool) -> Run:
         folder = f"runs/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         writes = (
             partial(self._write, table, frame, f"{self.root}/{folder}/{table.name}", small)
             for table, frame in frames.items()
         )
         concurrently(self.spark, *writes)
-        return Run(folder, [table.name for table in frames], sorted(replaced_tenants))
+        return Run(folder, [table.name for table in frames])
 
     def _publish(self, runs: list[Run]) -> None:
         listing = json.dumps([run._asdict() for run in runs], indent=2)

@@ -1,7 +1,7 @@
 """Pass each distinct payload of a company on exactly once, whichever feed repeats it and however late."""
 
-import uuid
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.sql import named
 from tillbook.operators.feeds import DELIVERY_ORDER, unpack_messages
 from tillbook.schemas import Table
-from tillbook.storage.files import Files
-from tillbook.streaming.cycles import CYCLE, start_cycles
+from tillbook.streaming.cycles import CYCLE, append_once, start_cycles
 
 FIRST_DELIVERIES = Table(
     "first_deliveries",
@@ -43,17 +42,8 @@ def first_deliveries(responses: DataFrame) -> DataFrame:
 
 
 def pass_first_deliveries(responses: DataFrame, target: str, cycle: timedelta | None = CYCLE) -> StreamingQuery:
-    """Append the first deliveries to the table ``target``, one folder per batch that appears whole and once."""
-    files = Files(responses.sparkSession, target)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        # A repeated batch is still computed, since that is what saves its state.
-        draft, folder = f"{target}/_draft-{uuid.uuid4().hex}", f"{target}/batch={batch_id}"
-        batch.write.parquet(draft)
-        if not files.exists(folder):
-            files.publish(draft, folder)
-
-    return start_cycles(first_deliveries(responses), append, target, cycle)
+    """Append each first delivery once to the table ``target``."""
+    return start_cycles(first_deliveries(responses), partial(append_once, target), target, cycle)
 
 
 def read_first_deliveries(spark: SparkSession, target: str) -> DataFrame:

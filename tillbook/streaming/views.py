@@ -20,7 +20,7 @@ from tillbook.functions.times import floor_to, interval, later_by
 from tillbook.operators.directory import COMPANY
 from tillbook.operators.documents import IS_SALE
 from tillbook.operators.feeds import DELIVERY_ORDER, latest_poll
-from tillbook.operators.partitioning import is_small
+from tillbook.operators.partitioning import is_small, key_set
 from tillbook.operators.rows import AUTHORISED_STATUSES, CONTINGENCY_STATUS, FISCAL_STATUS
 from tillbook.operators.unions import labelled
 from tillbook.operators.validation import accepted, validate_documents
@@ -113,7 +113,7 @@ class HourlyRevenue(LiveView):
             first_receipt=f"if({IS_SALE}, {receipt}, NULL)",
             latest=f"struct({DELIVERY_ORDER}, {IS_SALE})",
         )
-        before = self.state.read(self.SALES).join(events, "idvenda", "left_semi")
+        before = self.state.read(self.SALES).join(key_set(events, "idvenda"), "idvenda", "left_semi")
         folded = named(first_receipt="min(first_receipt)", latest="max(latest)")
         after = before.unionByName(events).groupBy("idvenda", *COMPANY).agg(*folded)
         increments = (
@@ -182,7 +182,8 @@ class ContingencyClearance(LiveView):
     def _changed_rows(self, verdicts: DataFrame, responses: DataFrame) -> dict[Table, DataFrame]:
         telling = accepted(verdicts).where(f"{FISCAL_STATUS} IN {(CONTINGENCY_STATUS, *AUTHORISED_STATUSES)}")
         new = self.SIGHTINGS.project(telling, is_authorised=f"{FISCAL_STATUS} IN {AUTHORISED_STATUSES}").distinct()
-        known = self.state.read(self.SIGHTINGS).join(telling, "idvenda", "left_semi").unionByName(new)
+        earlier = self.state.read(self.SIGHTINGS).join(key_set(telling, "idvenda"), "idvenda", "left_semi")
+        known = earlier.unionByName(new)
         in_time = f"is_authorised AND polled_at BETWEEN first_seen AND {later_by('first_seen', AUTHORISATION_DEADLINE)}"
         cases = (
             known.where("NOT is_authorised")
