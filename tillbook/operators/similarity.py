@@ -68,31 +68,36 @@ def _large_subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """Sets are paired by their digests, so the words of a pair are fetched and compared only once."""
     top, bottom = threshold.as_integer_ratio()
+    can_match_long_set = f"size * {bottom} >= {(SHORT_SET_WORDS + 1) * top}"
+    digest = "sha2(concat_ws(' ', words), 256) AS digest"
+    left, right = (side.where(can_match_long_set).selectExpr("*", digest) for side in (left, right))
 
     def occurrences(sets: DataFrame) -> DataFrame:
-        can_match_long_set = f"size * {bottom} >= {(SHORT_SET_WORDS + 1) * top}"
-        digest = "sha2(concat_ws(' ', words), 256) AS digest"
-        return sets.where(can_match_long_set).selectExpr("*", digest).selectExpr("*", "explode(words) AS word")
+        return sets.selectExpr("tenant", "digest", "size", "explode(words) AS word")
 
-    def rarest_words(sets: DataFrame, *carried: str) -> DataFrame:
-        n_rarest = f"int(size * {bottom - top} div {bottom}) + 1"
+    def rarest_words(sets: DataFrame) -> DataFrame:
         return (
             occurrences(sets)
-            .join(frequencies, ["tenant", "word"], "left")
-            .groupBy("tenant", "digest", "size", *carried)
-            .agg(*named(words="sort_array(collect_list(struct(count, word))).word"))
-            .selectExpr("*", f"explode(slice(words, 1, {n_rarest})) AS word")
+            .join(occurrences(right).groupBy("tenant", "word").count(), ["tenant", "word"], "left")
+            .selectExpr("*", "row_number() OVER (PARTITION BY tenant, digest ORDER BY count, word) AS rarity")
+            .where(f"rarity <= size * {bottom - top} div {bottom} + 1")
         )
 
-    frequencies = occurrences(right).groupBy("tenant", "word").count()
     is_long = f"size > {SHORT_SET_WORDS}"
-    probes = rarest_words(left).selectExpr(
-        "tenant", "word", "words AS words_a", f"explode(if({is_long}, array(true, false), array(true))) AS is_long_b"
+    partner_is_long = f"explode(if({is_long}, array(true, false), array(true)))"
+    probes = rarest_words(left).select("tenant", "word", *named(a="digest", size_a="size", is_long=partner_is_long))
+    index = rarest_words(right).select("tenant", "word", *named(b="digest", size_b="size", is_long=is_long))
+    met = (
+        probes.join(index, ["tenant", "word", "is_long"])
+        .where(f"least(size_a, size_b) * {bottom} >= greatest(size_a, size_b) * {top}")
+        .select("tenant", "a", "b")
+        .distinct()
     )
-    index = rarest_words(right, "tag").selectExpr(
-        "tenant", "word", f"{is_long} AS is_long_b", "words AS words_b", "tag"
+    return (
+        spread(met)
+        .join(left.selectExpr("tenant", "digest AS a", "words AS words_a"), ["tenant", "a"])
+        .join(right.selectExpr("tenant", "digest AS b", "words AS words_b", "tag"), ["tenant", "b"])
+        .drop("a", "b")
     )
-    # A pair meets under each rare word that it shares; only the rarest counts.
-    met = probes.join(index, ["tenant", "word", "is_long_b"]).where(f"get({_SHARED}, 0) = word")
-    return met.selectExpr("tenant", "sort_array(words_a) AS words_a", "sort_array(words_b) AS words_b", "tag")
