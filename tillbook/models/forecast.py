@@ -4,15 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.amounts import or_zero, total
+from tillbook.functions.amounts import or_zero, ratio, total
 from tillbook.functions.sql import named
 from tillbook.operators.directory import COMPANY
 from tillbook.schemas import MONEY_TOTAL
 
 # What a week counts for against the week after it.
 WEEKLY_DECAY = 0.9
-# At this many lines of history a company's own weekday pattern counts as much as everyone's.
-LINES_FOR_OWN_PATTERN = 5_000
+# At this many sales of history a company's own weekday pattern counts as much as everyone's.
+SALES_FOR_OWN_PATTERN = 1_500
+# A few large receipts pull the mean day above the typical one, by about this many average receipts.
+MEAN_ABOVE_MEDIAN = 0.75
 
 
 def forecast_week(live_lines: DataFrame, first_day: date) -> DataFrame:
@@ -20,13 +22,15 @@ def forecast_week(live_lines: DataFrame, first_day: date) -> DataFrame:
 
     ``actual`` and ``baseline``, the revenue a week before, are there to score the forecast by. A
     small company's own weekdays are mostly noise, so its pattern leans on that of all companies.
+    The forecast aims at the median day, which has the least absolute error.
     """
     offset = f"datediff(data, DATE '{first_day:%Y-%m-%d}')"
     per_weekday = named(
         actual=total("subtotal", where="weeks_ago = 0"),
         baseline=total("subtotal", where="weeks_ago = 1"),
         history=total(f"double(subtotal) * pow({WEEKLY_DECAY}, weeks_ago - 1)", "double", where="weeks_ago > 0"),
-        n_lines="count_if(weeks_ago > 0)",
+        takings=total("subtotal", where="weeks_ago > 0"),
+        n_sales="count(DISTINCT if(weeks_ago > 0, idvenda, NULL))",
         n_weeks="max(weeks_ago)",
     )
     weekdays = (
@@ -34,19 +38,22 @@ def forecast_week(live_lines: DataFrame, first_day: date) -> DataFrame:
         .groupBy(*COMPANY, "day")
         .agg(*per_weekday)
     )
-    companies = weekdays.groupBy(*COMPANY).agg(*named(overall="sum(history)", size="sum(n_lines)", age="max(n_weeks)"))
+    per_company = named(
+        overall="sum(history)", size="sum(n_sales)", age="max(n_weeks)", ticket=ratio("sum(takings)", "sum(n_sales)")
+    )
+    companies = weekdays.groupBy(*COMPANY).agg(*per_company)
     pooled = weekdays.groupBy("day").agg(*named(pooled="sum(history)"))
     pooled = pooled.withColumn("pooled_overall", weekdays.selectExpr("sum(history)").scalar())
 
     weekly_level = f"overall * (1 - {WEEKLY_DECAY}) / (1 - pow({WEEKLY_DECAY}, age))"
     own_share = "coalesce(try_divide(history, overall), 0)"
     pooled_share = "coalesce(try_divide(pooled, pooled_overall), 0)"
-    share = f"(size * {own_share} + {LINES_FOR_OWN_PATTERN} * {pooled_share}) / (size + {LINES_FOR_OWN_PATTERN})"
+    share = f"(size * {own_share} + {SALES_FOR_OWN_PATTERN} * {pooled_share}) / (size + {SALES_FOR_OWN_PATTERN})"
     result = named(
         sale_date=f"date_add(DATE '{first_day:%Y-%m-%d}', day)",
         actual=or_zero("actual", MONEY_TOTAL),
         baseline=or_zero("baseline", MONEY_TOTAL),
-        forecast=f"round(greatest({weekly_level} * {share}, 0D), 2)",
+        forecast=f"round(greatest({weekly_level} * {share} - {MEAN_ABOVE_MEDIAN} * ticket, 0D), 2)",
     )
     return (
         companies.where("size > 0")

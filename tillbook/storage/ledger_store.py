@@ -38,12 +38,13 @@ class LedgerStore(TableSet):
         super().__init__(spark, root, [*LEDGER_TABLES, QUARANTINE, DELIVERY_LOG])
         self.outbox = Outbox(spark, f"{self.root}/{ACKS.name}")
 
-    def ledger(self, where: Column | None = None) -> Ledger:
-        return Ledger._make(self.read(table, where=where) for table in LEDGER_TABLES)
+    def ledger(self) -> Ledger:
+        return Ledger._make(map(self.read, LEDGER_TABLES))
 
     def sales(self, wanted: DataFrame) -> Ledger:
-        """The current rows of each ``idvenda`` in ``wanted``, read from their blocks only."""
-        return of_sales(self.ledger(None if is_small(self.read(HEADERS)) else _in_blocks_of(wanted)), wanted)
+        """The current rows of each ``idvenda`` in ``wanted``. Of a large ledger only their blocks are read."""
+        blocks = "true" if is_small(self.read(HEADERS)) else _in_blocks_of(wanted)
+        return of_sales(Ledger._make(self.read(table, within=blocks) for table in LEDGER_TABLES), wanted)
 
     def quarantine(self) -> DataFrame:
         """The rejected deliveries. One leaves by being committed again without a reason."""
@@ -98,10 +99,13 @@ class LedgerStore(TableSet):
             return super()._visible(table, run, later)
         return _without_tenants(self._rows(table, run), [name for other in later for name in other.replaced_tenants])
 
-    def _keys(self, table: Table, run: Run) -> DataFrame:
+    def _unit(self, table: Table) -> Sequence[str]:
+        return [table.sale_id] if table in LEDGER_TABLES else table.key
+
+    def _superseding(self, table: Table, run: Run) -> DataFrame:
         if table not in LEDGER_TABLES:
-            return super()._keys(table, run)
-        return _without_tenants(self._rows(HEADERS, run), run.replaced_tenants).selectExpr(f"id AS {table.sale_id}")
+            return super()._superseding(table, run)
+        return _without_tenants(self._rows(HEADERS, run), run.replaced_tenants).withColumnRenamed("id", table.sale_id)
 
     def _open(self, table: Table, path: str) -> DataFrame:
         if table not in LEDGER_TABLES:
@@ -126,12 +130,12 @@ def _without_tenants(rows: DataFrame, tenants: Sequence[str]) -> DataFrame:
     return rows.where(~F.col("tenant").isin(list(tenants))) if tenants else rows
 
 
-def _in_blocks_of(sales: DataFrame) -> Column | None:
-    """A partition filter for the blocks that can hold these sales; none if they are too many to list."""
+def _in_blocks_of(sales: DataFrame) -> Column:
+    """A partition filter for the blocks that can hold these sales; all, if they are too many to list."""
     places = sales.selectExpr(f"concat({_tenant_in('idvenda')}, '/', {_block_of('idvenda')})").distinct()
     listed = [place for (place,) in places.take(MAX_LISTED_BLOCKS + 1)]
     if len(listed) > MAX_LISTED_BLOCKS:
-        return None
+        return F.lit(True)
     return F.expr(f"block = {STRAY_BLOCK}") | F.expr("concat(tenant, '/', block)").isin(listed)
 
 

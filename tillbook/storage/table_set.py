@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.partitioning import is_small
-from tillbook.operators.unions import union_all
+from tillbook.operators.unions import labelled
 from tillbook.schemas import Table
 from tillbook.storage.files import Files
 from tillbook.storage.scratch import concurrently
@@ -58,28 +58,25 @@ class TableSet:
         listed = json.loads(self._files.read_text(self._version_file(self.version))) if self.version else []
         self.runs = [Run(**run) for run in listed]
 
-    def read(self, table: Table, runs: Sequence[Run] | None = None, where: Column | None = None) -> DataFrame:
+    def read(self, table: Table, runs: Sequence[Run] | None = None, within: Column | str = "true") -> DataFrame:
         """The table's current rows, or what the given runs alone make of it.
 
-        ``where`` may name partition columns. Only the keys of the later runs meet the first and
-        largest one, in an anti join that Spark broadcasts while they are few.
+        ``within`` is a partition filter, which must keep every version of the rows that are wanted.
+        Only the keys of the later runs meet the first and largest one, in an anti join that Spark
+        broadcasts while they are few.
         """
         runs = self.runs if runs is None else runs
         holding = [index for index, run in enumerate(runs) if table.name in run.tables]
         if not holding:
             return table.empty(self.spark)
-        rows = union_all(
-            self._visible(table, runs[index], runs[index + 1 :]).withColumn("run", F.lit(index))
-            for index in holding
-        )
+        rows = labelled("run", {index: self._visible(table, runs[index], runs[index + 1 :]) for index in holding})
+        rows = rows.where(within)
         if table.key and len(holding) > 1:
-            later = union_all(
-                self._keys(table, runs[index]).withColumn("run", F.lit(index)) for index in holding[1:]
-            )
-            same_key = [F.col(f"row.{name}") == F.col(f"later.{name}") for name in later.columns[:-1]]
-            is_newer = F.col("later.run") > F.col("row.run")
-            rows = rows.alias("row").join(later.alias("later"), [*same_key, is_newer], "left_anti")
-        return table.project(rows if where is None else rows.where(where))
+            later = labelled("run", {index: self._superseding(table, runs[index]) for index in holding[1:]})
+            same_unit = " AND ".join(f"old.{name} = new.{name}" for name in self._unit(table))
+            is_superseded = F.expr(f"{same_unit} AND old.run < new.run")
+            rows = rows.alias("old").join(later.where(within).alias("new"), is_superseded, "left_anti")
+        return table.project(rows)
 
     def commit(
         self, frames: Mapping[Table, DataFrame], small: bool = False, replaced_tenants: Collection[str] = ()
@@ -115,9 +112,13 @@ class TableSet:
         """A run's rows, less any that the later runs hide other than by key."""
         return self._rows(table, run)
 
-    def _keys(self, table: Table, run: Run) -> DataFrame:
-        """The keys for which a run supersedes the earlier ones."""
-        return self._rows(table, run).select(*table.key)
+    def _unit(self, table: Table) -> Sequence[str]:
+        """The columns that name a group of rows that is always replaced as one."""
+        return table.key
+
+    def _superseding(self, table: Table, run: Run) -> DataFrame:
+        """A row for each unit in which a run supersedes the earlier ones."""
+        return self._rows(table, run)
 
     def _open(self, table: Table, path: str) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(path)
