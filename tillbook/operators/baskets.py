@@ -45,7 +45,7 @@ def pair_counts(baskets: DataFrame, min_baskets: int) -> DataFrame:
     largest = baskets.selectExpr("*", f"{by_size} AS place").where(f"place < {min(min_baskets, 64):d}")
     masks = _members(largest).groupBy("tenant", "code").agg(*named(mask="bit_or(shiftleft(1L, place))"))
     counted = (
-        _weighted(pruned.join(largest, ["tenant", "idvenda"], "left_anti"))
+        spread(_weighted(pruned.join(largest, ["tenant", "idvenda"], "left_anti")))
         .selectExpr("*", "posexplode(codes) AS (index, code)")
         .selectExpr("tenant", "code", "weight", "explode(slice(codes, 1, index)) AS partner")
         .groupBy("tenant", "code", "partner")
@@ -100,7 +100,8 @@ def _extended(growing: DataFrame, frequent: DataFrame) -> DataFrame:
     extensions = frequent.groupBy("tenant", "prefix").agg(*named(extensions="collect_list(extension[0])"))
     moved = named(prefix="array_append(prefix, code)", codes="slice(kept, index + 2, array_size(kept))")
     return (
-        growing.join(extensions, ["tenant", "prefix"])
+        spread(growing)
+        .join(extensions, ["tenant", "prefix"])
         .selectExpr("tenant", "needed", "prefix", "weight", "array_intersect(codes, extensions) AS kept")
         .selectExpr("*", "posexplode(kept) AS (index, code)")
         .where("index + 1 < array_size(kept)")
