@@ -63,11 +63,10 @@ def test_a_long_range_hides_the_gaps_of_later_blocks(spark):
     assert sorted(map(tuple, uncovered_runs(frame, ["till"]).collect())) == [(1, 2, 2), (1, 900_002, LARGEST - 1)]
 
 
-@pytest.mark.parametrize("edges_for_one_task", [0, 30, 1000])
-def test_chains_and_hubs_become_components_however_much_is_contracted_first(spark, edges_for_one_task):
+def test_chains_and_hubs_become_components(spark):
     chain, spokes = [f"c{n}" for n in Random(2).sample(range(120), 120)], [f"s{n}" for n in range(50)]
     edges = [*pairwise(chain), *(("hub", spoke) for spoke in spokes), ("x", "y"), ("y", "x"), ("x", None)]
-    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), edges_for_one_task)
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string"))
     found = [sorted(column(rows, "node")) for rows in grouped(rows_of(labels), "component").values()]
     assert sorted(found) == [sorted(chain), sorted(["hub", *spokes]), ["x", "y"]]
 

@@ -8,24 +8,18 @@ only with the logarithm of its size. A hub's neighbours are aggregated, never co
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
-from tillbook.functions.union_find import label_components
 from tillbook.storage.scratch import stage
 
-EDGES_FOR_ONE_TASK = 100_000
 
-
-def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
-    """Label each ``node`` of the text edges ``a``, ``b`` with one node of its ``component``.
-
-    Once at most ``edges_for_one_task`` edges are left, a single task finishes them.
-    """
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the edges ``a``, ``b`` with one node of its ``component``; loops are ignored."""
     moves: list[DataFrame] = []
-    edges = stage(edges.where("a != b").distinct())
-    while edges.count() > edges_for_one_task:
+    edges = stage(edges.select("a", "b").where("a != b").distinct())
+    while not edges.isEmpty():
         moves.append(stage(_lowest_neighbours(edges, seed=len(moves))))
         edges = stage(_contracted(edges, moves[-1]))
 
-    labels = edges.coalesce(1).mapInArrow(label_components, "node string, component string")
+    labels = (moves.pop() if moves else edges).toDF("node", "component")
     for move in reversed(moves):
         onward = move.join(labels.toDF("target", "component"), "target", "left")
         labels = stage(onward.selectExpr("node", "coalesce(component, target) AS component"))

@@ -37,6 +37,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder, which stays until Spark exits."""
+    folder = _ScratchFolder(spark)
+    folder.create()
+    folder.remove_at_exit()
+    return folder.path
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing table is never replaced."""
     frame.write.parquet(path)
@@ -83,6 +91,9 @@ class _ScratchFolder:
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        self._system.mkdirs(self._location)
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
 
