@@ -114,7 +114,9 @@ def fit_quality_model(
     examples = settle(statistics.join(targets, "doc_id").select("statistics", "target"))
     features = _draw_features(examples, n_features, bandwidth, seed)
     equations = _normal_equations(examples, features)
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(len(equations)))
+    # Not ``inv``: the threaded LU of OpenBLAS can deadlock in a process that has forked, as one that starts Spark has.
+    values, vectors = np.linalg.eigh(equations[:, :-1])
+    inverse = vectors / (values + ridge) @ vectors.T
     weights = inverse @ equations[:, -1]
     return QualityModel(features, weights, *isotonic_curve(_score_histogram(examples, features, weights, inverse)))
 
