@@ -1,6 +1,8 @@
 """Made-up corpora, and the helpers that the brute-force models share."""
 
 import random
+import reprlib
+from collections import Counter
 from collections.abc import Callable, Iterable
 from itertools import combinations
 
@@ -52,7 +54,8 @@ def documents(spark, rows: Iterable[tuple]):
 
 
 def same_rows(result, expected: Iterable[tuple]) -> None:
-    assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
+    found, wanted = Counter(map(tuple, result.collect())), Counter(expected)
+    assert found == wanted, f"Surplus: {reprlib.repr(list(found - wanted))}, missing: {reprlib.repr(list(wanted - found))}"
 
 
 def groups(nodes: Iterable, are_linked: Callable) -> dict:

@@ -41,6 +41,18 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     return map_texts(ids, ["input"], _Decoder(ranks), "text string")
 
 
+def round_trip(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode_documents`` with the ``text`` that its ids decode to, in one pass."""
+    encoder, decoder = _Encoder(ranks, pattern), _Decoder(ranks)
+
+    def both(text: bytes) -> tuple[int, bytes, str]:
+        n_tokens, ids = encoder(text)
+        return n_tokens, ids, *decoder(ids)
+
+    texts = spread(documents.select("doc_id", "text"))
+    return map_texts(texts, ["text"], both, "n_tokens bigint, token_ids binary, text string")
+
+
 class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._pattern = regex.compile(pattern)

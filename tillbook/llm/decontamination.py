@@ -25,6 +25,7 @@ BITMAP_BITS = 1 << 27
 # Scripts that are written without spaces count each character as a word.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}"
 _WORD = regex.compile(rf"(?V1)[{_UNSPACED}]|[[\p{{L}}\p{{M}}\p{{N}}]--[{_UNSPACED}]]+")
+# What pads the hashes of a text's words at either end.
 _NO_WORD = 0
 
 
@@ -137,5 +138,5 @@ class _SeedFinder:
 
 
 def _word_hashes(chunk: bytes) -> bytes:
-    words = _WORD.findall(unicodedata.normalize("NFKC", chunk.decode(errors="replace")).casefold())
-    return b"".join((xxhash.xxh32_intdigest(word.encode()) or _NO_WORD + 1).to_bytes(4, "little") for word in words)
+    folded = unicodedata.normalize("NFKC", chunk.decode(errors="replace")).casefold()
+    return b"".join([xxhash.xxh32_digest(word.encode()) for word in _WORD.findall(folded)])

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.sql import named
-from tillbook.llm.byte_bpe import decode_documents, encode_documents, load_ranks
+from tillbook.llm.byte_bpe import load_ranks, round_trip
 from tillbook.llm.corpus import read_table
 from tillbook.llm.decontamination import find_overlaps
 from tillbook.llm.html_extraction import extract_main_text
@@ -81,8 +81,8 @@ def byte_bpe_digests(spark: SparkSession, folder: str, tokenizer_folder: str | N
 def encode_and_verify(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The documents' ``token_ids``, after their count and the digests that prove the round trip."""
     ranks = load_ranks(vocabulary_file(BYTE_VOCABULARY, tokenizer_folder))
-    digests = named(n_tokens="length(token_ids) DIV 4", ids_sha256="sha2(token_ids, 256)", decoded_sha256="sha2(text, 256)")
-    return decode_documents(encode_documents(documents, ranks), ranks).select("doc_id", *digests, "token_ids")
+    digests = named(ids_sha256="sha2(token_ids, 256)", decoded_sha256="sha2(text, 256)")
+    return round_trip(documents, ranks).select("doc_id", "n_tokens", *digests, "token_ids")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,19 +5,21 @@ A list of tokens is the BPE encoding of its bytes exactly if each two neighbours
 token byte by byte, and may end it wherever the token can follow the one before.
 """
 
-import struct
+import math
 from collections.abc import Iterable, Iterator, Mapping
-from os.path import commonprefix
 
 from tillbook.llm.workers import MEGABYTE, Memo
 
 # A reading cuts the bytes not yet emitted into tokens, of which the last is still open.
 Reading = tuple[bytes, ...]
-# The last token emitted, and all readings that are still possible.
-State = tuple[bytes, tuple[Reading, ...]]
-
-START: State = (b"", ((b"",),))
-END_OF_INPUT = -1
+# The last token emitted, if it still matters, and then all readings that are possible.
+State = tuple[bytes, *tuple[Reading, ...]]
+
+START = 0
+END_OF_INPUT = 256
+MAX_TRANSITIONS = 1_000_000
+_SYMBOLS = END_OF_INPUT + 1
+_BYTES = [bytes([byte]) for byte in range(256)]
 REPLACEMENT = "�"
 
 # Well-formed UTF-8 (Unicode, table 3-7): the lead bytes of each length, and those that narrow the second byte.
@@ -31,53 +33,93 @@ class MergeTransducer:
     """From bytes to ids: the subset construction over the transducer above.
 
     A token is emitted as soon as all readings agree on it. The lookahead that this takes is bounded
-    by the vocabulary, not by the input (Berglund and van der Merwe, 2023).
+    by the vocabulary, not by the input (Berglund and van der Merwe, 2023). When ``max_transitions``
+    have been built, all are forgotten and built again as they are needed.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = MAX_TRANSITIONS):
+        if any(byte not in ranks for byte in _BYTES):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
-        self._ranks = ranks
-        self._prefixes = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._neighbours = Memo(self._can_follow, 16 * MEGABYTE)
-        self.transitions = Memo(self._transition, 16 * MEGABYTE)
+        self._ranks, self._max_transitions = ranks, max_transitions
+        self._ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self._prefixes = {prefix: prefix for token in ranks for end in range(len(token)) if (prefix := token[: end + 1])}
+        self._histories = Memo(self._history)
+        self._transitions: dict[int, tuple[bytes, int]] = {}
+        self._states: list[State] = [(b"", (b"",))]
+        self._numbers: dict[State, int] = {}
 
     def encode(self, piece: bytes) -> bytes:
         """The ids of a piece as little-endian 32-bit integers. A piece that is a token stays whole."""
-        if piece in self._ranks:
-            return self._packed([piece])
-        state, output = START, []
-        for symbol in (*piece, END_OF_INPUT):
-            emitted, state = self.transitions[state, symbol]
-            output.append(emitted)
-        return b"".join(output)
+        return self._ids.get(piece) or self.feed((*piece, END_OF_INPUT))[0]
 
-    def _transition(self, move: tuple[State, int]) -> tuple[bytes, State]:
-        (last, readings), symbol = move
-        closed = [
-            reading for reading in readings if reading[-1] in self._ranks and self._neighbours[(last, *reading)[-2:]]
-        ]
+    def feed(self, symbols: Iterable[int], state: int = START) -> tuple[bytes, int]:
+        """The ids that some more bytes settle, and the state with which the very next call may go on."""
+        known, output = self._transitions.get, []
+        for symbol in symbols:
+            emitted, state = known(state + symbol) or self._build(state, symbol)
+            output.append(emitted)
+        return b"".join(output), state
+
+    def _build(self, number: int, symbol: int) -> tuple[bytes, int]:
+        emitted, state = self._follow(self._states[number // _SYMBOLS], symbol)
+        if len(self._transitions) >= self._max_transitions:
+            self._transitions.clear()
+            self._numbers.clear()
+            del self._states[1:]
+            return emitted, self._number(state)
+        move = self._transitions[number + symbol] = emitted, self._number(state)
+        return move
+
+    def _number(self, state: State | None) -> int:
+        """States are numbered so far apart that adding a symbol names a transition."""
+        unused = len(self._states) * _SYMBOLS
+        number = self._numbers.setdefault(state, unused) if state else START
+        if number == unused:
+            self._states.append(state)
+        return number
+
+    def _follow(self, state: State, symbol: int) -> tuple[bytes, State | None]:
+        """All readings read on, and the one that is the encoding of the input so far also begins a new token."""
+        last, *readings = state
+        for closed in readings:
+            if self._can_follow(closed[-2] if len(closed) > 1 else last, closed[-1]):
+                break
+        else:
+            closed = ()
         if symbol == END_OF_INPUT:
-            return b"".join(map(self._packed, closed)), START
-
-        byte = bytes([symbol])
-        readings = [(*reading[:-1], reading[-1] + byte) for reading in readings if reading[-1] + byte in self._prefixes]
-        readings += [(*reading, byte) for reading in closed]
-        agreed = commonprefix([reading[:-1] for reading in readings])
-        return self._packed(agreed), ((last, *agreed)[-1], tuple(reading[len(agreed) :] for reading in readings))
-
-    def _can_follow(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank and then leftmost first, gives just these two."""
-        parts = [bytes([byte]) for byte in b"".join(pair)]
-        while merges := [
-            (self._ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self._ranks
-        ]:
-            _, at = min(merges)
+            return b"".join([self._ids[token] for token in closed]), None
+
+        byte, emitted = _BYTES[symbol], b""
+        readings = [(*it[:-1], longer) for it in readings if (longer := self._prefixes.get(it[-1] + byte))]
+        readings.append((*closed, byte))
+        for token in closed:
+            if not all([reading[0] == token for reading in readings]):
+                break
+            last, emitted, readings = token, emitted + self._ids[token], [reading[1:] for reading in readings]
+        return emitted, (last if len(readings[0]) == 1 else b"", *readings)
+
+    def _can_follow(self, left: bytes, right: bytes) -> bool:
+        """Replays the merges within two tokens, to see whether one across their boundary would come first."""
+        if right not in self._ranks or not (rights := self._histories[right]):
+            return False
+        lefts, i, j = self._histories[left] if left else (), 0, 0
+        while i < len(lefts):
+            (left_rank, _, tail), (right_rank, head, _) = lefts[i], rights[j]
+            if left_rank > self._ranks.get(tail + head, math.inf) <= right_rank:
+                return False
+            i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
+        return True
+
+    def _history(self, token: bytes) -> list[tuple[float, bytes, bytes]]:
+        """The rank of each merge that builds a token, with the outer parts before it; empty if none lead to it."""
+        parts, history = [_BYTES[byte] for byte in token], []
+        while len(parts) > 1:
+            rank, at = min((self._ranks.get(a + b, math.inf), at) for at, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == math.inf:
+                return []
+            history.append((rank, parts[0], parts[-1]))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [token for token in pair if token]
-
-    def _packed(self, tokens: Reading | list[bytes]) -> bytes:
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
+        return [*history, (math.inf, token, token)]
 
 
 class StreamDecoder:

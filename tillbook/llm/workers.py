@@ -1,8 +1,8 @@
 """Per-text Python work inside tasks, with bounded memory."""
 
 import pickle
-import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +18,20 @@ MEMO_ENTRY_BYTES = 64
 
 
 class Memo(dict):
-    """The results of a function, computed on lookup and all forgotten when they outgrow ``budget`` bytes."""
+    """The results of a function, computed on lookup and kept within about ``budget`` bytes.
 
-    def __init__(self, compute: Callable, budget: int = 96 * MEGABYTE):
+    Frequent keys tend to turn up early, so it is the newer half that makes room.
+    """
+
+    def __init__(self, compute: Callable, budget: int = 64 * MEGABYTE):
         self._compute, self._budget, self._used = compute, budget, 0
 
     def __missing__(self, key):
         if self._used > self._budget:
-            self.clear()
-            self._used = 0
+            while 2 * self._used > self._budget:
+                self._used -= sum(map(getsizeof, self.popitem())) + MEMO_ENTRY_BYTES
         value = self[key] = self._compute(key)
-        self._used += sys.getsizeof(key) + sys.getsizeof(value) + MEMO_ENTRY_BYTES
+        self._used += getsizeof(key) + getsizeof(value) + MEMO_ENTRY_BYTES
         return value
 
 
