@@ -18,7 +18,7 @@ from tillbook.llm.workers import MEGABYTE, Memo, map_texts
 from tillbook.llm.wrappers import Wrapper, describe_page, slots_of
 from tillbook.operators.partitioning import broadcast_if_small, spread
 
-# The share of a slot's text that must repeat, or of a host's pages that must hold a text, to make it template.
+# The share of a slot's text that must repeat, or of its pages that must hold one text, to make it template.
 CONSTANT_SHARE = 0.9
 CONSTANT_TEXT_PAGES = 3
 # Rarer slots are judged page by page. This bounds a wrapper by the size of its host's average page.
@@ -73,7 +73,9 @@ def _slot_statistics(aligned: DataFrame) -> DataFrame:
         'chars', block.chars, 'link_chars', block.link_chars, 'opens_slot', {opens_slot},
         'opens_text', {opens_slot} OR block.text_hash != get(blocks, i - 1).text_hash))"""
     totals = named(region="min(region)", chars="sum(chars)", link_chars="sum(link_chars)")
-    is_everywhere = f"text_pages >= greatest({CONSTANT_TEXT_PAGES}, {CONSTANT_SHARE} * host_pages)"
+    is_frequent = f"text_pages >= greatest({CONSTANT_TEXT_PAGES}, {CONSTANT_SHARE * KNOWN_SLOT_SHARE} * host_pages)"
+    frequent = f"sort_array(collect_list(struct(text_hash, text_pages)) FILTER (WHERE {is_frequent}))"
+    constant = f"filter(frequent, text -> text.text_pages >= {CONSTANT_SHARE} * n_pages).text_hash"
     return (
         aligned.select("host", "host_pages", "slots", *named(blocks="sort_array(blocks)"))
         .selectExpr("host", "host_pages", f"inline({marked})")
@@ -88,10 +90,11 @@ def _slot_statistics(aligned: DataFrame) -> DataFrame:
                 repeated_chars="sum(if(text_pages > 1, chars - link_chars, 0))",
                 link_share="sum(link_chars) / sum(chars)",
                 is_constant=f"sum(if(text_pages > 1, chars, 0)) >= {CONSTANT_SHARE} * sum(chars)",
-                constant_texts=f"sort_array(collect_list(text_hash) FILTER (WHERE {is_everywhere}))",
+                frequent=frequent,
             )
         )
         .where(f"n_pages >= greatest(2, {KNOWN_SLOT_SHARE} * host_pages)")
+        .select("*", *named(constant_texts=constant))
     )
 
 

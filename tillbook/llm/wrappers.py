@@ -28,18 +28,24 @@ class Outline:
             if element in self.titled:
                 self.titled.add(element.parent)
 
-        before = [0, *accumulate(len(block.text) - block.link_chars for block in page.blocks)]
-        root = page.elements[0]
-        self.regions, self.furniture = {root: root}, set()
+        self.regions = {page.elements[0]: page.elements[0]}
         for element in page.elements[1:]:
             outer = self.regions[element.parent]
             is_own = element.is_article or element.tag in CONTAINERS and not outer.is_article
             self.regions[element] = element if is_own else outer
-            # A form, or a class such as "with-sidebar", may also frame the whole page.
-            may_frame = element in self.titled and (element.tag == "form" or element.tag not in FURNITURE_TAGS)
-            is_frame = may_frame and 2 * (before[element.end] - before[element.first]) > before[-1]
-            if element.parent in self.furniture or element.is_furniture and not is_frame:
-                self.furniture.add(element)
+
+        # A form, or a class such as "with-sidebar", only frames the page if it has the headline and most other text.
+        frames = {element for element in self.titled if element and element.tag not in FURNITURE_TAGS - {"form"}}
+        certain = self._furniture(frames)
+        before = [0, *accumulate(len(block.text) * (block.element not in certain) for block in page.blocks)]
+        self.furniture = self._furniture({it for it in frames if 2 * (before[it.end] - before[it.first]) > before[-1]})
+
+    def _furniture(self, frames: set[Element]) -> set[Element]:
+        found = set()
+        for element in self.page.elements:
+            if element.parent in found or element.is_furniture and element not in frames:
+                found.add(element)
+        return found
 
 
 def describe_page(markup: bytes) -> tuple[str, int, list[tuple]]:
