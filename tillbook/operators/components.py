@@ -8,6 +8,7 @@ only with the logarithm of its size. A hub's neighbours are aggregated, never co
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
+from tillbook.operators.partitioning import broadcast_if_small
 from tillbook.storage.scratch import stage
 
 
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = (moves.pop() if moves else edges).toDF("node", "component")
     for move in reversed(moves):
-        onward = move.join(labels.toDF("target", "component"), "target", "left")
+        onward = move.join(broadcast_if_small(labels, labels).toDF("target", "component"), "target", "left")
         labels = stage(onward.selectExpr("node", "coalesce(component, target) AS component"))
     return labels
 
@@ -37,5 +38,6 @@ def _ranked(node: str, seed: int) -> str:
 
 
 def _contracted(edges: DataFrame, move: DataFrame) -> DataFrame:
+    move = broadcast_if_small(move, move)
     moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
     return moved.where("new_a != new_b").select(*named(a="least(new_a, new_b)", b="greatest(new_a, new_b)")).distinct()
