@@ -91,6 +91,17 @@ def test_segments_explain_much_of_the_difference_between_baskets(spark, realisti
     assert within <= 0.6 * scatter(list(profiles.values()))
 
 
+def test_rare_groups_that_hold_the_value_are_told_apart(spark, tmp_path):
+    sales, lines = [build.header(number) for number in range(60)], []
+    for number, sale in enumerate(sales):
+        lines += [build.line(sale, group, "cheap", "0.01", idgrupo=group) for group in range(300)]
+        lines.append(build.line(sale, 300, "dear", "900.00", idgrupo=1000 + number % 6))
+    data = Dataset.write(tmp_path, venda=sales, vendamov=lines)
+    profiles, segments = basket_profiles(data), grouped(rows_of(models.basket_segments(spark, data.folder)), "segment")
+    within = sum(scatter([profiles[row["idvenda"]] for row in rows]) for rows in segments.values())
+    assert within <= 0.6 * scatter(list(profiles.values()))
+
+
 def test_every_basket_gets_a_segment_whose_profile_is_written(spark, messy, tmp_path):
     profiles, sales = basket_profiles(messy), rows_of(
         models.basket_segments(spark, messy.folder, str(tmp_path / "out"))

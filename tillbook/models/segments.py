@@ -3,17 +3,17 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillbook.functions.amounts import ratio, total
 from tillbook.functions.sql import named
+from tillbook.operators.running import with_preceding
 from tillbook.storage.scratch import stage
 
 N_SEGMENTS = 6
-# The most bought groups get an axis each and any others share one, which bounds the vectors.
-MAX_AXES = 128
+AXIS_BLOCKS = 64
 
 
 class Segmentation(NamedTuple):
@@ -25,17 +25,17 @@ class Segmentation(NamedTuple):
 
 def segment_baskets(live_lines: DataFrame, n_segments: int = N_SEGMENTS, seed: int = 1) -> Segmentation:
     """Fit k-means to the profiles of all sales. Lines without a group form a group of their own."""
-    per_sale = named(amount=total("spent"), parts="sort_array(collect_list(struct(idgrupo, spent)))")
+    spending = stage(live_lines.where("subtotal > 0").groupBy("idvenda", "idgrupo").agg(*named(spent="sum(subtotal)")))
+    axes = _axes(spending)
+    per_sale = named(amount=total("spent"), parts="sort_array(collect_list(struct(axis, idgrupo, spent)))")
     shares = f"transform(parts, part -> struct(part.idgrupo AS idgrupo, {ratio('part.spent', 'amount')} AS share))"
-    sales = stage(
-        live_lines.where("subtotal > 0")
-        .groupBy("idvenda", "idgrupo")
-        .agg(*named(spent="sum(subtotal)"))
+    sales = (
+        spending.join(axes, spending.idgrupo.eqNullSafe(axes.of_group))
         .groupBy("idvenda")
         .agg(*per_sale)
-        .selectExpr("idvenda", "amount", "array_size(parts) AS n_groups", f"{shares} AS shares")
+        .selectExpr("idvenda", "amount", "array_size(parts) AS n_groups", "parts.axis AS axes", f"{shares} AS shares")
     )
-    segmented = _with_segments(sales, n_segments, seed)
+    segmented = _with_segments(sales, axes.count(), n_segments, seed)
     # Each sale adds up to one over its rows, which counts the sales in the same pass.
     profiles = (
         segmented.selectExpr("segment", "posexplode(shares) AS (index, part)")
@@ -47,18 +47,20 @@ def segment_baskets(live_lines: DataFrame, n_segments: int = N_SEGMENTS, seed: i
     return Segmentation(segmented.select("idvenda", "amount", "n_groups", "segment"), profiles)
 
 
-def _with_segments(sales: DataFrame, n_segments: int, seed: int) -> DataFrame:
-    by_use = sales.selectExpr("inline(shares)").groupBy("idgrupo").count().orderBy(F.desc("count"), "idgrupo")
-    axes = [row.idgrupo for row in by_use.take(MAX_AXES)]
-    if len(axes) < 2:
-        return sales.selectExpr("*", "0 AS segment")
+def _axes(spending: DataFrame) -> DataFrame:
+    """Numbers every group from 0."""
+    groups = spending.selectExpr("0 AS whole", "idgrupo").distinct()
+    block = f"pmod(hash(idgrupo), {AXIS_BLOCKS})"
+    numbered = with_preceding(groups, ["whole"], "idgrupo", block, axis=("sum", "1L"))
+    return stage(numbered.selectExpr("idgrupo AS of_group", "int(coalesce(axis, 0)) AS axis"))
 
-    def share_where(condition: str) -> str:
-        return f"aggregate(shares, 0D, (so_far, part) -> so_far + if({condition}, part.share, 0))"
 
-    on_own_axis = f"transform(axes, axis -> {share_where('part.idgrupo <=> axis')})"
-    on_shared_axis = share_where("NOT exists(axes, axis -> part.idgrupo <=> axis)")
-    vectors = sales.withColumn("axes", F.lit(axes).cast("array<bigint>")).withColumn(
-        "features", array_to_vector(F.expr(f"array_append({on_own_axis}, {on_shared_axis})"))
-    )
+def _with_segments(sales: DataFrame, n_axes: int, n_segments: int, seed: int) -> DataFrame:
+    if n_axes < 2:
+        return sales.selectExpr("*", "0 AS segment")
+    # No built-in function makes a sparse vector, but this struct is how Parquet stores one.
+    sparse = f"named_struct('type', 0Y, 'size', {n_axes}, 'indices', axes, 'values', shares.share)"
+    files = stage(sales.select("*", *named(features=sparse))).inputFiles()
+    schema = StructType([*sales.schema, StructField("features", VectorUDT())])
+    vectors = sales.sparkSession.read.schema(schema).parquet(*files)
     return KMeans(k=n_segments, seed=seed, tol=0.01, predictionCol="segment").fit(vectors).transform(vectors)
