@@ -12,7 +12,7 @@ from tillbook.operators.baskets import frequent_sets, pair_counts
 from tillbook.operators.components import connected_components
 from tillbook.operators.ranges import uncovered_runs, within_ranges
 from tillbook.operators.running import in_even_blocks, with_preceding
-from tillbook.operators.similarity import similar_sets
+from tillbook.operators.similarity import long_candidates, similar_sets
 
 LARGEST = 2**63 - 1
 BASKETS = "tenant string, idvenda string, codes array<string>"
@@ -73,12 +73,11 @@ def test_chains_and_hubs_become_components(spark):
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(3, 5)])
 def test_similar_sets_of_every_length_are_all_found(spark, threshold):
-    random, vocabulary = Random(3), [f"W{n}" for n in range(24)]
+    random, vocabulary = Random(3), [f"W{n}" for n in range(90)]
 
     def sets():
-        return sorted(
-            {tuple(sorted(random.sample(vocabulary[: size + 4], size))) for size in range(21) for _ in range(8)}
-        )
+        sizes = [*range(21)] * 8 + [*range(21, 70)]
+        return sorted({tuple(sorted(random.sample(vocabulary[: size + 4 + size // 21 * 5], size))) for size in sizes})
 
     left, right = sets() + [tuple(sorted(["ONLY", "HERE", *vocabulary[:12]]))], sets()
     pairs = [
@@ -98,6 +97,13 @@ def test_similar_sets_of_every_length_are_all_found(spark, threshold):
         assert_same_rows(found.selectExpr("concat_ws(' ', words_a) AS a", "tag", "similarity"), expected)
 
 
+def test_long_sets_from_a_small_vocabulary_give_few_candidates(spark):
+    random, vocabulary = Random(5), [f"W{n}" for n in range(200)]
+    rows = [("t", str(n), sorted(random.sample(vocabulary, 12)), 12) for n in range(2000)]
+    sets = spark.createDataFrame(rows, "tenant string, digest string, words array<string>, size int")
+    assert long_candidates(sets, sets, Fraction(3, 4)).where("a != b").count() < 10 * len(rows)
+
+
 def random_baskets():
     random = Random(4)
     small = [(tenant, sorted(random.sample("ABCDEFGHIJ", random.randrange(1, 6)))) for tenant in "aaab" * 50]

@@ -3,7 +3,8 @@
 Product descriptions are a few words from a small vocabulary, so nearly every word is common and
 joining on single words would pair up most of a catalogue. Short sets are instead joined on the
 whole subset that they share, which yields true pairs only. Long sets have too many subsets; they
-are joined on their rarest words, of which a similar pair must share one, and then verified.
+are joined on triples of their rarest words, of which a similar pair must share one (Wang, Xiao,
+Qin, Wang, Zhang and Ishikawa, SIGMOD 2016), and then verified.
 """
 
 from fractions import Fraction
@@ -15,6 +16,9 @@ from tillbook.functions.subsets import masked, subset_masks
 from tillbook.operators.partitioning import spread
 
 SHORT_SET_WORDS = 10
+WORDS_PER_CLASS = 16
+# From here on, two similar sets share more than two words for each class.
+LOWEST_THRESHOLD = Fraction(1, 3)
 
 _SHARED = "array_intersect(words_a, words_b)"
 
@@ -26,6 +30,8 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction, best_on
     times. ``right`` also has a ``tag``, which is passed on. ``best_only`` keeps each left set's
     most similar partner, ties to the smallest tag, without going through all the others.
     """
+    if threshold < LOWEST_THRESHOLD:
+        raise ValueError(f"Similarities below {LOWEST_THRESHOLD} cannot be joined exactly")
     left, right = (side.selectExpr("*", "array_size(words) AS size") for side in (left, right))
     candidates = _short_pairs(left, right, threshold, best_only).unionByName(_long_pairs(left, right, threshold))
     pairs = (
@@ -73,31 +79,61 @@ def _long_pairs(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataF
     can_match_long_set = f"size * {bottom} >= {(SHORT_SET_WORDS + 1) * top}"
     digest = "sha2(concat_ws(' ', words), 256) AS digest"
     left, right = (side.where(can_match_long_set).selectExpr("*", digest) for side in (left, right))
+    return (
+        spread(long_candidates(left, right, threshold))
+        .join(left.selectExpr("tenant", "digest AS a", "words AS words_a"), ["tenant", "a"])
+        .join(right.selectExpr("tenant", "digest AS b", "words AS words_b", "tag"), ["tenant", "b"])
+        .drop("a", "b")
+    )
 
-    def occurrences(sets: DataFrame) -> DataFrame:
-        return sets.selectExpr("tenant", "digest", "size", "explode(words) AS word")
 
-    def rarest_words(sets: DataFrame) -> DataFrame:
-        return (
-            occurrences(sets)
-            .join(occurrences(right).groupBy("tenant", "word").count(), ["tenant", "word"], "left")
-            .selectExpr("*", "row_number() OVER (PARTITION BY tenant, digest ORDER BY count, word) AS rarity")
-            .where(f"rarity <= size * {bottom - top} div {bottom} + 1")
-        )
+def long_candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``digest`` pairs ``a``, ``b`` with a long set that share a triple of rare words.
+
+    To keep a set's triples in proportion to its size, words are hashed into classes and a triple is
+    taken from one class. The right set's size decides their number, and a left set tries each
+    number that a partner could have.
+    """
+    top, bottom = threshold.as_integer_ratio()
+    frequencies = right.selectExpr("tenant", "explode(words) AS word").groupBy("tenant", "word").count()
+
+    def class_bits(size: str) -> str:
+        return f"length(bin(greatest({size} - 1, 0) div {WORDS_PER_CLASS} * 2 + 1)) - 1"
 
     is_long = f"size > {SHORT_SET_WORDS}"
-    partner_is_long = f"explode(if({is_long}, array(true, false), array(true)))"
-    probes = rarest_words(left).select("tenant", "word", *named(a="digest", size_a="size", is_long=partner_is_long))
-    index = rarest_words(right).select("tenant", "word", *named(b="digest", size_b="size", is_long=is_long))
-    met = (
-        probes.join(index, ["tenant", "word", "is_long"])
+    smallest, largest = class_bits(f"size * {top} div {bottom}"), class_bits(f"size * {bottom} div {top}")
+    probes = _rare_triples(left, f"explode(sequence({smallest}, {largest}))", frequencies, threshold).select(
+        "triple", *named(a="digest", size_a="size", is_long=f"explode(if({is_long}, array(true, false), array(true)))")
+    )
+    index = _rare_triples(right, class_bits("size"), frequencies, threshold).select(
+        "tenant", "triple", *named(b="digest", size_b="size", is_long=is_long)
+    )
+    return (
+        probes.join(index, ["triple", "is_long"])
         .where(f"least(size_a, size_b) * {bottom} >= greatest(size_a, size_b) * {top}")
         .select("tenant", "a", "b")
         .distinct()
     )
+
+
+def _rare_triples(sets: DataFrame, class_bits: str, frequencies: DataFrame, threshold: Fraction) -> DataFrame:
+    """Until a shared triple is complete, each word after a class's second is one more that the partner lacks."""
+    top, bottom = threshold.as_integer_ratio()
+    whole = "PARTITION BY tenant, digest, class_bits"
+    earlier = "ORDER BY count, word ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        spread(met)
-        .join(left.selectExpr("tenant", "digest AS a", "words AS words_a"), ["tenant", "a"])
-        .join(right.selectExpr("tenant", "digest AS b", "words AS words_b", "tag"), ["tenant", "b"])
-        .drop("a", "b")
+        sets.selectExpr("*", f"{class_bits} AS class_bits")
+        .selectExpr("tenant", "digest", "size", "class_bits", "explode(words) AS word")
+        .join(frequencies, ["tenant", "word"], "left")
+        .repartition("tenant", "digest")
+        .selectExpr("*", "pmod(hash(word), shiftleft(1, class_bits)) AS class")
+        .selectExpr("*", f"row_number() OVER ({whole}, class ORDER BY count, word) AS place")
+        .selectExpr("*", f"count_if(place > 2) OVER ({whole} {earlier}) AS n_lacking")
+        .where(f"n_lacking <= size * {bottom - top} div {bottom}")
+        .groupBy("tenant", "digest", "size", "class_bits", "class")
+        .agg(*named(rare="sort_array(collect_list(word))"))
+        .selectExpr("*", "posexplode(rare) AS (k, third)")
+        .selectExpr("*", "posexplode(slice(rare, 1, k)) AS (j, second)")
+        .selectExpr("*", "explode(slice(rare, 1, j)) AS first")
+        .selectExpr("tenant", "digest", "size", "xxhash64(tenant, class_bits, first, second, third) AS triple")
     )
