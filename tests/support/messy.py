@@ -55,6 +55,9 @@ ODD_PAYLOADS = {
             "two empty roots": ("<a/><b/>", "bad_xml"),
             "stray end tag": (receipt() + "</nfeProc>", "bad_xml"),
             "unclosed root": ("<NFe><a>", "bad_xml"),
+            "forged end mark": (receipt().replace("<protNFe>", "<end_of_root/><protNFe>") + "<x></nfeProc>", "bad_xml"),
+            "own end mark": (receipt().replace("<protNFe>", "<end_of_root/><protNFe>"), None),
+            "code with a child": (receipt(81).replace("007</cProd>", "007<x/></cProd>"), None),
             "byte-order mark": ("\N{BYTE ORDER MARK}" + receipt(), None),
             "comments around": (f"<!-- <NFe> -->\n{receipt()}\n<!-- </x> --> <?note end?>\n", None),
             "indented": (receipt().replace("><", ">\r\n\t<").replace(">42<", ">\n 042 <"), None),

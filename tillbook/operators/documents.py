@@ -37,7 +37,7 @@ def parse_documents(frame: DataFrame, payload: str = "nfce", item_details: bool
 
     The kind is ``sale``, ``void``, ``unknown_root``, ``bad_xml`` or ``bad_payload``. Every leaf is
     read as text, since codes such as ``007`` are not numbers. ``item_details`` also reads the name
-    and the tax that a receipt prints for each item, which the load has no use for.
+    and the tax that a receipt prints for each item, and its change, which the load has no use for.
     """
     is_wrapped = "root_name = 'nfeProc' AND tree.NFe IS NOT NULL"
     is_bare, is_void = "root_name = 'NFe'", f"root_name = '{VOID_ROOT}'"
@@ -98,7 +98,7 @@ def read_documents(frame: DataFrame, payload: str = "nfce", item_details: bool =
 def _item(details: bool) -> str:
     fields = {
         "item": whole_number("det._nItem", "int"),
-        "cprod": text("det.prod.cProd"),
+        "cprod": text("get(det.prod.cProd._VALUE, 0)"),
         "qtd": quantity("det.prod.qCom"),
         "venda": unit_price("det.prod.vUnCom"),
         "subtotal": money("det.prod.vProd"),
@@ -111,11 +111,13 @@ def _item(details: bool) -> str:
 
 def _root_fields(item_details: bool) -> list[str]:
     """The children of the three known roots. Attributes start with an underscore."""
-    product = ["cProd", "CFOP", "qCom", "vUnCom", "vProd"]
-    item = f"prod: {_leaves(*product)}"
+    # Read as a string, a code with a stray child element would come with that child's markup.
+    product = "cProd: struct<_VALUE: array<string>>, CFOP: string, qCom: string, vUnCom: string, vProd: string"
+    item, payment = f"prod: struct<{product}>", f"detPag: array<{_leaves('tPag', 'vPag')}>"
     if item_details:
         # The tax group is named after its regime; the wildcard gives its content whatever the name.
-        item = f"prod: {_leaves(*product, 'xProd')}, imposto: struct<ICMS: {_leaves('xs_any')}>"
+        item = f"prod: struct<{product}, xProd: string>, imposto: struct<ICMS: {_leaves('xs_any')}>"
+        payment += ", vTroco: string"
     receipt = f"""struct<
         _Id: string,
         ide: {_leaves("serie", "nNF", "dhEmi")},
@@ -123,7 +125,7 @@ def _root_fields(item_details: bool) -> list[str]:
         dest: {_leaves("CPF")},
         det: array<struct<_nItem: string, {item}>>,
         total: struct<ICMSTot: {_leaves(*TOTAL_ELEMENTS)}>,
-        pag: array<struct<detPag: array<{_leaves("tPag", "vPag")}>>>
+        pag: array<struct<{payment}>>
     >"""
     return [
         f"NFe: struct<infNFe: {receipt}>",

@@ -40,7 +40,8 @@ def parse_payloads(frame: DataFrame, payload: str, *fields: str) -> DataFrame:
 
     Spark's parser stops at the end of the first root element and so overlooks whatever follows
     it. A mark is therefore put in front of the text's last end tag: the text is one well-formed
-    document only if the parser meets that mark as a child of the root.
+    document only if the parser meets that mark as a child of the root. The mark holds the text's own
+    digest, so no payload can bring one along.
     """
     layout = listed([*fields, f"{_END_MARK}: string", "_corrupt_record: string"])
     decoded = decode_payloads(frame, payload).withColumns(assigned(xml=_ending_in_end_tag()))
@@ -48,12 +49,14 @@ def parse_payloads(frame: DataFrame, payload: str, *fields: str) -> DataFrame:
         decoded = decoded.withColumns(assigned(xml=_without_case_variants(listed(fields))))
     outcome = rf"""struct(
         xml IS NULL AS is_undecodable,
+        digest,
         regexp_extract({_LAST_TAG}, r'\A/([^\s>]+)\s*>\s*\z', 1) AS closes,
         from_xml({_with_end_mark()}, 'struct<{layout}>', map('ignoreSurroundingSpaces', 'false')) AS tree
     )"""
-    well_formed = f"(closes != '' AND tree.{_END_MARK} IS NOT NULL AND tree._corrupt_record IS NULL)"
+    well_formed = f"(closes != '' AND tree.{_END_MARK} <=> digest AND tree._corrupt_record IS NULL)"
+    digested = decoded.selectExpr("*", "sha2(xml, 256) AS digest")
     # Filters cannot be pushed through a generator, so none of them repeats the parse.
-    return decoded.selectExpr(*frame.columns, f"inline(array({outcome}))").selectExpr(
+    return digested.selectExpr(*frame.columns, f"inline(array({outcome}))").selectExpr(
         *frame.columns,
         f"{first_label(bad_payload='is_undecodable', bad_xml=f'NOT {well_formed}')} AS fault",
         f"if({well_formed}, closes, NULL) AS root_name",
@@ -71,7 +74,7 @@ def _ending_in_end_tag() -> str:
 def _with_end_mark() -> str:
     """Insert the mark before the last tag. Cutting bytes spares a scan of the characters."""
     head = f"substring(binary(xml), 1, octet_length(xml) - octet_length({_LAST_TAG}))"
-    return f"concat(string({head}), '{_END_MARK}/><', {_LAST_TAG})"
+    return f"concat(string({head}), '{_END_MARK}>', digest, '</{_END_MARK}><', {_LAST_TAG})"
 
 
 def _without_case_variants(layout: str) -> str:
