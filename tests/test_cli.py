@@ -24,6 +24,17 @@ def test_a_job_writes_its_result(spark, messy, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), messy.sql_file("operators/tenant_scan"))
 
 
+def test_a_report_sees_what_was_loaded_into_a_store(spark, tmp_path):
+    data = Dataset.write(tmp_path, **one_company(), responses_xml=[response(1, receipt(1), receipt(2))])
+    store = ["--store", str(tmp_path / "store")]
+    with pytest.raises(SystemExit, match="no ledger store"):
+        main(["monthly_tax_book", *store])
+    main(["load", *store, "--data", data.folder])
+    main(["monthly_tax_book", *store, "--output", str(tmp_path / "book")])
+    book = spark.read.parquet(str(tmp_path / "book"))
+    assert book.select("month", "n_sales").collect() == [("2024-03", 2)] * 2
+
+
 def test_a_store_is_loaded_then_followed_then_compacted(spark, tmp_path):
     tables = one_company() | {"venda": [header(7)], "responses_xml": [response(1, receipt(1), receipt(2))]}
     earlier = Dataset.write(tmp_path / "earlier", **tables)

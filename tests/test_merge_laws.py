@@ -8,6 +8,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.dataset import Dataset
 from tests.support.documents import item, one_company, receipt, response, void
 from tillbook.operators.merge import merge_ledger
+from tillbook.operators.validation import BULKY_PARTS
 from tillbook.plans.inputs import Inputs
 from tillbook.schemas import Ledger
 from tillbook.storage.scratch import stage
@@ -38,7 +39,7 @@ def histories(tmp_path_factory):
 
 def test_neither_the_cut_nor_repeating_the_last_batch_changes_the_ledger(spark, histories):
     inputs = Inputs(spark, histories.folder)
-    documents = stage(inputs.documents())
+    documents = inputs.documents(*BULKY_PARTS)
 
     def after(ledger, poll):
         return Ledger._make(map(stage, merge_ledger(ledger, documents.where(f"poll_seq = {poll}"), inputs.catalogue())))

@@ -7,12 +7,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.dataset import Dataset
+from tests.support.documents import TENANT, header, one_company, receipt, response
 from tests.support.messy import TENANTS
 from tests.support.model import LedgerModel
 from tests.support.stores import assert_holds_ledger, assert_holds_load
 from tillbook import loader
+from tillbook.functions.keys import sale_id
 from tillbook.operators import partitioning
-from tillbook.schemas import LEDGER_TABLES, Ledger, Table
+from tillbook.schemas import HEADERS, LEDGER_TABLES, Ledger, Table
 from tillbook.sources.tables import Tables
 from tillbook.storage import scratch, table_set
 from tillbook.storage.ledger_store import LedgerStore
@@ -91,6 +94,36 @@ def test_the_load_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, m
     assert_holds_load(store, messy.model)
 
 
+def rows_scanned(frame):
+    """How many rows the scans of a frame's plan return, after Parquet has skipped what it can."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_one_receipt_is_stored_under_its_tenant_and_reads_little_of_a_long_history(
+    spark, tmp_path, monkeypatch, setting
+):
+    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 100_000)
+    history = dict.fromkeys(HEADERS.columns, "NULL") | {"tenant": repr(TENANT), "valor": "7", "cancelado": "true"}
+    history["id"] = sale_id(repr(TENANT), "1", "lpad(id % 5, 3, '0')", "id div 5")
+    store = LedgerStore(spark, tmp_path / "store")
+    store.commit({HEADERS: scratch.stage(HEADERS.project(spark.range(200_000), **history))})
+    store.outbox.add(spark.range(200_000).selectExpr("'feed' AS feed", "string(id) AS message_id"))
+
+    data = Tables(spark, Dataset.write(tmp_path, **one_company(), responses_xml=[response(1, receipt(42))]).folder)
+    loader.load_responses(store, data.responses(), data.directory(), data.catalogue())
+    assert len(list((tmp_path / "store" / store.runs[-1].folder).glob(f"*/tenant={TENANT}"))) == len(LEDGER_TABLES)
+    store.outbox.add(spark.sql("VALUES ('feed', '123456'), ('feed', 'new') AS message(feed, message_id)"))
+    assert store.outbox.read().count() == 200_002
+
+    setting("spark.sql.adaptive.enabled", "false")
+    found = store.sales(spark.createDataFrame([(header(42)["id"],)], "idvenda string")).headers
+    assert [(row.valor, row.cancelado) for row in found.select("*").collect()] == [(7, False)]
+    assert 0 < rows_scanned(found) < 10_000
+
+
 def test_a_staged_table_lives_in_the_shared_folder_until_its_block_ends(spark):
     with scratch.staged(spark.range(3)) as table:
         path = table.inputFiles()[0].removeprefix("file://")

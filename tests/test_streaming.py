@@ -111,7 +111,7 @@ def test_a_view_counts_a_repeated_batch_once(spark, tmp_path):
     assert [(row["n_documents"], row["n_rejected"]) for row in rows_of(view.read())] == [(2, 1)] * 3
 
 
-def test_a_replay_drops_no_response_whose_clock_ran_behind(spark, tmp_path):
+def test_activity_is_tracked_for_a_response_whose_clock_ran_behind(spark, tmp_path):
     minutes = [0, 60, 90_000, 90_001, 90_002, 90_040, 30]
     polls = [response(poll, "<a/>", polled_at=FIRST_POLL + timedelta(minutes=at)) for poll, at in enumerate(minutes)]
     sessions = rows_of(streams.stream_feed_sessions(spark, Dataset.write(tmp_path, responses_xml=polls).folder))

@@ -1,6 +1,7 @@
 """Run one of the library's jobs, or operate a ledger store."""
 
 import inspect
+import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -10,11 +11,14 @@ from pyspark.sql import SparkSession
 
 from tillbook import loader
 from tillbook.plans import audits, catalogue, intake, ledger, models, reports, streams, sync
-from tillbook.schemas import Ledger
+from tillbook.plans.inputs import WithStore
+from tillbook.schemas import DATABASES, Ledger
 from tillbook.session import get_session
 from tillbook.sources.landing import stream_responses
 from tillbook.sources.tables import Tables
+from tillbook.storage.databases import TenantDatabases
 from tillbook.storage.ledger_store import LedgerStore
+from tillbook.storage.migration import import_databases
 from tillbook.streaming.cycles import CYCLE
 from tillbook.streaming.service import keep_ledger_current
 
@@ -68,8 +72,32 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     LedgerStore(spark, options.store).compact()
 
 
+def upsert(spark: SparkSession, options: Namespace) -> None:
+    """Load into the tenants' own databases: first what they refused before, then the pending responses."""
+    tables, store, databases = Tables(spark, options.data), LedgerStore(spark, options.store), _databases(options)
+    if store.runs:
+        loader.retry_refused(store, databases)
+    loader.load_into_databases(store, tables.responses(), tables.directory(), databases)
+
+
+def migrate(spark: SparkSession, options: Namespace) -> None:
+    """Copy the tenants' own databases into a new data folder."""
+    import_databases(Tables(spark, options.data).read(DATABASES), _databases(options), options.target)
+
+
+def _databases(options: Namespace) -> TenantDatabases:
+    return TenantDatabases(options.connect, options.placeholder)
+
+
 def _run_job(job: Callable, spark: SparkSession, options: Namespace) -> None:
-    result = job(spark, options.data, **({"target": options.target} if "target" in options else {}))
+    source = options.data
+    if options.store:
+        source = WithStore(options.data, LedgerStore(spark, options.store))
+        if not source.store.version:
+            raise SystemExit(f"There is no ledger store in {options.store}")
+    elif not source:
+        raise SystemExit("Name the input with --data, --store or both")
+    result = job(spark, source, **({"target": options.target} if "target" in options else {}))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -89,12 +117,19 @@ def _parser() -> ArgumentParser:
         subparser = commands.add_parser(described.__name__, help=summary, description=summary)
         subparser.set_defaults(command=command)
         if command is not compact:
-            subparser.add_argument("--data", required=True, help="folder of the input tables")
+            subparser.add_argument("--data", required=command is described, help="folder of the input tables")
         return subparser
 
-    operations = {operation: add(operation, operation) for operation in (load, follow, retry, backfill, compact)}
+    operations = {each: add(each, each) for each in (load, follow, retry, backfill, compact, upsert, migrate)}
     for operation, subparser in operations.items():
-        subparser.add_argument("--store", required=True, help="folder of the ledger store")
+        if operation is migrate:
+            subparser.add_argument("--target", required=True, help="new folder for the tables")
+        else:
+            subparser.add_argument("--store", required=True, help="folder of the ledger store")
+        if operation in (upsert, migrate):
+            opens = "MODULE:FUNCTION that opens a DB-API connection to the tenant that it is given"
+            subparser.add_argument("--connect", required=True, type=pkgutil.resolve_name, help=opens)
+            subparser.add_argument("--placeholder", default="%s", help="how that client marks a parameter")
         if operation in (load, follow):
             subparser.add_argument("--opening", help="folder of the ledger tables that a new store starts from")
     operations[load].add_argument("--company", nargs=3, metavar=("TENANT", "ID", "CNPJ"), help="load only this one")
@@ -106,6 +141,7 @@ def _parser() -> ArgumentParser:
 
     for job in jobs().values():
         subparser = add(job, partial(_run_job, job))
+        subparser.add_argument("--store", help="ledger store to read in place of the data folder's ledger tables")
         subparser.add_argument("--output", help="new folder for the result; without one its start is shown")
         if "target" in inspect.signature(job).parameters:
             subparser.add_argument("--target", help="folder for the tables that the job writes")

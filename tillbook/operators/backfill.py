@@ -17,7 +17,8 @@ def dropped_lines(headers: DataFrame, lines: DataFrame, archive: DataFrame, cata
     product wins.
     """
     on_file = with_header(spread(archive.selectExpr("idvenda", "nfxml AS nfce")), live(headers))
-    receipts = validate_documents(on_file, catalogue, key=["idvenda", "tenant"]).where("reason IS NULL")
+    verdicts = validate_documents(on_file, catalogue, key=["idvenda", "tenant"], parts=["items"])
+    receipts = verdicts.where("reason IS NULL")
     missing = rows.lines(receipts, catalogue, origin=[]).join(lines, list(LINES.key), "left_anti")
     first = named(line=f"min_by(struct({listed(LINES.columns)}), det_pos)")
     return missing.groupBy(*LINES.key).agg(*first).select("line.*")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.sql import first_label, listed
 from tillbook.operators.documents import IS_VOID
 from tillbook.operators.feeds import DELIVERY_ORDER
-from tillbook.operators.merge import merge_ledger, of_sales, side_by_side
+from tillbook.operators.merge import merge_touched, of_sales, side_by_side, touched_sales
 from tillbook.operators.running import with_preceding
 from tillbook.operators.unions import labelled
 from tillbook.schemas import Catalogue, Ledger, LedgerTable
@@ -21,8 +21,8 @@ def ledger_changes(stored: Ledger, documents: DataFrame, catalogue: Catalogue) -
 
     Only the sales that the documents touch are compared.
     """
-    before = of_sales(stored, documents)
-    after = merge_ledger(before, documents, catalogue).by_table()
+    before = of_sales(stored, touched_sales(documents))
+    after = merge_touched(before, documents, catalogue).by_table()
     return Ledger._make(table_changes(table, old, after[table]) for table, old in before.by_table().items())
 
 

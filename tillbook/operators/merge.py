@@ -2,55 +2,67 @@
 
 However many deliveries one sale has, only the first and the last decide a row. Each batch is
 therefore folded to one change per key by aggregates that combine before the shuffle, and only
-that meets the stored table. All but the header and archive merges read the documents more than
-once, so they should be given staged documents.
+that meets the stored rows of the sales it touches. The other stored rows pass by without a shuffle
+as long as the touched ids are few enough to broadcast. The documents are read more than once.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import listed, named
 from tillbook.operators import rows
 from tillbook.operators.documents import IS_VOID
 from tillbook.operators.feeds import DELIVERY_ORDER
-from tillbook.operators.partitioning import key_set
+from tillbook.operators.partitioning import broadcast_if_small, key_set
 from tillbook.schemas import ARCHIVE, HEADERS, LINES, PAYMENTS, Catalogue, Ledger, LedgerTable
+from tillbook.storage.scratch import Stage, stage
 
 
 def merge_ledger(stored: Ledger, documents: DataFrame, catalogue: Catalogue) -> Ledger:
     """All four tables after the accepted documents."""
+    sales = touched_sales(documents)
+    merged = merge_touched(of_sales(stored, sales), documents, catalogue).by_table()
+    return Ledger._make(
+        table.project(_by_sale(table, old, sales, "left_anti")).unionByName(merged[table])
+        for table, old in stored.by_table().items()
+    )
+
+
+def merge_touched(touched: Ledger, documents: DataFrame, catalogue: Catalogue) -> Ledger:
+    """Like ``merge_ledger``, for the stored rows of just those sales that the documents name."""
     return Ledger(
-        merge_headers(stored.headers, documents),
-        merge_lines(stored.lines, documents, catalogue),
-        merge_payments(stored.payments, documents),
-        merge_archive(stored.archive, documents),
+        _merged_headers(touched.headers, documents),
+        _merged_lines(touched.lines, documents, catalogue),
+        _merged_payments(touched.payments, documents),
+        _merged_archive(touched.archive, documents),
     )
 
 
 def merge_headers(stored: DataFrame, documents: DataFrame) -> DataFrame:
     """The first write of a header wins, except that the last one says whether it is cancelled."""
-    return upsert(HEADERS, stored, _net_headers(documents))
+    return _merge_table(HEADERS, _merged_headers, stored, documents)
 
 
 def merge_lines(stored: DataFrame, documents: DataFrame, catalogue: Catalogue) -> DataFrame:
     """A resend may add lines and revive cancelled ones, but never rewrites or removes one."""
-    return upsert(LINES, void_lines(stored, voided_sales(documents)), _net_lines(documents, catalogue))
+    return _merge_table(LINES, partial(_merged_lines, catalogue=catalogue), stored, documents)
 
 
 def merge_payments(stored: DataFrame, documents: DataFrame) -> DataFrame:
     """A resend corrects a payment's amount only; a void deletes the payments made before it."""
-    return upsert(PAYMENTS, void_payments(stored, voided_sales(documents)), _net_payments(documents))
+    return _merge_table(PAYMENTS, _merged_payments, stored, documents)
 
 
 def merge_archive(stored: DataFrame, documents: DataFrame) -> DataFrame:
     """Each sale keeps the document delivered last, whatever its date or status."""
-    return upsert(ARCHIVE, stored, _net_archive(documents))
+    return _merge_table(ARCHIVE, _merged_archive, stored, documents)
 
 
-def net_upserts(documents: DataFrame, catalogue: Catalogue) -> Ledger:
-    """One row to upsert per key. Applied after ``voided_sales``, they are the batch's whole effect."""
-    return Ledger(
-        _net_headers(documents), _net_lines(documents, catalogue), _net_payments(documents), _net_archive(documents)
-    )
+def touched_sales(documents: DataFrame, stage: Stage = stage) -> DataFrame:
+    """Each ``idvenda`` of the documents once, staged so that joins know how few they are."""
+    return stage(documents.select("idvenda").distinct())
 
 
 def voided_sales(documents: DataFrame) -> DataFrame:
@@ -89,26 +101,38 @@ def side_by_side(table: LedgerTable, old: DataFrame, new: DataFrame) -> DataFram
 def of_sales(ledger: Ledger, sales: DataFrame) -> Ledger:
     """The rows of all four tables that belong to an ``idvenda`` in ``sales``."""
     ids = key_set(sales, "idvenda")
-    return Ledger._make(
-        frame.join(ids.toDF(table.sale_id), table.sale_id, "left_semi") for table, frame in ledger.by_table().items()
-    )
+    return Ledger._make(_by_sale(table, frame, ids, "left_semi") for table, frame in ledger.by_table().items())
+
+
+def _by_sale(table: LedgerTable, frame: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return frame.join(broadcast_if_small(ids.toDF(table.sale_id), ids), table.sale_id, how)
+
+
+def _merge_table(table: LedgerTable, merge: Callable, stored: DataFrame, documents: DataFrame) -> DataFrame:
+    sales = touched_sales(documents)
+    merged = merge(_by_sale(table, stored, sales, "left_semi"), documents)
+    return table.project(_by_sale(table, stored, sales, "left_anti")).unionByName(merged)
 
 
-def _net_headers(documents: DataFrame) -> DataFrame:
-    return _fold(HEADERS, rows.headers(documents))
+def _merged_headers(touched: DataFrame, documents: DataFrame) -> DataFrame:
+    return upsert(HEADERS, touched, _fold(HEADERS, rows.headers(documents)))
 
 
-def _net_lines(documents: DataFrame, catalogue: Catalogue) -> DataFrame:
-    return _fold(LINES, rows.lines(documents, catalogue), f"struct({DELIVERY_ORDER}, det_pos)")
+def _merged_lines(touched: DataFrame, documents: DataFrame, catalogue: Catalogue) -> DataFrame:
+    changes = _fold(LINES, rows.lines(documents, catalogue), f"struct({DELIVERY_ORDER}, det_pos)")
+    return upsert(LINES, void_lines(touched, voided_sales(documents)), changes)
 
 
-def _net_payments(documents: DataFrame) -> DataFrame:
-    payments = rows.payments(documents).join(voided_sales(documents).drop("tenant"), "idvenda", "left")
-    return _fold(PAYMENTS, payments.where(f"last_void IS NULL OR {DELIVERY_ORDER} > last_void"))
+def _merged_payments(touched: DataFrame, documents: DataFrame) -> DataFrame:
+    voids = voided_sales(documents)
+    payments = rows.payments(documents).join(voids.drop("tenant"), "idvenda", "left")
+    changes = _fold(PAYMENTS, payments.where(f"last_void IS NULL OR {DELIVERY_ORDER} > last_void"))
+    return upsert(PAYMENTS, void_payments(touched, voids), changes)
 
 
-def _net_archive(documents: DataFrame) -> DataFrame:
-    return _fold(ARCHIVE, rows.archive(documents))
+def _merged_archive(touched: DataFrame, documents: DataFrame) -> DataFrame:
+    """Every document replaces its sale's row, so the stored payloads are not even read."""
+    return ARCHIVE.project(_fold(ARCHIVE, rows.archive(documents)))
 
 
 def _fold(table: LedgerTable, changes: DataFrame, order: str = DELIVERY_ORDER) -> DataFrame:

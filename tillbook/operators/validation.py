@@ -1,25 +1,25 @@
 """Accept or reject each document as a whole, so that no partial sale reaches the ledger."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillbook.functions.keys import sale_id
-from tillbook.functions.sql import any_null, first_label, named
+from tillbook.functions.sql import any_null, assigned, first_label, named
 from tillbook.functions.values import money, text, trimmed
 from tillbook.operators.directory import COMPANY, with_owners
 from tillbook.operators.documents import IS_SALE, IS_VOID, TOTAL_ELEMENTS, read_documents
 from tillbook.operators.feeds import DELIVERY, unpack_messages
-from tillbook.operators.partitioning import spread
+from tillbook.operators.partitioning import broadcast_if_small, spread
 from tillbook.operators.unions import union_all
 from tillbook.schemas import Catalogue, Directory
+from tillbook.storage.scratch import Stage, stage
 
 AMBIGUOUS_PRODUCT = "ambiguous_product"
 
 OWNED_DELIVERY = (*DELIVERY, *COMPANY)
 
-# A sort is fastest if its first column tells most rows apart.
-_POLL_FIRST = tuple(dict.fromkeys(("poll_seq", *OWNED_DELIVERY)))
+BULKY_PARTS = ("nfce", "items", "tenders")
 _SUBTREES = ("root_name", "sale", "protocol", "void")
 
 
@@ -29,7 +29,12 @@ def owned_messages(responses: DataFrame, directory: Directory) -> DataFrame:
 
 
 def validate_documents(
-    messages: DataFrame, catalogue: Catalogue, key: Sequence[str] = _POLL_FIRST, item_details: bool = False
+    messages: DataFrame,
+    catalogue: Catalogue,
+    key: Sequence[str] = OWNED_DELIVERY,
+    item_details: bool = False,
+    parts: Collection[str] = BULKY_PARTS,
+    stage: Stage = stage,
 ) -> DataFrame:
     """One row per ``key`` with the document's typed values and a ``reason``, null if it is accepted.
 
@@ -37,29 +42,27 @@ def validate_documents(
     The reason is the first that holds of: an unusable kind of document, ``missing_field``,
     ``bad_value`` and ``ambiguous_product``. Unknown products and fiscal statuses never reject.
 
-    Each code of a document is looked up and the answers are folded back into one row. The document
-    rides along with its first code only, so it is parsed once and never copied. The same fold
-    removes the responses that landed twice, combining them before the shuffle.
+    The documents are parsed once and staged, with only the bulky ``parts`` named filled. The few
+    that are ambiguous or landed twice are found from their keys and codes alone, and joined back.
     """
     documents = read_documents(messages, item_details=item_details)
-    body = [name for name in documents.columns if name not in (*key, *_SUBTREES)]
-    is_carrier = "coalesce(index, 0) = 0"
-    per_code = (
-        documents.selectExpr(*key, *body, f"{_fault()} AS fault")
-        .selectExpr("*", "posexplode_outer(array_distinct(items.cprod)) AS (index, codproduto)")
-        .selectExpr(
-            *key, "index", "codproduto", "fault", *(f"if({is_carrier}, {name}, NULL) AS {name}" for name in body)
-        )
-    )
-    folded = named(
-        **{name: f"first({name}) IGNORE NULLS" for name in body},
-        reason=f"coalesce(first(fault), if(count(n_matches) > 0, '{AMBIGUOUS_PRODUCT}', NULL))",
+    unused = {part: f"if(false, {part}, NULL)" for part in BULKY_PARTS if part not in parts}
+    added = assigned(fault=_fault(), codes="array_distinct(items.cprod)", copy="monotonically_increasing_id()")
+    parsed = stage(documents.withColumns(added | assigned(**unused)).drop(*_SUBTREES))
+
+    codes = parsed.selectExpr(*key, "explode(codes) AS codproduto")
+    doubtful = codes.join(ambiguous_codes(catalogue), ["tenant", "codproduto"], "left_semi")
+    exceptions = stage(
+        union_all([parsed.select(*key, "copy"), doubtful])
+        .groupBy(*key)
+        .agg(*named(first_copy="min(copy)", n_copies="count(copy)", is_ambiguous="count(codproduto) > 0"))
+        .where("is_ambiguous OR n_copies > 1")
     )
+    body = [name for name in documents.columns if name not in (*key, *_SUBTREES)]
     return (
-        per_code.join(ambiguous_codes(catalogue), ["tenant", "codproduto"], "left")
-        .where(f"{is_carrier} OR n_matches IS NOT NULL")
-        .groupBy(*key)
-        .agg(*folded)
+        parsed.join(broadcast_if_small(exceptions, exceptions), list(key), "left")
+        .where("first_copy IS NULL OR copy = first_copy")
+        .selectExpr(*key, *body, f"coalesce(fault, if(is_ambiguous, '{AMBIGUOUS_PRODUCT}', NULL)) AS reason")
     )
 
 

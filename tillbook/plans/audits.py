@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.audits import feeds, ledger, numbering, receipts
 from tillbook.operators.feeds import latest_poll
-from tillbook.operators.merge import merge_archive, merge_headers, merge_lines
+from tillbook.operators.merge import merge_archive, merge_headers, merge_touched, of_sales, touched_sales
 from tillbook.plans.inputs import Inputs
 from tillbook.schemas import COMPANIES
 
@@ -35,15 +35,15 @@ def access_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the receipts whose latest version the loaded ledger does not reflect."""
     inputs = Inputs(spark, data_dir)
-    documents = inputs.staged_documents("items")
-    lines = merge_lines(inputs.lines(), documents, inputs.catalogue())
-    return receipts.unreflected_resends(merge_headers(inputs.headers(), documents), lines, documents)
+    documents = inputs.documents("items")
+    loaded = merge_touched(of_sales(inputs.ledger(), touched_sales(documents)), documents, inputs.catalogue())
+    return receipts.unreflected_resends(loaded.headers, loaded.lines, documents)
 
 
 def declared_tax_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that the tills tax differently from the catalogue."""
     inputs = Inputs(spark, data_dir)
-    return receipts.declared_tax_gaps(inputs.documents(item_details=True), inputs.catalogue())
+    return receipts.declared_tax_gaps(inputs.documents("items", item_details=True), inputs.catalogue())
 
 
 def issuer_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def numbering_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def void_range_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sales that are live after the load although their number was declared unused."""
     inputs = Inputs(spark, data_dir)
-    documents = inputs.staged_documents()
+    documents = inputs.documents()
     return numbering.sales_in_voided_ranges(merge_headers(inputs.headers(), documents), documents)
 
 
@@ -99,5 +99,5 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_headers_and_archive(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    documents = inputs.staged_documents()
+    documents = inputs.documents()
     return merge_headers(inputs.headers(), documents), merge_archive(inputs.archive(), documents)

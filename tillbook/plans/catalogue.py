@@ -10,7 +10,7 @@ from tillbook.schemas import PRODUCTS
 def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the codes whose lines the load drops, with the revenue affected."""
     inputs = Inputs(spark, data_dir)
-    return quality.unknown_codes(inputs.documents(), inputs.read(PRODUCTS))
+    return quality.unknown_codes(inputs.documents("items"), inputs.read(PRODUCTS))
 
 
 def catalogue_defects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +47,4 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_code_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the product that each unknown till code means."""
     inputs = Inputs(spark, data_dir)
-    return matching.unknown_code_matches(inputs.documents(item_details=True), inputs.read(PRODUCTS))
+    return matching.unknown_code_matches(inputs.documents("items", item_details=True), inputs.read(PRODUCTS))

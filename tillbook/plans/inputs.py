@@ -1,38 +1,44 @@
 """What the jobs start from: a data folder's tables and the views that several of them share."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.sql import assigned
 from tillbook.operators import sales, validation
 from tillbook.operators.feeds import unpack_messages
+from tillbook.schemas import LEDGER_TABLES, Table
 from tillbook.session import tune
 from tillbook.sources.tables import Tables
-from tillbook.storage.scratch import stage
+from tillbook.storage.ledger_store import LedgerStore
+
+
+class WithStore(NamedTuple):
+    """Any job takes this for its data folder, to read the ledger from a store instead."""
 
-_BULKY_PARTS = ("nfce", "items", "tenders")
+    folder: str
+    store: LedgerStore
 
 
 class Inputs(Tables):
     """The tables of a job's data folder, in a session that is tuned for the job."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, source: str | WithStore):
+        folder, self._store = source if isinstance(source, WithStore) else (source, None)
         super().__init__(tune(spark), folder)
 
+    def read(self, table: Table, name: str | None = None) -> DataFrame:
+        return self._store.read(table) if self._store and table in LEDGER_TABLES else super().read(table, name)
+
     def messages(self) -> DataFrame:
         return unpack_messages(self.responses())
 
-    def verdicts(self, item_details: bool = False) -> DataFrame:
+    def verdicts(self, *parts: str, item_details: bool = False) -> DataFrame:
+        """The owned documents, parsed once for any number of readers, with only the bulky ``parts`` named filled."""
         messages = validation.owned_messages(self.responses(), self.directory())
-        return validation.validate_documents(messages, self.catalogue(), item_details=item_details)
-
-    def documents(self, item_details: bool = False) -> DataFrame:
-        """The accepted documents, for a job that reads them once."""
-        return validation.accepted(self.verdicts(item_details))
+        return validation.validate_documents(messages, self.catalogue(), item_details=item_details, parts=parts)
 
-    def staged_documents(self, *parts: str) -> DataFrame:
-        """The accepted documents, parsed once for several readers, with only the bulky ``parts`` named filled."""
-        unused = {part: f"if(false, {part}, NULL)" for part in _BULKY_PARTS if part not in parts}
-        return stage(self.documents().withColumns(assigned(**unused)))
+    def documents(self, *parts: str, item_details: bool = False) -> DataFrame:
+        return validation.accepted(self.verdicts(*parts, item_details=item_details))
 
     def live_lines(self) -> DataFrame:
         return sales.live_lines(self.lines(), self.headers())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.plans.inputs import Inputs
 from tillbook.storage.scratch import new_folder
 from tillbook.streaming import feed_sessions, first_deliveries
-from tillbook.streaming.replay import greatest_lateness, replay, replay_source, split_by_poll
+from tillbook.streaming.replay import replay, replay_source, split_by_poll
 from tillbook.streaming.views import ContingencyClearance, HourlyRevenue, LiveView, RejectMonitor
 
 
@@ -24,11 +24,9 @@ def stream_first_deliveries(spark: SparkSession, data_dir: str, target: str | No
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Track each company's sessions of feed activity. The watermark is set so that it drops nothing."""
+    """Track each company's sessions of feed activity."""
     target = target or new_folder(spark, "feed-sessions")
-    batches = split_by_poll(Inputs(spark, data_dir).responses())
-    lateness = feed_sessions.ALLOWED_LATENESS + greatest_lateness(batches)
-    replay(batches, partial(feed_sessions.track_activity, target=target, lateness=lateness))
+    replay(split_by_poll(Inputs(spark, data_dir).responses()), partial(feed_sessions.track_activity, target=target))
     return feed_sessions.read_sessions(spark, target)
 
 

@@ -21,11 +21,15 @@ TAX_TOTAL = "decimal(36,8)"
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its column types in order, and the columns that identify a row."""
+    """A table's name, its column types in order, and the columns that identify a row.
+
+    ``span`` is an expression that a stored table is sorted and searched by; see ``storage.spans``.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    span: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -63,6 +67,11 @@ DATABASES = Table("tenant_dbs", {"datname": "string", "datistemplate": "boolean"
 
 COMPANIES = Table("empresa", {"tenant": "string", "id": "bigint", "cnpj": "string"})
 
+REGISTRATIONS = Table(
+    "empresa_fiscal",
+    {"tenant": "string", "idempresa": "bigint", **dict.fromkeys(("nome", "uf", "codmunicipio", "ie"), "string")},
+)
+
 TERMINALS = Table(
     "configcaixa",
     {"tenant": "string", "idempresa": "bigint", "caixa": "string", "serial": "string", "equipamento": "int"},

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import schemas
 from tillbook.operators.feeds import NEW_FEED, PROCESSED_FEED, union_feeds
 from tillbook.schemas import Catalogue, Directory, Ledger, Table
+from tillbook.storage.files import Files
 
 RESPONSE_TABLES = {NEW_FEED: "responses_xml", PROCESSED_FEED: "responses_tratados"}
 
@@ -20,7 +21,12 @@ class Tables:
         self.folder = str(folder)
 
     def read(self, table: Table, name: str | None = None) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{name or table.name}.parquet")
+        return table.project(self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{name or table.name}.parquet"))
+
+    def read_optional(self, table: Table) -> DataFrame:
+        """A table that the folder may lack; it is then empty."""
+        exists = Files(self.spark, self.folder).exists(f"{self.folder}/{table.name}.parquet")
+        return self.read(table) if exists else table.empty(self.spark)
 
     def directory(self) -> Directory:
         parts = (schemas.DATABASES, schemas.COMPANIES, schemas.TERMINALS, schemas.REMOTE_COMPANIES)

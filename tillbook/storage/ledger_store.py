@@ -15,12 +15,12 @@ from tillbook.operators.validation import OWNED_DELIVERY, rejected, stored_messa
 from tillbook.schemas import ARCHIVE, HEADERS, LEDGER_TABLES, LINES, PAYMENTS, Ledger, Table
 from tillbook.storage.outbox import ACKS, Outbox
 from tillbook.storage.progress import DELIVERY_LOG, within_polls_of
+from tillbook.storage.spans import MAX_LISTED_SPANS, append_by_span, in_spans_of, receipt_number, sale_span
 from tillbook.storage.table_set import Run, TableSet
 
 QUARANTINE = Table("rejects", {**DELIVERY_LOG.columns, "nfce": "string"}, key=OWNED_DELIVERY)
 
 NUMBERS_PER_BLOCK = 1_000_000
-MAX_LISTED_BLOCKS = 5_000
 # Holds the rows whose sale id does not tell where they lie. Every lookup reads it.
 STRAY_BLOCK = -1
 
@@ -29,9 +29,8 @@ class LedgerStore(TableSet):
     """A table set whose runs hold whole sales: a run with a sale's header has all of its rows.
 
     That is how a deleted payment disappears without a trace being kept of it. Ledger files lie in
-    ``tenant=<name>/block=<n>`` folders, a block being a range of receipt numbers. Numbers rise, so
-    a load finds its sales in a few recent blocks however old the ledger is. Small runs skip the
-    folders, which would hold a few rows each, until a compaction sorts them in.
+    ``tenant=<name>/block=<n>`` folders, a block being a wide range of receipt numbers, and are sorted
+    by span. So a load reads a few pages per till that it touches, however old the ledger is.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -42,9 +41,9 @@ class LedgerStore(TableSet):
         return Ledger._make(map(self.read, LEDGER_TABLES))
 
     def sales(self, wanted: DataFrame) -> Ledger:
-        """The current rows of each ``idvenda`` in ``wanted``. Of a large ledger only their blocks are read."""
-        blocks = "true" if is_small(self.read(HEADERS)) else _in_blocks_of(wanted)
-        return of_sales(Ledger._make(self.read(table, within=blocks) for table in LEDGER_TABLES), wanted)
+        """The current rows of each ``idvenda`` in ``wanted``. Of a large ledger only their spans are read."""
+        near = "true" if is_small(self.read(HEADERS)) else _near(wanted)
+        return of_sales(Ledger._make(self.read(table, within=near) for table in LEDGER_TABLES), wanted)
 
     def quarantine(self) -> DataFrame:
         """The rejected deliveries. One leaves by being committed again without a reason."""
@@ -110,33 +109,29 @@ class LedgerStore(TableSet):
     def _open(self, table: Table, path: str) -> DataFrame:
         if table not in LEDGER_TABLES:
             return super()._open(table, path)
-        rows = self.spark.read.schema(f"{table.ddl}, block bigint").parquet(path)
+        rows = self.spark.read.schema(f"{table.ddl}, span bigint, block bigint").parquet(path)
         # A folder name cannot tell an empty tenant from a null one, and no tenant is null.
         return rows.selectExpr("* EXCEPT (tenant)", "coalesce(tenant, '') AS tenant")
 
-    def _write(self, table: Table, rows: DataFrame, path: str, small: bool) -> None:
+    def _write(self, table: Table, rows: DataFrame, path: str) -> None:
         if table not in LEDGER_TABLES:
-            return super()._write(table, rows, path, small)
+            return super()._write(table, rows, path)
         block = f"if({_tenant_in(table.sale_id)} = tenant, {_block_of(table.sale_id)}, {STRAY_BLOCK})"
-        rows = table.project(rows, f"{block} AS block")
-        if small:
-            return rows.write.parquet(path)
-        # Rebalancing splits a large tenant over many tasks and packs the small ones together.
-        place = ["tenant", "block"]
-        rows.hint("rebalance", *place).sortWithinPartitions(*place, *table.key).write.partitionBy(*place).parquet(path)
+        append_by_span(table.project(rows, f"{block} AS block"), sale_span(table.sale_id), path, "tenant", "block")
 
 
 def _without_tenants(rows: DataFrame, tenants: Sequence[str]) -> DataFrame:
     return rows.where(~F.col("tenant").isin(list(tenants))) if tenants else rows
 
 
-def _in_blocks_of(sales: DataFrame) -> Column:
-    """A partition filter for the blocks that can hold these sales; all, if they are too many to list."""
+def _near(sales: DataFrame) -> Column:
+    """A filter for the folders and spans that can hold these sales."""
+    spans = F.expr(in_spans_of(sales, sale_span("idvenda")))
     places = sales.selectExpr(f"concat({_tenant_in('idvenda')}, '/', {_block_of('idvenda')})").distinct()
-    listed = [place for (place,) in places.take(MAX_LISTED_BLOCKS + 1)]
-    if len(listed) > MAX_LISTED_BLOCKS:
-        return F.lit(True)
-    return F.expr(f"block = {STRAY_BLOCK}") | F.expr("concat(tenant, '/', block)").isin(listed)
+    listed = [place for (place,) in places.take(MAX_LISTED_SPANS + 1)]
+    if len(listed) > MAX_LISTED_SPANS:
+        return spans
+    return spans & (F.expr(f"block = {STRAY_BLOCK}") | F.expr("concat(tenant, '/', block)").isin(listed))
 
 
 def _tenant_in(sale_id: str) -> str:
@@ -144,4 +139,4 @@ def _tenant_in(sale_id: str) -> str:
 
 
 def _block_of(sale_id: str) -> str:
-    return f"coalesce(try_cast(substring_index({sale_id}, ':', -1) AS bigint) div {NUMBERS_PER_BLOCK}, {STRAY_BLOCK})"
+    return f"coalesce({receipt_number(sale_id)} div {NUMBERS_PER_BLOCK}, {STRAY_BLOCK})"

@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.partitioning import is_small
 from tillbook.schemas import Table
 from tillbook.storage.files import Files
+from tillbook.storage.spans import append_by_span, in_spans_of
 
-ACKS = Table("acks", {"feed": "string", "message_id": "string"})
+# A feed counts its messages, so ids that differ only in their last digits arrive together.
+ACKS = Table(
+    "acks", {"feed": "string", "message_id": "string"}, span="xxhash64(feed, left(message_id, length(message_id) - 3))"
+)
 
 
 class Outbox:
@@ -16,17 +20,16 @@ class Outbox:
         self.spark = spark
         self.path = str(path)
 
-    def read(self) -> DataFrame:
+    def read(self, within: str = "true") -> DataFrame:
         if not Files(self.spark, self.path).exists(self.path):
             return ACKS.empty(self.spark)
-        return self.spark.read.schema(ACKS.ddl).parquet(self.path)
+        return self.spark.read.schema(f"{ACKS.ddl}, span bigint").parquet(self.path).where(within).drop("span")
 
     def add(self, messages: DataFrame) -> None:
         """Append those of the distinct ``messages`` that are missing, so a rerun adds nothing.
 
-        A long history is first narrowed to the given messages; for a small batch it is then only
-        scanned, not shuffled.
+        Of a long history only the spans of these messages are read.
         """
-        key, history = list(ACKS.columns), self.read()
-        known = history if is_small(history) else history.join(messages, key, "left_semi")
-        messages.join(known, key, "left_anti").write.mode("append").parquet(self.path)
+        history = self.read()
+        known = history if is_small(history) else self.read(within=in_spans_of(messages, ACKS.span))
+        append_by_span(messages.join(known, list(ACKS.columns), "left_anti"), ACKS.span, self.path)

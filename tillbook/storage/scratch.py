@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data; a temporary one on a single machine."""
@@ -51,6 +53,13 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_by_tenant(frame: DataFrame, path: str) -> DataFrame:
+    """Like ``write_table``, with a folder per tenant. A large tenant is split over many tasks."""
+    frame.hint("rebalance", "tenant").write.partitionBy("tenant").parquet(path)
+    # A folder name cannot tell an empty tenant from a null one, and no tenant is null.
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).fillna({"tenant": ""}).select(frame.columns)
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame now and read it from the shared folder, where it stays until Spark exits."""
     folder = _ScratchFolder(frame.sparkSession)
@@ -66,6 +75,13 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield write_table(frame, path)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A function like ``stage``, all of whose tables are removed when the block ends."""
+    with scratch_folder(spark) as folder:
+        yield lambda frame: write_table(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new path in the shared folder, removed with all its content when the block ends."""

@@ -23,11 +23,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.partitioning import is_small
+from tillbook.operators.partitioning import broadcast_if_small, key_set
 from tillbook.operators.unions import labelled
 from tillbook.schemas import Table
 from tillbook.storage.files import Files
 from tillbook.storage.scratch import concurrently
+from tillbook.storage.spans import append_by_span, in_spans_of
 
 RUNS_PER_FOLD = 6
 _MAX_VERSION = 2**30
@@ -61,7 +62,7 @@ class TableSet:
     def read(self, table: Table, runs: Sequence[Run] | None = None, within: Column | str = "true") -> DataFrame:
         """The table's current rows, or what the given runs alone make of it.
 
-        ``within`` is a partition filter, which must keep every version of the rows that are wanted.
+        ``within`` is a filter on spans or folders, which must keep every version of the rows that are wanted.
         Only the keys of the later runs meet the first and largest one, in an anti join that Spark
         broadcasts while they are few.
         """
@@ -78,16 +79,16 @@ class TableSet:
             rows = rows.alias("old").join(later.where(within).alias("new"), is_superseded, "left_anti")
         return table.project(rows)
 
-    def commit(
-        self, frames: Mapping[Table, DataFrame], small: bool = False, replaced_tenants: Collection[str] = ()
-    ) -> None:
-        """Write the changed rows of some tables, and show them to readers all at once.
+    def matching(self, table: Table, batch: DataFrame, *key: str) -> DataFrame:
+        """The table's current rows with a ``key`` of the batch. Only the batch's spans are read."""
+        near = self.read(table, within=in_spans_of(batch, table.span)) if self.runs else table.empty(self.spark)
+        return near.join(broadcast_if_small(key_set(batch, *key), batch), list(key), "left_semi")
 
-        A run that is known to be ``small`` is written in as few files as possible.
-        """
+    def commit(self, frames: Mapping[Table, DataFrame], replaced_tenants: Collection[str] = ()) -> None:
+        """Write the changed rows of some tables, and show them to readers all at once."""
         while self._ends_in_equal_runs():
             self._fold(RUNS_PER_FOLD)
-        run = self._write_run(frames, small)._replace(replaced_tenants=sorted(replaced_tenants))
+        run = self._write_run(frames)._replace(replaced_tenants=sorted(replaced_tenants))
         self._publish([*self.runs, run])
 
     def compact(self) -> None:
@@ -105,7 +106,7 @@ class TableSet:
         kept, folded = self.runs[:-n_runs], self.runs[-n_runs:]
         present = {name for run in folded for name in run.tables}
         frames = {table: self.read(table, folded) for table in self.tables if table.name in present}
-        run = self._write_run(frames, small=bool(kept) and is_small(*frames.values()))
+        run = self._write_run(frames)
         self._publish([*kept, run._replace(n_commits=sum(old.n_commits for old in folded))])
 
     def _visible(self, table: Table, run: Run, later: Sequence[Run]) -> DataFrame:
@@ -121,10 +122,13 @@ class TableSet:
         return self._rows(table, run)
 
     def _open(self, table: Table, path: str) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(path)
+        return self.spark.read.schema(f"{table.ddl}, span bigint").parquet(path)
 
-    def _write(self, table: Table, rows: DataFrame, path: str, small: bool) -> None:
-        table.project(rows.coalesce(1) if small else rows).write.parquet(path)
+    def _write(self, table: Table, rows: DataFrame, path: str) -> None:
+        if table.span:
+            append_by_span(table.project(rows), table.span, path)
+        else:
+            table.project(rows).hint("rebalance").write.parquet(path)
 
     def _rows(self, table: Table, run: Run) -> DataFrame:
         """A run never changes, so its files are listed only once."""
@@ -132,11 +136,10 @@ class TableSet:
             self._opened[run.folder, table.name] = self._open(table, f"{self.root}/{run.folder}/{table.name}")
         return self._opened[run.folder, table.name]
 
-    def _write_run(self, frames: Mapping[Table, DataFrame], small: bool) -> Run:
+    def _write_run(self, frames: Mapping[Table, DataFrame]) -> Run:
         folder = f"runs/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         writes = (
-            partial(self._write, table, frame, f"{self.root}/{folder}/{table.name}", small)
-            for table, frame in frames.items()
+            partial(self._write, table, frame, f"{self.root}/{folder}/{table.name}") for table, frame in frames.items()
         )
         concurrently(self.spark, *writes)
         return Run(folder, [table.name for table in frames])

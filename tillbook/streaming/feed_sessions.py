@@ -2,24 +2,24 @@
 
 The stream counts activity in fixed slots as long as the session gap, so no slot can span two
 sessions, and readers chain the slots together. Unlike a streaming session window this shows a
-session while it is still open, and it spreads a busy company's state over many keys.
+session while it is still open, and it spreads a busy company's state over many keys. The slots are
+a table, committed together with the responses counted in them, so none is ever too late.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.sql import named
-from tillbook.functions.times import interval, later_by
+from tillbook.functions.times import floor_to, later_by
 from tillbook.operators.feeds import RESPONSE, response_sizes
 from tillbook.schemas import Table
+from tillbook.storage.scratch import staged
 from tillbook.storage.table_set import TableSet
 from tillbook.streaming.cycles import CYCLE, start_cycles
 
 SESSION_GAP = timedelta(minutes=30)
-ALLOWED_LATENESS = timedelta(days=1)
 
 ACTIVITY = Table(
     "feed_activity",
@@ -33,54 +33,52 @@ ACTIVITY = Table(
         "largest_response": "int",
     },
     key=("remote_id", "slot_start"),
+    span="unix_seconds(slot_start)",
 )
+COUNTED = Table("counted_responses", {"feed": "string", "remote_id": "string", "poll_seq": "bigint"}, span="poll_seq")
 
 
-def track_activity(
-    responses: DataFrame, target: str, lateness: timedelta = ALLOWED_LATENESS, cycle: timedelta | None = CYCLE
-) -> StreamingQuery:
-    """Keep the activity slots under ``target`` current.
+def track_activity(responses: DataFrame, target: str, cycle: timedelta | None = CYCLE) -> StreamingQuery:
+    """Keep the activity slots under ``target`` current. Each response counts once, whenever it comes."""
+    tables = TableSet(responses.sparkSession, target, [ACTIVITY, COUNTED])
 
-    State is kept for ``lateness`` behind the newest poll; a response older than that is not counted.
-    """
-    figures = named(
-        first_seen="min(polled_at)",
-        last_seen="max(polled_at)",
-        n_responses="count(*)",
-        n_messages="sum(n_messages)",
-        largest_response="max(n_messages)",
-    )
-    slots = (
-        response_sizes(responses)
-        .withWatermark("polled_at", interval(lateness))
-        .dropDuplicates([*RESPONSE, "polled_at"])
-        .groupBy("remote_id", F.window("polled_at", interval(SESSION_GAP)))
-        .agg(*figures)
-    )
-    tables = TableSet(responses.sparkSession, target, [ACTIVITY])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        tables.commit({ACTIVITY: batch})
+    def count(batch: DataFrame, batch_id: int) -> None:
+        sizes = response_sizes(batch).distinct()
+        with staged(sizes.join(tables.matching(COUNTED, sizes, *RESPONSE), RESPONSE, "left_anti")) as new:
+            events = ACTIVITY.project(
+                new,
+                slot_start=floor_to("polled_at", SESSION_GAP),
+                first_seen="polled_at",
+                last_seen="polled_at",
+                n_responses="1",
+                largest_response="n_messages",
+            )
+            slots = tables.matching(ACTIVITY, events, *ACTIVITY.key).unionByName(events).groupBy(*ACTIVITY.key)
+            tables.commit({ACTIVITY: slots.agg(*_figures()), COUNTED: new})
 
-    return start_cycles(ACTIVITY.project(slots, slot_start="window.start"), upsert, target, cycle)
+    return start_cycles(responses, count, target, cycle)
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     """The sessions so far, open ones included. A pause of more than the gap starts a new one."""
     in_time_order = "OVER (PARTITION BY remote_id ORDER BY slot_start)"
-    figures = named(
-        session_start="min(first_seen)",
-        last_seen="max(last_seen)",
-        n_responses="sum(n_responses)",
-        n_messages="sum(n_messages)",
-        largest_response="max(largest_response)",
-    )
     return (
         TableSet(spark, target, [ACTIVITY])
         .read(ACTIVITY)
         .selectExpr("*", f"lag({later_by('last_seen', SESSION_GAP)}) {in_time_order} AS open_until")
         .selectExpr("*", f"count_if(first_seen > open_until) {in_time_order} AS session")
         .groupBy("remote_id", "session")
-        .agg(*figures)
+        .agg(*_figures())
+        .withColumnRenamed("first_seen", "session_start")
         .drop("session")
     )
+
+
+def _figures() -> list[Column]:
+    return named(
+        first_seen="min(first_seen)",
+        last_seen="max(last_seen)",
+        n_responses="sum(n_responses)",
+        n_messages="sum(n_messages)",
+        largest_response="max(largest_response)",
+    )

@@ -9,8 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.sql import named
 from tillbook.operators.feeds import DELIVERY_ORDER, unpack_messages
 from tillbook.schemas import Table
+from tillbook.session import default_setting
 from tillbook.streaming.cycles import CYCLE, append_once, start_cycles
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 FIRST_DELIVERIES = Table(
     "first_deliveries",
     {
@@ -29,7 +32,7 @@ def first_deliveries(responses: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would keep any one of a batch's copies, so this aggregates instead and lets
     a payload through only in the batch that first saw it. The state is one digest per payload and
-    is never evicted, because no repeat is too late; at scale it belongs in the RocksDB state store.
+    is never evicted, because no repeat is too late.
     """
     digests = unpack_messages(responses).where("nfce IS NOT NULL")
     digests = digests.selectExpr("*", "sha2(nfce, 256) AS payload_sha256", "current_timestamp() AS batch_time")
@@ -42,8 +45,9 @@ def first_deliveries(responses: DataFrame) -> DataFrame:
 
 
 def pass_first_deliveries(responses: DataFrame, target: str, cycle: timedelta | None = CYCLE) -> StreamingQuery:
-    """Append each first delivery once to the table ``target``."""
-    return start_cycles(first_deliveries(responses), partial(append_once, target), target, cycle)
+    """Append each first delivery once to the table ``target``. The state lives on disk, not in the heap."""
+    with default_setting(responses.sparkSession, "spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE):
+        return start_cycles(first_deliveries(responses), partial(append_once, target), target, cycle)
 
 
 def read_first_deliveries(spark: SparkSession, target: str) -> DataFrame:

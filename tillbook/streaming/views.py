@@ -3,7 +3,8 @@
 Validation must see the directory and the catalogue as they are in each cycle, which a join inside
 a streaming plan would not. So these views work batch by batch and keep their state in tables. The
 state is committed together with the record of the responses behind it, which makes every response
-count exactly once, and with no watermark none is ever too late.
+count exactly once, and with no watermark none is ever too late. A batch reads only the spans of the
+state that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -20,14 +21,14 @@ from tillbook.functions.times import floor_to, interval, later_by
 from tillbook.operators.directory import COMPANY
 from tillbook.operators.documents import IS_SALE
 from tillbook.operators.feeds import DELIVERY_ORDER, latest_poll
-from tillbook.operators.partitioning import is_small, key_set
 from tillbook.operators.rows import AUTHORISED_STATUSES, CONTINGENCY_STATUS, FISCAL_STATUS
 from tillbook.operators.unions import labelled
 from tillbook.operators.validation import accepted, validate_documents
 from tillbook.schemas import MONEY, MONEY_TOTAL, Catalogue, Directory, Table
 from tillbook.sources.tables import Tables
 from tillbook.storage.progress import DELIVERY_LOG, pending_messages
-from tillbook.storage.scratch import staged
+from tillbook.storage.scratch import Stage, staging
+from tillbook.storage.spans import sale_span
 from tillbook.storage.table_set import TableSet
 from tillbook.streaming.cycles import CYCLE, start_cycles
 
@@ -51,21 +52,23 @@ class LiveView(ABC):
     def update(self, responses: DataFrame, directory: Directory, catalogue: Catalogue) -> None:
         """Take in the responses that the view has not seen yet."""
         messages = pending_messages(self.state, responses, directory)
-        with staged(validate_documents(messages, catalogue).drop("nfce", "items", "tenders")) as verdicts:
-            self.state.commit(self._changed_rows(verdicts, responses) | {DELIVERY_LOG: verdicts}, is_small(verdicts))
+        with staging(self.state.spark) as stage:
+            verdicts = validate_documents(messages, catalogue, parts=(), stage=stage)
+            self.state.commit(self._changed_rows(verdicts, responses, stage) | {DELIVERY_LOG: verdicts})
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The view as of the last batch."""
 
     @abstractmethod
-    def _changed_rows(self, verdicts: DataFrame, responses: DataFrame) -> dict[Table, DataFrame]:
+    def _changed_rows(self, verdicts: DataFrame, responses: DataFrame, stage: Stage) -> dict[Table, DataFrame]:
         """The rows of the view's tables that a batch adds or replaces."""
 
     def _incremented(self, table: Table, increments: DataFrame) -> DataFrame:
-        """Per key of ``increments``, the table's figures with those increments added."""
+        """Per key of the staged ``increments``, the table's figures with those increments added."""
         figures = [name for name in increments.columns if name not in table.key]
-        so_far = self.state.read(table).selectExpr(*table.key, *(f"{name} AS old_{name}" for name in figures))
+        stored = self.state.matching(table, increments, *table.key)
+        so_far = stored.selectExpr(*table.key, *(f"{name} AS old_{name}" for name in figures))
         sums = {name: f"CAST({name} + coalesce(old_{name}, 0) AS {table.columns[name]})" for name in figures}
         return increments.join(so_far, list(table.key), "left").withColumns(assigned(**sums))
 
@@ -86,6 +89,7 @@ class HourlyRevenue(LiveView):
             "latest": f"struct<place: {_PLACE}, is_sale: boolean>",
         },
         key=("idvenda",),
+        span=sale_span("idvenda"),
     )
     TOTALS = Table(
         "hourly_revenue",
@@ -97,6 +101,7 @@ class HourlyRevenue(LiveView):
             "revenue": MONEY_TOTAL,
         },
         key=(*COMPANY, "hour_start"),
+        span="unix_seconds(hour_start)",
     )
 
     def __init__(self, spark: SparkSession, target: str):
@@ -105,7 +110,7 @@ class HourlyRevenue(LiveView):
     def read(self) -> DataFrame:
         return self.state.read(self.TOTALS).where("n_sales > 0")
 
-    def _changed_rows(self, verdicts: DataFrame, responses: DataFrame) -> dict[Table, DataFrame]:
+    def _changed_rows(self, verdicts: DataFrame, responses: DataFrame, stage: Stage) -> dict[Table, DataFrame]:
         """Withdraw what the touched sales counted for so far, and add what they count for now."""
         receipt = f"struct({DELIVERY_ORDER}, {floor_to('data', timedelta(hours=1))}, valor)"
         events = self.SALES.project(
@@ -113,10 +118,10 @@ class HourlyRevenue(LiveView):
             first_receipt=f"if({IS_SALE}, {receipt}, NULL)",
             latest=f"struct({DELIVERY_ORDER}, {IS_SALE})",
         )
-        before = self.state.read(self.SALES).join(key_set(events, "idvenda"), "idvenda", "left_semi")
+        before = self.state.matching(self.SALES, events, "idvenda")
         folded = named(first_receipt="min(first_receipt)", latest="max(latest)")
         after = before.unionByName(events).groupBy("idvenda", *COMPANY).agg(*folded)
-        increments = (
+        increments = stage(
             labelled("sign", {-1: before, 1: after})
             .where("latest.is_sale")
             .groupBy(*COMPANY, "first_receipt.hour_start")
@@ -141,6 +146,7 @@ class RejectMonitor(LiveView):
             "alert": "boolean",
         },
         key=("tenant", "window_start"),
+        span="unix_seconds(window_start)",
     )
 
     def __init__(self, spark: SparkSession, target: str):
@@ -149,8 +155,8 @@ class RejectMonitor(LiveView):
     def read(self) -> DataFrame:
         return self.state.read(self.WINDOWS)
 
-    def _changed_rows(self, verdicts: DataFrame, responses: DataFrame) -> dict[Table, DataFrame]:
-        increments = (
+    def _changed_rows(self, verdicts: DataFrame, responses: DataFrame, stage: Stage) -> dict[Table, DataFrame]:
+        increments = stage(
             verdicts.groupBy("tenant", F.window("polled_at", interval(self.WINDOW), interval(self.SLIDE)))
             .agg(*named(n_documents="count(*)", n_rejected="count(reason)"))
             .selectExpr("tenant", "window.start AS window_start", "n_documents", "n_rejected")
@@ -162,7 +168,11 @@ class RejectMonitor(LiveView):
 class ContingencyClearance(LiveView):
     """Receipts issued without authorisation, and whether an authorised version followed in time."""
 
-    SIGHTINGS = Table("sightings", {"idvenda": "string", "polled_at": "timestamp", "is_authorised": "boolean"})
+    SIGHTINGS = Table(
+        "sightings",
+        {"idvenda": "string", "polled_at": "timestamp", "is_authorised": "boolean"},
+        span=sale_span("idvenda"),
+    )
     CASES = Table("cases", {"idvenda": "string", "first_seen": "timestamp", "cleared_at": "timestamp"}, ("idvenda",))
     CLOCK = Table("clock", {"polled_at": "timestamp"})
 
@@ -179,10 +189,10 @@ class ContingencyClearance(LiveView):
         cases = self.state.read(self.CASES).withColumn("as_of", latest_poll(self.state.read(self.CLOCK)).scalar())
         return cases.selectExpr(*self.CASES.columns, f"{outcome} AS outcome")
 
-    def _changed_rows(self, verdicts: DataFrame, responses: DataFrame) -> dict[Table, DataFrame]:
+    def _changed_rows(self, verdicts: DataFrame, responses: DataFrame, stage: Stage) -> dict[Table, DataFrame]:
         telling = accepted(verdicts).where(f"{FISCAL_STATUS} IN {(CONTINGENCY_STATUS, *AUTHORISED_STATUSES)}")
         new = self.SIGHTINGS.project(telling, is_authorised=f"{FISCAL_STATUS} IN {AUTHORISED_STATUSES}").distinct()
-        earlier = self.state.read(self.SIGHTINGS).join(key_set(telling, "idvenda"), "idvenda", "left_semi")
+        earlier = self.state.matching(self.SIGHTINGS, telling, "idvenda")
         known = earlier.unionByName(new)
         in_time = f"is_authorised AND polled_at BETWEEN first_seen AND {later_by('first_seen', AUTHORISATION_DEADLINE)}"
         cases = (
