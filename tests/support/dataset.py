@@ -17,7 +17,7 @@ TABLES = dict.fromkeys(RESPONSE_TABLES.values(), schemas.RESPONSES) | {
     table.name: table
     for table in (
         *(schemas.DATABASES, schemas.COMPANIES, schemas.TERMINALS, schemas.REMOTE_COMPANIES),
-        *(schemas.PRODUCTS, schemas.TAX_PROFILES, *schemas.LEDGER_TABLES),
+        *(schemas.REGISTRATIONS, schemas.PRODUCTS, schemas.TAX_PROFILES, *schemas.LEDGER_TABLES),
     )
 }
 

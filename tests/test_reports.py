@@ -1,16 +1,19 @@
 """The reports that SQL cannot state: those on the feeds, the estimates and the exports."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from zoneinfo import ZoneInfo
 
+import pytest
+
 from tests.support import documents as build
 from tests.support.compare import assert_same_rows, column, grouped, live_lines, rows_of
 from tests.support.dataset import Dataset
-from tests.support.model import Document, wall_clock
-from tillbook.plans import reports
-from tillbook.reports import estimates
+from tests.support.model import Document, text, wall_clock
+from tillbook.plans import reports, sync
+from tillbook.reports import bookkeeping, estimates
 
 COMPANY = ("tenant", "idempresa")
 
@@ -136,7 +139,7 @@ def read_books(folder):
 def test_every_book_counts_its_own_records_and_the_books_add_up_to_the_ledger(spark, dataset, tmp_path, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     totals = rows_of(reports.fiscal_bookkeeping_file(spark, dataset.folder, str(tmp_path / "books")))
-    assert all(column(totals, "is_balanced"))
+    assert all(column(totals, "is_intact"))
     assert sum(column(totals, "n_receipts")) == len(dataset.rows.venda)
     assert sum(column(totals, "amount")) == sum(column(grouped(dataset.rows.venda, "cancelado")[False], "valor"))
     books = read_books(tmp_path / "books")
@@ -178,3 +181,68 @@ def test_a_receipt_is_followed_by_its_tax_summary_and_a_void_has_no_amounts(spar
         "|1001|0|",
     ]
     assert book[14] == "|1601|||6,50|0,00|0,00|"
+
+
+def test_a_discount_is_tied_while_a_dropped_line_and_a_missing_key_are_reported(spark, tmp_path):
+    declared = {"subtotal": Decimal(30), "desconto": Decimal(10), "valor": Decimal(20), "estadual": Decimal("3.60")}
+    sales = discounted, short, keyless = [build.header(1, company=company, **declared) for company in (1, 2, 3)]
+    lines = [
+        build.line(sale, number, "007", "10.00", cfop=str(number), aliicms=Decimal(18))
+        for sale in sales
+        for number in range(2 if sale is short else 3)
+    ]
+    archive = [build.archived(sale, "<a/>", chave=build.access_key(build.CNPJ, 4, 1)) for sale in (discounted, short)]
+    registration = {"tenant": build.TENANT, "idempresa": 1, "nome": " Loja|Um\n", "uf": "SP", "ie": "12.3"}
+    data = Dataset.write(tmp_path, venda=sales, vendamov=lines, vendaxml=archive, empresa_fiscal=[registration])
+    totals = reports.fiscal_bookkeeping_file(spark, data.folder, str(tmp_path / "books")).orderBy("idempresa")
+    flaws = ("amount_gap", "icms_gap", "n_amount_untied", "n_icms_untied", "n_without_key", "is_balanced")
+    assert totals.select(*flaws).collect() == [
+        (0, 0, 0, 0, 0, True),
+        (10, Decimal("1.80"), 1, 1, 0, False),
+        (0, 0, 0, 0, 1, True),
+    ]
+    listed = spark.read.parquet(str(tmp_path / "books" / bookkeeping.DISCREPANCIES))
+    assert sorted(column(rows_of(listed), "idvenda")) == [short["id"], keyless["id"]]
+    assert any("|Loja Um|||SP|123||||A|" in book[0] for book in read_books(tmp_path / "books"))
+
+
+def test_the_close_sums_the_reports_of_the_loaded_ledger(spark, dataset, tmp_path):
+    tables = {name: dataset.model.ledger.rows(name) for name in ("venda", "vendamov", "vendarec")}
+    loaded = Dataset.write(tmp_path, **tables)
+    issued = {sale["id"]: sale["data"] and business_date(sale["data"]) for sale in loaded.rows.venda}
+    rows = [
+        *loaded.sql_file("reports/monthly_tax_book"),
+        *(
+            row | {"month": f"{row['sale_date']:%Y-%m}", "n_till_days": 1}
+            for row in loaded.sql_file("reports/till_closing")
+        ),
+        *(
+            row | {"month": str(issued[row["idvenda"]] or "unknown")[:7], "n_unreconciled": 1}
+            for row in loaded.sql_file("audits/receipt_reconciliation")
+        ),
+    ]
+    closed = sync.month_end_close(spark, dataset.folder)
+    expected = [
+        parts[0] | {name: sum(part.get(name) or 0 for part in parts) for name in closed.columns[3:]}
+        for parts in grouped(rows, *COMPANY, "month").values()
+    ]
+    assert_same_rows(closed, expected)
+
+
+@pytest.mark.also_on_sample
+def test_change_counts_once_for_each_sale_paid_in_cash(spark, dataset):
+    ledger = dataset.model.ledger
+    in_cash = grouped(grouped(ledger.rows("vendarec"), "idfinalizadora")[1], "idvenda")
+    documents = {row["idvenda"]: Document(row["nfxml"]) for row in ledger.rows("vendaxml")}
+    days = defaultdict(Counter)
+    for sale in ledger.rows("venda"):
+        if not sale["cancelado"] and (payments := in_cash[sale["id"]]):
+            document = documents.get(sale["id"], Document(None))
+            given = [] if document.body is None else [text(pag, "vTroco") for pag in document.body.findall("pag")]
+            change = sum(Decimal(value) for value in given if re.fullmatch(r"[0-9]{1,13}(\.[0-9]{1,2})?", value or ""))
+            cash = sum(column(payments, "valor"))
+            day = days[sale["tenant"], sale["idempresa"], sale["caixa"], min(column(payments, "data"))]
+            day.update(n_sales=1, n_with_change=change > 0, n_undocumented=document.kind != "sale")
+            day.update(booked_cash=cash, unbooked_change=change, net_cash=cash - change)
+    expected = [dict(zip((*COMPANY, "caixa", "sale_date"), key), **figures) for key, figures in days.items()]
+    assert_same_rows(reports.unbooked_change(spark, dataset.folder), expected)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.merge import merge_headers
+from tillbook.operators.merge import merge_headers, merge_ledger
 from tillbook.plans.inputs import Inputs
-from tillbook.reports import accounting, baskets, bookkeeping, estimates, sales
+from tillbook.reports import accounting, baskets, bookkeeping, closing, estimates, sales
 from tillbook.reports.archive_export import export_archive
-from tillbook.schemas import COMPANIES
+from tillbook.schemas import COMPANIES, REGISTRATIONS
 from tillbook.storage.scratch import new_folder, write_table
 
 
@@ -22,6 +22,13 @@ def till_closing(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.till_closings(inputs.headers(), inputs.payments())
 
 
+def unbooked_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much each till's cash is overstated, on the ledger as the feeds leave it."""
+    inputs = Inputs(spark, data_dir)
+    loaded = merge_ledger(inputs.ledger(), inputs.documents("nfce", "tenders"), inputs.catalogue())
+    return closing.unbooked_change(loaded.headers, loaded.payments, loaded.archive)
+
+
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when each company is busy, for planning how many tills to staff."""
     return sales.hourly_traffic(Inputs(spark, data_dir).headers())
@@ -99,5 +106,6 @@ def archive_export(spark: SparkSession, data_dir: str, target: str | None = None
 def fiscal_bookkeeping_file(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each company's monthly fiscal book to ``target``, and return the totals read back from it."""
     inputs, target = Inputs(spark, data_dir), target or new_folder(spark, "fiscal-books")
-    bookkeeping.write_books(inputs.ledger(), inputs.catalogue(), inputs.read(COMPANIES), target)
+    companies = (inputs.read(COMPANIES), inputs.read_optional(REGISTRATIONS))
+    bookkeeping.write_books(inputs.ledger(), inputs.catalogue(), *companies, target)
     return bookkeeping.book_totals(spark, target)

@@ -6,13 +6,15 @@
     1601         what was paid through card terminals
     9900, 9999   how many records there are of each type, and in all
 
-Each block has an opening and a closing record. Registration data that the ledger lacks, such as
-the company's name and state registration, is left empty and must be added before filing.
+Each block has an opening and a closing record. A receipt's C100 has what it declared, while its
+C190 records add up its lines, less their shares of the discount, at the rates they were loaded with.
+Where the two disagree, as after a dropped line, the book is not ready to be filed, and the table
+``_discrepancies/receipts`` beside the books says which receipts to look into.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.amounts import to_cents, total
+from tillbook.functions.amounts import tax, to_cents, total
 from tillbook.functions.sql import listed, named
 from tillbook.functions.times import date_of, month_of
 from tillbook.functions.values import only_digits
@@ -20,8 +22,9 @@ from tillbook.operators.directory import COMPANY
 from tillbook.operators.rows import CASH, CONSUMER_RECEIPT_MODEL, with_tax_profiles
 from tillbook.operators.sales import live, with_header
 from tillbook.operators.unions import union_all
+from tillbook.reports.accounting import allocated_discounts
 from tillbook.schemas import MONEY_TOTAL, Catalogue, Ledger
-from tillbook.storage.scratch import staged
+from tillbook.storage.scratch import staged, write_table
 
 BOOK = [*COMPANY, "month"]
 
@@ -38,11 +41,23 @@ REPEATING = ("0200", "C100", "C190")
 # The layout's codes for the situation of a document.
 REGULAR, CANCELLED, NUMBER_UNUSED = "00", "02", "05"
 
+DISCREPANCIES = "_discrepancies/receipts"
+# Tills round the tax of each item, and the book that of each summary.
+ICMS_TOLERANCE = "0.05"
+_FLAWS = {
+    "without_summary": "n_summaries = 0",
+    "without_key": "NOT has_key",
+    "amount_untied": "amount_gap IS DISTINCT FROM 0",
+    "icms_untied": f"(abs(icms_gap) <= {ICMS_TOLERANCE}) IS NOT TRUE",
+}
+
 _PERIOD_START = "try_cast(concat(month, '-01') AS date)"
 _EMPTY = "NULL"
 
 
-def write_books(ledger: Ledger, catalogue: Catalogue, companies: DataFrame, target: str) -> None:
+def write_books(
+    ledger: Ledger, catalogue: Catalogue, companies: DataFrame, registrations: DataFrame, target: str
+) -> None:
     """Write each book to a new folder ``tenant=/idempresa=/month=`` under ``target``.
 
     A large book is written by many tasks; its files, joined in the order of their names, are the
@@ -54,23 +69,31 @@ def write_books(ledger: Ledger, catalogue: Catalogue, companies: DataFrame, targ
         .selectExpr("*", f"coalesce({month_of('issued_on')}, 'unknown') AS month")
     )
     lines = with_header(live(ledger.lines), live(receipts), "month", "caixa", "numccf")
+    discounts = allocated_discounts(ledger.headers, ledger.lines).select("idvenda", "item", "discount")
+    net_lines = lines.join(discounts, ["idvenda", "item"], "left").selectExpr("*", "subtotal - nvl(discount, 0) AS net")
     by_card = with_header(ledger.payments.where(f"idfinalizadora != {CASH}"), live(receipts), "month")
-    entries = union_all([_product_records(lines, catalogue), _receipt_records(receipts), _tax_records(lines)])
+    entries = union_all([_product_records(lines, catalogue), _receipt_records(receipts), _tax_records(net_lines)])
     with staged(entries) as body:
         books = (
             union_all([body, by_card.selectExpr(*BOOK, "valor AS by_card")])
             .groupBy(*BOOK)
             .agg(*named(icms=total("icms"), by_card=total("by_card"), **_repeat_counts()))
             .join(companies.withColumnRenamed("id", "idempresa"), COMPANY, "left")
+            .join(registrations, COMPANY, "left")
         )
         order = [*BOOK, "section", "caixa", "numccf", "record"]
         with staged(_frame_records(books)) as frame:
             records = union_all([body, frame]).repartitionByRange(*order).sortWithinPartitions(*order)
             records.select(*BOOK, "record").write.partitionBy(*BOOK).text(target)
+        write_table(_discrepancies(body), f"{target}/{DISCREPANCIES}")
 
 
 def book_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Read written books back: their control totals, and whether each agrees with its own trailer."""
+    """Read written books back: their control totals, and how many of their receipts have each flaw.
+
+    A book ``is_intact`` if it agrees with its own trailer and tax statement. It ``is_balanced`` if,
+    besides, every receipt's C100 ties with its C190 records. The gaps are C100 less C190.
+    """
 
     def amount(record_type: str, field: int) -> str:
         value = f"try_cast(replace(field_{field}, ',', '.') AS {MONEY_TOTAL})"
@@ -84,12 +107,35 @@ def book_totals(spark: SparkSession, target: str) -> DataFrame:
         amount=amount("C100", 12),
         icms=amount("C190", 7),
         by_card=amount("1601", 4),
-        is_balanced=f"{amount('9999', 2)} = count(*) AND {amount('E110', 2)} = {amount('C190', 7)}",
+        amount_gap=f"CAST({amount('C100', 12)} - {amount('C190', 5)} AS {MONEY_TOTAL})",
+        icms_gap=f"CAST({amount('C100', 22)} - {amount('C190', 7)} AS {MONEY_TOTAL})",
+        is_intact=f"{amount('9999', 2)} = count(*) AND {amount('E110', 2)} = {amount('C190', 7)}",
     )
     # The text before a record's first delimiter is field 0, so the others get the layout's numbers.
-    fields = listed(f"field_{number} string" for number in range(13))
+    fields = listed(f"field_{number} string" for number in range(23))
     reader = spark.read.schema(f"{fields}, tenant string, idempresa bigint, month string")
-    return reader.csv(target, sep="|", quote="").groupBy(*BOOK).agg(*figures)
+    counts = {f"n_{flaw}": f"count_if({flaw})" for flaw in _FLAWS}
+    flaws = spark.read.parquet(f"{target}/{DISCREPANCIES}").groupBy(*BOOK).agg(*named(**counts))
+    return (
+        reader.csv(target, sep="|", quote="")
+        .groupBy(*BOOK)
+        .agg(*figures)
+        .join(flaws, BOOK, "left")
+        .fillna(0, list(counts))
+        .selectExpr("*", "is_intact AND n_amount_untied + n_icms_untied + n_without_summary = 0 AS is_balanced")
+    )
+
+
+def _discrepancies(body: DataFrame) -> DataFrame:
+    """The regular receipts with any of the flaws."""
+    figures = named(
+        has_key="bool_or(has_key)",
+        n_summaries="count(summed)",
+        amount_gap=f"max(valor) - {total('summed')}",
+        icms_gap=f"coalesce(max(estadual), 0) - {total('icms')}",
+    )
+    receipts = body.where("idvenda IS NOT NULL").groupBy(*BOOK, "idvenda").agg(*figures)
+    return receipts.select(*BOOK, "idvenda", "amount_gap", "icms_gap", *named(**_FLAWS)).where(" OR ".join(_FLAWS))
 
 
 def _product_records(lines: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -117,20 +163,21 @@ def _receipt_records(receipts: DataFrame) -> DataFrame:
         *(_amount("subtotal"), no_freight, _EMPTY, _EMPTY, _EMPTY, _amount("basecalcicms"), _amount("estadual")),
     )
     record = _record("C100", *identity, *(f"if(cancelado, NULL, {figure})" for figure in figures), *[_EMPTY] * 7)
-    return receipts.selectExpr(*BOOK, "caixa", "numccf", *_placed("C100", record))
+    declared = ("if(cancelado, NULL, id) AS idvenda", "valor", "estadual", f"nvl({key}, '') != '' AS has_key")
+    return receipts.selectExpr(*BOOK, "caixa", "numccf", *declared, *_placed("C100", record))
 
 
 def _tax_records(lines: DataFrame) -> DataFrame:
     """These share the receipts' section, where each sorts behind its own receipt."""
     figures = named(
-        amount=total("subtotal"),
-        base=total("subtotal", where="aliicms > 0"),
-        icms=to_cents("coalesce(sum(vlricms), 0)"),
+        summed=total("net"),
+        base=total("net", where="aliicms > 0"),
+        icms=to_cents(f"coalesce(sum({tax('aliicms', 'net')}), 0)"),
     )
     groups = lines.groupBy(*BOOK, "idvenda", "caixa", "numccf", "sticms", "cfop", "aliicms").agg(*figures)
-    amounts = map(_amount, ("aliicms", "amount", "base", "icms", "0", "0", "0", "0"))
+    amounts = map(_amount, ("aliicms", "summed", "base", "icms", "0", "0", "0", "0"))
     record = _record("C190", f"lpad({_text('sticms')}, 3, '0')", _text("cfop"), *amounts, _EMPTY)
-    return groups.selectExpr(*BOOK, "caixa", "numccf", "icms", *_placed("C100", record))
+    return groups.selectExpr(*BOOK, "caixa", "numccf", "idvenda", "summed", "icms", *_placed("C100", record))
 
 
 def _frame_records(books: DataFrame) -> DataFrame:
@@ -144,8 +191,9 @@ def _frame_records(books: DataFrame) -> DataFrame:
     blocks = list(dict.fromkeys(kind[0] for kind in LAYOUT))
     period = (_date(_PERIOD_START), _date(f"last_day({_PERIOD_START})"))
     icms, zero = _amount("icms"), _amount("0")
+    company = (_text("nome"), only_digits("cnpj"), _EMPTY, _text("uf"), only_digits("ie"), _text("codmunicipio"))
     fields = {
-        "0000": ("'018'", "'0'", *period, _EMPTY, only_digits("cnpj"), *[_EMPTY] * 6, "'A'", "'1'"),
+        "0000": ("'018'", "'0'", *period, *company, _EMPTY, _EMPTY, "'A'", "'1'"),
         "E100": period,
         "E110": (icms, *[zero] * 8, icms, zero, icms, zero, zero),
         "1601": (_EMPTY, _EMPTY, _amount("by_card"), zero, zero),
