@@ -16,6 +16,7 @@ from tillbook.llm.html_extraction import extract_main_text, induce_wrappers
 from tillbook.llm.wrappers import Wrapper
 
 PAGES = "page_id bigint, url string, html string"
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <a> </a> <h1> <nav> <svg> < ' = x &# 9 <!-- </>".split()
 
 
 def article(n: int) -> list[str]:
@@ -33,14 +34,16 @@ def links(n: int) -> str:
 def unlabelled(n: int) -> str:
     """Nothing but repetition tells the template, which is longer than any article, from the content."""
     return f"""<div>Welcome</div>{"<div><ul><li>Sale</ul></div>" * (n % 2)}<div><p>{prose(-1, 900)}</div>
-        <div><h1>{article(n)[0]}</h1><p>Tell your friends{body(n)}<div class=x>Print this</div><ul class=y>{links(n)}</ul></div>
+        <div><h1>{article(n)[0]}</h1><p>Tell your friends{body(n)}
+        <div class=x>Print this</div><ul class=y>{links(n)}</ul></div>
         <div><p>{prose(-n - 2, 30)}</div>"""
 
 
 def labelled(n: int) -> str:
     comments = "".join(f"<article><p>{prose(-n - k, 200)}</article>" for k in range(n % 4))
     return f"""<form><header><h1>Site</h1></header><nav>{links(n)}</nav><div class="with-sidebar">
-        <div class=top><h1>{article(n)[0]}</h1></div><div class=text>{body(n)}<div class="ad ad-{n}">{prose(-n)}</div></div>
+        <div class=top><h1>{article(n)[0]}</h1></div>
+        <div class=text>{body(n)}<div class="ad ad-{n}">{prose(-n)}</div></div>
         <aside>{prose(-n, 20)}</aside></div><section id=comments>{comments}</section></form><footer>{n}</footer>"""
 
 
@@ -67,7 +70,8 @@ def test_sample_pages_give_their_articles(spark, sample_folder):
         pieces = re.split("<[^>]*>", markup[markup.index("<article>") : markup.index("</article>")])
         return "\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
 
-    expected = [(row.page_id, text_of(row.html)) for row in spark.read.parquet(f"{sample_folder}/pages.parquet").collect()]
+    pages = spark.read.parquet(f"{sample_folder}/pages.parquet").collect()
+    expected = [(page.page_id, text_of(page.html)) for page in pages]
     same_rows(jobs.main_texts(spark, sample_folder).select("page_id", "text"), expected)
 
 
@@ -82,6 +86,7 @@ def test_an_empty_table_has_no_texts(spark):
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c --><P title='a>b'>1 < 2", "1 < 2"),
         ("<article><header><h1>T</h1>By me</header><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "T\na\nb\nc\nd"),
         ("<section><p>a</p></section><section><p>b b</p><p hidden>c</p><button>d</button></section>", "a\nb b"),
+        ("<div class=c1><div>a a</div><div>b b</div></div><div class=c2><p>c c c</p></div>", "a a\nb b"),
         ("<p>a<script>never closed", "a"),
     ],
 )
@@ -90,7 +95,7 @@ def test_a_lone_page_is_judged_by_its_markup(markup, text):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a> </a> <h1> <nav> <svg> < \" = x &# 9 <!-- </>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_can_be_read(pieces):
     assert "<p>" not in Wrapper(b"").main_text("".join(pieces).encode())
 

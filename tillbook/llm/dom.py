@@ -6,6 +6,7 @@ Any text parses, and nothing here recurses, so neither broken nor deeply nested
 import html
 import re
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -21,9 +22,10 @@ ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td t
 # Tags, and words in a class, id or role, by which pages declare what is not their article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment comments "
+    "complementary consent contentinfo cookie cookies copyright footer gdpr header masthead menu meta modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond "
+    "share sharing sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 # Further sibling containers with one label are taken for a list, and share a node of the skeleton.
 DISTINCT_SIBLINGS = 8
@@ -38,6 +40,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LETTERS = re.compile("[a-z]+")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+$")
 
 # A node is its parent's index, its label and its ordinal among siblings of that label. Parents come first.
 Skeleton = list[tuple[int, str, int]]
@@ -53,6 +56,7 @@ class Element:
     node: int
     first: int
     end: int = 0
+    names: Sequence[str] = ()
     is_furniture: bool = False
     is_article: bool = False
     children: dict[str, int] = field(default_factory=dict)
@@ -125,11 +129,13 @@ class Page:
 
     def _add_element(self, tag: str, attributes: dict[str, str], parent: Element) -> Element:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-        label = ".".join([tag, *_LETTERS.findall(names[0])]) if names else tag
+        label = f"{tag}.{_SERIAL_NUMBER.sub('', names[0])}" if names else tag
         ordinal = parent.children[label] = parent.children.get(label, 0) + 1
         key = (parent.node, label, min(ordinal, DISTINCT_SIBLINGS if tag in CONTAINERS else 1))
         element = Element(tag, label, parent, self._nodes.setdefault(key, len(self._nodes)), len(self.blocks))
-        element.is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(_LETTERS.findall(" ".join(names)))
+        hints = _LETTERS.findall(" ".join(names))
+        element.is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(hints)
+        element.names = names
         element.is_article = tag == "article" or "articlebody" in names
         self.elements.append(element)
         return element

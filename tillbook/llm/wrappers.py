@@ -13,7 +13,7 @@ import xxhash
 from tillbook.llm.dom import CONTAINERS, FURNITURE_TAGS, Block, Element, Page, Skeleton, match_trees
 
 LINK_LIST_SHARE = 0.8
-# How much more a region counts if the page declares it an article or puts its headline there.
+# How much more a region counts if the page declares it an article, and again if its headline is there.
 DECLARED_WEIGHT = 4
 PROSE_LABELS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 
@@ -28,10 +28,13 @@ class Outline:
             if element in self.titled:
                 self.titled.add(element.parent)
 
+        # Several like containers of one line each stand for paragraphs.
+        one_liners = Counter(_kin(element) for element in page.elements if _is_one_liner(element))
         self.regions = {page.elements[0]: page.elements[0]}
         for element in page.elements[1:]:
             outer = self.regions[element.parent]
-            is_own = element.is_article or element.tag in CONTAINERS and not outer.is_article
+            is_paragraph = _is_one_liner(element) and one_liners[_kin(element)] > 1
+            is_own = element.is_article or element.tag in CONTAINERS and not outer.is_article and not is_paragraph
             self.regions[element] = element if is_own else outer
 
         # A form, or a class such as "with-sidebar", only frames the page if it has the headline and most other text.
@@ -114,8 +117,8 @@ class Wrapper:
         def weight(region: Element) -> tuple[float, int]:
             slot = slots[region.node]
             chars = self._varying[slot] / self._pages[slot] if self._pages[slot] else own[region]
-            is_declared = region.is_article or region in outline.titled and region.parent is not None
-            return chars * (DECLARED_WEIGHT if is_declared else 1), own[region]
+            declarations = region.is_article + (region in outline.titled and region.parent is not None)
+            return chars * DECLARED_WEIGHT**declarations, own[region]
 
         regions = [region for region in dict.fromkeys(outline.regions.values()) if region not in outline.furniture]
         return max((each for each in regions if each in own or self._pages[slots[each.node]]), key=weight, default=None)
@@ -134,21 +137,32 @@ class Wrapper:
 
 
 def _extent(body: Element, outline: Outline) -> tuple[int, int]:
-    """The blocks of a region, and of its siblings if they are sections or paragraphs of one article."""
-    is_part = body.label != body.tag or body.tag == "section" or body.end - body.first == 1
-    if body.is_article or not is_part:
+    """The blocks of a region, and of its like siblings if they are sections of one article."""
+    if body.is_article or not (body.names or body.tag == "section"):
         return body.first, body.end
-    parts = [each for each in outline.page.elements if each.parent is body.parent and each.label == body.label]
+    parts = [element for element in outline.page.elements if _kin(element) == _kin(body)]
     return parts[0].first, parts[-1].end
 
 
+def _kin(element: Element) -> tuple:
+    return element.parent, element.tag, *element.names
+
+
+def _is_one_liner(element: Element) -> bool:
+    return element.tag in CONTAINERS and not element.children and element.end - element.first == 1
+
+
 def _is_link_list(block: Block, slot: dict | None) -> bool:
     share = slot["link_share"] if slot else block.link_chars / len(block.text)
     return share >= LINK_LIST_SHARE and block.element.label not in PROSE_LABELS
 
 
 def _is_template(block: Block, slot: dict | None) -> bool:
-    return bool(slot) and (slot["is_constant"] or _hash(block.text) in slot["constant_texts"])
+    """A slot is constant, rotates through a stock of texts as adverts do, or always holds this text among others."""
+    if not slot:
+        return False
+    rotates = block.element.tag in CONTAINERS and slot["repeated_chars"] > slot["varying_chars"]
+    return slot["is_constant"] or rotates or _hash(block.text) in slot["constant_texts"]
 
 
 def _hash(text: str) -> int:
