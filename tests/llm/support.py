@@ -18,7 +18,8 @@ CLASHING = (
 
 def prose(seed: int, n_words: int = 60) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=chance.randint(2, 9))) for _ in range(n_words))
+    letters = "abcdefghijklmnopqrstuvwxyzé"
+    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 9))) for _ in range(n_words))
 
 
 def with_word(text: str, *places: int, word: str = "changed") -> str:
@@ -55,7 +56,7 @@ def documents(spark, rows: Iterable[tuple]):
 
 def same_rows(result, expected: Iterable[tuple]) -> None:
     found, wanted = Counter(map(tuple, result.collect())), Counter(expected)
-    assert found == wanted, f"Surplus: {reprlib.repr(list(found - wanted))}, missing: {reprlib.repr(list(wanted - found))}"
+    assert found == wanted, reprlib.repr({"surplus": list(found - wanted), "missing": list(wanted - found)})
 
 
 def groups(nodes: Iterable, are_linked: Callable) -> dict:

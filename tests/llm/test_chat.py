@@ -24,9 +24,17 @@ def test_each_layout_is_recognised_by_its_paths_alone(spark):
         ({"question": "Q", "answer": None}, "question_answer", [("user", "Q"), ("assistant", "")]),
         ({"instruction": "Q", "input": "", "output": "A", "text": "QA"}, "instruction_output", EXCHANGE),
         ({"instruction": "Q", "output": "A", "system": "S"}, "instruction_output", [("system", "S"), *EXCHANGE]),
-        ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_response", [("user", "Q\n\nC"), EXCHANGE[1]]),
+        (
+            {"instruction": "Q", "context": "C", "response": "A"},
+            "instruction_response",
+            [("user", "Q\n\nC"), ("assistant", "A")],
+        ),
         ({"messages": [{"role": role, "content": text} for role, text in EXCHANGE]}, "messages", EXCHANGE),
-        ({"messages": [{"role": "user", "content": parts}, {"content": "A"}]}, "message_parts", [("user", "Q?"), ("", "A")]),
+        (
+            {"messages": [{"role": "user", "content": parts}, {"content": "A"}]},
+            "message_parts",
+            [("user", "Q?"), ("", "A")],
+        ),
         ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", EXCHANGE),
         ({"prompt": "Q"}, None, None),
         ({"messages": []}, None, None),
@@ -67,7 +75,8 @@ def test_hostile_and_odd_turns_survive_the_round_trip_in_parts(spark):
     assert turns[3] == [("user", "z"), ("assistant", "c"), ("assistant", "c"), ("user", "b")]
     expected = []
     for conv_id, own in turns.items():
-        given = sorted((-1 if at is None else at, role or "", text or "") for n, at, (role, text) in rows if n == conv_id)
+        records = [row[1:] for row in rows if row[0] == conv_id]
+        given = sorted((-1 if at is None else at, role or "", text or "") for at, (role, text) in records)
         assert sorted((at, *turn) for (at, _, _), turn in zip(given, own, strict=True)) == given
         loss = "".join(text for role, text in own if role == "assistant")
         expected.append((conv_id, len(own), sha256("".join(f"{a}\n{b}\n" for a, b in own)), len(loss), sha256(loss)))

@@ -44,7 +44,8 @@ def test_overlaps_equal_brute_force_wherever_the_substitutions_fall(spark, bitma
 
 def test_a_shared_passage_goes_to_the_lowest_item_also_without_spaces(spark):
     passage = "天地玄黄宇宙洪荒日月盈昃辰宿列张"
-    result = find_overlaps(documents(spark, [(1, f"寒来{passage}暑往")]), benchmark(spark, [(9, passage), (8, passage)]))
+    items = benchmark(spark, [(9, passage), (8, passage)])
+    result = find_overlaps(documents(spark, [(1, f"寒来{passage}暑往")]), items)
     same_rows(result.drop("text_hash"), [(1, 8, 2, 17)])
 
 

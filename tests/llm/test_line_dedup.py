@@ -47,7 +47,8 @@ def deduplicated(rows: list[tuple], rule: LineRule) -> list[tuple]:
 def test_fingerprints_equal_a_count_of_each_bit(spark):
     lines = [prose(n, n) for n in (1, 2, 3, 14, 15, 16, 30, 31, 500, 20_000, 60_000)] + ["Twice, TWICE; once!"]
     result = fingerprint_lines(documents(spark, [(1, "\n".join(lines))])).collect()
-    assert {row.line_no: row.fingerprint % 2**64 for row in result} == dict(enumerate(map(simhash, map(normalised, lines))))
+    expected = {number: simhash(normalised(line)) for number, line in enumerate(lines)}
+    assert {row.line_no: row.fingerprint % 2**64 for row in result} == expected
 
 
 @pytest.mark.parametrize("rule", [LineRule(), LineRule(blocks=12, agreeing_blocks=1, max_bits=30, max_edit_percent=8)])

@@ -56,9 +56,9 @@ def test_merged_sketches_give_quantiles_within_their_error(spark):
 
 
 def test_clean_sample_documents_stay_and_junk_goes(spark, sample_folder):
-    judged = jobs.quality_verdicts(spark, sample_folder).join(spark.read.parquet(f"{sample_folder}/labels.parquet"), "doc_id")
-    shares = judged.selectExpr("avg(int(kept)) FILTER (WHERE quality = 1 AND NOT base_failed)", "avg(int(kept)) FILTER (WHERE quality = 0)")
-    clean, junk = shares.first()
+    labels = spark.read.parquet(f"{sample_folder}/labels.parquet")
+    shares = (f"avg(int(kept)) FILTER (WHERE {among})" for among in ("quality = 1 AND NOT base_failed", "quality = 0"))
+    clean, junk = jobs.quality_verdicts(spark, sample_folder).join(labels, "doc_id").selectExpr(*shares).first()
     assert clean > 0.98 and junk < 0.15
 
 

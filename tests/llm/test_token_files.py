@@ -53,7 +53,8 @@ def test_documents_and_sequences_come_back_from_many_files(spark, setting, tmp_p
 
 
 def test_an_empty_table_gives_no_files_and_a_folder_is_not_reused(spark, tmp_path):
-    arguments = (documents(spark, []), f"{tmp_path}/tokens", TextEncoder(jobs.vocabulary_file(jobs.WORD_VOCABULARY)), Packing(2))
+    encoder = TextEncoder(jobs.vocabulary_file(jobs.WORD_VOCABULARY))
+    arguments = (documents(spark, []), f"{tmp_path}/tokens", encoder, Packing(2))
     assert write_token_files(*arguments).isEmpty() and read_token_files(spark, arguments[1]).isEmpty()
     with pytest.raises(FileExistsError):
         write_token_files(*arguments)

@@ -41,7 +41,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and group of near copies."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
-    return groups.select("doc_id", *named(fingerprint="lower(lpad(hex(fingerprint), 16, '0'))"), "component_id", "is_kept")
+    spelled = named(fingerprint="lower(lpad(hex(fingerprint), 16, '0'))")
+    return groups.select("doc_id", *spelled, "component_id", "is_kept")
 
 
 def token_file_index(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

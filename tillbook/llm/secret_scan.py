@@ -42,7 +42,12 @@ KINDS = (
     ),
     Kind("access", IDENTIFIER, True, "AKIA[A-Z0-9]{14,}"),
     Kind("hex", SECRET, True, "[0-9a-f]{16,}"),
-    Kind("password", SECRET, False, rf"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_ASSIGNED}{_UNQUOTED}{{4,}}"),
+    Kind(
+        "password",
+        SECRET,
+        False,
+        rf"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_ASSIGNED}{_UNQUOTED}{{4,}}",
+    ),
     Kind(
         "opaque",
         SECRET,
@@ -91,8 +96,8 @@ def _scanned(documents: DataFrame) -> DataFrame:
     secrets = [kind for kind in KINDS if kind.role == SECRET]
     texts = keyed_texts(documents).withColumns({kind.name: _matches(kind) for kind in secrets})
     has_secret = sum(F.size(kind.name) for kind in secrets) > 0
-    others = [kind for kind in KINDS if kind.role != SECRET]
-    texts = texts.withColumns({kind.name: F.when(has_secret | F.lit(kind.is_strong), _matches(kind)) for kind in others})
+    others = {it.name: F.when(has_secret | F.lit(it.is_strong), _matches(it)) for it in KINDS if it.role != SECRET}
+    texts = texts.withColumns(others)
     return texts.select(F.struct(*DOCUMENT_KEY).alias("document"), F.array(*map(_measured, KINDS)).alias("matches"))
 
 
