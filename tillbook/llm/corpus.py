@@ -4,9 +4,10 @@ The operators work on narrow rows that name a document by its ``doc_id`` and a h
 So an id may be null or used twice: only rows equal in both id and text are the same document.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.sql import listed
 from tillbook.operators.partitioning import broadcast_if_small, spread
 from tillbook.session import default_setting, tune
 from tillbook.storage.scratch import stage
@@ -23,17 +24,27 @@ def keyed_texts(documents: DataFrame, *more: str) -> DataFrame:
     return spread(documents.selectExpr("doc_id", "xxhash64(text) AS text_hash", "coalesce(text, '') AS text", *more))
 
 
+def computed_once(**expressions: str) -> Column:
+    """Columns for ``select`` that are not computed again for each later filter, array element or exploded row."""
+    return F.expr(f"inline(array(struct({listed(f'{value} AS {name}' for name, value in expressions.items())})))")
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Stage a frame and free the shuffle files that it took, which nothing will read again."""
     with default_setting(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         return stage(frame)
 
 
+def lookup(table: DataFrame) -> DataFrame:
+    """A staged table as the side of a join: broadcast if its files are small, else shuffled."""
+    return broadcast_if_small(table, table)
+
+
 def join_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join documents to a staged table with their key. The texts move only if that table is not small."""
     same_id = documents["doc_id"].eqNullSafe(findings["doc_id"])
     same_text = F.xxhash64(documents["text"]) == findings["text_hash"]
-    return documents.join(broadcast_if_small(findings, findings), same_id & same_text, how)
+    return documents.join(lookup(findings), same_id & same_text, how)
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
-from tillbook.llm.corpus import DOCUMENT_KEY, keyed_texts
+from tillbook.llm.corpus import DOCUMENT_KEY, computed_once, keyed_texts
 
 _WORDS_PER_ROW = 15
 _NARROW_LANES = f"{0x1111111111111111}L"
@@ -32,12 +32,15 @@ def fingerprint_lines(documents: DataFrame) -> DataFrame:
     Lines with more of these than a lane can count all get the fingerprint 0, and so meet each other.
     """
     line = [*DOCUMENT_KEY, "line_no", "line_id", "n_chars"]
+    features = computed_once(
+        line_id="xxhash64(normal)", n_chars="length(normal)", words="array_distinct(split(normal, ' '))"
+    )
     words = (
         keyed_texts(documents)
+        .select("doc_id", "text", computed_once(text_hash="text_hash"))
         .selectExpr(*DOCUMENT_KEY, r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .select("*", *named(normal=normalised("line")))
-        .select("*", *named(line_id="xxhash64(normal)", n_chars="length(normal)"))
-        .select(*line, *named(words="array_distinct(split(normal, ' '))"))
+        .select(*DOCUMENT_KEY, "line_no", *named(normal=normalised("line")))
+        .select(*DOCUMENT_KEY, "line_no", features)
         .select("*", *named(n_words=f"if(size(words) > {_WIDE_LANE_LIMIT}, 0, size(words))"))
     )
     hashes = {f"hash{k}": f"if(start + {k} < n_words, xxhash64(words[start + {k}]), 0L)" for k in range(_WORDS_PER_ROW)}
@@ -60,6 +63,12 @@ def fingerprint_lines(documents: DataFrame) -> DataFrame:
 
 
 def _narrow_sum(hashes: Iterable[str], bit: int) -> str:
-    """Counts every fourth bit. The sign is flipped meanwhile, so that the top lane cannot overflow."""
-    first, *others = (f"(shiftright({name}, {bit}) & {_NARROW_LANES})" for name in hashes)
-    return f"(({first} ^ {_SIGN}) + {' + '.join(others)}) ^ {_SIGN}"
+    """Counts every fourth bit. Eight terms could overflow the top lane, so the larger half has its sign flipped."""
+    *others, last = (f"(shiftright({name}, {bit}) & {_NARROW_LANES})" for name in hashes)
+    return f"{_added(*others, f'({last} ^ {_SIGN})')} ^ {_SIGN}"
+
+
+def _added(*terms: str) -> str:
+    """A sum as a balanced tree. The time that Spark takes to plan one doubles with each level."""
+    half = len(terms) // 2
+    return f"({_added(*terms[:half])} + {_added(*terms[half:])})" if half else terms[0]
