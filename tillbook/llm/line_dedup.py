@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.sql import listed, named
-from tillbook.llm.corpus import DOCUMENT_KEY, join_findings, once_each, settle
+from tillbook.llm.corpus import DOCUMENT_KEY, computed_once, join_findings, lookup, once_each, settle
 from tillbook.llm.line_fingerprints import fingerprint_lines, normalised
 from tillbook.operators.components import connected_components
-from tillbook.operators.partitioning import broadcast_if_small
+from tillbook.operators.unions import union_all
 
 CROWDED_BUCKET = 256
 _PLACE = "struct(doc_id, text_hash, line_no)"
@@ -68,7 +68,7 @@ def dedup_lines(
         occurrences.groupBy("line_id", "n_chars", "fingerprint").agg(*named(first=f"min({_PLACE})", copies="count(*)"))
     )
     keepers = settle(_keepers(lines, connected_components(_links(documents, lines, rule))))
-    surplus = occurrences.join(broadcast_if_small(keepers, keepers), "line_id").where(f"NOT {_PLACE} <=> keeper")
+    surplus = occurrences.join(lookup(keepers), "line_id").where(f"NOT {_PLACE} <=> keeper")
     drops = settle(surplus.groupBy(*DOCUMENT_KEY).agg(*named(line_nos="collect_set(line_no)")))
 
     dropped = drops["line_nos"]
@@ -91,7 +91,7 @@ def _joined_without(lines: Column, line_nos: Column) -> Column:
 
 def _keepers(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """For each line that is repeated or linked, the place of the one occurrence that its group keeps."""
-    labels = broadcast_if_small(groups.toDF("line_id", "component"), groups)
+    labels = lookup(groups.toDF("line_id", "component"))
     repeated = settle(lines.join(labels, "line_id", "left").where("copies > 1 OR component IS NOT NULL"))
     linked = repeated.where("component IS NOT NULL")
     firsts = linked.groupBy("component").agg(*named(keeper="min(first)"))
@@ -118,10 +118,17 @@ def _links(documents: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
 
 def _suspects(lines: DataFrame, rule: LineRule) -> DataFrame:
     """Each line ``a`` in those of its buckets where it may have a partner."""
-    keys = (f"xxhash64({table}, fingerprint & {_long(mask)})" for table, mask in enumerate(rule.masks()))
+    keys = [f"xxhash64({table}, fingerprint & {_long(mask)})" for table, mask in enumerate(rule.masks())]
+    # Most shared buckets hold two strangers, which their differing bits give away without a join.
+    shared = settle(
+        union_all(lines.select("fingerprint", *named(bucket=key)) for key in keys)
+        .groupBy("bucket")
+        .agg(*named(count="count(*)", differing="bit_xor(fingerprint)"))
+        .where(f"count > 2 OR count = 2 AND bit_count(differing) <= {rule.max_bits}")
+        .drop("differing")
+    )
     entries = lines.select("line_id", "n_chars", "fingerprint", *named(bucket=f"explode(array({listed(keys)}))"))
-    shared = settle(entries.groupBy("bucket").count().where("count > 1"))
-    members = settle(entries.join(shared, "bucket").select("bucket", "count", *named(a=_LINE)))
+    members = settle(entries.join(lookup(shared), "bucket").select("bucket", "count", *named(a=_LINE)))
 
     sparse = members.where(f"count < {CROWDED_BUCKET}")
     others = sparse.selectExpr("bucket AS other_bucket", "a AS b")
@@ -131,12 +138,12 @@ def _suspects(lines: DataFrame, rule: LineRule) -> DataFrame:
 
 def _texts(documents: DataFrame, lines: DataFrame, suspects: DataFrame) -> DataFrame:
     """The suspects' normalised texts, fetched from where each first occurs."""
-    wanted = lines.join(suspects.select("a.line_id").distinct(), "line_id").select("line_id", "first.*")
+    wanted = lines.join(lookup(settle(suspects.select("a.line_id").distinct())), "line_id").select("line_id", "first.*")
     wanted = settle(wanted.groupBy(*DOCUMENT_KEY).agg(*named(wanted="collect_list(struct(line_id, line_no))")))
-    picked = "transform(wanted, line -> named_struct('line_id', line.line_id, 'line', own[line.line_no]))"
     return (
         join_findings(documents.select("doc_id", "text"), wanted, "inner")
-        .selectExpr(rf"inline(transform(array(split(text, '\n')), own -> {picked})[0])")
+        .select("wanted", computed_once(own=r"split(text, '\n')"))
+        .selectExpr("inline(transform(wanted, it -> named_struct('line_id', it.line_id, 'line', own[it.line_no])))")
         .select("line_id", *named(text=normalised("line")))
     )
 
