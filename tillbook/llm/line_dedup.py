@@ -21,6 +21,7 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.unions import union_all
 
 CROWDED_BUCKET = 256
+ALIGNMENT_LOOKAHEAD = 4
 _PLACE = "struct(doc_id, text_hash, line_no)"
 _LINE = "struct(line_id, n_chars, fingerprint)"
 
@@ -155,16 +156,22 @@ def _plausible(rule: LineRule) -> str:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
-    """Replacing word by word bounds the edit distance in linear time, which settles most true pairs."""
+    """Aligning words greedily bounds the edit distance in linear time, which settles most true pairs."""
     allowed = rule.allowed_edits("length(text_a)", "length(text_b)")
-    cost = "(x, y) -> CASE WHEN x = y THEN 0 ELSE greatest(length(x), length(y)) + int(x IS NULL OR y IS NULL) END"
-    by_words = f"aggregate(zip_with(split(text_a, ' '), split(text_b, ' '), {cost}), 0, (total, n) -> total + n)"
+    matches = (
+        f"WHEN word = get(words_b, at.next + {skipped}) "
+        f"THEN named_struct('next', at.next + {skipped + 1}, 'kept', at.kept + length(word) + 1)"
+        for skipped in range(ALIGNMENT_LOOKAHEAD)
+    )
+    step = f"(at, word) -> CASE {' '.join(matches)} ELSE at END"
+    kept = f"aggregate(split(text_a, ' '), named_struct('next', 0, 'kept', -1), {step}).kept"
     return (
         pairs.selectExpr("a.line_id AS a", "b.line_id AS b")
         .distinct()
-        .join(texts.toDF("a", "text_a"), "a")
-        .join(texts.toDF("b", "text_b"), "b")
-        .where(f"{by_words} <= {allowed} OR levenshtein(text_a, text_b, {allowed}) >= 0")
+        .join(lookup(texts.toDF("a", "text_a")), "a")
+        .join(lookup(texts.toDF("b", "text_b")), "b")
+        .select("*", computed_once(words_b="split(text_b, ' ')", allowed=allowed))
+        .where(f"length(text_a) + length(text_b) - 2 * {kept} <= allowed OR levenshtein(text_a, text_b, allowed) >= 0")
         .select("a", "b")
     )
 
