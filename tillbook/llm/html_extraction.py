@@ -2,7 +2,7 @@
 
 Every page is aligned with its host's most common tree by simple tree matching. Aligned nodes whose
 text repeats from page to page are the template, and those whose text varies are content. Pages
-meet only the reference tree and aggregates, never each other, so a large host needs no special care.
+meet only the exemplar tree and aggregates, never each other, so a large host needs no special care.
 
 Adverts, rotating menus and comments vary just as articles do. They are told apart by what the
 markup declares, by their share of links, and by lying outside the region with the most varying text.
@@ -37,7 +37,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     columns are ignored.
     """
     wrappers = settle(induce_wrappers(pages)) if wrappers is None else wrappers
-    described = wrappers.selectExpr("host", "to_json(struct(reference, slots)) AS wrapper")
+    described = wrappers.selectExpr("host", "to_json(struct(exemplar, slots)) AS wrapper")
     hosted = spread(pages.select("page_id", "url", "html", *named(host=_HOST)))
     joined = hosted.join(broadcast_if_small(described, wrappers), "host", "left").drop("host")
     extracted = map_texts(joined, ["html", "wrapper"], _Extractor(), "text string")
@@ -45,7 +45,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """A row per ``host`` with two or more different pages: its ``reference`` tree and what fills its ``slots``.
+    """A row per ``host`` with two or more different pages: its ``exemplar`` tree and what fills its ``slots``.
 
     All pages count, but copies of one only once, or a much copied article would pass for template.
     """
@@ -55,10 +55,10 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     outlines = settle(distinct.select("host", "page.*"))
 
     shapes = outlines.groupBy("host", "skeleton").count().groupBy("host")
-    hosts = shapes.agg(*named(reference="max(struct(count, skeleton)).skeleton", host_pages="sum(count)"))
+    hosts = shapes.agg(*named(exemplar="max(struct(count, skeleton)).skeleton", host_pages="sum(count)"))
     hosts = settle(hosts.where("host_pages > 1"))
     paired = outlines.join(broadcast_if_small(hosts, hosts), "host")
-    aligned = map_texts(paired, ["skeleton", "reference"], _Aligner(), "slots array<bigint>")
+    aligned = map_texts(paired, ["skeleton", "exemplar"], _Aligner(), "slots array<bigint>")
 
     slot = "struct(slot, region, n_pages, varying_chars, repeated_chars, link_share, is_constant, constant_texts)"
     slots = _slot_statistics(aligned).groupBy("host").agg(*named(slots=f"sort_array(collect_list({slot}))"))
@@ -102,8 +102,8 @@ class _Aligner:
     def __init__(self):
         self._slots = Memo(self._align, MEGABYTE)
 
-    def __call__(self, skeleton: bytes, reference: bytes) -> tuple[list[int]]:
-        return (self._slots[b"[%b,%b]" % (skeleton, reference)],)
+    def __call__(self, skeleton: bytes, exemplar: bytes) -> tuple[list[int]]:
+        return (self._slots[b"[%b,%b]" % (skeleton, exemplar)],)
 
     def _align(self, trees: bytes) -> list[int]:
         return slots_of(*json.loads(trees))

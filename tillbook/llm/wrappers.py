@@ -1,6 +1,6 @@
 """What one page tells about its host's wrapper, and how a wrapper picks a page's main text.
 
-A slot is a node of the host's reference tree, or a path below one for what only some pages have.
+A slot is a node of the host's exemplar tree, or a path below one for what only some pages have.
 A region is the container whose paragraphs are weighed together.
 """
 
@@ -63,9 +63,9 @@ def describe_page(markup: bytes) -> tuple[str, int, list[tuple]]:
     return json.dumps(outline.page.skeleton), _hash(str(content)), blocks
 
 
-def slots_of(skeleton: Skeleton, reference: Skeleton) -> list[int]:
+def slots_of(skeleton: Skeleton, exemplar: Skeleton) -> list[int]:
     """The slot of each node of a page."""
-    matched, slots = match_trees(skeleton, reference), []
+    matched, slots = match_trees(skeleton, exemplar), []
     for node, (parent, label, ordinal) in enumerate(skeleton):
         slots.append(matched[node] if node in matched else _hash(f"{slots[parent]}/{label}/{ordinal}"))
     return slots
@@ -76,7 +76,7 @@ class Wrapper:
 
     def __init__(self, described: bytes):
         fields = json.loads(described or "{}")
-        self._reference = json.loads(fields.get("reference", "[]"))
+        self._exemplar = json.loads(fields.get("exemplar", "[]"))
         self._slots = {slot["slot"]: slot for slot in fields.get("slots", [])}
         self._varying, self._repeated, self._pages = Counter(), Counter(), Counter()
         for slot in self._slots.values():
@@ -88,7 +88,7 @@ class Wrapper:
         """The varying blocks from the headline to the end of the region with the most varying text."""
         outline = Outline(markup)
         blocks = outline.page.blocks
-        slots = slots_of(outline.page.skeleton, self._reference)
+        slots = slots_of(outline.page.skeleton, self._exemplar)
         body = self._body(outline, slots)
         if body is None:
             return ""
