@@ -1,20 +1,25 @@
 """Forecast each company's daily revenue as its recent level times a weekday pattern."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame
 
 from tillbook.functions.amounts import or_zero, ratio, total
-from tillbook.functions.sql import named
+from tillbook.functions.sql import listed, named
 from tillbook.operators.directory import COMPANY
 from tillbook.schemas import MONEY_TOTAL
+from tillbook.storage.scratch import stage
 
-# What a week counts for against the week after it.
-WEEKLY_DECAY = 0.9
-# At this many sales of history a company's own weekday pattern counts as much as everyone's.
-SALES_FOR_OWN_PATTERN = 1_500
-# A few large receipts pull the mean day above the typical one, by about this many average receipts.
-MEAN_ABOVE_MEDIAN = 0.75
+BACKTEST_WEEKS = (1, 2, 3)
+CANDIDATES = {
+    # What a week counts for against the week after it.
+    "decay": (0.5, 0.75, 0.95),
+    # At this many sales of history a company's own weekday pattern counts as much as everyone's.
+    "own_pattern_sales": (30, 300, 3_000),
+    # A few large receipts pull the mean day above the typical one, by about this many average receipts.
+    "mean_above_median": (0, 0.5, 1),
+}
 
 
 def forecast_week(live_lines: DataFrame, first_day: date) -> DataFrame:
@@ -22,43 +27,59 @@ def forecast_week(live_lines: DataFrame, first_day: date) -> DataFrame:
 
     ``actual`` and ``baseline``, the revenue a week before, are there to score the forecast by. A
     small company's own weekdays are mostly noise, so its pattern leans on that of all companies.
-    The forecast aims at the median day, which has the least absolute error.
+    Of the ``CANDIDATES``, the settings are used that would have had the least absolute error in
+    the weeks before.
     """
-    offset = f"datediff(data, DATE '{first_day:%Y-%m-%d}')"
+    start = f"DATE '{first_day:%Y-%m-%d}'"
+    per_day = named(revenue=total("subtotal"), n_sales="count(DISTINCT idvenda)")
+    days = stage(live_lines.groupBy(*COMPANY, *named(offset=f"datediff(data, {start})")).agg(*per_day))
+    errors = _forecasts(days, list(product(BACKTEST_WEEKS, *CANDIDATES.values()))).groupBy(*CANDIDATES)
+    best = errors.agg(*named(error=total("abs(forecast - actual)"))).orderBy("error", *CANDIDATES).drop("error").first()
+    settings = best or [values[1] for values in CANDIDATES.values()]
+    return _forecasts(days, [(0, *settings)]).selectExpr(
+        *COMPANY, f"date_add({start}, day) AS sale_date", "actual", "baseline", "forecast"
+    )
+
+
+def _forecasts(days: DataFrame, trials: list[tuple]) -> DataFrame:
+    """A week's forecast for each trial, which says how many weeks back to start and with which settings."""
+    trial = ["weeks_back", *CANDIDATES]
+    rows = listed(f"struct({listed(f'{value}D AS {name}' for name, value in zip(trial, each))})" for each in trials)
     per_weekday = named(
-        actual=total("subtotal", where="weeks_ago = 0"),
-        baseline=total("subtotal", where="weeks_ago = 1"),
-        history=total(f"double(subtotal) * pow({WEEKLY_DECAY}, weeks_ago - 1)", "double", where="weeks_ago > 0"),
-        takings=total("subtotal", where="weeks_ago > 0"),
-        n_sales="count(DISTINCT if(weeks_ago > 0, idvenda, NULL))",
+        actual=total("revenue", where="weeks_ago = 0"),
+        baseline=total("revenue", where="weeks_ago = 1"),
+        history=total("double(revenue) * pow(decay, weeks_ago - 1)", "double", where="weeks_ago > 0"),
+        takings=total("revenue", where="weeks_ago > 0"),
+        n_sales=total("n_sales", "bigint", where="weeks_ago > 0"),
         n_weeks="max(weeks_ago)",
     )
     weekdays = (
-        live_lines.selectExpr("*", f"pmod({offset}, 7) AS day", f"-floor({offset} / 7) AS weeks_ago")
-        .groupBy(*COMPANY, "day")
+        days.selectExpr("*", f"inline(array({rows}))")
+        .selectExpr("*", "pmod(offset, 7) AS day", "-floor(offset / 7) - weeks_back AS weeks_ago")
+        .groupBy(*trial, *COMPANY, "day")
         .agg(*per_weekday)
     )
     per_company = named(
         overall="sum(history)", size="sum(n_sales)", age="max(n_weeks)", ticket=ratio("sum(takings)", "sum(n_sales)")
     )
-    companies = weekdays.groupBy(*COMPANY).agg(*per_company)
-    pooled = weekdays.groupBy("day").agg(*named(pooled="sum(history)"))
-    pooled = pooled.withColumn("pooled_overall", weekdays.selectExpr("sum(history)").scalar())
+    pooled = weekdays.groupBy(*trial, "day").agg(*named(pooled="sum(history)"))
+    pooled = pooled.selectExpr("*", f"sum(pooled) OVER (PARTITION BY {listed(trial)}) AS pooled_overall")
 
-    weekly_level = f"overall * (1 - {WEEKLY_DECAY}) / (1 - pow({WEEKLY_DECAY}, age))"
+    weekly_level = "overall * (1 - decay) / (1 - pow(decay, age))"
     own_share = "coalesce(try_divide(history, overall), 0)"
     pooled_share = "coalesce(try_divide(pooled, pooled_overall), 0)"
-    share = f"(size * {own_share} + {SALES_FOR_OWN_PATTERN} * {pooled_share}) / (size + {SALES_FOR_OWN_PATTERN})"
+    share = f"(size * {own_share} + own_pattern_sales * {pooled_share}) / (size + own_pattern_sales)"
     result = named(
-        sale_date=f"date_add(DATE '{first_day:%Y-%m-%d}', day)",
         actual=or_zero("actual", MONEY_TOTAL),
         baseline=or_zero("baseline", MONEY_TOTAL),
-        forecast=f"round(greatest({weekly_level} * {share} - {MEAN_ABOVE_MEDIAN} * ticket, 0D), 2)",
+        forecast=f"round(greatest({weekly_level} * {share} - mean_above_median * ticket, 0D), 2)",
     )
     return (
-        companies.where("size > 0")
+        weekdays.groupBy(*trial, *COMPANY)
+        .agg(*per_company)
+        .where("size > 0")
         .selectExpr("*", "explode(sequence(0, 6)) AS day")
-        .join(weekdays, [*COMPANY, "day"], "left")
-        .join(pooled, "day", "left")
-        .select(*COMPANY, *result)
+        .join(weekdays, [*trial, *COMPANY, "day"], "left")
+        .join(pooled, [*trial, "day"], "left")
+        .select(*trial, *COMPANY, "day", *result)
     )
