@@ -43,8 +43,7 @@ def track_activity(responses: DataFrame, target: str, cycle: timedelta | None =
     tables = TableSet(responses.sparkSession, target, [ACTIVITY, COUNTED])
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        sizes = response_sizes(batch).distinct()
-        with staged(sizes.join(tables.matching(COUNTED, sizes, *RESPONSE), RESPONSE, "left_anti")) as new:
+        with staged(batch.join(tables.matching(COUNTED, batch, *RESPONSE), RESPONSE, "left_anti").distinct()) as new:
             events = ACTIVITY.project(
                 new,
                 slot_start=floor_to("polled_at", SESSION_GAP),
@@ -56,7 +55,7 @@ def track_activity(responses: DataFrame, target: str, cycle: timedelta | None =
             slots = tables.matching(ACTIVITY, events, *ACTIVITY.key).unionByName(events).groupBy(*ACTIVITY.key)
             tables.commit({ACTIVITY: slots.agg(*_figures()), COUNTED: new})
 
-    return start_cycles(responses, count, target, cycle)
+    return start_cycles(response_sizes(responses), count, target, cycle)
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
