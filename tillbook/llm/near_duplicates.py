@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
 from tillbook.llm.byte_index import spanning_links
-from tillbook.llm.corpus import DOCUMENT_KEY, keyed_texts, once_each, settle, without
+from tillbook.llm.corpus import DOCUMENT_KEY, keyed_texts, lookup, once_each, settle, without
 from tillbook.llm.workers import map_texts
 from tillbook.operators.components import connected_components
 
@@ -33,7 +33,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 
     labels = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
     firsts = distinct.join(labels, "fingerprint").groupBy("component").agg(*named(keeper="min(first)"))
-    keepers = distinct.join(labels.join(firsts, "component"), "fingerprint", "left")
+    keepers = distinct.join(labels.join(lookup(settle(firsts)), "component"), "fingerprint", "left")
     keepers = settle(keepers.selectExpr("fingerprint", "coalesce(keeper, first) AS keeper"))
     return rows.join(keepers, "fingerprint").select(
         *DOCUMENT_KEY, "fingerprint", *named(component_id="keeper.doc_id", is_kept=f"{rank} <=> keeper")
