@@ -12,24 +12,28 @@ the attempts that succeeded, so a lost executor leaves at worst a file that noth
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tillbook.llm.corpus import settle
-from tillbook.llm.workers import Memo, share, slices
+from tillbook.llm.workers import MEGABYTE, share, slices
 from tillbook.operators.running import with_preceding
 from tillbook.storage.files import Files
 from tillbook.storage.scratch import write_table
 
 MANIFEST = "manifest.parquet"
 FILES_PER_BLOCK = 1024
+WORDS_PER_CALL = 128
+KNOWN_WORDS_BYTES = 256 * MEGABYTE
+BYTES_PER_KNOWN_WORD = 128
 
 
 @dataclass(frozen=True)
@@ -51,14 +55,38 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() < 1 << 16 else "<u4")
-        self._words = Memo(self._encode) if word_by_word else None
-
-    def __call__(self, text: bytes) -> bytes:
-        return self._encode(text) if self._words is None else b"".join(map(self._words.__getitem__, text.split()))
-
-    def _encode(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, self.id_type).tobytes()
+        self._word_by_word = word_by_word
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+
+    def __call__(self, texts: pa.StringArray) -> list[bytes]:
+        """The packed ids of each text."""
+        if not self._word_by_word:
+            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+            return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        ids = pa.array(self._of_words(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+
+    def _of_words(self, words: np.ndarray) -> np.ndarray:
+        if self._known_bytes > KNOWN_WORDS_BYTES:
+            self._known, self._known_bytes = {}, 0
+        ids = np.fromiter(map(self._known.get, words), object, len(words))
+        is_new = np.equal(ids, None)
+        ids[is_new] = np.fromiter(chain.from_iterable(map(self._learn, batched(words[is_new], WORDS_PER_CALL))), object)
+        return ids
+
+    def _learn(self, words: tuple[str, ...]) -> list[bytes]:
+        """A call costs more than a word does, so many are encoded as one text and cut apart by their offsets."""
+        text = " ".join(words)
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        packed, starts = np.array(encoding.ids, self.id_type).tobytes(), [start for start, _ in encoding.offsets]
+        ends = np.searchsorted(starts, np.cumsum([len(word) + 1 for word in words])) * self.id_type.itemsize
+        ids = [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        self._known.update(zip(words, ids))
+        self._known_bytes += len(text) + len(packed) + BYTES_PER_KNOWN_WORD * len(words)
+        return ids
 
 
 def write_token_files(documents: DataFrame, folder: str, encoder: TextEncoder, packing: Packing) -> DataFrame:
@@ -79,20 +107,23 @@ def write_token_files(documents: DataFrame, folder: str, encoder: TextEncoder, p
     shared = share(spark, encoder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(part.to_pylist() for part in slices(batches, "text"))
+        encode = shared.value
+        parts = slices(batches, "text")
+        rows = (row for part in parts for row in zip(part["doc_id"].to_pylist(), encode(part["text"])))
         if first := next(rows, None):
             number = TaskContext.get().partitionId()
             name = f"tokens-{number:06}-{uuid.uuid4().hex}.arrow"
-            counts = _write_file(f"{folder}/{name}", chain([first], rows), shared.value, packing)
+            counts = _write_file(f"{folder}/{name}", chain([first], rows), encode.id_type, packing)
             yield pa.RecordBatch.from_pylist([{"file_no": number, "file": name, **counts}])
 
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "CAST(coalesce(text, '') AS BINARY) AS text")
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
     texts = texts.selectExpr("*", "xxhash64(text) AS text_hash")
     ordered = texts.repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
     written = settle(ordered.mapInArrow(write, "file_no bigint, file string, n_documents bigint, n_tokens bigint"))
 
     corpus = written.selectExpr("*", "0 AS corpus")
-    manifest = with_preceding(corpus, ["corpus"], "file_no", f"file_no DIV {FILES_PER_BLOCK}", start=("sum", "n_tokens"))
+    block = f"file_no DIV {FILES_PER_BLOCK}"
+    manifest = with_preceding(corpus, ["corpus"], "file_no", block, start=("sum", "n_tokens"))
     return write_table(manifest.drop("corpus").fillna({"start": 0}), f"{folder}/{MANIFEST}")
 
 
@@ -114,7 +145,8 @@ class TokenFile:
 
     def __init__(self, path: str):
         system, inside = fs.FileSystem.from_uri(path)
-        self._source = pa.memory_map(inside) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(inside)
+        is_mounted = isinstance(system, fs.LocalFileSystem)
+        self._source = pa.memory_map(inside) if is_mounted else system.open_input_file(inside)
         self._reader = pa.ipc.open_file(self._source)
         self._rows_per_batch = len(self._reader.get_batch(0))
 
@@ -157,8 +189,8 @@ class TokenFile:
             start = begins[0]
 
 
-def _write_file(path: str, rows: Iterable[dict], encoder: TextEncoder, packing: Packing) -> dict[str, int]:
-    batches = _packed(rows, encoder, packing)
+def _write_file(path: str, rows: Iterable[tuple], id_type: np.dtype, packing: Packing) -> dict[str, int]:
+    batches = _packed(rows, id_type, packing)
     first = next(batches)
     counts = {"n_documents": 0, "n_tokens": 0}
     system, inside = fs.FileSystem.from_uri(path)
@@ -170,19 +202,19 @@ def _write_file(path: str, rows: Iterable[dict], encoder: TextEncoder, packing:
     return counts
 
 
-def _packed(rows: Iterable[dict], encoder: TextEncoder, packing: Packing) -> Iterator[pa.RecordBatch]:
-    end = np.array([packing.end_id], encoder.id_type).tobytes()
+def _packed(rows: Iterable[tuple], id_type: np.dtype, packing: Packing) -> Iterator[pa.RecordBatch]:
+    end = np.array([packing.end_id], id_type).tobytes()
     batch_bytes = packing.sequence_length * packing.sequences_per_batch * len(end)
     ids, doc_ids, begins = bytearray(), [], []
-    for row in rows:
-        doc_ids.append(row["doc_id"])
+    for doc_id, own_ids in rows:
+        doc_ids.append(doc_id)
         begins.append(len(ids) // len(end))
-        ids += encoder(row["text"]) + end
+        ids += own_ids + end
         while len(ids) >= batch_bytes:
-            yield _sequences(np.frombuffer(ids[:batch_bytes], encoder.id_type), doc_ids, begins, packing)
+            yield _sequences(np.frombuffer(ids[:batch_bytes], id_type), doc_ids, begins, packing)
             del ids[:batch_bytes], doc_ids[:], begins[:]
     if ids:
-        yield _sequences(np.frombuffer(ids, encoder.id_type), doc_ids, begins, packing)
+        yield _sequences(np.frombuffer(ids, id_type), doc_ids, begins, packing)
 
 
 def _sequences(ids: np.ndarray, doc_ids: list, begins: list[int], packing: Packing) -> pa.RecordBatch:
