@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from tillbook.llm.transducers import MergeTransducer, StreamDecoder
-from tillbook.llm.workers import Memo, map_texts
+from tillbook.llm.workers import MEGABYTE, Memo, map_texts
 from tillbook.operators.partitioning import spread
 
 # Cuts a text into the pieces that are encoded separately.
@@ -57,10 +57,11 @@ class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._pattern = regex.compile(pattern)
         self._transducer = MergeTransducer(ranks)
-        self._pieces = Memo(self._encode)
+        self._pieces = Memo(self._encode, 128 * MEGABYTE)
 
     def __call__(self, text: bytes) -> tuple[int, bytes]:
-        ids = b"".join(map(self._pieces.__getitem__, self._pattern.findall(text.decode(errors="replace"))))
+        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+        ids = b"".join(map(self._pieces.__getitem__, pieces))
         return len(ids) // 4, ids
 
     def _encode(self, piece: str) -> bytes:

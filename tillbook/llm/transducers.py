@@ -7,6 +7,7 @@ token byte by byte, and may end it wherever the token can follow the one before.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 from tillbook.llm.workers import MEGABYTE, Memo
 
@@ -42,7 +43,8 @@ class MergeTransducer:
             raise ValueError("A byte-level vocabulary needs a token for every byte")
         self._ranks, self._max_transitions = ranks, max_transitions
         self._ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self._prefixes = {prefix: prefix for token in ranks for end in range(len(token)) if (prefix := token[: end + 1])}
+        prefixes = (token[: end + 1] for token in ranks for end in range(len(token)))
+        self._prefixes = {prefix: prefix for prefix in prefixes}
         self._histories = Memo(self._history)
         self._transitions: dict[int, tuple[bytes, int]] = {}
         self._states: list[State] = [(b"", (b"",))]
@@ -130,19 +132,23 @@ class StreamDecoder:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._transitions = Memo(self._transition, 16 * MEGABYTE)
+        self._moves = Memo(self._moves_from)
 
     def stream(self, ids: Iterable[int]) -> Iterator[str]:
         """For each id, at once, the characters that it completes."""
-        transitions, pending = self._transitions, b""
+        moves = between_characters = self._moves[b""]
         for token_id in ids:
-            text, pending = transitions[pending, token_id]
+            text, pending = moves[token_id]
+            moves = self._moves[pending] if pending else between_characters
             yield text
-        if pending:
+        if moves is not between_characters:
             yield REPLACEMENT
 
-    def _transition(self, move: tuple[bytes, int]) -> tuple[str, bytes]:
-        pending, token_id = move
+    def _moves_from(self, pending: bytes) -> Memo:
+        """There are many thousand states inside a character, but few tokens go on from each."""
+        return Memo(partial(self._transition, pending), 4096 if pending else 32 * MEGABYTE)
+
+    def _transition(self, pending: bytes, token_id: int) -> tuple[str, bytes]:
         text = ""
         for byte in self._tokens.get(token_id, REPLACEMENT.encode()):
             expected = _SECOND.get(pending[0], _CONTINUATION) if len(pending) == 1 else _CONTINUATION
