@@ -1,9 +1,12 @@
+import random
+
 import numpy as np
 import pytest
 import regex
 import xxhash
 
 from tests.llm.support import ODD_ROWS, documents, groups, majority_bits, prose, same_rows, with_word
+from tillbook.llm.edit_distance import within_edits
 from tillbook.llm.line_dedup import LineRule, dedup_lines
 from tillbook.llm.line_fingerprints import fingerprint_lines
 
@@ -23,7 +26,7 @@ def edit_distance(a: str, b: str) -> int:
     for letter in a:
         row = np.r_[row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (letters != letter))]
         row = np.minimum.accumulate(row - steps) + steps
-    return row[-1]
+    return int(row[-1])
 
 
 def deduplicated(rows: list[tuple], rule: LineRule) -> list[tuple]:
@@ -51,6 +54,17 @@ def test_fingerprints_equal_a_count_of_each_bit(spark):
     assert {row.line_no: row.fingerprint % 2**64 for row in result} == expected
 
 
+def test_the_shortcuts_pass_a_pair_at_its_edit_distance_and_not_below(spark):
+    chance, rows = random.Random(1), []
+    for size in [*range(1, 12)] * 20 + [150] * 10:
+        words = chance.choices(["a", "of", "thé", "words"], k=size)
+        edited = [new for word in words for new in chance.choice([[word]] * 5 + [[], ["x"], [word, "of"]])] or ["a"]
+        a, b = " ".join(words), " ".join(edited)
+        rows += [(a, b, max(edit_distance(a, b) - less, 0), a == b or not less) for less in (0, 1)]
+    pairs = spark.createDataFrame(rows, "text_a string, text_b string, edits int, is_within boolean")
+    same_rows(within_edits(pairs, "edits"), [row for row in rows if row[3]])
+
+
 @pytest.mark.parametrize("rule", [LineRule(), LineRule(blocks=12, agreeing_blocks=1, max_bits=30, max_edit_percent=8)])
 def test_the_lines_kept_equal_those_of_comparing_all_pairs(spark, rule):
     base, drifting = prose(1, 40), prose(2, 30)

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.sql import listed, named
 from tillbook.llm.corpus import DOCUMENT_KEY, computed_once, join_findings, lookup, once_each, settle
+from tillbook.llm.edit_distance import within_edits
 from tillbook.llm.line_fingerprints import fingerprint_lines, normalised
 from tillbook.operators.components import connected_components
 from tillbook.operators.unions import union_all
 
 CROWDED_BUCKET = 256
-ALIGNMENT_LOOKAHEAD = 4
 _PLACE = "struct(doc_id, text_hash, line_no)"
 _LINE = "struct(line_id, n_chars, fingerprint)"
 
@@ -156,24 +156,13 @@ def _plausible(rule: LineRule) -> str:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
-    """Aligning words greedily bounds the edit distance in linear time, which settles most true pairs."""
-    allowed = rule.allowed_edits("length(text_a)", "length(text_b)")
-    matches = (
-        f"WHEN word = get(words_b, at.next + {skipped}) "
-        f"THEN named_struct('next', at.next + {skipped + 1}, 'kept', at.kept + length(word) + 1)"
-        for skipped in range(ALIGNMENT_LOOKAHEAD)
-    )
-    step = f"(at, word) -> CASE {' '.join(matches)} ELSE at END"
-    kept = f"aggregate(split(text_a, ' '), named_struct('next', 0, 'kept', -1), {step}).kept"
-    return (
+    with_texts = (
         pairs.selectExpr("a.line_id AS a", "b.line_id AS b")
         .distinct()
         .join(lookup(texts.toDF("a", "text_a")), "a")
         .join(lookup(texts.toDF("b", "text_b")), "b")
-        .select("*", computed_once(words_b="split(text_b, ' ')", allowed=allowed))
-        .where(f"length(text_a) + length(text_b) - 2 * {kept} <= allowed OR levenshtein(text_a, text_b, allowed) >= 0")
-        .select("a", "b")
     )
+    return within_edits(with_texts, rule.allowed_edits("length(text_a)", "length(text_b)")).select("a", "b")
 
 
 def _long(bits: int) -> str:
