@@ -120,13 +120,15 @@ def _links(documents: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
 def _suspects(lines: DataFrame, rule: LineRule) -> DataFrame:
     """Each line ``a`` in those of its buckets where it may have a partner."""
     keys = [f"xxhash64({table}, fingerprint & {_long(mask)})" for table, mask in enumerate(rule.masks())]
-    # Most shared buckets hold two strangers, which their differing bits give away without a join.
+    # Most shared buckets hold two or three strangers, whose fingerprints the aggregates give away without a join.
+    middle = "if(count = 3, least(bit_count(mixed ^ lowest), bit_count(mixed ^ highest)), NULL)"
+    summary = named(lowest="min(fingerprint)", highest="max(fingerprint)", mixed="bit_xor(fingerprint)")
     shared = settle(
         union_all(lines.select("fingerprint", *named(bucket=key)) for key in keys)
         .groupBy("bucket")
-        .agg(*named(count="count(*)", differing="bit_xor(fingerprint)"))
-        .where(f"count > 2 OR count = 2 AND bit_count(differing) <= {rule.max_bits}")
-        .drop("differing")
+        .agg(*named(count="count(*)"), *summary)
+        .where(f"count > 3 OR count > 1 AND least(bit_count(lowest ^ highest), {middle}) <= {rule.max_bits}")
+        .select("bucket", "count")
     )
     entries = lines.select("line_id", "n_chars", "fingerprint", *named(bucket=f"explode(array({listed(keys)}))"))
     members = settle(entries.join(lookup(shared), "bucket").select("bucket", "count", *named(a=_LINE)))
