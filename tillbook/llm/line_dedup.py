@@ -5,7 +5,7 @@ differ in few bits agree in whole blocks (Manku, Jain and Das Sarma, 2007), so c
 an equi-join. They are verified by edit distance, and each connected group keeps one occurrence.
 
 A crowded bucket is nearly always one group of near copies. Its lines are therefore compared with
-one pivot first. Those that pass are connected already; only the rest need the other members.
+the most copied one first. Those that pass are connected already; only the rest need the other members.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ from tillbook.operators.unions import union_all
 
 CROWDED_BUCKET = 256
 _PLACE = "struct(doc_id, text_hash, line_no)"
-_LINE = "struct(line_id, n_chars, fingerprint)"
+_LINE = "struct(copies, line_id, n_chars, fingerprint)"
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ def _keepers(lines: DataFrame, groups: DataFrame) -> DataFrame:
     labels = lookup(groups.toDF("line_id", "component"))
     repeated = settle(lines.join(labels, "line_id", "left").where("copies > 1 OR component IS NOT NULL"))
     linked = repeated.where("component IS NOT NULL")
-    firsts = linked.groupBy("component").agg(*named(keeper="min(first)"))
+    firsts = lookup(settle(linked.groupBy("component").agg(*named(keeper="min(first)"))))
     alone = repeated.where("component IS NULL").selectExpr("line_id", "first AS keeper")
     return alone.union(linked.join(firsts, "component").select("line_id", "keeper"))
 
@@ -105,8 +105,8 @@ def _links(documents: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
     suspects = settle(_suspects(lines, rule))
     texts = settle(_texts(documents, lines, suspects))
 
-    pivots = suspects.groupBy("bucket").agg(*named(b="min(a)"))
-    spokes = settle(suspects.join(pivots, "bucket").where("a.line_id != b.line_id"))
+    pivots = settle(suspects.groupBy("bucket").agg(*named(b="max(a)")))
+    spokes = suspects.join(lookup(pivots), "bucket").where("a.line_id != b.line_id")
     to_pivots = settle(_verified(spokes.where(_plausible(rule)), texts, rule))
 
     passed = to_pivots.selectExpr("a AS passed_a", "b AS passed_b")
@@ -130,7 +130,7 @@ def _suspects(lines: DataFrame, rule: LineRule) -> DataFrame:
         .where(f"count > 3 OR count > 1 AND least(bit_count(lowest ^ highest), {middle}) <= {rule.max_bits}")
         .select("bucket", "count")
     )
-    entries = lines.select("line_id", "n_chars", "fingerprint", *named(bucket=f"explode(array({listed(keys)}))"))
+    entries = lines.select("*", *named(bucket=f"explode(array({listed(keys)}))"))
     members = settle(entries.join(lookup(shared), "bucket").select("bucket", "count", *named(a=_LINE)))
 
     sparse = members.where(f"count < {CROWDED_BUCKET}")
