@@ -1,3 +1,4 @@
+import random
 import zlib
 from itertools import accumulate
 
@@ -9,7 +10,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_ROWS, documents, prose, same_rows
 from tillbook.llm import jobs
-from tillbook.llm.token_files import Packing, TextEncoder, TokenFile, read_token_files, write_token_files
+from tillbook.llm.text_encoder import TextEncoder, WordEncoder
+from tillbook.llm.token_files import Packing, TokenFile, read_token_files, write_token_files
+from tillbook.llm.workers import ArrayMemo
 
 ROWS = [*((n * 7 % 50, prose(n, n)) for n in range(50)), *ODD_ROWS]
 
@@ -32,6 +35,14 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(spark, tmp_path):
     same_rows(jobs.token_file_index(spark, tmp_path), expected)
 
 
+def test_words_are_cut_apart_rightly_whatever_the_tokenizer_makes_of_them():
+    chance, path = random.Random(1), jobs.vocabulary_file(jobs.WORD_VOCABULARY)
+    pieces = [*"aS.'!_<|1 \t", "İ", "Σ", "ß", "e\N{COMBINING ACUTE ACCENT}", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(chance.choices(pieces, k=12)) for _ in range(5_000)]
+    texts += [f"{letter} A{letter}. {letter}{letter}z" for letter in map(chr, range(0x600))]
+    assert WordEncoder(path)(pa.array(texts)) == TextEncoder(path)(pa.array(texts))
+
+
 @pytest.mark.parametrize("packing", [Packing(2, 16, 30), Packing(2, 1, 100)])
 def test_documents_and_sequences_come_back_from_many_files(spark, setting, tmp_path, packing):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -58,3 +69,10 @@ def test_an_empty_table_gives_no_files_and_a_folder_is_not_reused(spark, tmp_pat
     assert write_token_files(*arguments).isEmpty() and read_token_files(spark, arguments[1]).isEmpty()
     with pytest.raises(FileExistsError):
         write_token_files(*arguments)
+
+
+def test_an_array_memo_gives_right_values_while_it_forgets():
+    reversed_bytes = ArrayMemo(lambda keys: pa.array([key[::-1].encode() for key in keys.to_pylist()]), budget=500)
+    for seed in [1, 1, 2, 1, 3, 2]:
+        words = prose(seed).split()
+        assert reversed_bytes(pa.array(words)).to_pylist() == [word[::-1].encode() for word in words]

@@ -17,7 +17,8 @@ from tillbook.llm.near_duplicates import near_duplicate_groups
 from tillbook.llm.quality_classifier import score_quality
 from tillbook.llm.quality_rules import judge_documents
 from tillbook.llm.secret_scan import KINDS, find_secrets
-from tillbook.llm.token_files import Packing, TextEncoder, read_token_files, write_token_files
+from tillbook.llm.text_encoder import WordEncoder
+from tillbook.llm.token_files import Packing, read_token_files, write_token_files
 from tillbook.storage.scratch import session_folder
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -47,7 +48,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Write the corpus as token files, and read each document's place and checksum back from them."""
-    encoder = TextEncoder(vocabulary_file(WORD_VOCABULARY, tokenizer_folder), word_by_word=True)
+    encoder = WordEncoder(vocabulary_file(WORD_VOCABULARY, tokenizer_folder))
     target = f"{session_folder(spark)}/tokens"
     write_token_files(read_table(spark, folder, "documents"), target, encoder, Packing(END_OF_DOCUMENT))
     checks = named(n_tokens="length(token_ids) DIV 4", ids_crc32="crc32(token_ids)")

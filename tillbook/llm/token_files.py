@@ -12,18 +12,16 @@ the attempts that succeeded, so a lost executor leaves at worst a file that noth
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
-from pathlib import Path
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from tillbook.llm.corpus import settle
+from tillbook.llm.text_encoder import TextEncoder
 from tillbook.llm.workers import MEGABYTE, share, slices
 from tillbook.operators.running import with_preceding
 from tillbook.storage.files import Files
@@ -31,9 +29,7 @@ from tillbook.storage.scratch import write_table
 
 MANIFEST = "manifest.parquet"
 FILES_PER_BLOCK = 1024
-WORDS_PER_CALL = 128
-KNOWN_WORDS_BYTES = 256 * MEGABYTE
-BYTES_PER_KNOWN_WORD = 128
+TEXT_AT_ONCE = 24 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -43,52 +39,6 @@ class Packing:
     sequences_per_batch: int = 256
 
 
-class TextEncoder:
-    """A tokenizer file of the ``tokenizers`` library, applied without special tokens.
-
-    ``word_by_word`` encodes each distinct word only once, which is many times faster. It is exact
-    for tokenizers that drop white space and never merge across it, and must stay off for others.
-    """
-
-    def __init__(self, tokenizer_file: str, word_by_word: bool = False):
-        self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() < 1 << 16 else "<u4")
-        self._word_by_word = word_by_word
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def __call__(self, texts: pa.StringArray) -> list[bytes]:
-        """The packed ids of each text."""
-        if not self._word_by_word:
-            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        ids = pa.array(self._of_words(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
-
-    def _of_words(self, words: np.ndarray) -> np.ndarray:
-        if self._known_bytes > KNOWN_WORDS_BYTES:
-            self._known, self._known_bytes = {}, 0
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        is_new = np.equal(ids, None)
-        ids[is_new] = np.fromiter(chain.from_iterable(map(self._learn, batched(words[is_new], WORDS_PER_CALL))), object)
-        return ids
-
-    def _learn(self, words: tuple[str, ...]) -> list[bytes]:
-        """A call costs more than a word does, so many are encoded as one text and cut apart by their offsets."""
-        text = " ".join(words)
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        packed, starts = np.array(encoding.ids, self.id_type).tobytes(), [start for start, _ in encoding.offsets]
-        ends = np.searchsorted(starts, np.cumsum([len(word) + 1 for word in words])) * self.id_type.itemsize
-        ids = [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
-        self._known.update(zip(words, ids))
-        self._known_bytes += len(text) + len(packed) + BYTES_PER_KNOWN_WORD * len(words)
-        return ids
-
-
 def write_token_files(documents: DataFrame, folder: str, encoder: TextEncoder, packing: Packing) -> DataFrame:
     """Write each document's ids and the end id, in the order of ``doc_id``, and return the manifest.
 
@@ -108,7 +58,7 @@ def write_token_files(documents: DataFrame, folder: str, encoder: TextEncoder, p
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared.value
-        parts = slices(batches, "text")
+        parts = slices(batches, "text", TEXT_AT_ONCE)
         rows = (row for part in parts for row in zip(part["doc_id"].to_pylist(), encode(part["text"])))
         if first := next(rows, None):
             number = TaskContext.get().partitionId()

@@ -35,6 +35,23 @@ class Memo(dict):
         return value
 
 
+class ArrayMemo:
+    """Like ``Memo``, for a function from an array of strings to an array of bytes. It makes no Python objects."""
+
+    def __init__(self, compute: Callable[[pa.StringArray], pa.BinaryArray], budget: int = 64 * MEGABYTE):
+        self._compute, self._budget = compute, budget
+        self._keys, self._values = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, keys: pa.StringArray) -> pa.BinaryArray:
+        while self._keys.nbytes + self._values.nbytes > self._budget:
+            self._keys, self._values = (column[: len(column) // 2] for column in (self._keys, self._values))
+        distinct, n_known = keys.dictionary_encode(), len(self._keys)
+        merged = pa.concat_arrays([self._keys, distinct.dictionary]).dictionary_encode()
+        if len(new := merged.dictionary[n_known:]):
+            self._keys, self._values = merged.dictionary, pa.concat_arrays([self._values, self._compute(new)])
+        return self._values.take(merged.indices[n_known:]).take(distinct.indices)
+
+
 def share(spark: SparkSession, value) -> Broadcast:
     """Send an object of fixed size to the Python workers, each of which keeps it, and its memos, between tasks."""
     return spark.sparkContext.broadcast(_WithCode(value))
@@ -60,10 +77,10 @@ def map_texts(frame: DataFrame, inputs: Sequence[str], work: Callable[..., tuple
     return frame.selectExpr(*kept, *as_bytes).mapInArrow(run, StructType([*frame.select(kept).schema, *added]))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``SLICE_BYTES`` in a text column."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``size`` bytes in a text column."""
     for batch in filter(len, batches):
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
         cuts = [0, *np.flatnonzero(np.diff(filled)) + 1, len(batch)]
         yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
 
