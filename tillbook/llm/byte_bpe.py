@@ -8,15 +8,21 @@ from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from tillbook.llm.transducers import MergeTransducer, StreamDecoder
-from tillbook.llm.workers import MEGABYTE, Memo, map_texts
+from tillbook.llm.workers import MEGABYTE, ArrayMemo, map_slices
 from tillbook.operators.partitioning import spread
 
 # Cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes that a white-space character can start with in UTF-8.
+_STARTS_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+TEXT_AT_ONCE = 8 * MEGABYTE
+MEMO_BYTES = 40 * MEGABYTE
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -25,52 +31,79 @@ def load_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` for every row, repeated ones and null ids included.
 
     Texts of any length are encoded whole, and the names of special tokens are ordinary text. A null
     or empty text has no ids. Other columns are ignored.
     """
     texts = spread(documents.select("doc_id", "text"))
-    return map_texts(texts, ["text"], _Encoder(ranks, pattern), "n_tokens bigint, token_ids binary")
+    return map_slices(texts, ["text"], _Encoder(ranks), "n_tokens bigint, token_ids binary", TEXT_AT_ONCE)
 
 
 def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """``doc_id``, ``token_ids`` and their ``text`` for every row. Null ids decode as empty."""
     ids = encoded.selectExpr("doc_id", "token_ids", "token_ids AS input")
-    return map_texts(ids, ["input"], _Decoder(ranks), "text string")
+    return map_slices(ids, ["input"], _Decoder(ranks), "text string")
 
 
-def round_trip(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def round_trip(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """``encode_documents`` with the ``text`` that its ids decode to, in one pass."""
-    encoder, decoder = _Encoder(ranks, pattern), _Decoder(ranks)
+    encoder, decoder = _Encoder(ranks), _Decoder(ranks)
 
-    def both(text: bytes) -> tuple[int, bytes, str]:
-        n_tokens, ids = encoder(text)
+    def both(texts: pa.BinaryArray) -> tuple[pa.Array, ...]:
+        n_tokens, ids = encoder(texts)
         return n_tokens, ids, *decoder(ids)
 
     texts = spread(documents.select("doc_id", "text"))
-    return map_texts(texts, ["text"], both, "n_tokens bigint, token_ids binary, text string")
+    return map_slices(texts, ["text"], both, "n_tokens bigint, token_ids binary, text string", TEXT_AT_ONCE)
 
 
 class _Encoder:
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self._pattern = regex.compile(pattern)
-        self._transducer = MergeTransducer(ranks)
-        self._pieces = Memo(self._encode, 128 * MEGABYTE)
+    """A space before anything but white space always starts a piece, so texts are first cut there into words.
 
-    def __call__(self, text: bytes) -> tuple[int, bytes]:
-        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
-        ids = b"".join(map(self._pieces.__getitem__, pieces))
-        return len(ids) // 4, ids
+    Only a new word meets the pattern, and only a new piece the transducer.
+    """
 
-    def _encode(self, piece: str) -> bytes:
-        return self._transducer.encode(piece.encode())
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._transducer = MergeTransducer(ranks)
+        self._words = ArrayMemo(self._encode_words, MEMO_BYTES)
+        self._pieces = ArrayMemo(self._encode_pieces, MEMO_BYTES)
+
+    def __call__(self, texts: pa.BinaryArray) -> tuple[pa.Int64Array, pa.BinaryArray]:
+        data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+        text_cuts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+        spaces, is_cut = np.flatnonzero(data[:-1] == ord(" ")), np.zeros(len(data) + 1, bool)
+        is_cut[spaces] = ~_STARTS_SPACE[data[spaces + 1]]
+        is_cut[text_cuts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+        ids = _joined(self._words(words), np.searchsorted(cuts, text_cuts))
+        return pc.divide(pc.binary_length(ids).cast(pa.int64()), 4), ids
+
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        pieces, cuts = [], [0]
+        for word in words.view(pa.binary()).to_numpy(zero_copy_only=False):
+            pieces += self._pattern.findall(word.decode(errors="replace"), concurrent=False)
+            cuts.append(len(pieces))
+        return _joined(self._pieces(pa.array(pieces, pa.string())), np.array(cuts))
+
+    def _encode_pieces(self, pieces: pa.StringArray) -> pa.BinaryArray:
+        """In sorted order, one piece after another takes the same transitions, which the processor has at hand."""
+        order = pc.sort_indices(pieces)
+        ordered = pieces.take(order).view(pa.binary()).to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self._transducer.encode, ordered)), pa.binary()).take(pc.sort_indices(order))
 
 
 class _Decoder:
     def __init__(self, ranks: Mapping[bytes, int]):
         self._decoder = StreamDecoder(ranks)
 
-    def __call__(self, ids: bytes) -> tuple[str]:
-        return ("".join(self._decoder.stream(np.frombuffer(ids, "<u4").tolist())),)
+    def __call__(self, packed: pa.BinaryArray) -> tuple[pa.StringArray]:
+        texts = ["".join(self._decoder.stream(np.frombuffer(ids, "<u4").tolist())) for ids in packed.to_pylist()]
+        return (pa.array(texts, pa.string()),)
+
+
+def _joined(parts: pa.BinaryArray, cuts: np.ndarray) -> pa.BinaryArray:
+    return pc.binary_join(pa.ListArray.from_arrays(cuts, parts), b"")

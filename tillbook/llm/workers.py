@@ -62,16 +62,26 @@ def map_texts(frame: DataFrame, inputs: Sequence[str], work: Callable[..., tuple
 
     ``work`` gets one row's inputs as UTF-8 bytes, empty for null, and gives a tuple.
     """
+    types = to_arrow_schema(StructType.fromDDL(returns)).types
+
+    def row_by_row(*columns: pa.BinaryArray) -> Iterable[pa.Array]:
+        return map(pa.array, zip(*map(work, *(column.to_pylist() for column in columns))), types)
+
+    return map_slices(frame, inputs, row_by_row, returns)
+
+
+def map_slices(
+    frame: DataFrame, inputs: Sequence[str], work: Callable[..., Iterable], returns: str, size: int = SLICE_BYTES
+) -> DataFrame:
+    """Like ``map_texts``, for work from arrays to arrays. The first input has about ``size`` bytes at a time."""
     kept = [name for name in frame.columns if name not in inputs]
     added = StructType.fromDDL(returns)
-    types = to_arrow_schema(added).types
     shared = share(frame.sparkSession, work)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, inputs[0]):
-            results = zip(*map(shared.value, *(part[name].to_pylist() for name in inputs)))
-            columns = [*(part[name] for name in kept), *map(pa.array, results, types)]
-            yield pa.record_batch(columns, names=[*kept, *added.names])
+        for part in slices(batches, inputs[0], size):
+            results = shared.value(*(part[name] for name in inputs))
+            yield pa.record_batch([*(part[name] for name in kept), *results], names=[*kept, *added.names])
 
     as_bytes = (f"coalesce(CAST({name} AS BINARY), X'') AS {name}" for name in inputs)
     return frame.selectExpr(*kept, *as_bytes).mapInArrow(run, StructType([*frame.select(kept).schema, *added]))
