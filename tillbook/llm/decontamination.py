@@ -6,25 +6,26 @@ joined, and the words around each hit are compared to verify it. A bitmap of the
 keeps nearly all of the documents' seeds out of the shuffle; it never hides a hit.
 """
 
+import sys
 import unicodedata
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import regex
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
 from tillbook.llm.corpus import DOCUMENT_KEY, keyed_texts, settle, without
-from tillbook.llm.workers import Memo, map_texts
+from tillbook.llm.workers import map_texts
 from tillbook.operators.partitioning import broadcast_if_small
 
 BITMAP_BITS = 1 << 27
+_LETTERS = r"[\p{L}\p{M}\p{N}]+"
 # Scripts that are written without spaces count each character as a word.
-_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}"
-_WORD = regex.compile(rf"(?V1)[{_UNSPACED}]|[[\p{{L}}\p{{M}}\p{{N}}]--[{_UNSPACED}]]+")
+_UNSPACED_LETTERS = r"[\p{Han}\p{Hiragana}\p{Katakana}]+"
+_SEPARATOR, _IN_WORD, _OWN_WORD = range(3)
 # What pads the hashes of a text's words at either end.
 _NO_WORD = 0
 
@@ -119,24 +120,42 @@ class _SeedFinder:
         self._lead, self._window, self._bitmap = rule.lead, rule.window, bitmap
         self._spans = np.array([len(mask) for mask in rule.masks])
         cares = np.array([[mark == "#" for mark in mask.ljust(self._spans.max())] for mask in rule.masks]).T
-        self._weights = cares * (np.random.default_rng(0).integers(1 << 63, size=cares.shape) | 1)
-        self._hashes = Memo(_word_hashes)
+        random = np.random.default_rng(0)
+        self._weights = cares * (random.integers(1 << 63, size=cares.shape) | 1)
+        self._letter_weights = random.integers(1 << 63, size=256)
+        self._classes = _character_classes()
 
     def __call__(self, text: bytes) -> tuple[int, list]:
-        hashes = b"".join(map(self._hashes.__getitem__, text.split()))
-        n_words = len(hashes) // 4
-        words = np.frombuffer(bytes(4 * self._lead) + hashes + bytes(4 * self._window), "<i4")
-        spans = sliding_window_view(words[self._lead :].astype(np.int64), len(self._weights))
-        seeds = spans[:n_words] @ self._weights >> 8
+        hashes = self._word_hashes(text)
+        n_words = len(hashes)
+        words = np.full(self._lead + n_words + self._window, _NO_WORD)
+        words[self._lead : -self._window] = hashes
+        seeds = sliding_window_view(words[self._lead :], len(self._weights))[:n_words] @ self._weights >> 8
         wanted = np.arange(n_words)[:, None] + self._spans <= n_words
         if self._bitmap is not None:
             wanted &= self._bitmap[(seeds >> 6) % len(self._bitmap)] >> (seeds & 63) & 1 == 1
+        around = self._lead + self._window
         return n_words, [
-            (int(seeds[start, mask]), start - self._lead, words[start : start + self._lead + self._window])
+            (int(seeds[start, mask]), start - self._lead, words[start : start + around].tolist())
             for start, mask in np.argwhere(wanted).tolist()
         ]
 
-
-def _word_hashes(chunk: bytes) -> bytes:
-    folded = unicodedata.normalize("NFKC", chunk.decode(errors="replace")).casefold()
-    return b"".join([xxhash.xxh32_digest(word.encode()) for word in _WORD.findall(folded)])
+    def _word_hashes(self, text: bytes) -> np.ndarray:
+        """The upper 32 bits of each word's sum of code points, weighted at random by their places."""
+        folded = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
+        codes = np.frombuffer(f" {folded}".encode("utf-32-le"), "<u4")
+        classes = self._classes.take(codes)
+        letters = np.flatnonzero(classes != _SEPARATOR)
+        starts = np.flatnonzero((classes.take(letters) == _OWN_WORD) | (classes.take(letters - 1) != _IN_WORD))
+        places = np.arange(len(letters)) - np.repeat(starts, np.diff(starts, append=len(letters)))
+        weighted = codes.take(letters) * self._letter_weights.take(places & 255)
+        return np.add.reduceat(weighted, starts) >> 32
+
+
+def _character_classes() -> np.ndarray:
+    classes = np.full(sys.maxunicode + 1, _SEPARATOR, np.uint8)
+    characters = "".join(map(chr, range(len(classes))))
+    for pattern, its_class in ((_LETTERS, _IN_WORD), (_UNSPACED_LETTERS, _OWN_WORD)):
+        for run in regex.finditer(pattern, characters):
+            classes[run.start() : run.end()] = its_class
+    return classes
