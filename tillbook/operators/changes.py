@@ -6,9 +6,10 @@ from tillbook.functions.sql import first_label, listed
 from tillbook.operators.documents import IS_VOID
 from tillbook.operators.feeds import DELIVERY_ORDER
 from tillbook.operators.merge import merge_touched, of_sales, side_by_side, touched_sales
+from tillbook.operators.partitioning import broadcast_if_small
 from tillbook.operators.running import with_preceding
 from tillbook.operators.unions import labelled
-from tillbook.schemas import Catalogue, Ledger, LedgerTable
+from tillbook.schemas import ARCHIVE, Catalogue, Ledger, LedgerTable
 from tillbook.storage.scratch import stage
 
 POLLS_PER_BLOCK = 4096
@@ -21,16 +22,25 @@ def ledger_changes(stored: Ledger, documents: DataFrame, catalogue: Catalogue) -
 
     Only the sales that the documents touch are compared.
     """
-    before = of_sales(stored, touched_sales(documents))
-    after = merge_touched(before, documents, catalogue).by_table()
+    sales = touched_sales(documents)
+    before = of_sales(stored, sales)
+    after = merge_touched(before, sales, documents, catalogue).by_table()
     return Ledger._make(table_changes(table, old, after[table]) for table, old in before.by_table().items())
 
 
 def table_changes(table: LedgerTable, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per key that differs: ``change_type``, an update's ``changed_columns``, and the new values."""
     compared = [name for name in table.columns if name not in table.key]
-    differing = (f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in sorted(compared))
-    changes = side_by_side(table, before, after).selectExpr(
+    new_values = {name: f"new.{name}" for name in compared}
+    if table is ARCHIVE:
+        # No archive row is ever deleted, so the new payloads can stay put and meet only the old ones' digests.
+        digests = stage(ARCHIVE.project(before, nfxml="sha2(nfxml, 256)"))
+        paired = side_by_side(table, broadcast_if_small(digests, digests), after, "right")
+        new_values["nfxml"] = "sha2(new.nfxml, 256)"
+    else:
+        paired = side_by_side(table, before, after)
+    differing = (f"if(old.{name} <=> {value}, NULL, '{name}')" for name, value in sorted(new_values.items()))
+    changes = paired.selectExpr(
         f"{first_label(insert='has_old IS NULL', delete='has_new IS NULL', update='true')} AS change_type",
         f"if(has_old AND has_new, concat_ws(',', {listed(differing)}), NULL) AS changed_columns",
         *table.key,

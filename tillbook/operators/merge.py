@@ -23,20 +23,18 @@ from tillbook.storage.scratch import Stage, stage
 def merge_ledger(stored: Ledger, documents: DataFrame, catalogue: Catalogue) -> Ledger:
     """All four tables after the accepted documents."""
     sales = touched_sales(documents)
-    merged = merge_touched(of_sales(stored, sales), documents, catalogue).by_table()
-    return Ledger._make(
-        table.project(_by_sale(table, old, sales, "left_anti")).unionByName(merged[table])
-        for table, old in stored.by_table().items()
-    )
+    merged = merge_touched(of_sales(stored, sales), sales, documents, catalogue).by_table()
+    untouched = {table: _untouched(table, frame, sales) for table, frame in stored.by_table().items()}
+    return Ledger._make(frame.unionByName(merged[table]) for table, frame in untouched.items())
 
 
-def merge_touched(touched: Ledger, documents: DataFrame, catalogue: Catalogue) -> Ledger:
-    """Like ``merge_ledger``, for the stored rows of just those sales that the documents name."""
+def merge_touched(touched: Ledger, sales: DataFrame, documents: DataFrame, catalogue: Catalogue) -> Ledger:
+    """Like ``merge_ledger``, for the stored rows of just the documents' ``touched_sales``."""
     return Ledger(
         _merged_headers(touched.headers, documents),
         _merged_lines(touched.lines, documents, catalogue),
         _merged_payments(touched.payments, documents),
-        _merged_archive(touched.archive, documents),
+        _latest_documents(sales, documents),
     )
 
 
@@ -57,12 +55,13 @@ def merge_payments(stored: DataFrame, documents: DataFrame) -> DataFrame:
 
 def merge_archive(stored: DataFrame, documents: DataFrame) -> DataFrame:
     """Each sale keeps the document delivered last, whatever its date or status."""
-    return _merge_table(ARCHIVE, _merged_archive, stored, documents)
+    sales = touched_sales(documents)
+    return _untouched(ARCHIVE, stored, sales).unionByName(_latest_documents(sales, documents))
 
 
 def touched_sales(documents: DataFrame, stage: Stage = stage) -> DataFrame:
-    """Each ``idvenda`` of the documents once, staged so that joins know how few they are."""
-    return stage(documents.select("idvenda").distinct())
+    """Each ``idvenda`` with the place of its ``last_delivery``, staged so that joins know how few they are."""
+    return stage(documents.groupBy("idvenda").agg(*named(last_delivery=f"max({DELIVERY_ORDER})")))
 
 
 def voided_sales(documents: DataFrame) -> DataFrame:
@@ -91,11 +90,11 @@ def upsert(table: LedgerTable, stored: DataFrame, changes: DataFrame) -> DataFra
     )
 
 
-def side_by_side(table: LedgerTable, old: DataFrame, new: DataFrame) -> DataFrame:
+def side_by_side(table: LedgerTable, old: DataFrame, new: DataFrame, how: str = "full") -> DataFrame:
     """Per key, the columns ``old.*`` and ``new.*``; ``has_old`` and ``has_new`` are true or null."""
     old = old.selectExpr("*", "true AS has_old").alias("old")
     new = new.selectExpr("*", "true AS has_new").alias("new")
-    return old.join(new, list(table.key), "full")
+    return old.join(new, list(table.key), how)
 
 
 def of_sales(ledger: Ledger, sales: DataFrame) -> Ledger:
@@ -104,14 +103,18 @@ def of_sales(ledger: Ledger, sales: DataFrame) -> Ledger:
     return Ledger._make(_by_sale(table, frame, ids, "left_semi") for table, frame in ledger.by_table().items())
 
 
-def _by_sale(table: LedgerTable, frame: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    return frame.join(broadcast_if_small(ids.toDF(table.sale_id), ids), table.sale_id, how)
+def _by_sale(table: LedgerTable, frame: DataFrame, sales: DataFrame, how: str) -> DataFrame:
+    return frame.join(broadcast_if_small(sales.selectExpr(f"idvenda AS {table.sale_id}"), sales), table.sale_id, how)
+
+
+def _untouched(table: LedgerTable, stored: DataFrame, sales: DataFrame) -> DataFrame:
+    return table.project(_by_sale(table, stored, sales, "left_anti"))
 
 
 def _merge_table(table: LedgerTable, merge: Callable, stored: DataFrame, documents: DataFrame) -> DataFrame:
     sales = touched_sales(documents)
     merged = merge(_by_sale(table, stored, sales, "left_semi"), documents)
-    return table.project(_by_sale(table, stored, sales, "left_anti")).unionByName(merged)
+    return _untouched(table, stored, sales).unionByName(merged)
 
 
 def _merged_headers(touched: DataFrame, documents: DataFrame) -> DataFrame:
@@ -130,9 +133,10 @@ def _merged_payments(touched: DataFrame, documents: DataFrame) -> DataFrame:
     return upsert(PAYMENTS, void_payments(touched, voids), changes)
 
 
-def _merged_archive(touched: DataFrame, documents: DataFrame) -> DataFrame:
-    """Every document replaces its sale's row, so the stored payloads are not even read."""
-    return ARCHIVE.project(_fold(ARCHIVE, rows.archive(documents)))
+def _latest_documents(sales: DataFrame, documents: DataFrame) -> DataFrame:
+    """The last document replaces its sale's row. So no stored payload is read, and no new one is folded."""
+    records = rows.archive(documents).selectExpr("*", f"{DELIVERY_ORDER} AS last_delivery")
+    return ARCHIVE.project(records.join(broadcast_if_small(sales, sales), ["idvenda", "last_delivery"], "left_semi"))
 
 
 def _fold(table: LedgerTable, changes: DataFrame, order: str = DELIVERY_ORDER) -> DataFrame:

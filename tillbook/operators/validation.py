@@ -1,6 +1,7 @@
 """Accept or reject each document as a whole, so that no partial sale reaches the ledger."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from tillbook.operators.feeds import DELIVERY, unpack_messages
 from tillbook.operators.partitioning import broadcast_if_small, spread
 from tillbook.operators.unions import union_all
 from tillbook.schemas import Catalogue, Directory
-from tillbook.storage.scratch import Stage, stage
+from tillbook.storage.scratch import Stage, concurrently, stage
 
 AMBIGUOUS_PRODUCT = "ambiguous_product"
 
@@ -48,10 +49,12 @@ def validate_documents(
     documents = read_documents(messages, item_details=item_details)
     unused = {part: f"if(false, {part}, NULL)" for part in BULKY_PARTS if part not in parts}
     added = assigned(fault=_fault(), codes="array_distinct(items.cprod)", copy="monotonically_increasing_id()")
-    parsed = stage(documents.withColumns(added | assigned(**unused)).drop(*_SUBTREES))
+    typed = documents.withColumns(added | assigned(**unused)).drop(*_SUBTREES)
+    writes = (partial(stage, frame) for frame in (typed, ambiguous_codes(catalogue)))
+    parsed, ambiguous = concurrently(messages.sparkSession, *writes)
 
     codes = parsed.selectExpr(*key, "explode(codes) AS codproduto")
-    doubtful = codes.join(ambiguous_codes(catalogue), ["tenant", "codproduto"], "left_semi")
+    doubtful = codes.join(broadcast_if_small(ambiguous, ambiguous), ["tenant", "codproduto"], "left_semi")
     exceptions = stage(
         union_all([parsed.select(*key, "copy"), doubtful])
         .groupBy(*key)

@@ -36,7 +36,8 @@ def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the receipts whose latest version the loaded ledger does not reflect."""
     inputs = Inputs(spark, data_dir)
     documents = inputs.documents("items")
-    loaded = merge_touched(of_sales(inputs.ledger(), touched_sales(documents)), documents, inputs.catalogue())
+    sales = touched_sales(documents)
+    loaded = merge_touched(of_sales(inputs.ledger(), sales), sales, documents, inputs.catalogue())
     return receipts.unreflected_resends(loaded.headers, loaded.lines, documents)
 
 
