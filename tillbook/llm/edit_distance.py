@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.llm.corpus import computed_once
 
-LOOKAHEAD_WORDS = 4
+MIN_LOOKAHEAD, MAX_LOOKAHEAD = 3, 64
 PIECE_CHARS = 256
 
 
@@ -21,21 +21,28 @@ def within_edits(pairs: DataFrame, allowed: str) -> DataFrame:
 
 
 def _word_by_word() -> str:
-    """Replaces each word that differs from the one in its place."""
-    cost = "CASE WHEN x = y THEN 0 ELSE greatest(length(x), length(y)) + int(x IS NULL OR y IS NULL) END"
+    """Edits each word into the one in its place."""
+    cost = "CASE WHEN x = y THEN 0 ELSE coalesce(levenshtein(x, y), length(coalesce(x, y)) + 1) END"
     return f"aggregate(zip_with(words_a, words_b, (x, y) -> {cost}), 0, (total, n) -> total + n)"
 
 
 def _skipping_words() -> str:
-    """Keeps the words that it finds a little ahead in the other line, and deletes and inserts the rest."""
-    matches = (
-        f"WHEN word = get(words_b, at.next + {skipped}) "
-        f"THEN named_struct('next', at.next + {skipped + 1}, 'kept', at.kept + length(word) + 1)"
-        for skipped in range(LOOKAHEAD_WORDS)
-    )
-    step = f"(at, word) -> CASE {' '.join(matches)} ELSE at END"
-    kept = f"aggregate(words_a, named_struct('next', 0, 'kept', -1), {step}).kept"
-    return f"length(text_a) + length(text_b) - 2 * {kept}"
+    """Keeps the words that it finds a little ahead in the other line, and overwrites what lies between them."""
+
+    def state(following: str, missed: str, gap: str, cost: str) -> str:
+        return f"named_struct('next', {following}, 'missed', {missed}, 'gap', {gap}, 'cost', {cost})"
+
+    def ahead(count: str) -> str:
+        return f"slice(words_b, at.next + 1, {count})"
+
+    place = f"int(array_position({ahead(f'least(at.missed + {MIN_LOOKAHEAD}, {MAX_LOOKAHEAD})')}, word))"
+    skipped = f"length(array_join({ahead('place')}, ' ')) - length(word)"
+    found = state("at.next + place", "0", "0", f"at.cost + greatest(at.gap, {skipped})")
+    missing = state("at.next", "at.missed + 1", "at.gap + length(word) + 1", "at.cost")
+    step = f"""if(word = get(words_b, at.next), {state("at.next + 1", "0", "0", "at.cost + at.gap")},
+        transform(array({place}), place -> if(place > 0, {found}, {missing}))[0])"""
+    rest = f"length(concat_ws(' ', '', {ahead('size(words_b)')}))"
+    return f"aggregate(words_a, {state(*'0000')}, (at, word) -> {step}, at -> at.cost + greatest(at.gap, {rest}))"
 
 
 def _piece_by_piece() -> str:
