@@ -21,8 +21,9 @@ from tillbook.operators.partitioning import spread
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that a white-space character can start with in UTF-8.
 _STARTS_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
-TEXT_AT_ONCE = 8 * MEGABYTE
-MEMO_BYTES = 40 * MEGABYTE
+TEXT_AT_ONCE = 3 * MEGABYTE
+CACHE_BYTES = 224 * MEGABYTE
+BYTES_PER_TRANSITION = 260
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -31,14 +32,15 @@ def load_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int], cache_bytes: int = CACHE_BYTES) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` for every row, repeated ones and null ids included.
 
     Texts of any length are encoded whole, and the names of special tokens are ordinary text. A null
-    or empty text has no ids. Other columns are ignored.
+    or empty text has no ids. Other columns are ignored. ``cache_bytes`` is what each Python worker may
+    spend on transitions and known words; it changes the speed only.
     """
-    texts = spread(documents.select("doc_id", "text"))
-    return map_slices(texts, ["text"], _Encoder(ranks), "n_tokens bigint, token_ids binary", TEXT_AT_ONCE)
+    texts, encoder = spread(documents.select("doc_id", "text")), _Encoder(ranks, cache_bytes)
+    return map_slices(texts, ["text"], encoder, "n_tokens bigint, token_ids binary", TEXT_AT_ONCE)
 
 
 def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -47,9 +49,9 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     return map_slices(ids, ["input"], _Decoder(ranks), "text string")
 
 
-def round_trip(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+def round_trip(documents: DataFrame, ranks: Mapping[bytes, int], cache_bytes: int = CACHE_BYTES) -> DataFrame:
     """``encode_documents`` with the ``text`` that its ids decode to, in one pass."""
-    encoder, decoder = _Encoder(ranks), _Decoder(ranks)
+    encoder, decoder = _Encoder(ranks, cache_bytes), _Decoder(ranks)
 
     def both(texts: pa.BinaryArray) -> tuple[pa.Array, ...]:
         n_tokens, ids = encoder(texts)
@@ -65,11 +67,11 @@ class _Encoder:
     Only a new word meets the pattern, and only a new piece the transducer.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    def __init__(self, ranks: Mapping[bytes, int], cache_bytes: int):
         self._pattern = regex.compile(SPLIT_PATTERN)
-        self._transducer = MergeTransducer(ranks)
-        self._words = ArrayMemo(self._encode_words, MEMO_BYTES)
-        self._pieces = ArrayMemo(self._encode_pieces, MEMO_BYTES)
+        self._transducer = MergeTransducer(ranks, cache_bytes * 8 // 10 // BYTES_PER_TRANSITION)
+        self._words = ArrayMemo(self._encode_words, cache_bytes // 10)
+        self._pieces = ArrayMemo(self._encode_pieces, cache_bytes // 10)
 
     def __call__(self, texts: pa.BinaryArray) -> tuple[pa.Int64Array, pa.BinaryArray]:
         data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)

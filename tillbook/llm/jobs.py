@@ -80,11 +80,11 @@ def byte_bpe_digests(spark: SparkSession, folder: str, tokenizer_folder: str | N
     return encode_and_verify(read_table(spark, folder, "documents"), tokenizer_folder).drop("token_ids")
 
 
-def encode_and_verify(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def encode_and_verify(documents: DataFrame, tokenizer_folder: str | None = None, **options) -> DataFrame:
     """The documents' ``token_ids``, after their count and the digests that prove the round trip."""
     ranks = load_ranks(vocabulary_file(BYTE_VOCABULARY, tokenizer_folder))
     digests = named(ids_sha256="sha2(token_ids, 256)", decoded_sha256="sha2(text, 256)")
-    return round_trip(documents, ranks).select("doc_id", "n_tokens", *digests, "token_ids")
+    return round_trip(documents, ranks, **options).select("doc_id", "n_tokens", *digests, "token_ids")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:

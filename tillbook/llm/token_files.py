@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.corpus import settle
 from tillbook.llm.text_encoder import TextEncoder
-from tillbook.llm.workers import MEGABYTE, share, slices
+from tillbook.llm.workers import MEGABYTE, Shared, slices
 from tillbook.operators.running import with_preceding
 from tillbook.storage.files import Files
 from tillbook.storage.scratch import write_table
 
 MANIFEST = "manifest.parquet"
 FILES_PER_BLOCK = 1024
-TEXT_AT_ONCE = 24 * MEGABYTE
+TEXT_AT_ONCE = 10 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -54,16 +54,19 @@ def write_token_files(documents: DataFrame, folder: str, encoder: TextEncoder, p
     if files.exists(folder):
         raise FileExistsError(folder)
     files.make_folder(folder)
-    shared = share(spark, encoder)
+    shared, id_type = Shared(spark, encoder), encoder.id_type
+
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        with shared.borrowed() as encode:
+            for part in slices(batches, "text", TEXT_AT_ONCE):
+                yield from zip(part["doc_id"].to_pylist(), encode(part["text"]))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared.value
-        parts = slices(batches, "text", TEXT_AT_ONCE)
-        rows = (row for part in parts for row in zip(part["doc_id"].to_pylist(), encode(part["text"])))
+        rows = encoded(batches)
         if first := next(rows, None):
             number = TaskContext.get().partitionId()
             name = f"tokens-{number:06}-{uuid.uuid4().hex}.arrow"
-            counts = _write_file(f"{folder}/{name}", chain([first], rows), encode.id_type, packing)
+            counts = _write_file(f"{folder}/{name}", chain([first], rows), id_type, packing)
             yield pa.RecordBatch.from_pylist([{"file_no": number, "file": name, **counts}])
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")

@@ -1,13 +1,16 @@
 """Per-text Python work inside tasks, with bounded memory."""
 
+import gc
 import pickle
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +18,7 @@ from pyspark.sql.types import StructType
 MEGABYTE = 1 << 20
 SLICE_BYTES = 2 * MEGABYTE
 MEMO_ENTRY_BYTES = 64
+IDLE_SECONDS = 4
 
 
 class Memo(dict):
@@ -38,7 +42,7 @@ class Memo(dict):
 class ArrayMemo:
     """Like ``Memo``, for a function from an array of strings to an array of bytes. It makes no Python objects."""
 
-    def __init__(self, compute: Callable[[pa.StringArray], pa.BinaryArray], budget: int = 64 * MEGABYTE):
+    def __init__(self, compute: Callable[[pa.StringArray], pa.BinaryArray], budget: int = 40 * MEGABYTE):
         self._compute, self._budget = compute, budget
         self._keys, self._values = pa.array([], pa.string()), pa.array([], pa.binary())
 
@@ -52,9 +56,26 @@ class ArrayMemo:
         return self._values.take(merged.indices[n_known:]).take(distinct.indices)
 
 
-def share(spark: SparkSession, value) -> Broadcast:
-    """Send an object of fixed size to the Python workers, each of which keeps it, and its memos, between tasks."""
-    return spark.sparkContext.broadcast(_WithCode(value))
+class Shared:
+    """An object of fixed size that each Python worker keeps, with its memos, while tasks for it keep coming.
+
+    Workers outlive a job, so one that falls idle gives the memory back for whatever the executor does next.
+    """
+
+    def __init__(self, spark: SparkSession, value):
+        self._broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    @contextmanager
+    def borrowed(self) -> Iterator:
+        kept = self._broadcast.value
+        if "release" in kept:
+            kept["release"].cancel()
+        value = kept.pop("value", None) or pickle.loads(kept["pickled"])
+        yield value
+        pa.default_memory_pool().release_unused()
+        kept.update(value=value, release=threading.Timer(IDLE_SECONDS, _release, [kept]))
+        kept["release"].daemon = True
+        kept["release"].start()
 
 
 def map_texts(frame: DataFrame, inputs: Sequence[str], work: Callable[..., tuple], returns: str) -> DataFrame:
@@ -76,12 +97,13 @@ def map_slices(
     """Like ``map_texts``, for work from arrays to arrays. The first input has about ``size`` bytes at a time."""
     kept = [name for name in frame.columns if name not in inputs]
     added = StructType.fromDDL(returns)
-    shared = share(frame.sparkSession, work)
+    shared = Shared(frame.sparkSession, work)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, inputs[0], size):
-            results = shared.value(*(part[name] for name in inputs))
-            yield pa.record_batch([*(part[name] for name in kept), *results], names=[*kept, *added.names])
+        with shared.borrowed() as own_work:
+            for part in slices(batches, inputs[0], size):
+                results = own_work(*(part[name] for name in inputs))
+                yield pa.record_batch([*(part[name] for name in kept), *results], names=[*kept, *added.names])
 
     as_bytes = (f"coalesce(CAST({name} AS BINARY), X'') AS {name}" for name in inputs)
     return frame.selectExpr(*kept, *as_bytes).mapInArrow(run, StructType([*frame.select(kept).schema, *added]))
@@ -95,11 +117,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
         yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
-class _WithCode:
-    """Unpickles as its value. A broadcast would otherwise refer to classes by name instead of carrying them."""
-
-    def __init__(self, value):
-        self._value = value
-
-    def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self._value),)
+def _release(kept: dict) -> None:
+    kept.pop("value", None)
+    gc.collect()
+    pa.default_memory_pool().release_unused()
