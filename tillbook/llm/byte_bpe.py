@@ -21,9 +21,11 @@ from tillbook.operators.partitioning import spread
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that a white-space character can start with in UTF-8.
 _STARTS_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
-TEXT_AT_ONCE = 3 * MEGABYTE
 CACHE_BYTES = 224 * MEGABYTE
 BYTES_PER_TRANSITION = 260
+# Larger caches take longer to search, and so are worth more text at a time.
+CACHE_BYTES_PER_TEXT_BYTE = 64
+_ENCODED = "n_tokens bigint, token_ids binary"
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -40,7 +42,7 @@ def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int], cache_byt
     spend on transitions and known words; it changes the speed only.
     """
     texts, encoder = spread(documents.select("doc_id", "text")), _Encoder(ranks, cache_bytes)
-    return map_slices(texts, ["text"], encoder, "n_tokens bigint, token_ids binary", TEXT_AT_ONCE)
+    return map_slices(texts, ["text"], encoder, _ENCODED, cache_bytes // CACHE_BYTES_PER_TEXT_BYTE)
 
 
 def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -58,7 +60,7 @@ def round_trip(documents: DataFrame, ranks: Mapping[bytes, int], cache_bytes: in
         return n_tokens, ids, *decoder(ids)
 
     texts = spread(documents.select("doc_id", "text"))
-    return map_slices(texts, ["text"], both, "n_tokens bigint, token_ids binary, text string", TEXT_AT_ONCE)
+    return map_slices(texts, ["text"], both, f"{_ENCODED}, text string", cache_bytes // CACHE_BYTES_PER_TEXT_BYTE)
 
 
 class _Encoder:

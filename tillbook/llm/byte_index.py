@@ -23,8 +23,8 @@ from tillbook.llm.corpus import settle
 from tillbook.operators.partitioning import broadcast_if_small
 
 BYTES = 8
-SLICE_SIZE = 512
-PAIRS_AT_ONCE = 1 << 19
+SLICE_SIZE = 256
+PAIRS_AT_ONCE = 1 << 17
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, slice_size: int = SLICE_SIZE) -> DataFrame:

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.corpus import settle
 from tillbook.llm.text_encoder import TextEncoder
-from tillbook.llm.workers import MEGABYTE, Shared, slices
+from tillbook.llm.workers import BATCH_BYTES_SETTING, MEGABYTE, Shared, slices
 from tillbook.operators.running import with_preceding
+from tillbook.session import default_setting
 from tillbook.storage.files import Files
 from tillbook.storage.scratch import write_table
 
@@ -72,7 +73,8 @@ def write_token_files(documents: DataFrame, folder: str, encoder: TextEncoder, p
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
     texts = texts.selectExpr("*", "xxhash64(text) AS text_hash")
     ordered = texts.repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
-    written = settle(ordered.mapInArrow(write, "file_no bigint, file string, n_documents bigint, n_tokens bigint"))
+    with default_setting(spark, BATCH_BYTES_SETTING, str(TEXT_AT_ONCE)):
+        written = settle(ordered.mapInArrow(write, "file_no bigint, file string, n_documents bigint, n_tokens bigint"))
 
     corpus = written.selectExpr("*", "0 AS corpus")
     block = f"file_no DIV {FILES_PER_BLOCK}"

@@ -19,6 +19,7 @@ MEGABYTE = 1 << 20
 SLICE_BYTES = 2 * MEGABYTE
 MEMO_ENTRY_BYTES = 64
 IDLE_SECONDS = 4
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Memo(dict):
@@ -94,7 +95,13 @@ def map_texts(frame: DataFrame, inputs: Sequence[str], work: Callable[..., tuple
 def map_slices(
     frame: DataFrame, inputs: Sequence[str], work: Callable[..., Iterable], returns: str, size: int = SLICE_BYTES
 ) -> DataFrame:
-    """Like ``map_texts``, for work from arrays to arrays. The first input has about ``size`` bytes at a time."""
+    """Like ``map_texts``, for work from arrays to arrays. The first input has about ``size`` bytes at a time.
+
+    Unless the session has set the size of Arrow batches, it is set to that too: executors keep the
+    buffers of larger ones outside their heaps.
+    """
+    if frame.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        frame.sparkSession.conf.set(BATCH_BYTES_SETTING, str(size))
     kept = [name for name in frame.columns if name not in inputs]
     added = StructType.fromDDL(returns)
     shared = Shared(frame.sparkSession, work)
@@ -112,7 +119,8 @@ def map_slices(
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes in a text column."""
     for batch in filter(len, batches):
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
+        lengths = pc.binary_length(batch[column]).to_numpy()
+        filled = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
         cuts = [0, *np.flatnonzero(np.diff(filled)) + 1, len(batch)]
         yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
 
