@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -30,14 +31,15 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def deduplicated(rows: list[tuple], rule: LineRule) -> list[tuple]:
-    prints = {line: simhash(line) for _, text in rows for line in map(normalised, text.split("\n")) if line}
+    """By edit distance alone."""
+    lines = {line for _, text in rows for line in map(normalised, text.split("\n")) if line}
 
     def are_linked(a: str, b: str) -> bool:
-        differing = prints[a] ^ prints[b]
-        is_candidate = differing.bit_count() <= rule.max_bits and any(not differing & mask for mask in rule.masks())
-        return is_candidate and 100 * edit_distance(a, b) <= rule.max_edit_percent * max(len(a), len(b))
+        allowed = rule.max_edit_percent * max(len(a), len(b)) // 100
+        at_least = max((Counter(a) - Counter(b)).total(), (Counter(b) - Counter(a)).total())
+        return at_least <= allowed and edit_distance(a, b) <= allowed
 
-    group_of, seen, result = groups(prints, are_linked), set(), []
+    group_of, seen, result = groups(lines, are_linked), set(), []
     for doc_id, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
@@ -78,6 +80,18 @@ def test_the_lines_kept_equal_those_of_comparing_all_pairs(spark, rule):
     assert sum(n_dropped == 2 for _, _, n_dropped in expected[:60]) > 40
 
 
+def test_near_copies_go_however_far_apart_their_fingerprints_are(spark):
+    chance, pairs = random.Random(2), [("thing", "thin"), ("log in", "login"), ("newsletters", "nowsleters")]
+    for seed, size in enumerate([8, 12, 20, 40, 90] * 8):
+        line = prose(seed, size)
+        pairs.append((line, with_word(line, *chance.sample(range(size), size // 7), word="new")))
+    assert sum((simhash(a) ^ simhash(b)).bit_count() > LineRule().max_bits for a, b in pairs) > 5
+    rows = list(enumerate(line for pair in pairs for line in pair))
+    expected = deduplicated(rows, LineRule())
+    same_rows(dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_dropped_lines"), expected)
+    assert sum(n_dropped for _, _, n_dropped in expected) > 40
+
+
 def test_odd_rows_keep_their_texts_and_columns(spark):
     docs = documents(spark, [*ODD_ROWS, (1, prose(910)), (999, f"{prose(905, 70_000)} more")])
     result = dedup_lines(docs, count_as="count")

@@ -2,6 +2,7 @@
 
 The distance takes time in the square of the length. But any one way of editing a line into the other
 bounds it from above, so three cheap ways are tried first. They settle nearly all true pairs.
+Lines with few words in common go straight to the distance, which gives up early on them.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ def within_edits(pairs: DataFrame, allowed: str) -> DataFrame:
     """The rows whose ``text_a`` and ``text_b`` have a Levenshtein distance of at most ``allowed``."""
     bounds = " OR ".join(f"{bound} <= allowed" for bound in (_word_by_word(), _skipping_words(), _piece_by_piece()))
     inputs = computed_once(words_a="split(text_a, ' ')", words_b="split(text_b, ' ')", allowed=allowed)
-    passing = pairs.select("*", inputs).where(f"{bounds} OR levenshtein(text_a, text_b, allowed) >= 0")
+    alike = "3 * size(array_intersect(words_a, words_b)) >= 2 * (size(array_distinct(words_a)) - 1)"
+    passing = pairs.select("*", inputs).where(f"{alike} AND ({bounds}) OR levenshtein(text_a, text_b, allowed) >= 0")
     return passing.select(pairs.columns)
 
 

@@ -2,7 +2,8 @@
 
 The fingerprint of each distinct line is cut into blocks. By the pigeonhole principle, two that
 differ in few bits agree in whole blocks (Manku, Jain and Das Sarma, 2007), so candidates come from
-an equi-join. They are verified by edit distance, and each connected group keeps one occurrence.
+an equi-join. A few edits can move a fingerprint by many bits, so lines also meet in the buckets of
+``line_keys``. Candidates are verified by edit distance, and each connected group keeps one occurrence.
 
 A crowded bucket is nearly always one group of near copies. Its lines are therefore compared with
 the most copied one first. Those that pass are connected already; only the rest need the other members.
@@ -18,7 +19,9 @@ from tillbook.functions.sql import listed, named
 from tillbook.llm.corpus import DOCUMENT_KEY, computed_once, join_findings, lookup, once_each, settle
 from tillbook.llm.edit_distance import within_edits
 from tillbook.llm.line_fingerprints import fingerprint_lines, normalised
+from tillbook.llm.line_keys import LONG_WORDS, SHORT_LINE_CHARS, deletion_buckets, word_buckets
 from tillbook.operators.components import connected_components
+from tillbook.operators.partitioning import spread
 from tillbook.operators.unions import union_all
 
 CROWDED_BUCKET = 256
@@ -30,9 +33,10 @@ _LINE = "struct(copies, line_id, n_chars, fingerprint)"
 class LineRule:
     """When two different normalised lines are linked.
 
-    Their fingerprints agree in ``agreeing_blocks`` of ``blocks``, which is certain for up to
-    ``blocks - agreeing_blocks`` differing bits, and differ in at most ``max_bits``. Their edit
-    distance is at most ``max_edit_percent`` of the longer one.
+    Their edit distance is at most ``max_edit_percent`` of the longer one. It is checked if they share
+    a bucket of ``line_keys``, whatever their fingerprints. It is also checked if these differ in at most
+    ``max_bits`` and agree in ``agreeing_blocks`` of ``blocks``, which is certain for up to
+    ``blocks - agreeing_blocks`` differing bits.
     """
 
     blocks: int = 5
@@ -65,9 +69,8 @@ def dedup_lines(
     """
     documents = once_each(documents)
     occurrences = settle(fingerprint_lines(documents))
-    lines = settle(
-        occurrences.groupBy("line_id", "n_chars", "fingerprint").agg(*named(first=f"min({_PLACE})", copies="count(*)"))
-    )
+    equal = occurrences.groupBy("line_id", "n_chars", "fingerprint", "n_letters", *LONG_WORDS)
+    lines = settle(equal.agg(*named(first=f"min({_PLACE})", copies="count(*)")))
     keepers = settle(_keepers(lines, connected_components(_links(documents, lines, rule))))
     surplus = occurrences.join(lookup(keepers), "line_id").where(f"NOT {_PLACE} <=> keeper")
     drops = settle(surplus.groupBy(*DOCUMENT_KEY).agg(*named(line_nos="collect_set(line_no)")))
@@ -102,8 +105,8 @@ def _keepers(lines: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _links(documents: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
     """Edges between line ids that connect whatever the rule's links connect."""
-    suspects = settle(_suspects(lines, rule))
-    texts = settle(_texts(documents, lines, suspects))
+    suspects = settle(_suspects(_block_members(lines, rule).union(_key_members(documents, lines, rule)), rule))
+    texts = settle(_texts(documents, lines.join(lookup(settle(suspects.select("a.line_id").distinct())), "line_id")))
 
     pivots = settle(suspects.groupBy("bucket").agg(*named(b="max(a)")))
     spokes = suspects.join(lookup(pivots), "bucket").where("a.line_id != b.line_id")
@@ -117,8 +120,8 @@ def _links(documents: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
     return to_pivots.union(_verified(pairs.where(_plausible(rule)), texts, rule))
 
 
-def _suspects(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """Each line ``a`` in those of its buckets where it may have a partner."""
+def _block_members(lines: DataFrame, rule: LineRule) -> DataFrame:
+    """Each line ``a`` in the buckets of fingerprint blocks that it shares, with their ``count`` of lines."""
     keys = [f"xxhash64({table}, fingerprint & {_long(mask)})" for table, mask in enumerate(rule.masks())]
     # Most shared buckets hold two or three strangers, whose fingerprints the aggregates give away without a join.
     middle = "if(count = 3, least(bit_count(mixed ^ lowest), bit_count(mixed ^ highest)), NULL)"
@@ -131,17 +134,37 @@ def _suspects(lines: DataFrame, rule: LineRule) -> DataFrame:
         .select("bucket", "count")
     )
     entries = lines.select("*", *named(bucket=f"explode(array({listed(keys)}))"))
-    members = settle(entries.join(lookup(shared), "bucket").select("bucket", "count", *named(a=_LINE)))
+    return _members(entries, shared)
+
+
+def _key_members(documents: DataFrame, lines: DataFrame, rule: LineRule) -> DataFrame:
+    """The same for the buckets of words and deletions. Fingerprints are blanked, so that they rule out no pair."""
+    short = lines.where(f"n_chars <= {SHORT_LINE_CHARS}")
+    deletions = deletion_buckets(settle(_texts(documents, short)), rule.allowed_edits("length(text)", "0"))
+    entries = union_all(
+        keyed.selectExpr("bucket", "copies", "line_id", "n_chars", "0L AS fingerprint")
+        for keyed in (word_buckets(spread(lines)), settle(deletions).join(short, "line_id"))
+    )
+    # Near copies share dozens of buckets. Of those that hold the same lines, one is enough.
+    shared = entries.groupBy("bucket").agg(*named(count="count(*)", held="bit_xor(line_id)")).where("count > 1")
+    return _members(entries, settle(shared.groupBy("held", "count").agg(*named(bucket="min(bucket)")).drop("held")))
 
+
+def _members(entries: DataFrame, shared: DataFrame) -> DataFrame:
+    return settle(entries.join(lookup(shared), "bucket").select("bucket", "count", *named(a=_LINE)))
+
+
+def _suspects(members: DataFrame, rule: LineRule) -> DataFrame:
+    """Each line ``a`` in those of its buckets where it may have a partner."""
     sparse = members.where(f"count < {CROWDED_BUCKET}")
     others = sparse.selectExpr("bucket AS other_bucket", "a AS b")
     partnered = sparse.join(others, F.expr(f"bucket = other_bucket AND {_plausible(rule)}"), "left_semi")
     return partnered.union(members.where(f"count >= {CROWDED_BUCKET}")).drop("count")
 
 
-def _texts(documents: DataFrame, lines: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The suspects' normalised texts, fetched from where each first occurs."""
-    wanted = lines.join(lookup(settle(suspects.select("a.line_id").distinct())), "line_id").select("line_id", "first.*")
+def _texts(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines' normalised texts, fetched from where each first occurs."""
+    wanted = lines.select("line_id", "first.*")
     wanted = settle(wanted.groupBy(*DOCUMENT_KEY).agg(*named(wanted="collect_list(struct(line_id, line_no))")))
     return (
         join_findings(documents.select("doc_id", "text"), wanted, "inner")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
 from tillbook.llm.corpus import DOCUMENT_KEY, computed_once, keyed_texts
+from tillbook.llm.line_keys import LONG_WORDS, longest
 
 _WORDS_PER_ROW = 15
 _NARROW_LANES = f"{0x1111111111111111}L"
@@ -26,7 +27,7 @@ def normalised(line: str) -> str:
 
 def fingerprint_lines(documents: DataFrame) -> DataFrame:
     """A row for each line with a word: the document's key, ``line_no`` from 0, and of the normalised line
-    its hash ``line_id``, ``n_chars`` and ``fingerprint``.
+    its hash ``line_id``, ``n_chars``, ``fingerprint``, and the ``n_letters`` and ``LONG_WORDS`` of its distinct words.
 
     A fingerprint bit is 1 if it is set in the ``xxhash64`` of more than half of the distinct words.
     Lines with more of these than a lane can count all get the fingerprint 0, and so meet each other.
@@ -42,23 +43,26 @@ def fingerprint_lines(documents: DataFrame) -> DataFrame:
         .select(*DOCUMENT_KEY, "line_no", *named(normal=normalised("line")))
         .select(*DOCUMENT_KEY, "line_no", features)
         .select("*", *named(n_words=f"if(size(words) > {_WIDE_LANE_LIMIT}, 0, size(words))"))
+        .select("*", computed_once(longest=longest("words"), n_letters="length(concat_ws('', words))"))
     )
     hashes = {f"hash{k}": f"if(start + {k} < n_words, xxhash64(words[start + {k}]), 0L)" for k in range(_WORDS_PER_ROW)}
     narrow = {f"narrow{bit}": _narrow_sum(hashes, bit) for bit in range(4)}
     wide = {
         f"wide{bit}": f"sum(shiftright(narrow{bit % 4}, {bit // 4 * 4}) & 15 * {_WIDE_LANES})" for bit in range(16)
     }
+    long_words = {name: f"min(get(longest, {rank}))" for rank, name in enumerate(LONG_WORDS)}
+    per_line = {name: f"min({name})" for name in ("line_id", "n_chars", "n_words", "n_letters")}
     # With this added, bit 14 of a lane is set exactly if its count is over half of the words.
     bias = f"({(1 << 14) - 1} - n_words DIV 2) * {_WIDE_LANES}"
     majority = " | ".join(f"shiftleft(shiftright(wide{bit} + {bias}, 14) & {_WIDE_LANES}, {bit})" for bit in range(16))
     return (
         words.select("*", *named(start=f"explode(sequence(0, greatest(n_words - 1, 0), {_WORDS_PER_ROW}))"))
-        .select(*line, "n_words", *named(**hashes))
-        .select(*line, "n_words", *named(**narrow))
+        .select(*line, "n_words", "n_letters", "longest", *named(**hashes))
+        .select(*line, "n_words", "n_letters", "longest", *named(**narrow))
         .groupBy(*DOCUMENT_KEY, "line_no")
-        .agg(*named(line_id="min(line_id)", n_chars="min(n_chars)", n_words="min(n_words)", **wide))
+        .agg(*named(**per_line, **long_words, **wide))
         .where("n_chars > 0")
-        .select(*line, *named(fingerprint=majority))
+        .select(*line, *named(fingerprint=majority), "n_letters", *LONG_WORDS)
     )
 
 
