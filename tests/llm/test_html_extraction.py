@@ -65,6 +65,14 @@ def test_a_wrapper_applies_to_pages_that_it_has_not_seen(spark):
     assert result.first().text.split("\n") == article(9)
 
 
+def test_a_rare_layout_keeps_its_template_on_a_large_host(spark):
+    rows = [(n, f"http://a.example/{n}", unlabelled(n) if n < 7 else labelled(n)) for n in range(1, 707)]
+    pages = frame(spark, rows, PAGES)
+    same_rows(extract_main_text(pages).select("page_id", "text"), [(n, "\n".join(article(n))) for n, _, _ in rows])
+    unseen = frame(spark, [(900, "http://a.example/new", unlabelled(900))], PAGES)
+    assert extract_main_text(unseen, induce_wrappers(pages)).first().text.split("\n") == article(900)
+
+
 def test_sample_pages_give_their_articles(spark, sample_folder):
     def text_of(markup: str) -> str:
         pieces = re.split("<[^>]*>", markup[markup.index("<article>") : markup.index("</article>")])

@@ -3,6 +3,7 @@
 Every page is aligned with its host's most common tree by simple tree matching. Aligned nodes whose
 text repeats from page to page are the template, and those whose text varies are content. Pages
 meet only the exemplar tree and aggregates, never each other, so a large host needs no special care.
+Pages that are mostly unlike the exemplar form layouts of their own, each with its own exemplar.
 
 Adverts, rotating menus and comments vary just as articles do. They are told apart by what the
 markup declares, by their share of links, and by lying outside the region with the most varying text.
@@ -13,16 +14,15 @@ import json
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
-from tillbook.llm.corpus import settle
+from tillbook.llm.corpus import lookup, settle
 from tillbook.llm.workers import MEGABYTE, Memo, map_texts
 from tillbook.llm.wrappers import Wrapper, describe_page, slots_of
-from tillbook.operators.partitioning import broadcast_if_small, spread
+from tillbook.operators.partitioning import spread
+from tillbook.operators.unions import union_all
 
 # The share of a slot's text that must repeat, or of its pages that must hold one text, to make it template.
 CONSTANT_SHARE = 0.9
 CONSTANT_TEXT_PAGES = 3
-# Rarer slots are judged page by page. This bounds a wrapper by the size of its host's average page.
-KNOWN_SLOT_SHARE = 0.01
 _HOST = r"nullif(lower(regexp_extract(url, r'^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:\s]*)', 1)), '')"
 _BLOCKS = "array<struct<node: int, region: int, text_hash: bigint, chars: bigint, link_chars: bigint>>"
 
@@ -36,33 +36,94 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Of regions that tie, the first wins. Repeated rows and null ids are each extracted, and other
     columns are ignored.
     """
-    wrappers = settle(induce_wrappers(pages)) if wrappers is None else wrappers
-    described = wrappers.selectExpr("host", "to_json(struct(exemplar, slots)) AS wrapper")
-    hosted = spread(pages.select("page_id", "url", "html", *named(host=_HOST)))
-    joined = hosted.join(broadcast_if_small(described, wrappers), "host", "left").drop("host")
+    described = _described(pages)
+    if wrappers is None:
+        shapes, wrappers = _induced(described)
+        wrappers = settle(wrappers)
+    else:
+        known = settle(wrappers.where("exemplar IS NOT NULL").select("host", "layout", "exemplar", "n_pages"))
+        shapes, _ = _aligned_shapes(described, known)
+
+    # A page gets only the slots of its own tree, so what it carries does not grow with its host.
+    filled = shapes.selectExpr("shape", "layout", "explode(slots) AS slot").join(lookup(wrappers), ["layout", "slot"])
+    facts = named(fillings="sort_array(collect_list(filling))", regions="sort_array(collect_list(region))")
+    wrapper = named(wrapper="to_json(struct(slots, fillings, regions))")
+    own = settle(filled.groupBy("shape").agg(*facts).join(shapes, "shape").select("shape", *wrapper))
+    hosted = spread(pages.select("page_id", "url", "html", *named(page_hash=f"xxhash64({_HOST}, html)")))
+    shaped = hosted.join(lookup(settle(described.select("page_hash", "shape").distinct())), "page_hash", "left")
+    joined = shaped.join(lookup(own), "shape", "left").drop("page_hash", "shape")
     extracted = map_texts(joined, ["html", "wrapper"], _Extractor(), "text string")
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """A row per ``host`` with two or more different pages: its ``exemplar`` tree and what fills its ``slots``.
+    """For each ``layout`` of a ``host`` with two or more different pages, a row with its ``exemplar`` tree, and for
+    every ``slot`` that two of them have, a row with its ``filling`` or with what it holds as a ``region``.
 
     All pages count, but copies of one only once, or a much copied article would pass for template.
     """
+    return _induced(_described(pages))[1]
+
+
+def _described(pages: DataFrame) -> DataFrame:
+    """The pages that have a host. Those of one host and skeleton have the same ``shape``."""
     hosted = spread(pages.select("html", *named(host=_HOST)).where("host IS NOT NULL"))
+    hosted = hosted.select("*", *named(page_hash="xxhash64(host, html)"))
     described = map_texts(hosted, ["html"], describe_page, f"skeleton string, content_hash bigint, blocks {_BLOCKS}")
-    distinct = described.groupBy("host", "content_hash").agg(*named(page="min(struct(skeleton, blocks))"))
-    outlines = settle(distinct.select("host", "page.*"))
+    return settle(described.select("*", *named(shape="xxhash64(host, skeleton)")))
+
+
+def _induced(described: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The aligned shapes and the wrappers."""
+    shapes, exemplars = _aligned_shapes(described)
+    distinct = described.groupBy("host", "content_hash").agg(*named(page="min(struct(shape, blocks))"))
+    slots = settle(_slot_statistics(distinct.select("host", "page.*").join(lookup(shapes), "shape")))
+
+    key = ("host", "layout", "slot")
+    filling = "struct(slot, varying_chars, repeated_chars, link_share, is_constant, constant_texts)"
+    region = """struct(slot, max(n_pages) AS n_pages,
+        sum(varying_chars) AS varying_chars, sum(repeated_chars) AS repeated_chars)"""
+    by_region = slots.where("region IS NOT NULL").drop("slot").withColumnRenamed("region", "slot").groupBy(*key)
+    wrappers = exemplars
+    for rows in (slots.select(*key, *named(filling=filling)), by_region.agg(*named(region=region))):
+        wrappers = wrappers.unionByName(rows, allowMissingColumns=True)
+    return shapes, wrappers
+
 
-    shapes = outlines.groupBy("host", "skeleton").count().groupBy("host")
-    hosts = shapes.agg(*named(exemplar="max(struct(count, skeleton)).skeleton", host_pages="sum(count)"))
-    hosts = settle(hosts.where("host_pages > 1"))
-    paired = outlines.join(broadcast_if_small(hosts, hosts), "host")
-    aligned = map_texts(paired, ["skeleton", "exemplar"], _Aligner(), "slots array<bigint>")
+def _aligned_shapes(described: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Each shape's ``layout`` and ``slots``, and the layouts' exemplars: those ``known``, or else the shapes' own.
 
-    slot = "struct(slot, region, n_pages, varying_chars, repeated_chars, link_share, is_constant, constant_texts)"
-    slots = _slot_statistics(aligned).groupBy("host").agg(*named(slots=f"sort_array(collect_list({slot}))"))
-    return hosts.join(slots, "host")
+    A host starts as one layout. Shapes that are unlike its exemplar move on, grouped by the commonest slot that
+    they have and it lacks, if they are enough to show a constant text. An exemplar stays, so this comes to an end.
+    """
+    originals = described.groupBy("host", "content_hash").agg(*named(shape="min(shape)")).groupBy("shape").count()
+    shapes = described.select("host", "shape", "skeleton").distinct().join(originals, "shape", "left")
+    shapes = settle(shapes.fillna({"count": 0}))
+    pending, placed, found = shapes.select("*", *named(layout="xxhash64(host)")), [], []
+    commonest = named(exemplar="max(struct(count, skeleton)).skeleton", n_pages="sum(count)")
+    while True:
+        if known is None:
+            found.append(settle(pending.groupBy("host", "layout").agg(*commonest).where("n_pages > 1")))
+        paired = spread(pending).drop("host").join(lookup(found[-1] if known is None else known), "layout")
+        returns = "slots array<bigint>, lacking array<bigint>"
+        aligned = settle(map_texts(paired, ["skeleton", "exemplar"], _align, returns))
+        moves = settle(_moves(aligned, known))
+        placed.append(aligned.join(lookup(moves), "shape", "left_anti").select("shape", "layout", "slots"))
+        if moves.isEmpty():
+            return union_all(placed), union_all(found or [known])
+        pending = shapes.join(lookup(moves), "shape")
+
+
+def _moves(aligned: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The next ``layout`` of each ``shape`` that leaves its present one."""
+
+    def sizes(shapes: DataFrame) -> DataFrame:
+        return shapes.groupBy("layout").agg(*named(n_pages="sum(count)")) if known is None else known
+
+    options = aligned.selectExpr("shape", "count", "explode(transform(lacking, it -> xxhash64(layout, it))) AS layout")
+    largest = named(layout="max(struct(n_pages, layout)).layout")
+    chosen = options.join(sizes(options), "layout").groupBy("shape", "count").agg(*largest)
+    return chosen.join(sizes(chosen).where(f"n_pages >= {CONSTANT_TEXT_PAGES}"), "layout").select("shape", "layout")
 
 
 def _slot_statistics(aligned: DataFrame) -> DataFrame:
@@ -73,15 +134,14 @@ def _slot_statistics(aligned: DataFrame) -> DataFrame:
         'chars', block.chars, 'link_chars', block.link_chars, 'opens_slot', {opens_slot},
         'opens_text', {opens_slot} OR block.text_hash != get(blocks, i - 1).text_hash))"""
     totals = named(region="min(region)", chars="sum(chars)", link_chars="sum(link_chars)")
-    is_frequent = f"text_pages >= greatest({CONSTANT_TEXT_PAGES}, {CONSTANT_SHARE * KNOWN_SLOT_SHARE} * host_pages)"
-    frequent = f"sort_array(collect_list(struct(text_hash, text_pages)) FILTER (WHERE {is_frequent}))"
-    constant = f"filter(frequent, text -> text.text_pages >= {CONSTANT_SHARE} * n_pages).text_hash"
-    return (
-        aligned.select("host", "host_pages", "slots", *named(blocks="sort_array(blocks)"))
-        .selectExpr("host", "host_pages", f"inline({marked})")
-        .groupBy("host", "host_pages", "slot", "text_hash")
+    texts = settle(
+        aligned.select("host", "layout", "slots", *named(blocks="sort_array(blocks)"))
+        .selectExpr("host", "layout", f"inline({marked})")
+        .groupBy("host", "layout", "slot", "text_hash")
         .agg(*totals, *named(text_pages="count_if(opens_text)", slot_pages="count_if(opens_slot)"))
-        .groupBy("host", "host_pages", "slot")
+    )
+    slots = settle(
+        texts.groupBy("host", "layout", "slot")
         .agg(
             *named(
                 region="min(region)",
@@ -90,23 +150,26 @@ def _slot_statistics(aligned: DataFrame) -> DataFrame:
                 repeated_chars="sum(if(text_pages > 1, chars - link_chars, 0))",
                 link_share="sum(link_chars) / sum(chars)",
                 is_constant=f"sum(if(text_pages > 1, chars, 0)) >= {CONSTANT_SHARE} * sum(chars)",
-                frequent=frequent,
             )
         )
-        .where(f"n_pages >= greatest(2, {KNOWN_SLOT_SHARE} * host_pages)")
-        .select("*", *named(constant_texts=constant))
+        .where("n_pages > 1")
     )
+    constant = (
+        texts.where(f"text_pages >= {CONSTANT_TEXT_PAGES}")
+        .join(lookup(slots), ["host", "layout", "slot"])
+        .where(f"text_pages >= {CONSTANT_SHARE} * n_pages")
+        .groupBy("layout", "slot")
+        .agg(*named(constant_texts="sort_array(collect_list(text_hash))"))
+    )
+    return slots.join(constant, ["layout", "slot"], "left")
 
 
-class _Aligner:
-    def __init__(self):
-        self._slots = Memo(self._align, MEGABYTE)
-
-    def __call__(self, skeleton: bytes, exemplar: bytes) -> tuple[list[int]]:
-        return (self._slots[b"[%b,%b]" % (skeleton, exemplar)],)
-
-    def _align(self, trees: bytes) -> list[int]:
-        return slots_of(*json.loads(trees))
+def _align(skeleton: bytes, exemplar: bytes) -> tuple[list[int], list[int]]:
+    """A skeleton's slots, and those that the exemplar lacks if they are half of them or more."""
+    nodes = json.loads(exemplar)
+    slots = slots_of(json.loads(skeleton), nodes)
+    lacking = [slot for slot in slots if slot >= len(nodes)]
+    return slots, lacking if 2 * len(lacking) >= len(slots) else []
 
 
 class _Extractor:

@@ -1,6 +1,6 @@
 """What one page tells about its host's wrapper, and how a wrapper picks a page's main text.
 
-A slot is a node of the host's exemplar tree, or a path below one for what only some pages have.
+A slot is a node of a layout's exemplar tree, or a path below one for what only some pages have.
 A region is the container whose paragraphs are weighed together.
 """
 
@@ -72,23 +72,22 @@ def slots_of(skeleton: Skeleton, exemplar: Skeleton) -> list[int]:
 
 
 class Wrapper:
-    """A row of ``induce_wrappers`` as JSON. The empty wrapper knows no slot, and judges by the page alone."""
+    """One skeleton's slots and what is known of them, as JSON. The empty wrapper judges by the page alone."""
 
     def __init__(self, described: bytes):
         fields = json.loads(described or "{}")
-        self._exemplar = json.loads(fields.get("exemplar", "[]"))
-        self._slots = {slot["slot"]: slot for slot in fields.get("slots", [])}
-        self._varying, self._repeated, self._pages = Counter(), Counter(), Counter()
-        for slot in self._slots.values():
-            self._varying[slot.get("region")] += slot["varying_chars"]
-            self._repeated[slot.get("region")] += slot["repeated_chars"]
-            self._pages[slot.get("region")] = max(self._pages[slot.get("region")], slot["n_pages"])
+        self._node_slots = fields.get("slots")
+        self._slots = {slot["slot"]: slot for slot in fields.get("fillings", [])}
+        self._varying, self._repeated, self._pages = (
+            Counter({region["slot"]: region[name] for region in fields.get("regions", [])})
+            for name in ("varying_chars", "repeated_chars", "n_pages")
+        )
 
     def main_text(self, markup: bytes) -> str:
         """The varying blocks from the headline to the end of the region with the most varying text."""
         outline = Outline(markup)
         blocks = outline.page.blocks
-        slots = slots_of(outline.page.skeleton, self._exemplar)
+        slots = self._node_slots or slots_of(outline.page.skeleton, [])
         body = self._body(outline, slots)
         if body is None:
             return ""
@@ -108,7 +107,7 @@ class Wrapper:
         )
 
     def _body(self, outline: Outline, slots: list[int]) -> Element | None:
-        """A known region weighs what it does on the host's average page, even where it is empty."""
+        """A known region weighs what it does on the layout's average page, even where it is empty."""
         own = Counter()
         for element, text, link_chars in outline.page.blocks:
             if element not in outline.furniture:
@@ -162,7 +161,7 @@ def _is_template(block: Block, slot: dict | None) -> bool:
     if not slot:
         return False
     rotates = block.element.tag in CONTAINERS and slot["repeated_chars"] > slot["varying_chars"]
-    return slot["is_constant"] or rotates or _hash(block.text) in slot["constant_texts"]
+    return slot["is_constant"] or rotates or _hash(block.text) in slot.get("constant_texts", ())
 
 
 def _hash(text: str) -> int:
