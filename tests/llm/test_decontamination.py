@@ -42,11 +42,18 @@ def test_overlaps_equal_brute_force_wherever_the_substitutions_fall(spark, bitma
     assert {row[0] for row in expected} == {*range(1 + 13 + 78), 500, 502, 503, None}
 
 
-def test_a_shared_passage_goes_to_the_lowest_item_also_without_spaces(spark):
+def test_a_shared_passage_goes_to_every_item_also_without_spaces(spark):
     passage = "天地玄黄宇宙洪荒日月盈昃辰宿列张"
     items = benchmark(spark, [(9, passage), (8, passage)])
     result = find_overlaps(documents(spark, [(1, f"寒来{passage}暑往")]), items)
-    same_rows(result.drop("text_hash"), [(1, 8, 2, 17)])
+    same_rows(result.drop("text_hash"), [(1, 8, 2, 17), (1, 9, 2, 17)])
+
+
+def test_a_quote_from_inside_a_shared_passage_names_every_item(spark):
+    shared = prose(20, 80)
+    items = benchmark(spark, [(n, f"{prose(n, n)} {shared} {prose(30 + n)}") for n in (1, 2, 3)])
+    result = find_overlaps(documents(spark, [(1, " ".join(shared.split()[30:45]))]), items)
+    same_rows(result.drop("text_hash"), [(1, n, 0, 14) for n in (1, 2, 3)])
 
 
 def test_only_contaminated_rows_go_even_under_one_id(spark):

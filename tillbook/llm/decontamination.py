@@ -17,9 +17,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
-from tillbook.llm.corpus import DOCUMENT_KEY, keyed_texts, settle, without
+from tillbook.llm.corpus import DOCUMENT_KEY, computed_once, keyed_texts, lookup, settle, without
 from tillbook.llm.workers import map_texts
-from tillbook.operators.partitioning import broadcast_if_small
 
 BITMAP_BITS = 1 << 27
 _LETTERS = r"[\p{L}\p{M}\p{N}]+"
@@ -65,38 +64,48 @@ def find_overlaps(
     Gives the document's key, ``item_id``, and ``first_word`` and ``last_word``, which count the
     document's words from 0. Words are runs of letters and digits, compared without case. An item
     too short for the rule must occur whole; one shorter than every mask matches nothing, nor do
-    null and empty texts. A passage that items share word for word goes to the lowest ``item_id``.
+    null and empty texts. A passage that several items share is reported for each of them.
     Repeated rows are reported once, a null id like any other, and other columns are ignored.
 
     Raise ``bitmap_bits`` to stay some hundred times above the benchmark's number of words.
     """
-    item_seeds = _seeds(benchmark.select("item_id", "text"), _SeedFinder(rule))
+    hits, holders = _passage_hits(documents, benchmark, rule, bitmap_bits)
+    spans = named(first_word="min(first_word)", last_word="max(last_word)")
+    return hits.join(lookup(settle(holders)), "passage").groupBy(*DOCUMENT_KEY, "item_id").agg(*spans)
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
+    """The rows, with all their columns, in which ``find_overlaps`` finds nothing."""
+    return without(documents, _passage_hits(documents, benchmark, rule, BITMAP_BITS)[0])
+
+
+def _passage_hits(
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule, bitmap_bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """Where documents overlap the ``passage`` around a seed, and the items that hold each passage.
+
+    A passage is compared once, however many items hold it.
+    """
     needed = f"least(n_words, {rule.window - rule.substitutions})"
-    item_seeds = settle(
-        item_seeds.groupBy("seed", *named(item_words="words", needed=needed)).agg(*named(item_id="min(item_id)"))
+    passages = settle(
+        _seeds(benchmark.select("item_id", "text"), _SeedFinder(rule))
+        .select("item_id", "seed", *named(item_words="words", needed=needed))
+        .select("*", *named(passage="xxhash64(item_words, needed)"))
     )
+    item_seeds = settle(passages.select("seed", "passage", "item_words", "needed").distinct())
     seeds = _seeds(keyed_texts(documents), _SeedFinder(rule, _bitmap(item_seeds, bitmap_bits)))
 
     agreeing = f"filter(sequence(0, size(words) - 1), i -> words[i] = item_words[i] AND words[i] != {_NO_WORD})"
     runs = "transform(agreeing, (first, i) -> named_struct('first', first, 'last', get(agreeing, i + needed - 1)))"
-    return (
-        seeds.join(broadcast_if_small(item_seeds, item_seeds), "seed")
+    span = named(first_word="words_start + array_min(windows.first)", last_word="words_start + array_max(windows.last)")
+    hits = (
+        seeds.join(lookup(item_seeds), "seed")
         .select("*", *named(agreeing=agreeing))
-        .select("*", *named(windows=f"filter({runs}, run -> run.last - run.first < {rule.window})"))
-        .groupBy(*DOCUMENT_KEY, "item_id")
-        .agg(
-            *named(
-                first_word="min(words_start + array_min(windows.first))",
-                last_word="max(words_start + array_max(windows.last))",
-            )
-        )
-        .where("first_word IS NOT NULL")
+        .select("*", computed_once(windows=f"filter({runs}, run -> run.last - run.first < {rule.window})"))
+        .where("size(windows) > 0")
+        .select(*DOCUMENT_KEY, "passage", *span)
     )
-
-
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The rows, with all their columns, in which ``find_overlaps`` finds nothing."""
-    return without(documents, find_overlaps(documents, benchmark, rule))
+    return hits, passages.select("passage", "item_id").distinct()
 
 
 def _seeds(texts: DataFrame, finder: "_SeedFinder") -> DataFrame:
