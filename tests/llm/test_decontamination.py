@@ -16,10 +16,10 @@ def benchmark(spark, items=ITEMS):
 def overlap(text: str | None, item: str | None) -> tuple[int, int] | None:
     """The first and last word of any window in which enough words agree, by trying every alignment."""
     words, wanted = (regex.findall(r"\w+", (each or "").lower()) for each in (text, item))
-    hits = []
-    for shift in range(-len(wanted), len(words)) if len(wanted) >= 7 and len(set(words) & set(wanted)) > 6 else ():
+    needed, hits = min(len(wanted) - (len(wanted) >= 7), 11), []
+    for shift in range(-len(wanted), len(words)) if wanted and len(set(words) & set(wanted)) >= min(needed, 7) else ():
         agreeing = [at for at, word in enumerate(wanted, shift) if 0 <= at < len(words) and words[at] == word]
-        runs = zip(agreeing, agreeing[min(len(wanted), 11) - 1 :])
+        runs = zip(agreeing, agreeing[needed - 1 :])
         hits += [at for first, last in runs if last - first < 13 for at in (first, last)]
     return (min(hits), max(hits)) if hits else None
 
@@ -56,6 +56,15 @@ def test_a_quote_from_inside_a_shared_passage_names_every_item(spark):
     same_rows(result.drop("text_hash"), [(1, n, 0, 14) for n in (1, 2, 3)])
 
 
+def test_short_items_are_found_with_their_share_of_substitutions(spark):
+    items = [(size, " ".join(f"w{size}x{place}" for place in range(size))) for size in range(1, 13)]
+    cases = [(size, text, places) for size, text in items for n in range(3) for places in combinations(range(size), n)]
+    rows = [(n, f"some lead {with_word(text, *places)} end") for n, (_, text, places) in enumerate(cases)]
+    expected = [(n, size) for n, (size, _, places) in enumerate(cases) if len(places) <= (size >= 7)]
+    result = find_overlaps(documents(spark, rows), benchmark(spark, items))
+    same_rows(result.drop("text_hash"), [(n, size, *overlap(rows[n][1], items[size - 1][1])) for n, size in expected])
+
+
 def test_only_contaminated_rows_go_even_under_one_id(spark):
     docs = documents(spark, [(1, ITEMS[1][1]), (1, "clean"), (None, ITEMS[0][1]), (None, None)])
     kept = drop_contaminated(docs, benchmark(spark))

@@ -21,6 +21,8 @@ from tillbook.llm.corpus import DOCUMENT_KEY, computed_once, keyed_texts, lookup
 from tillbook.llm.workers import map_texts
 
 BITMAP_BITS = 1 << 27
+# Fits around one substitution anywhere in seven words.
+SHORT_MASK = "##-##"
 _LETTERS = r"[\p{L}\p{M}\p{N}]+"
 # Scripts that are written without spaces count each character as a word.
 _UNSPACED_LETTERS = r"[\p{Han}\p{Hiragana}\p{Katakana}]+"
@@ -34,6 +36,7 @@ class OverlapRule:
     """Two texts overlap where ``window`` aligned words agree but for at most ``substitutions``.
 
     The masks must be lossless: wherever the substitutions fall, one of them fits around these.
+    An item shorter than the window is allowed its share of the substitutions, rounded down.
     """
 
     window: int = 13
@@ -41,19 +44,30 @@ class OverlapRule:
     masks: tuple[str, ...] = ("####-##", "###-#--##")
 
     def __post_init__(self):
-        placements = [
-            {shift + offset for offset, mark in enumerate(mask) if mark == "#"}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"No mask avoids substitutions at the words {replaced}")
+        if (replaced := _unavoided(self.masks, self.window, self.substitutions)) is not None:
+            raise ValueError(f"No mask avoids substitutions at the words {replaced}")
+
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """Lossless masks for an item of 1 to ``window`` words."""
+        allowed = n_words * self.substitutions // self.window
+        choices = (self.masks, ("#" * n_words,), (SHORT_MASK,), ("#" * (n_words // (allowed + 1)),))
+        return next(masks for masks in choices if _unavoided(masks, n_words, allowed) is None)
 
     @property
     def lead(self) -> int:
         """How far before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+        return max(size - len(mask) for size in range(1, self.window + 1) for mask in self.masks_for(size))
+
+
+def _unavoided(masks: tuple[str, ...], window: int, substitutions: int) -> tuple[int, ...] | None:
+    """Places of substitutions that no mask fits around, if there are any."""
+    placements = [
+        {shift + offset for offset, mark in enumerate(mask) if mark == "#"}
+        for mask in masks
+        for shift in range(window - len(mask) + 1)
+    ]
+    choices = combinations(range(window), substitutions)
+    return next((places for places in choices if not any(each.isdisjoint(places) for each in placements)), None)
 
 
 def find_overlaps(
@@ -62,9 +76,10 @@ def find_overlaps(
     """One row per document and benchmark item (``item_id``, ``text``) that overlap.
 
     Gives the document's key, ``item_id``, and ``first_word`` and ``last_word``, which count the
-    document's words from 0. Words are runs of letters and digits, compared without case. An item
-    too short for the rule must occur whole; one shorter than every mask matches nothing, nor do
-    null and empty texts. A passage that several items share is reported for each of them.
+    document's words from 0. Words are runs of letters and digits, compared without case. By default an
+    item of 7 to 12 words may have one replaced. A shorter one must occur whole, and has no least length:
+    an item of one common word overlaps every document with that word. Null and empty texts match nothing.
+    A passage that several items share is reported for each of them.
     Repeated rows are reported once, a null id like any other, and other columns are ignored.
 
     Raise ``bitmap_bits`` to stay some hundred times above the benchmark's number of words.
@@ -86,14 +101,16 @@ def _passage_hits(
 
     A passage is compared once, however many items hold it.
     """
-    needed = f"least(n_words, {rule.window - rule.substitutions})"
+    needed = f"int(item_window - item_window * {rule.substitutions} DIV {rule.window})"
     passages = settle(
         _seeds(benchmark.select("item_id", "text"), _SeedFinder(rule))
-        .select("item_id", "seed", *named(item_words="words", needed=needed))
+        .select("*", *named(item_window=f"least(n_words, {rule.window})"))
+        .select("item_id", "item_window", "seed", *named(item_words="words", needed=needed))
         .select("*", *named(passage="xxhash64(item_words, needed)"))
     )
     item_seeds = settle(passages.select("seed", "passage", "item_words", "needed").distinct())
-    seeds = _seeds(keyed_texts(documents), _SeedFinder(rule, _bitmap(item_seeds, bitmap_bits)))
+    in_use = {mask for (size,) in passages.select("item_window").distinct().collect() for mask in rule.masks_for(size)}
+    seeds = _seeds(keyed_texts(documents), _SeedFinder(rule, _bitmap(item_seeds, bitmap_bits), in_use))
 
     agreeing = f"filter(sequence(0, size(words) - 1), i -> words[i] = item_words[i] AND words[i] != {_NO_WORD})"
     runs = "transform(agreeing, (first, i) -> named_struct('first', first, 'last', get(agreeing, i + needed - 1)))"
@@ -123,14 +140,21 @@ def _bitmap(seeds: DataFrame, bits: int) -> np.ndarray:
 
 
 class _SeedFinder:
-    """Gives a text's number of words and its seeds, each with the hashes of the words around it."""
+    """Gives a text's number of words and its seeds, each with the hashes of the words around it.
+
+    An item gets the masks for its length. A document gets the seeds in the ``bitmap`` of all masks ``in_use``.
+    """
 
-    def __init__(self, rule: OverlapRule, bitmap: np.ndarray | None = None):
+    def __init__(self, rule: OverlapRule, bitmap: np.ndarray | None = None, in_use: set[str] | None = None):
         self._lead, self._window, self._bitmap = rule.lead, rule.window, bitmap
-        self._spans = np.array([len(mask) for mask in rule.masks])
-        cares = np.array([[mark == "#" for mark in mask.ljust(self._spans.max())] for mask in rule.masks]).T
+        by_length = [(), *map(rule.masks_for, range(1, rule.window + 1))]
+        masks = sorted(set().union(*by_length))
+        used = np.array([in_use is None or mask in in_use for mask in masks])
+        self._suits = np.array([[mask in own for mask in masks] for own in by_length])[:, used]
+        self._spans = np.array([len(mask) for mask in masks])[used]
+        cares = np.array([[mark == "#" for mark in mask.ljust(max(map(len, masks)))] for mask in masks]).T
         random = np.random.default_rng(0)
-        self._weights = cares * (random.integers(1 << 63, size=cares.shape) | 1)
+        self._weights = (cares * (random.integers(1 << 63, size=cares.shape) | 1))[:, used]
         self._letter_weights = random.integers(1 << 63, size=256)
         self._classes = _character_classes()
 
@@ -141,7 +165,9 @@ class _SeedFinder:
         words[self._lead : -self._window] = hashes
         seeds = sliding_window_view(words[self._lead :], len(self._weights))[:n_words] @ self._weights >> 8
         wanted = np.arange(n_words)[:, None] + self._spans <= n_words
-        if self._bitmap is not None:
+        if self._bitmap is None:
+            wanted &= self._suits[min(n_words, self._window)]
+        else:
             wanted &= self._bitmap[(seeds >> 6) % len(self._bitmap)] >> (seeds & 63) & 1 == 1
         around = self._lead + self._window
         return n_words, [
