@@ -7,6 +7,7 @@ import regex
 import xxhash
 
 from tests.llm.support import ODD_ROWS, documents, groups, majority_bits, prose, same_rows, with_word
+from tillbook.llm import line_dedup
 from tillbook.llm.edit_distance import within_edits
 from tillbook.llm.line_dedup import LineRule, dedup_lines
 from tillbook.llm.line_fingerprints import fingerprint_lines
@@ -92,6 +93,21 @@ def test_near_copies_go_however_far_apart_their_fingerprints_are(spark):
     assert sum(n_dropped for _, _, n_dropped in expected) > 40
 
 
+def test_near_copies_do_not_all_meet_when_a_stranger_heads_their_buckets(spark, monkeypatch):
+    base, compared = prose(1, 40), []
+
+    def counting(pairs, allowed):
+        compared.append(pairs.count())
+        return within_edits(pairs, allowed)
+
+    monkeypatch.setattr(line_dedup, "within_edits", counting)
+    stranger = " ".join(reversed(f"at an end {base}".split()))
+    rows = list(enumerate([stranger] * 3 + [f"{base} v{n}" for n in range(200)]))
+    expected = [(n, text if n in (0, 3) else "") for n, text in rows]
+    same_rows(dedup_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+    assert sum(compared) < 20 * len(rows)
+
+
 def test_odd_rows_keep_their_texts_and_columns(spark):
     docs = documents(spark, [*ODD_ROWS, (1, prose(910)), (999, f"{prose(905, 70_000)} more")])
     result = dedup_lines(docs, count_as="count")
