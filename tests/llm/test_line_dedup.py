@@ -8,6 +8,7 @@ import xxhash
 
 from tests.llm.support import ODD_ROWS, documents, groups, majority_bits, prose, same_rows, with_word
 from tillbook.llm import line_dedup
+from tillbook.llm.corpus import settle
 from tillbook.llm.edit_distance import within_edits
 from tillbook.llm.line_dedup import LineRule, dedup_lines
 from tillbook.llm.line_fingerprints import fingerprint_lines
@@ -108,6 +109,14 @@ def test_near_copies_do_not_all_meet_when_a_stranger_heads_their_buckets(spark,
     assert sum(compared) < 20 * len(rows)
 
 
+def test_a_pair_is_verified_once_and_few_pairs_still_reach_several_tasks(spark):
+    texts = settle(spark.range(12).selectExpr("id AS line_id", "concat('nearly the same line ', id) AS text"))
+    pairs = texts.selectExpr("struct(line_id) AS a").crossJoin(texts.selectExpr("struct(line_id) AS b"))
+    links = line_dedup._verified(pairs.where("a != b"), texts, LineRule())
+    tasks = [task for (task,) in links.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == 12 * 11 // 2 and len(set(tasks)) > 1
+
+
 def test_odd_rows_keep_their_texts_and_columns(spark):
     docs = documents(spark, [*ODD_ROWS, (1, prose(910)), (999, f"{prose(905, 70_000)} more")])
     result = dedup_lines(docs, count_as="count")
