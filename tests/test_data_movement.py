@@ -1,10 +1,12 @@
 """What the load moves, reads and writes once its tables are too large to broadcast."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tillbook.operators import merge, partitioning
 from tillbook.schemas import HEADERS
-from tillbook.storage.scratch import stage
+from tillbook.storage.scratch import stage, write_by_tenant, write_table
+from tillbook.storage.spans import append_by_span
 
 
 @pytest.fixture(autouse=True)
@@ -35,3 +37,14 @@ def test_untouched_sales_stay_put_and_a_full_filter_loses_none(spark, monkeypatc
     expected = [None, *(str(n) for n in range(2, 5_000) if n % 10)]
     assert sorted((row.id for row in untouched.collect()), key=str) == sorted(expected, key=str)
     assert rows_shuffled(untouched, "valor") == n_shuffled
+
+
+def test_payloads_are_stored_in_less_than_their_base64(spark, tmp_path):
+    archive = spark.range(4_000).selectExpr("'a' AS tenant", "base64(unhex(sha2(string(id), 384))) AS nfxml")
+    write_table(archive, f"{tmp_path}/staged")
+    write_by_tenant(archive, f"{tmp_path}/copied")
+    append_by_span(archive, "0L", f"{tmp_path}/stored")
+    for name in ("staged", "copied", "stored"):
+        groups = [pq.read_metadata(file).to_dict()["row_groups"] for file in (tmp_path / name).rglob("*.parquet")]
+        chunks = [chunk for of_file in groups for group in of_file for chunk in group["columns"]]
+        assert 0 < sum(chunk["total_compressed_size"] for chunk in chunks) < 4_000 * 56
