@@ -3,7 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support.dataset import Dataset
+from tests.support.documents import one_company, receipt, response
 from tillbook.operators import merge, partitioning
+from tillbook.plans.inputs import Inputs
 from tillbook.schemas import HEADERS
 from tillbook.storage.scratch import stage, write_by_tenant, write_table
 from tillbook.storage.spans import append_by_span
@@ -17,6 +20,13 @@ def nothing_is_small(monkeypatch, setting):
     setting("spark.sql.adaptive.enabled", "false")
 
 
+@pytest.fixture
+def inputs(spark, tmp_path):
+    """Twenty receipts in one poll, and the first of them again in the next."""
+    polls = [response(1, *map(receipt, range(1, 21))), response(2, receipt(1))]
+    return Inputs(spark, Dataset.write(tmp_path, **one_company(), responses_xml=polls).folder)
+
+
 def rows_shuffled(frame, column):
     """How many rows with a column went through the exchanges of a frame that has been collected."""
     total, waiting = 0, [frame._jdf.queryExecution().executedPlan()]
@@ -48,3 +58,10 @@ def test_payloads_are_stored_in_less_than_their_base64(spark, tmp_path):
         groups = [pq.read_metadata(file).to_dict()["row_groups"] for file in (tmp_path / name).rglob("*.parquet")]
         chunks = [chunk for of_file in groups for group in of_file for chunk in group["columns"]]
         assert 0 < sum(chunk["total_compressed_size"] for chunk in chunks) < 4_000 * 56
+
+
+def test_only_superseded_payloads_are_shuffled_to_find_the_latest(inputs):
+    archive = merge.merge_archive(inputs.archive(), stage(inputs.documents("nfce")))
+    sales = [row.idvenda for row in archive.collect()]
+    assert len(sales) == len(set(sales)) == 20
+    assert rows_shuffled(archive, "nfxml") == 1
