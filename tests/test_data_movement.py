@@ -5,11 +5,13 @@ import pytest
 
 from tests.support.dataset import Dataset
 from tests.support.documents import one_company, receipt, response
-from tillbook.operators import merge, partitioning
+from tillbook.operators import merge, partitioning, validation
 from tillbook.plans.inputs import Inputs
 from tillbook.schemas import HEADERS
+from tillbook.storage.progress import DELIVERY_LOG, pending_messages
 from tillbook.storage.scratch import stage, write_by_tenant, write_table
 from tillbook.storage.spans import append_by_span
+from tillbook.storage.table_set import TableSet
 
 
 @pytest.fixture(autouse=True)
@@ -27,6 +29,17 @@ def inputs(spark, tmp_path):
     return Inputs(spark, Dataset.write(tmp_path, **one_company(), responses_xml=polls).folder)
 
 
+@pytest.fixture
+def pending(spark, inputs, tmp_path, monkeypatch):
+    """Gives the pending messages of some polls, with a small directory and the first poll in a long log."""
+    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 1_000_000)
+    monkeypatch.setattr("tillbook.storage.progress.is_small", lambda log: False)
+    log, messages = TableSet(spark, tmp_path / "log", [DELIVERY_LOG]), inputs.responses().where("poll_seq = 1")
+    logged = validation.owned_messages(messages, inputs.directory())
+    log.commit({DELIVERY_LOG: DELIVERY_LOG.project(logged, reason="NULL")})
+    return lambda polls: pending_messages(log, inputs.responses().where(polls), inputs.directory())
+
+
 def rows_shuffled(frame, column):
     """How many rows with a column went through the exchanges of a frame that has been collected."""
     total, waiting = 0, [frame._jdf.queryExecution().executedPlan()]
@@ -65,3 +78,9 @@ def test_only_superseded_payloads_are_shuffled_to_find_the_latest(inputs):
     sales = [row.idvenda for row in archive.collect()]
     assert len(sales) == len(set(sales)) == 20
     assert rows_shuffled(archive, "nfxml") == 1
+
+
+def test_a_repeated_batch_moves_no_payload_and_a_partly_new_one_keeps_the_rest(pending):
+    repeated = pending("poll_seq = 1")
+    assert repeated.collect() == [] and rows_shuffled(repeated, "nfce") == 0
+    assert [row.poll_seq for row in pending("poll_seq <= 2").collect()] == [2]
