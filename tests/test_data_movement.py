@@ -84,3 +84,12 @@ def test_a_repeated_batch_moves_no_payload_and_a_partly_new_one_keeps_the_rest(p
     repeated = pending("poll_seq = 1")
     assert repeated.collect() == [] and rows_shuffled(repeated, "nfce") == 0
     assert [row.poll_seq for row in pending("poll_seq <= 2").collect()] == [2]
+
+
+def test_the_polls_of_one_file_are_parsed_by_several_tasks(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(validation, "PARSE_SPLIT_BYTES", 8_000)
+    messages = validation.owned_messages(inputs.responses(), inputs.directory()).drop("polled_at")
+    pq.write_table(messages.toArrow(), tmp_path / "messages.parquet", row_group_size=1)
+    verdicts = validation.validate_documents(spark.read.parquet(f"{tmp_path}/messages.parquet"), inputs.catalogue())
+    assert verdicts.where("reason IS NULL").count() == 21
+    assert sum("nfce" in pq.read_schema(file).names for file in verdicts.inputFiles()) > 1
