@@ -1,5 +1,7 @@
 """What the load moves, reads and writes once its tables are too large to broadcast."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,9 +11,10 @@ from tillbook.operators import merge, partitioning, validation
 from tillbook.plans.inputs import Inputs
 from tillbook.schemas import HEADERS
 from tillbook.storage.progress import DELIVERY_LOG, pending_messages
-from tillbook.storage.scratch import stage, write_by_tenant, write_table
+from tillbook.storage.scratch import shared_folder, stage, write_by_tenant, write_table
 from tillbook.storage.spans import append_by_span
 from tillbook.storage.table_set import TableSet
+from tillbook.streaming.replay import replay_source
 
 
 @pytest.fixture(autouse=True)
@@ -93,3 +96,18 @@ def test_the_polls_of_one_file_are_parsed_by_several_tasks(spark, inputs, tmp_pa
     verdicts = validation.validate_documents(spark.read.parquet(f"{tmp_path}/messages.parquet"), inputs.catalogue())
     assert verdicts.where("reason IS NULL").count() == 21
     assert sum("nfce" in pq.read_schema(file).names for file in verdicts.inputFiles()) > 1
+
+
+def test_a_batch_that_one_task_lands_can_be_read_by_several(spark):
+    noise = "array_join(transform(sequence(1, 100), n -> sha2(concat(id, ':', n), 512)), '')"
+    responses = spark.range(3_000, numPartitions=1).selectExpr(
+        "'pegaXML' AS feed",
+        "'remote' AS remote_id",
+        "id AS poll_seq",
+        "timestamp_seconds(id) AS polled_at",
+        f"array(named_struct('id', string(id), 'nfce', {noise})) AS dados",
+    )
+    with replay_source([responses]) as (_, arrivals):
+        next(arrivals)
+        (landed,) = map(pq.read_metadata, Path(shared_folder(spark)).glob("*/landing/0/pegaXML/*.parquet"))
+    assert landed.num_rows == 3_000 and landed.num_row_groups > 1
