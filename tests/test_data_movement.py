@@ -111,3 +111,8 @@ def test_a_batch_that_one_task_lands_can_be_read_by_several(spark):
         next(arrivals)
         (landed,) = map(pq.read_metadata, Path(shared_folder(spark)).glob("*/landing/0/pegaXML/*.parquet"))
     assert landed.num_rows == 3_000 and landed.num_row_groups > 1
+
+
+def test_a_batch_of_new_polls_moves_no_payload_to_meet_the_log(pending):
+    fresh = pending("poll_seq = 2")
+    assert [row.poll_seq for row in fresh.collect()] == [2] and rows_shuffled(fresh, "nfce") == 0
