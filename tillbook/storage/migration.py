@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.sql import named
 from tillbook.operators.directory import tenants
 from tillbook.operators.unions import labelled
-from tillbook.schemas import DATABASES
+from tillbook.schemas import DATABASES, HEADERS
 from tillbook.sources.tables import Tables
 from tillbook.storage.databases import MASTER_TABLES, TenantDatabases
 from tillbook.storage.scratch import concurrently, write_by_tenant, write_table
@@ -23,7 +23,11 @@ def import_databases(server_databases: DataFrame, databases: TenantDatabases, ta
     spark = server_databases.sparkSession
     names = tenants(write_table(server_databases, f"{target}/{DATABASES.name}.parquet"))
     frames = {table: databases.read(names, table) for table in MASTER_TABLES} | databases.ledger(names).by_table()
-    writes = (partial(write_by_tenant, frame, f"{target}/{table.name}.parquet") for table, frame in frames.items())
+    as_read = (*MASTER_TABLES, HEADERS)
+    writes = (
+        partial(write_by_tenant, frame, f"{target}/{table.name}.parquet", rebalance=table in as_read)
+        for table, frame in frames.items()
+    )
     copies = dict(zip((table.name for table in frames), concurrently(spark, *writes)))
 
     copied = labelled("table_name", {name: copy.select("tenant") for name, copy in copies.items()})
