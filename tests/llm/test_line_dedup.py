@@ -12,6 +12,7 @@ from tillbook.llm.corpus import settle
 from tillbook.llm.edit_distance import within_edits
 from tillbook.llm.line_dedup import LineRule, dedup_lines
 from tillbook.llm.line_fingerprints import fingerprint_lines
+from tillbook.operators import partitioning
 
 
 def normalised(line: str) -> str:
@@ -109,6 +110,23 @@ def test_near_copies_do_not_all_meet_when_a_stranger_heads_their_buckets(spark,
     assert sum(compared) < 20 * len(rows)
 
 
+def test_lines_that_quote_one_passage_make_few_pairs_and_lose_no_link(spark, monkeypatch):
+    passage, compared = " ".join(f"quotation{'s' * n}" for n in range(1, 9)), []
+
+    def counting(pairs, allowed):
+        compared.append(pairs.count())
+        return within_edits(pairs, allowed)
+
+    monkeypatch.setattr(line_dedup, "within_edits", counting)
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 16, raising=False)
+    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", -1)
+    lines = [f"{prose(n, 15)} {with_word(passage, n % 12)} {prose(500 + n, 15)}" for n in range(100)]
+    copies = [with_word(line, 0, 15 + n % 8, 37) for n, line in enumerate(lines)]
+    rows = list(enumerate(lines + copies))
+    same_rows(dedup_lines(documents(spark, rows)).select("doc_id", "text"), enumerate(lines + [""] * len(copies)))
+    assert compared[-1] < len(rows)
+
+
 def test_a_pair_is_verified_once_and_few_pairs_still_reach_several_tasks(spark):
     texts = settle(spark.range(12).selectExpr("id AS line_id", "concat('nearly the same line ', id) AS text"))
     pairs = texts.selectExpr("struct(line_id) AS a").crossJoin(texts.selectExpr("struct(line_id) AS b"))
