@@ -7,11 +7,14 @@ import regex
 import xxhash
 
 from tests.llm.support import ODD_ROWS, documents, groups, majority_bits, prose, same_rows, with_word
+from tests.test_data_movement import rows_shuffled
+from tillbook.llm import edit_distance as bounds
 from tillbook.llm import line_dedup
 from tillbook.llm.corpus import settle
 from tillbook.llm.edit_distance import within_edits
 from tillbook.llm.line_dedup import LineRule, dedup_lines
 from tillbook.llm.line_fingerprints import fingerprint_lines
+from tillbook.llm.line_keys import LONG_WORDS, with_leaders, word_buckets
 from tillbook.operators import partitioning
 
 
@@ -59,6 +62,26 @@ def test_fingerprints_equal_a_count_of_each_bit(spark):
     assert {row.line_no: row.fingerprint % 2**64 for row in result} == expected
 
 
+def test_a_line_has_the_letters_and_the_longest_of_its_distinct_words(spark):
+    def summary(line: str) -> tuple:
+        words = set(normalised(line).split(" "))
+        ranks = (len(word) << 32 | xxhash.xxh64_intdigest(word.encode(), 42) >> 32 for word in words)
+        return sum(map(len, words)), *(sorted(ranks, reverse=True) + [None] * 6)[: len(LONG_WORDS)]
+
+    lines = [prose(n, n) for n in (1, 6, 7, 15, 16, 500, 60_000)] + ["Twice, TWICE; once!"]
+    result = fingerprint_lines(documents(spark, [(1, "\n".join(lines))]))
+    same_rows(result.select("n_letters", *LONG_WORDS), map(summary, lines))
+
+
+def test_editing_between_shared_words_finds_the_distance_of_shifted_typos(spark):
+    line = prose(3, 200)
+    words = [f"{word}s" if n % 9 == 4 else word for n, word in enumerate(line.split())]
+    copies = [words, ["new", *words], words[2:], words[:100] + ["two", "more"] + words[100:]]
+    rows = [(line.split(), copy, edit_distance(line, " ".join(copy))) for copy in copies]
+    pairs = spark.createDataFrame(rows, "words_a array<string>, words_b array<string>, allowed int")
+    same_rows(pairs.selectExpr("allowed", bounds._between_anchors()), [(edits, edits) for *_, edits in rows])
+
+
 def test_the_shortcuts_pass_a_pair_at_its_edit_distance_and_not_below(spark):
     chance, rows = random.Random(1), []
     for size in [*range(1, 12)] * 20 + [150] * 10:
@@ -127,6 +150,32 @@ def test_lines_that_quote_one_passage_make_few_pairs_and_lose_no_link(spark, mon
     assert compared[-1] < len(rows)
 
 
+def test_buckets_that_hold_one_line_are_not_shuffled(spark, monkeypatch, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    docs, moved = documents(spark, [(n, prose(n)) for n in range(200)]), []
+
+    def counting(frame):
+        frame.collect()
+        moved.append(rows_shuffled(frame, "bucket"))
+        return settle(frame)
+
+    monkeypatch.setattr(line_dedup, "settle", counting)
+    lines = fingerprint_lines(docs).selectExpr("*", "1L AS copies", "struct(doc_id, text_hash, line_no) AS first")
+    assert line_dedup._key_members(docs, settle(lines), LineRule()).isEmpty()
+    assert sum(moved) == 0
+
+
+def test_the_lines_of_a_common_word_are_split_and_all_counted(spark):
+    rows = [(n, f"internationalisation {prose(n // 2, 2)} {n}") for n in range(200)]
+    led = settle(with_leaders(fingerprint_lines(documents(spark, rows))))
+    tallies, totals = line_dedup._word_tallies(led, rows_per_pass=80).collect(), Counter()
+    for tally in tallies:
+        totals[tally.bucket] += tally["count"]
+    expected = Counter(row.bucket for row in word_buckets(led).collect())
+    assert {item for item in totals.items() if item[1] > 1} == {item for item in expected.items() if item[1] > 1}
+    assert max(totals.values()) == 200 and max(tally["count"] for tally in tallies) < 50
+
+
 def test_a_pair_is_verified_once_and_few_pairs_still_reach_several_tasks(spark):
     texts = settle(spark.range(12).selectExpr("id AS line_id", "concat('nearly the same line ', id) AS text"))
     pairs = texts.selectExpr("struct(line_id) AS a").crossJoin(texts.selectExpr("struct(line_id) AS b"))
