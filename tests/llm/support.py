@@ -2,6 +2,7 @@
 
 import random
 import reprlib
+import tracemalloc
 from collections import Counter
 from collections.abc import Callable, Iterable
 from itertools import combinations
@@ -59,6 +60,16 @@ def same_rows(result, expected: Iterable[tuple]) -> None:
     assert found == wanted, reprlib.repr({"surplus": list(found - wanted), "missing": list(wanted - found)})
 
 
+def peak_megabytes(action: Callable) -> float:
+    """The most that an action allocates in this process at a time."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
 def groups(nodes: Iterable, are_linked: Callable) -> dict:
     """Each node's set of reachable nodes, from all pairs."""
     found = {node: {node} for node in nodes}

@@ -3,7 +3,7 @@ from itertools import combinations
 import pytest
 import regex
 
-from tests.llm.support import ODD_ROWS, documents, frame, prose, same_rows, with_word
+from tests.llm.support import ODD_ROWS, documents, frame, peak_megabytes, prose, same_rows, with_word
 from tillbook.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps
 
 ITEMS = [(1, prose(1, 13)), (2, prose(2, 40)), (3, prose(3, 8)), (4, prose(4, 5)), (5, None), (6, ""), (None, prose(7))]
@@ -72,6 +72,11 @@ def test_only_contaminated_rows_go_even_under_one_id(spark):
     same_rows(kept.select("doc_id", "text"), [(1, "clean"), (None, None)])
 
 
+def test_preparing_the_search_takes_little_memory(spark):
+    docs, items = documents(spark, [(1, ITEMS[1][1]), (2, "clean")]), benchmark(spark)
+    assert peak_megabytes(lambda: same_rows(drop_contaminated(docs, items).select("doc_id"), [(2,)])) < 12
+
+
 def test_empty_tables_have_no_overlaps(spark):
     assert find_overlaps(documents(spark, []), benchmark(spark)).isEmpty()
     assert find_overlaps(documents(spark, ODD_ROWS), benchmark(spark, [])).isEmpty()

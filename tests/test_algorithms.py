@@ -4,10 +4,12 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise, permutations, product
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support.compare import assert_same_rows, column, grouped, rows_of
+from tillbook.operators import components
 from tillbook.operators.baskets import frequent_sets, pair_counts
 from tillbook.operators.components import connected_components
 from tillbook.operators.ranges import uncovered_runs, within_ranges
@@ -71,6 +73,15 @@ def test_chains_and_hubs_become_components(spark):
     assert sorted(found) == [sorted(chain), sorted(["hub", *spokes]), ["x", "y"]]
 
 
+def test_hubs_of_any_size_are_contracted_in_two_passes(spark, monkeypatch):
+    contracted = Mock(wraps=components._contracted)
+    monkeypatch.setattr(components, "_contracted", contracted)
+    labels = connected_components(spark.range(3, 6000).selectExpr("id AS a", "id % 3 AS b"))
+    found = [sorted(column(rows, "node")) for rows in grouped(rows_of(labels), "component").values()]
+    assert sorted(found) == [list(range(hub, 6000, 3)) for hub in range(3)]
+    assert contracted.call_count == 2
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(3, 5)])
 def test_similar_sets_of_every_length_are_all_found(spark, threshold):
     random, vocabulary = Random(3), [f"W{n}" for n in range(90)]
