@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -165,6 +166,17 @@ def test_buckets_that_hold_one_line_are_not_shuffled(spark, monkeypatch, setting
     assert sum(moved) == 0
 
 
+def test_many_lines_are_read_once_for_the_members_of_few_buckets(spark, monkeypatch):
+    docs = documents(spark, [*((n, prose(n)) for n in range(200)), (200, f"{prose(0)} a")])
+    lines = fingerprint_lines(docs).selectExpr("*", "1L AS copies", "struct(doc_id, text_hash, line_no) AS first")
+    lines, fetch = settle(lines), Mock(wraps=line_dedup._members)
+    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", partitioning.input_bytes(lines) - 1)
+    monkeypatch.setattr(line_dedup, "_members", fetch)
+    members = line_dedup._key_members(docs, lines, LineRule())
+    same_rows(members.select("a.line_id"), map(tuple, lines.where("doc_id IN (0, 200)").select("line_id").collect()))
+    assert fetch.call_count == 1
+
+
 def test_the_lines_of_a_common_word_are_split_and_all_counted(spark):
     rows = [(n, f"internationalisation {prose(n // 2, 2)} {n}") for n in range(200)]
     led = settle(with_leaders(fingerprint_lines(documents(spark, rows))))
